@@ -1,0 +1,118 @@
+"""The array work that :mod:`lotwatch.operators.proximity` runs on one tile inside a task."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Sorted by ``u * LINE + v``, the buildings of each lattice line lie together and in order.
+LINE = 1 << 32
+FAR = 1 << 62
+
+
+def sum_surroundings(tile: pa.Table, measures: Sequence[str], reach: int) -> pa.Table:
+    """The tile's own buildings, each with the sum of every measure within ``reach`` of it."""
+    keys = _keys(tile)
+    order = np.argsort(keys)
+    values = np.column_stack([tile[name].to_numpy() for name in measures])[order]
+    below = np.vstack([np.zeros_like(values[:1]), values.cumsum(axis=0)])
+
+    home = order[tile["at_home"].to_numpy()[order]]
+    sums = sum(below[stop] - below[start] for start, stop in _runs(keys[home], keys[order], reach))
+    result = tile.take(home)
+    for name, column in zip(measures, sums.T):
+        result = result.append_column(f"{name}_around", pa.array(column, pa.int64()))
+    return result
+
+
+def label_pieces(tile: pa.Table, reach: int) -> pa.Table:
+    """One row per building and ``piece`` within ``reach`` of it, or with a null piece if none is.
+
+    A piece is a set of core buildings that are chained inside this tile, named by the smallest.
+    """
+    tile = tile.sort_by("building")
+    keys = _keys(tile)
+    cores = np.flatnonzero(tile["is_core"].to_numpy())
+    cores = cores[np.argsort(keys[cores])]
+
+    # A run spans at most twice the reach, so each of its cores is linked to its first or its last.
+    sources, targets = [], []
+    for start, stop in _runs(keys, keys[cores], reach):
+        near = np.flatnonzero(stop > start)
+        sources += [near, near]
+        targets += [cores[start[near]], cores[stop[near] - 1]]
+    adjacent = np.flatnonzero(np.diff(keys[cores]) <= reach)
+    source = np.concatenate([*sources, cores[adjacent]])
+    target = np.concatenate([*targets, cores[adjacent + 1]])
+
+    chains = tile["is_core"].to_numpy()[source]
+    smallest = _smallest_connected(len(tile), source[chains], target[chains])
+    fringe, touched = np.divmod(np.unique(source[~chains] * len(tile) + smallest[target[~chains]]), len(tile))
+    alone = np.flatnonzero(np.bincount(source, minlength=len(tile)) == 0)
+
+    pieces = np.concatenate([smallest[cores], touched, np.full(len(alone), -1)])
+    names = tile["building"].take(pa.array(pieces, mask=pieces < 0))
+    return tile.take(np.concatenate([cores, fringe, alone])).append_column("piece", names)
+
+
+def find_nearest(strip: pa.Table) -> pa.Table:
+    """For each row without a ``target``: the nearest row elsewhere that has one, and its distance.
+
+    Manhattan distance adds up by axis, so the best target spreads first along the rows of a matrix
+    and then along its columns. A cost is ``distance * targets + rank``, which breaks ties by name.
+    """
+    is_target = pc.is_valid(strip["target"])
+    seekers, targets = strip.filter(pc.invert(is_target)), strip.filter(is_target).sort_by("target")
+    best, step = np.full(len(seekers), FAR), max(len(targets), 1)
+    if len(seekers) and len(targets):
+        y, x = seekers["cell_y"].to_numpy(), seekers["cell_x"].to_numpy()
+        target_y, target_x = targets["cell_y"].to_numpy(), targets["cell_x"].to_numpy()
+        entry_x = target_x.clip(x.min() - 1, x.max() + 1)
+        rows, columns = np.union1d(y, target_y), np.union1d(x, entry_x)
+
+        here = np.full((len(rows), len(columns)), FAR)
+        entry_cost = np.abs(target_x - entry_x) * step + np.arange(step)
+        np.minimum.at(here, (rows.searchsorted(target_y), columns.searchsorted(entry_x)), entry_cost)
+        same_row = _from_elsewhere(here, columns * step)
+        other_rows = _from_elsewhere(np.minimum(here, same_row).T, rows * step).T
+        best = np.minimum(same_row, other_rows)[rows.searchsorted(y), columns.searchsorted(x)]
+
+    missing = best >= FAR // 2
+    return (
+        seekers.select(["cell_y", "cell_x"])
+        .append_column("target", targets["target"].take(pa.array(best % step, mask=missing)))
+        .append_column("distance", pa.array(best // step, mask=missing))
+    )
+
+
+def _keys(tile: pa.Table) -> np.ndarray:
+    return tile["u"].to_numpy() * LINE + tile["v"].to_numpy()
+
+
+def _runs(keys: np.ndarray, sorted_keys: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each nearby lattice line, the slice of ``sorted_keys`` that is within reach of each key."""
+    for line in range(-reach, reach + 1):
+        abreast = keys + line * LINE
+        yield sorted_keys.searchsorted(abreast - reach), sorted_keys.searchsorted(abreast + reach, "right")
+
+
+def _smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the smallest node that the edges from ``a`` to ``b`` lead to."""
+    parent = np.arange(size)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        a, b = parent[a], parent[b]
+    return parent
+
+
+def _from_elsewhere(costs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Per entry, the lowest cost of any other entry of its row plus the way from there."""
+    best = np.full_like(costs, FAR)
+    best[:, 1:] = np.minimum.accumulate(costs - positions, axis=1)[:, :-1] + positions[1:]
+    from_right = np.minimum.accumulate((costs + positions)[:, ::-1], axis=1)[:, ::-1]
+    best[:, :-1] = np.minimum(best[:, :-1], from_right[:, 1:] - positions[:-1])
+    return best

@@ -1,0 +1,89 @@
+"""Applying new records to the tables of a store, for batch and streaming jobs alike.
+
+These functions write but do not commit, so a job publishes all its changes together.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotwatch.cluster import cached
+from lotwatch.functions.grid import CELL, Grid
+from lotwatch.operators import episodes
+from lotwatch.operators.features import combine_totals, feature_table
+from lotwatch.operators.versions import latest_versions, upsert
+from lotwatch.sources.store import Store, shards_of
+
+# The version of a ticket that is greatest in this order is the current one.
+TICKET_PRECEDENCE = ("recorded_at", "judgment_amt", "fine_amt", "payment_status", "violation_address")
+
+# Neighbouring keys share a shard, as an update tends to be about recent tickets or a few streets.
+MAX_SHARDS = 1024
+TICKETS_PER_BLOCK = 1 << 20
+HALF_CELLS_PER_BAND = 512
+
+
+def claim_new_files(store: Store, deliveries: DataFrame) -> DataFrame:
+    """The deliveries that the store has not applied yet, which it now notes in ``applied_files``."""
+    ids = deliveries.selectExpr("coalesce(file_id, raise_error('A delivered file has no file_id.')) AS file_id")
+    if "applied_files" in store:
+        ids = ids.join(store.read("applied_files"), "file_id", "left_anti")
+    return deliveries.join(store.append("applied_files", ids), "file_id", "left_semi")
+
+
+def merge_tickets(store: Store, versions: DataFrame) -> None:
+    """Upsert raw violations into ``tickets``. An older version never replaces a newer one."""
+    store.merge(
+        "tickets",
+        latest_versions(versions, "ticket_id", TICKET_PRECEDENCE),
+        _shard("ticket_id", TICKETS_PER_BLOCK),
+        lambda current, updates: upsert(current, updates, "ticket_id", TICKET_PRECEDENCE),
+    )
+
+
+def add_building_totals(store: Store, new_totals: DataFrame, grid: Grid, flags: Sequence[str] = ()) -> None:
+    """Add to the stored ``totals``, and bring ``features`` up to date wherever they changed.
+
+    Totals are kept for buildings outside the study too, since a later ticket may bring one in.
+    ``flags`` are further columns of both tables that are true once they were true in any addition.
+    """
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return combine_totals(stored.unionByName(new), *(F.bool_or(flag).alias(flag) for flag in flags))
+
+    band = _shard("cell_y", HALF_CELLS_PER_BAND)
+    changed = store.merge("totals", new_totals, band, add)
+    features = feature_table(store.read("totals", changed), grid, *CELL, *flags)
+    store.replace_shards("features", features, band, changed)
+
+
+def add_sightings(store: Store, violations: DataFrame) -> None:
+    """Work violation incidents into the stored ``episodes``.
+
+    Of the history, only earlier sightings of the tickets that just arrived are looked at again.
+    """
+    block, band = _shard("record_id", TICKETS_PER_BLOCK), _shard("cell_y", HALF_CELLS_PER_BAND)
+    with cached(episodes.sightings(violations)) as arrived:
+        if "sightings" in store:
+            changes = episodes.tally_changes(store.read("sightings", shards_of(arrived, block)), arrived)
+        else:
+            changes = episodes.tallies(arrived)
+        store.append("sightings", arrived, block)
+        changed = store.merge("tallies", changes, band, episodes.add_tallies)
+    store.replace_shards("episodes", episodes.episodes(store.read("tallies", changed)), band, changed)
+
+
+def replace_weekly_counts(store: Store, counts: DataFrame) -> None:
+    """Store new ``crimes_count`` values in ``crime_map``, in place of earlier ones of the same key."""
+    key = ["week_start", "tile_y", "tile_x"]
+    store.merge(
+        "crime_map",
+        counts,
+        _shard("year(week_start)", 1),
+        lambda stored, new: stored.join(new, key, "left_anti").unionByName(new),
+    )
+
+
+def _shard(key: str, block: int) -> Column:
+    return F.expr(f"pmod({key} DIV {block}, {MAX_SHARDS})")
