@@ -1,5 +1,6 @@
 """What the jobs need from the cluster: a shared work folder, checkpoints and concurrent actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
@@ -66,3 +67,21 @@ def concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a session setting another value inside the block, unless the caller has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that call it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_METRES = 6_371_000
 NANODEGREES = 1_000_000_000
 
+# The names of a pair of columns: north-south first, then east-west.
+Axes = tuple[str, str]
+
+# Where cleaning puts a record's own point, and the point of a ticket's mailing address.
+POINT = ("point_lat", "point_lng")
+MAILING_POINT = ("mailing_lat", "mailing_lng")
+
 
 @dataclass(frozen=True)
 class Box:

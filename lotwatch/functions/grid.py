@@ -5,6 +5,7 @@ of half cells from the origin. Jobs carry those two numbers, ``cell_y`` and ``ce
 shuffles, and turn them into degrees and a building name only for output.
 """
 
+import re
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Literal
@@ -12,10 +13,10 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwatch.functions.geo import NANODEGREES
+from lotwatch.functions.geo import NANODEGREES, Axes
 
 CELL = ("cell_y", "cell_x")
-FINEST_WIDTH = Decimal("0.000001")
+BUILDING = ("building", "building_lat", "building_lng")
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,8 @@ class Grid:
     rounding: Literal["trunc", "floor"] = "trunc"
 
     def __post_init__(self) -> None:
-        if Decimal(self.width) <= 0 or Decimal(self.width) % FINEST_WIDTH:
-            raise ValueError(f"A grid width is a positive multiple of {FINEST_WIDTH}, not {self.width!r}.")
+        if not re.fullmatch(r"[0-9]+(\.[0-9]{1,6})?", self.width) or not self.half:
+            raise ValueError(f"A grid width is a positive number with at most six decimals, not {self.width!r}.")
         if self.rounding not in ("trunc", "floor"):
             raise ValueError(f"Rounding is 'trunc' or 'floor', not {self.rounding!r}.")
 
@@ -48,24 +49,22 @@ class Grid:
 
     def cells_within(self, degrees: str) -> int:
         """How many whole cell widths fit into a distance."""
+        if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", degrees):
+            raise ValueError(f"A distance is an unsigned number of degrees, not {degrees!r}.")
         return int(Decimal(degrees) // Decimal(self.width))
 
     def degrees(self, half_cells: str) -> Column:
         """A column counted in half cells, as degrees."""
         return F.expr(f"`{half_cells}` * {self.half_nanos}L / {NANODEGREES}")
 
-    def name(self, cell: tuple[str, str] = CELL) -> Column:
+    def name(self, cell: Axes = CELL) -> Column:
         """The building's name, its centre in fixed decimals: ``[(42.33140,-83.04570)]``."""
         lat, lng = (f"try_cast(`{axis}` * {self.half:f}BD AS STRING)" for axis in cell)
         return F.expr(f"concat('[(', {lat}, ',', {lng}, ')]')")
 
     def building_columns(self) -> dict[str, Column]:
-        """``building``, ``building_lat`` and ``building_lng``, for ``withColumns``."""
-        return {
-            "building": self.name(),
-            "building_lat": self.degrees("cell_y"),
-            "building_lng": self.degrees("cell_x"),
-        }
+        """The ``BUILDING`` columns, name and centre, for ``withColumns``."""
+        return dict(zip(BUILDING, (self.name(), *map(self.degrees, CELL))))
 
 
 def packed_cell() -> Column:

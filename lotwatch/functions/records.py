@@ -15,12 +15,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 
 def split_records(body: Text, delimiter: str) -> Column:
     """The header and all records. They end at LF or CRLF outside quotes; empty lines are skipped."""
-    return F.regexp_extract_all(body, F.lit(_record(delimiter)), 0)
-
-
-def first_record(body: Text, delimiter: str) -> Column:
-    """The header, or the empty text if there is none."""
-    return F.regexp_extract(body, _record(delimiter), 0)
+    quoted_field = rf"(?<![^{delimiter}\n]){_QUOTED}"
+    return F.regexp_extract_all(body, F.lit(rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n|\z))++'), 0)
 
 
 def split_fields(record: Text, delimiter: str) -> Column:
@@ -32,8 +28,3 @@ def unquoted(field: str) -> Column:
     """The value of a field from :func:`split_fields`."""
     inner = f"substring(`{field}`, 2, length(`{field}`) - 2)"
     return F.expr(f"""if(startswith(`{field}`, '"'), replace({inner}, '""', '"'), `{field}`)""")
-
-
-def _record(delimiter: str) -> str:
-    quoted_field = rf"(?<![^{delimiter}\n]){_QUOTED}"
-    return rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n|\z))++'

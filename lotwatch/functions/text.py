@@ -15,6 +15,9 @@ TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 GEOTAG = r"\A[^(]*+\([^,]*+,[^)]*+\)"
 PARENTHESISED = r"\(([^)\n\r]*)\)"
 
+# The form in which nearly every point is written. One match of it spares taking the address apart.
+USUAL_POINT = r"\A[^(]*+\((-?[0-9]+\.[0-9]+, -?[0-9]+\.[0-9]+)\)"
+
 Text = Column | str
 
 
@@ -71,14 +74,18 @@ def point(address: Text) -> tuple[Column, Column]:
 
     Later groups are not tried, so ``(REAR)`` ahead of the point hides it.
     """
+    usual = F.nullif(F.regexp_extract(address, USUAL_POINT, 1), F.lit(""))
     pieces = F.split(F.replace(F.regexp_extract(address, PARENTHESISED, 1), F.lit("(")), ",")
-    return number(F.get(pieces, 0)), number(F.get(pieces, 1))
+    lat = F.coalesce(F.substring_index(usual, ",", 1).cast("double"), number(F.get(pieces, 0)))
+    lng = F.coalesce(F.substring_index(usual, " ", -1).cast("double"), number(F.get(pieces, 1)))
+    return lat, lng
 
 
 def has_unreadable_point(address: Text) -> Column:
     """Whether the address has a parenthesised group from which :func:`point` misses an axis."""
     lat, lng = point(address)
-    return F.rlike(address, F.lit(PARENTHESISED)) & (F.isnull(lat) | F.isnull(lng))
+    unusual = ~F.rlike(address, F.lit(USUAL_POINT)) & F.rlike(address, F.lit(PARENTHESISED))
+    return unusual & (F.isnull(lat) | F.isnull(lng))
 
 
 def _cast_if(text: Text, pattern: str, kind: str) -> Column:

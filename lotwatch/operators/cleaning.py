@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.feeds import CALLS, MONEY_COLUMNS, VIOLATIONS, Feed
 from lotwatch.functions import text
-from lotwatch.functions.geo import Box
-from lotwatch.operators.frames import evaluate_once
-
-POINT = ("point_lat", "point_lng")
-MAILING_POINT = ("mailing_lat", "mailing_lng")
+from lotwatch.functions.geo import MAILING_POINT, POINT, Axes, Box
+from lotwatch.operators.frames import with_costly_columns
 
 
 def extract_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -19,7 +16,7 @@ def extract_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: text.amount(name) for name in columns})
 
 
-def extract_point(rows: DataFrame, address: str, into: tuple[str, str] = POINT) -> DataFrame:
+def extract_point(rows: DataFrame, address: str, into: Axes = POINT) -> DataFrame:
     """Add the latitude and longitude that are written in an address."""
     return rows.withColumns(dict(zip(into, text.point(address))))
 
@@ -27,9 +24,9 @@ def extract_point(rows: DataFrame, address: str, into: tuple[str, str] = POINT)
 def locate(raw: DataFrame, feed: Feed) -> DataFrame:
     """Add the record's point as ``point_lat`` and ``point_lng``, ready to be filtered on."""
     if feed.address:
-        return evaluate_once(extract_point(raw, feed.address), *POINT)
+        return with_costly_columns(raw, dict(zip(POINT, text.point(feed.address))))
     if feed.columns[feed.coordinates[0]] == "string":
-        return evaluate_once(raw.withColumns(dict(zip(POINT, map(text.number, feed.coordinates)))), *POINT)
+        return with_costly_columns(raw, dict(zip(POINT, map(text.number, feed.coordinates))))
     # Stored numbers cost nothing to read twice, and a filter on them reaches the scan.
     return raw.withColumns(dict(zip(POINT, map(F.col, feed.coordinates))))
 

@@ -52,7 +52,9 @@ def episodes(tallies: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*CELL).orderBy("first_time")
     latest_before = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening_period = F.expr(f"if(first_time - latest_before <= INTERVAL {GAP_DAYS} DAYS, NULL, period)")
-    grouped = tallies.withColumn("latest_before", latest_before).withColumn("start", F.max(opening_period).over(in_time))
+    ordered = tallies.withColumn("latest_before", latest_before)
+    grouped = ordered.withColumn("start", F.max(opening_period).over(in_time))
+    # A ticket that was seen earlier in the same episode has been counted there.
     first_seen = F.expr("sum(if(previous_period >= start, 0, tickets)) AS tickets")
     return _with_span(grouped, (*CELL, "start"), first_seen).drop("start")
 

@@ -83,6 +83,7 @@ def totals_as_of(incidents: DataFrame, cutoff: datetime) -> DataFrame:
     """
     moment = f"TIMESTAMP_NTZ '{cutoff.isoformat(' ')}'"
     is_permit = f"feed = '{PERMITS.name}'"
-    relevant = incidents.where(f"if({is_permit}, event_time IS NOT NULL, event_time < {moment} AND recorded_at < {moment})")
-    already_permitted = F.expr(f"bool_or({is_permit} AND event_time < {moment}) AS already_permitted")
-    return totals(relevant, already_permitted).where("violations_count > 0 AND NOT already_permitted").drop("already_permitted")
+    known = f"event_time < {moment} AND recorded_at < {moment}"
+    relevant = incidents.where(f"if({is_permit}, event_time IS NOT NULL, {known})")
+    buildings = totals(relevant, F.expr(f"bool_or({is_permit} AND event_time < {moment}) AS earlier_permit"))
+    return buildings.where("violations_count > 0 AND NOT earlier_permit").drop("earlier_permit")

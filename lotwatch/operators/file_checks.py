@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.cluster import checkpointed
 from lotwatch.feeds import FEEDS
-from lotwatch.functions import records, text
-from lotwatch.functions.text import Text
+from lotwatch.functions import text
+from lotwatch.functions.records import split_fields, split_records, unquoted
 from lotwatch.operators.joins import lookup_skewed
 
 # The types that inference chooses from. Each of the three number types includes those before it.
@@ -21,52 +21,51 @@ def audit(deliveries: DataFrame) -> DataFrame:
 
     Bodies are read once and never shuffled; copies are recognised by their SHA-256 digest.
     """
-    split = deliveries.select(
-        "file_id", "feed", F.sha2("body", 256).alias("digest"), _by_feed(records.split_records, "body").alias("records")
-    ).withColumn("widths", F.transform("records", lambda record: F.size(_by_feed(records.split_fields, record))))
     files = checkpointed(
-        split.selectExpr(
+        deliveries.withColumn("records", _by_feed(split_records, "body"))
+        .withColumn("widths", F.transform("records", lambda record: F.size(_by_feed(split_fields, record))))
+        .selectExpr(
             "file_id",
             "feed",
-            "digest",
+            "sha2(body, 256) AS digest",
             "bigint(greatest(size(records) - 1, 0)) AS record_count",
             "bigint(size(filter(widths, width -> width < widths[0]))) AS short_records",
             "bigint(size(filter(widths, width -> width > widths[0]))) AS long_records",
             "bigint(size(filter(records, (record, i) -> i > 0 AND contains(record, '\\n')))) AS multiline_records",
         )
     )
-    originals = files.groupBy("feed", "digest").agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-    return lookup_skewed(files, originals.where("copies > 1"), ["feed", "digest"], weight="copies").select(
+    content = ["feed", "digest"]
+    originals = files.groupBy(content).agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
+    return lookup_skewed(files, originals.where("copies > 1"), content, weight="copies").select(
         *files.drop("digest").columns, F.nullif("original", "file_id").alias("copy_of")
     )
 
 
 def infer_schemas(deliveries: DataFrame) -> DataFrame:
     """Per feed and column: its name in the earliest header, and the first type that fits all values."""
-    lines = deliveries.select(
-        "file_id", "feed", F.posexplode(_by_feed(records.split_records, "body")).alias("record_no", "record")
+    fields = (
+        deliveries.select("file_id", "feed", F.posexplode(_by_feed(split_records, "body")).alias("line", "record"))
+        .select("*", F.posexplode(_by_feed(split_fields, "record")).alias("position", "field"))
+        .withColumn("value", unquoted("field"))
+        .withColumn("name", F.expr("if(line = 0, value, NULL)"))
+        .withColumn("kind", F.when(F.expr("line > 0 AND value != ''"), _narrowest_type("value")))
     )
-    fields = lines.select(
-        "file_id", "feed", "record_no", F.posexplode(_by_feed(records.split_fields, "record")).alias("position", "field")
-    ).withColumn("value", records.unquoted("field"))
-
-    kinds = (
-        fields.where("record_no > 0 AND value != ''")
-        .withColumn("kind", _narrowest_type("value"))
-        .groupBy("feed", "position")
-        .agg(F.expr(f"if(max(kind) <= {_DOUBLE} OR min(kind) = max(kind), max(kind), {_STRING}) AS kind"))
+    # With the name as a key, the pass over all fields only aggregates numbers and needs no sort.
+    seen = fields.groupBy("feed", "position", "name").agg(
+        F.expr("min(if(line = 0, file_id, NULL)) AS named_in"),
+        F.min("kind").alias("narrowest"),
+        F.max("kind").alias("widest"),
     )
-    names = (
-        deliveries.select("feed", "file_id", _by_feed(records.first_record, "body").alias("header"))
-        .groupBy("feed")
-        .agg(F.expr("min(if(header != '', struct(file_id, header), NULL)).header AS header"))
-        .select("feed", F.posexplode(_by_feed(records.split_fields, "header")).alias("position", "field"))
+    columns = seen.groupBy("feed", "position").agg(
+        F.min("named_in").alias("named_in"),
+        F.min_by("name", "named_in").alias("column_name"),
+        F.expr(f"if(max(widest) <= {_DOUBLE} OR min(narrowest) = max(widest), max(widest), {_STRING}) AS kind"),
     )
-    return names.join(kinds, ["feed", "position"], "left").select(
-        "feed",
-        F.expr("position + 1 AS column_no"),
-        records.unquoted("field").alias("column_name"),
-        F.get(F.lit(list(TYPES)), F.coalesce("kind", F.lit(_STRING))).alias("column_type"),
+    return (
+        columns.withColumn("earliest_header", F.min("named_in").over(Window.partitionBy("feed")))
+        .where("named_in = earliest_header")
+        .withColumn("column_type", F.get(F.lit(list(TYPES)), "kind"))
+        .selectExpr("feed", "position + 1 AS column_no", "column_name", "column_type")
     )
 
 
@@ -79,7 +78,7 @@ def _narrowest_type(value: str) -> Column:
     return F.when(is_number, number).when(fits("timestamp_ntz"), _TIMESTAMP).otherwise(_STRING)
 
 
-def _by_feed(split: Callable[[Text, str], Column], source: Text) -> Column:
+def _by_feed(split: Callable[[text.Text, str], Column], source: text.Text) -> Column:
     """Apply ``split`` with the delimiter of each row's feed; a comma if the feed is not known."""
     tab_separated = F.col("feed").isin([feed.name for feed in FEEDS if feed.delimiter == "\t"])
     return F.when(tab_separated, split(source, "\t")).otherwise(split(source, ","))

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,15 +14,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep later filters from recomputing costly columns.
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns so that later filters use their values instead of recomputing them.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into every
     comparison, which makes a box filter on a parsed address five times slower. It does not push a
-    filter below the generator that makes its input, so the columns pass through a one-row generator.
+    filter below the generator that makes its input, so the columns come from a one-row generator.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    # Only a projection shares common subexpressions, so the values are computed in one.
+    computed = rows.withColumn("_costly", F.struct(*columns.values()))
+    return computed.selectExpr("*", f"inline(array(_costly)) AS ({', '.join(columns)})").drop("_costly")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

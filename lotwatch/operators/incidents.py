@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lotwatch.city import City
 from lotwatch.feeds import CALLS, VIOLATIONS, Feed, Feeds
 from lotwatch.functions import text
-from lotwatch.functions.geo import Box
-from lotwatch.operators.cleaning import POINT, within_box
+from lotwatch.functions.geo import POINT, Box
+from lotwatch.operators.cleaning import within_box
 from lotwatch.operators.frames import union_all
 from lotwatch.operators.snapping import snap
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 HOT_KEYS = 20_000
 BROADCAST_ROWS = 2_000_000
-SALTS = 32
+SALTS = 16
 
 
-def lookup_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+def lookup_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
     """Left join ``table``, whose column ``weight`` says how many of ``rows`` have each key.
 
     The ``hot_keys`` heaviest entries are broadcast, so their rows stay where they are. Each of the

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.feeds import FEEDS
-from lotwatch.functions.geo import tile_index
-from lotwatch.operators.cleaning import POINT
+from lotwatch.functions.geo import POINT, Axes, tile_index
 from lotwatch.operators.features import combine_totals, totals
 
 TILE = ("tile_y", "tile_x")
@@ -19,7 +18,7 @@ def point_layer(points: DataFrame, radius: Column | float, color: str) -> DataFr
     return markers.select(*POINT, "radius", "color").toDF("lat", "lng", "radius", "color")
 
 
-def with_tile(points: DataFrame, zoom: int, point: tuple[str, str] = POINT) -> DataFrame:
+def with_tile(points: DataFrame, zoom: int, point: Axes = POINT) -> DataFrame:
     """Add ``tile_y`` and ``tile_x``, for square tiles of ``10 ** -zoom`` degrees."""
     return points.withColumns({tile: tile_index(axis, zoom) for tile, axis in zip(TILE, point)})
 

@@ -20,10 +20,13 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
 
     Ties count half. ``auc`` is null unless both labels occur.
     """
-    return _thresholds(scored, score, by).groupBy(*by).agg(
+    # The negatives at a threshold lose to the positives above it, and tie with those on it.
+    wins = "sum(new_neg * (true_pos - new_pos / 2))"
+    curves = _thresholds(scored, score, by).groupBy(*by)
+    return curves.agg(
         F.expr("coalesce(sum(new_pos), 0) AS positives"),
         F.expr("coalesce(sum(new_neg), 0) AS negatives"),
-        F.expr("try_divide(sum(new_neg * (true_pos - new_pos / 2)), double(sum(new_pos)) * sum(new_neg)) AS auc"),
+        F.expr(f"try_divide({wins}, double(sum(new_pos)) * sum(new_neg)) AS auc"),
     )
 
 
@@ -43,17 +46,31 @@ def roc_curve(scored: DataFrame, score: str) -> DataFrame:
 
 def confusion_counts(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four ``OUTCOMES`` of ``label`` against ``prediction``, as columns."""
-    counts = (F.expr(f"count_if(label = {label} AND prediction = {guess}) AS {name}") for name, (label, guess) in OUTCOMES.items())
+    counts = [
+        F.expr(f"count_if(label = {label} AND prediction = {prediction}) AS {name}")
+        for name, (label, prediction) in OUTCOMES.items()
+    ]
     return predicted.groupBy(*by).agg(*counts)
 
 
 def confusion_matrix(predicted: DataFrame, name: str) -> DataFrame:
     """The four outcomes as rows of ``label``, ``prediction`` and a count, empty cells included."""
-    cells = ", ".join(f"{label}D, {guess}D, {outcome}" for outcome, (label, guess) in OUTCOMES.items())
+    cells = ", ".join(f"{label}D, {prediction}D, {outcome}" for outcome, (label, prediction) in OUTCOMES.items())
     return confusion_counts(predicted).selectExpr(f"stack(4, {cells}) AS (label, prediction, `{name}`)")
 
 
+def calibration(scored: DataFrame, bands: int) -> DataFrame:
+    """Per equal band of ``probability``, numbered from 0: the mean promised against the share found."""
+    band = F.expr(f"int(least(floor(probability * {bands}), {bands - 1})) AS band")
+    return scored.groupBy(band).agg(
+        F.count("*").alias("row_count"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_share"),
+    )
+
+
 def _thresholds(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Per score: the rows with just that score (``new_pos``, ``new_neg``), and with at least that score."""
     steps = scored.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.expr("count_if(label = 1) AS new_pos"), F.expr("count_if(label = 0) AS new_neg")
     )

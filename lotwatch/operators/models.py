@@ -3,6 +3,7 @@
 import re
 
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -60,14 +61,14 @@ def fit(classifier: Classifier, examples: DataFrame) -> Model:
     return classifier.fit(examples)
 
 
-def score(model: Model, examples: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``raw_score`` and ``probability`` of label 1, and a ``prediction``.
+def plain_scores(transformed: DataFrame) -> DataFrame:
+    """Replace a model's vectors by the ``raw_score`` and ``probability`` of label 1, and a ``prediction``.
 
     The raw score of a regression is the log-odds; that of a forest is the sum over its trees.
     """
     scores = {"raw_score": vector_to_array("rawPrediction")[1], "probability": vector_to_array("probability")[1]}
-    scored = model.transform(examples).withColumns(scores)
-    return scored.withColumn("prediction", F.expr("double(probability > 0.5)")).drop("features", "rawPrediction")
+    predicted = transformed.withColumns(scores).withColumn("prediction", F.expr("double(probability > 0.5)"))
+    return predicted.drop("features", "rawPrediction")
 
 
 def index_labels(rows: DataFrame) -> DataFrame:
@@ -88,12 +89,13 @@ def forest_parts(model: RandomForestClassificationModel) -> list[dict]:
     importances = model.featureImportances.toArray().tolist()
     features = [{"kind": "feature", "name": name, "importance": share} for name, share in zip(FEATURES, importances)]
     trees = [
-        {"kind": "tree", "name": f"tree_{number}", "depth": tree.depth, "nodes": tree.numNodes, "rules": _rules(tree.toDebugString)}
+        {"kind": "tree", "name": f"tree_{number}", "depth": tree.depth, "nodes": tree.numNodes, "rules": _rules(tree)}
         for number, tree in enumerate(model.trees)
     ]
     return features + trees
 
 
-def _rules(description: str) -> str:
-    _heading, _, rules = description.partition("\n")
+def _rules(tree: DecisionTreeClassificationModel) -> str:
+    """The tree as nested conditions on named features."""
+    _heading, _, rules = tree.toDebugString.partition("\n")
     return re.sub(r"feature (\d+)", lambda found: FEATURES[int(found[1])], rules)

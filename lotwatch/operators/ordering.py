@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from lotwatch.cluster import checkpointed
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column], sums: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Sequence[Column], sums: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
     """Add each ``sums`` entry, new name to summed column, totalled up to and including the row.
 
     The rows are cut into ranges of ``order``. Each range is summed on its own and then lifted by
     the totals of the ranges before it, which take one row per range. ``order`` should tell all
     rows of a group apart, and the ``by`` columns must not be null.
     """
+    # The ranges come from a sample, so they are stored: both uses below must see the same ones.
     ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     part = [*by, "_range"]
     earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -23,7 +26,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column], sums: Mapping[str,
 
     earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.sum(column).over(earlier_rows) + F.col(name) for name, column in sums.items()}
-    return ranged.join(offsets, part).withColumns(totals).drop("_range")
+    return ranged.join(offsets, part, "left").withColumns(totals).drop("_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

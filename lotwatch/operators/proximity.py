@@ -8,9 +8,10 @@ Turned by 45 degrees, the centres of both grids form one square lattice ``(u, v)
 everything within a Manhattan distance of ``reach`` cell widths is a square.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,22 +21,20 @@ from lotwatch.functions.grid import CELL
 from lotwatch.operators import tile_kernels
 from lotwatch.operators.components import connected_components
 
-# The kernels travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(tile_kernels)
-
-TILE_SIDE = 256
+TILE_SIDE = 512
 STRIP_CELLS = 250_000
 
 _TILE = ("tile_u", "tile_v")
 _TILE_COLUMNS = (*_TILE, "u", "v", "at_home", "on_seam")
 
 
-def sum_surroundings(buildings: DataFrame, measures: Sequence[str], reach: int, tile_side: int = TILE_SIDE) -> DataFrame:
+def sum_surroundings(
+    buildings: DataFrame, measures: Sequence[str], reach: int, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """Add ``<measure>_around``: the sum of a count over all buildings within reach, this one too."""
-    tiles = _tiles(buildings, reach, tile_side)
-    schema = ", ".join([tiles.schema.toDDL(), *(f"{name}_around bigint" for name in measures)])
-    summed = tiles.groupBy(*_TILE).applyInArrow(lambda tile: tile_kernels.sum_surroundings(tile, measures, reach), schema)
-    return summed.drop(*_TILE_COLUMNS)
+    kernel = partial(tile_kernels.sum_surroundings, measures=measures, reach=reach)
+    added = ", ".join(f"{name}_around bigint" for name in measures)
+    return _per_tile(_tiles(buildings, reach, tile_side), kernel, added).drop(*_TILE_COLUMNS)
 
 
 def connected_areas(buildings: DataFrame, reach: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -46,12 +45,13 @@ def connected_areas(buildings: DataFrame, reach: int, tile_side: int = TILE_SIDE
     Tiles resolve their own chains, which leaves only the pieces that meet at seams to iterate over.
     """
     tiles = _tiles(buildings, reach, tile_side).where("at_home OR is_core")
-    schema = f"{tiles.schema.toDDL()}, piece string"
-    pieces = checkpointed(tiles.groupBy(*_TILE).applyInArrow(lambda tile: tile_kernels.label_pieces(tile, reach), schema))
+    pieces = checkpointed(_per_tile(tiles, partial(tile_kernels.label_pieces, reach=reach), "piece string"))
 
+    # A core that lies in several tiles links the pieces it belongs to in each.
     copies = Window.partitionBy(*CELL)
     seams = pieces.where("on_seam AND is_core").select("piece", F.min("piece").over(copies).alias("other"))
     roots = connected_components(seams, "piece", "other").withColumnRenamed("node", "piece")
+
     named = pieces.where("at_home AND piece IS NOT NULL").join(roots, "piece", "left")
     attached = named.groupBy(*buildings.columns).agg(F.min(F.coalesce("root", "piece")).alias("area"))
     return attached.unionByName(pieces.where("piece IS NULL").selectExpr(*buildings.columns, "piece AS area"))
@@ -77,8 +77,12 @@ def nearest_other(cells: DataFrame, targets: DataFrame, city: City, strip_cells:
         F.lead("cell_x", default=east).over(row).alias("after"),
     ).selectExpr(*CELL, "target", f"explode(sequence(floor(before / {width}), floor(after / {width}))) AS strip")
     seekers = cells.selectExpr(*CELL, "CAST(NULL AS STRING) AS target", f"floor(cell_x / {width}) AS strip")
-    strips = seekers.unionByName(offers).groupBy("strip")
-    return strips.applyInArrow(tile_kernels.find_nearest, "cell_y bigint, cell_x bigint, target string, distance bigint")
+    schema = "cell_y bigint, cell_x bigint, target string, distance bigint"
+    return seekers.unionByName(offers).groupBy("strip").applyInArrow(tile_kernels.find_nearest, schema)
+
+
+def _per_tile(tiles: DataFrame, kernel: Callable[[pa.Table], pa.Table], added_columns: str) -> DataFrame:
+    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile), f"{tiles.schema.toDDL()}, {added_columns}")
 
 
 def _tiles(buildings: DataFrame, reach: int, side: int) -> DataFrame:

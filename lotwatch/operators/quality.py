@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lotwatch.feeds import Feed
 from lotwatch.functions import text
-from lotwatch.functions.geo import Box
-from lotwatch.operators.cleaning import POINT, locate
+from lotwatch.functions.geo import POINT, Box
+from lotwatch.operators.cleaning import locate
+from lotwatch.operators.summaries import frequencies
 
 
 def rejected(raw: DataFrame, feed: Feed, box: Box) -> DataFrame:
@@ -27,3 +28,22 @@ def unreadable(raw: DataFrame, feed: Feed, amounts: Sequence[str], addresses: Se
     is_address = F.col("column_name").isin(*addresses)
     faulty = F.when(is_address, text.has_unreadable_point("raw_text")).otherwise(text.has_unreadable_amount("raw_text"))
     return values.where(faulty).selectExpr(*feed.identity, "column_name", "raw_text")
+
+
+def repeats(raw: DataFrame, feed: Feed) -> DataFrame:
+    """One row that divides a feed's rows into first records, further versions and exact copies."""
+    content = F.sha2(F.to_json(F.struct(*feed.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+    versions = raw.groupBy(feed.record_id, content).agg(F.count("*").alias("row_count"))
+    records = versions.groupBy(feed.record_id).agg(F.count("*").alias("versions"), F.sum("row_count").alias("rows"))
+    return records.selectExpr(
+        f"'{feed.name}' AS feed",
+        "count(*) AS records",
+        "coalesce(sum(versions - 1), 0) AS further_versions",
+        "coalesce(sum(rows - versions), 0) AS exact_copies",
+    )
+
+
+def entry_delays(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Count a feed's rows by the whole weeks from the day of the event to the day of its entry."""
+    weeks = f"floor(datediff(date(recorded_at), date({feed.event_time})) / 7) AS weeks_late"
+    return frequencies(raw.selectExpr(f"'{feed.name}' AS feed", weeks), "feed", "weeks_late")

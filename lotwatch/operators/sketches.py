@@ -21,11 +21,8 @@ QUANTILE_ACCURACY = 1000
 def distinct_buildings(incidents: DataFrame, total_name: str) -> DataFrame:
     """Exact rows and estimated buildings per feed, and over all feeds under ``total_name``."""
     lots = _sketch_lots(incidents, f"hll_sketch_agg(key, {HLL_REGISTER_BITS})")
-    return (
-        lots.rollup("feed")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_buildings"))
-        .fillna(total_name, "feed")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_buildings")
+    return lots.rollup("feed").agg(F.sum("row_count").alias("row_count"), estimate).fillna(total_name, "feed")
 
 
 def busy_buildings(incidents: DataFrame, share: float) -> DataFrame:

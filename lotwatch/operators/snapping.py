@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.functions.geo import line_position
+from lotwatch.functions.geo import POINT, Axes, line_position
 from lotwatch.functions.grid import CELL, Grid
-from lotwatch.operators.cleaning import POINT
-from lotwatch.operators.frames import evaluate_once
+from lotwatch.operators.frames import with_costly_columns
 
 # The centres that the two grids offer to a point, in half cells.
 PLAIN = ("plain_y", "plain_x")
@@ -19,51 +18,54 @@ SHIFTED = ("shifted_y", "shifted_x")
 NEAR_TIE = 1e-11
 
 
-def candidate_centres(points: DataFrame, grid: Grid, point: tuple[str, str] = POINT) -> DataFrame:
-    """Add the point's centre on the plain grid and on the shifted one, before either is chosen."""
-    return _candidates(points, point, grid.half_nanos, grid.rounding)
+def snap(points: DataFrame, grid: Grid, point: Axes = POINT, into: Axes = CELL) -> DataFrame:
+    """Add the centre that is nearer by Manhattan distance. Ties go to the plain grid."""
+    return _choose_nearer(candidate_centres(points, grid, point), point, grid.half_nanos, into)
 
 
-def snap(points: DataFrame, grid: Grid, point: tuple[str, str] = POINT, into: tuple[str, str] = CELL) -> DataFrame:
-    """Add the centre that is nearer by Manhattan distance. Ties go to the plain grid."""
-    return _snap(points, point, into, grid.half_nanos, grid.rounding)
+def candidate_centres(points: DataFrame, grid: Grid, point: Axes = POINT) -> DataFrame:
+    """Add the point's centre on the plain grid and on the shifted one, before either is chosen."""
+    return _offer_centres(points, point, grid.half_nanos, grid.rounding)
 
 
 def snap_at_widths(points: DataFrame, widths: Sequence[str], rounding: str = "trunc") -> DataFrame:
     """One row per point and ``grid_width``, snapped at that width, in a single pass."""
-    grids = ", ".join(f"'{width}', {Grid(width, rounding).half_nanos}L" for width in widths)
-    spread = points.selectExpr("*", f"explode(map({grids})) AS (grid_width, _half)")
-    return _snap(spread, POINT, CELL, "_half", rounding).drop("_half")
+    halves = ", ".join(f"'{width}', {Grid(width, rounding).half_nanos}L" for width in widths)
+    spread = points.selectExpr("*", f"explode(map({halves})) AS (grid_width, _half)")
+    return _choose_nearer(_offer_centres(spread, POINT, "_half", rounding), POINT, "_half", CELL).drop("_half")
+
+
+def _offer_centres(points: DataFrame, point: Axes, half: int | str, rounding: str) -> DataFrame:
+    """Add ``PLAIN`` and ``SHIFTED``. ``half`` is half a cell in nanodegrees, or a column that holds it."""
 
+    def whole_cells(quarters: str) -> str:
+        return f"(({quarters}) DIV 4)" if rounding == "trunc" else f"shiftright({quarters}, 2)"
 
-def _candidates(points: DataFrame, point: tuple[str, str], half: int | str, rounding: str) -> DataFrame:
-    # A position among the half-cell lines counts quarter cells, so four of them make a cell.
-    whole_cells = "({}) DIV 4" if rounding == "trunc" else "shiftright({}, 2)"
-    positions = {f"_position_{axis}": line_position(coordinate, half) for axis, coordinate in zip("yx", point)}
+    # A position among the half-cell lines counts quarter cells; the second grid is two of them off.
+    positions = {"_quarters_y": line_position(point[0], half), "_quarters_x": line_position(point[1], half)}
     centres = {}
-    for position, plain, shifted in zip(positions, PLAIN, SHIFTED):
-        centres[plain] = F.expr(f"2 * ({whole_cells.format(position)}) + 1")
-        centres[shifted] = F.expr(f"2 * ({whole_cells.format(position + ' + 2')})")
+    for quarters, plain, shifted in zip(positions, PLAIN, SHIFTED):
+        centres[plain] = F.expr(f"2 * {whole_cells(quarters)} + 1")
+        centres[shifted] = F.expr(f"2 * {whole_cells(f'{quarters} + 2')}")
     return points.withColumns(positions).withColumns(centres).drop(*positions)
 
 
-def _snap(points: DataFrame, point: tuple[str, str], into: tuple[str, str], half: int | str, rounding: str) -> DataFrame:
-    def quick(centre: tuple[str, str]) -> str:
+def _choose_nearer(offered: DataFrame, point: Axes, half: int | str, into: Axes) -> DataFrame:
+    def float_distance(centre: Axes) -> str:
         return " + ".join(f"abs({cell} * ({half} / 1e9) - `{axis}`)" for cell, axis in zip(centre, point))
 
-    def exact(centre: tuple[str, str]) -> str:
-        return " + ".join(
-            f"abs(try_cast({cell} * {half} * 1e-9BD AS DECIMAL(34, 24)) - try_cast(`{axis}` AS DECIMAL(34, 24)))"
-            for cell, axis in zip(centre, point)
-        )
+    def decimal_distance(centre: Axes) -> str:
+        # Spark turns a double into a decimal by way of its printed form.
+        exact = "try_cast({} AS DECIMAL(34, 24))".format
+        gaps = (f"{exact(f'{cell} * {half} * 1e-9BD')} - {exact(f'`{axis}`')}" for cell, axis in zip(centre, point))
+        return " + ".join(f"abs({gap})" for gap in gaps)
 
-    plain_wins = f"if(abs(_lead) > {NEAR_TIE}, _lead > 0, {exact(PLAIN)} <= {exact(SHIFTED)})"
-    chosen = {name: F.expr(f"if(_plain_wins, {plain}, {shifted})") for name, plain, shifted in zip(into, PLAIN, SHIFTED)}
+    margin = f"({float_distance(SHIFTED)}) - ({float_distance(PLAIN)})"
+    tie_break = f"{decimal_distance(PLAIN)} <= {decimal_distance(SHIFTED)}"
+    nearer = [F.expr(f"if(_plain_wins, {plain}, {shifted})") for plain, shifted in zip(PLAIN, SHIFTED)]
     return (
-        _candidates(points, point, half, rounding)
-        .withColumn("_lead", F.expr(f"({quick(SHIFTED)}) - ({quick(PLAIN)})"))
-        .withColumn("_plain_wins", F.expr(plain_wins))
-        .withColumns(chosen)
-        .drop("_lead", "_plain_wins", *PLAIN, *SHIFTED)
-        .transform(evaluate_once, *into)
+        offered.withColumn("_margin", F.expr(margin))
+        .withColumn("_plain_wins", F.expr(f"if(abs(_margin) > {NEAR_TIE}, _margin > 0, {tie_break})"))
+        .transform(with_costly_columns, dict(zip(into, nearer)))
+        .drop("_margin", "_plain_wins", *PLAIN, *SHIFTED)
     )

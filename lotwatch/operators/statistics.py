@@ -20,7 +20,8 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: str) -> DataF
 
 def profile(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     """Count, zeros, mean, sample standard deviation and range of each feature in each group."""
-    return feature_values(rows, features, by).groupBy(by, "feature").agg(
+    values = feature_values(rows, features, by)
+    return values.groupBy(by, "feature").agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(value = 0) AS zero_count"),
         F.avg("value").alias("mean_value"),
@@ -31,26 +32,36 @@ def profile(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spearman's coefficient for every pair of columns; null where one of them is constant.
+    """Spearman's coefficient for every pair of columns; null where one of them is constant."""
+    pairs = list(combinations_with_replacement(columns, 2))
+    products = ", ".join(f"sum(`{a}` * `{b}`)" for a, b in pairs)
+    entries = ", ".join(
+        f"('{a}', '{b}', {pairs.index((a, b))}, {pairs.index((a, a))}, {pairs.index((b, b))})"
+        for a, b in combinations(columns, 2)
+    )
+    spread = "sqrt(products[aa] * products[bb])"
+    return (
+        _centred_ranks(rows, columns)
+        .selectExpr(f"array({products}) AS products")
+        .selectExpr("products", f"inline(array({entries})) AS (column_a, column_b, ab, aa, bb)")
+        .selectExpr(
+            "column_a",
+            "column_b",
+            f"if({spread} > 0, greatest(-1D, least(1D, products[ab] / {spread})), NULL) AS correlation",
+        )
+    )
+
+
+def _centred_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each value's rank in its column, less the mean rank. Equal values share the mean of theirs.
 
     Only distinct values are ranked, so the many rows that share a value are never sorted.
     """
-    table = checkpointed(rows.select(F.monotonically_increasing_id().alias("_row"), *columns))
-    values = feature_values(table, columns, "_row")
-    ties = running_totals(frequencies(values, "feature", "value", name="tied"), [F.asc("value")], {"last": "tied"}, ["feature"])
-    # Tied values share their mean rank. Centred on zero, ranks correlate by their products alone.
-    ranks = checkpointed(ties.selectExpr("feature", "value", "tied", f"last - (tied + {table.count()}) / 2 AS rank"))
-    ranked = (
-        lookup_skewed(values, ranks, ["feature", "value"], weight="tied")
-        .groupBy("_row")
-        .agg(*(F.expr(f"max(if(feature = '{name}', rank, NULL)) AS r{i}") for i, name in enumerate(columns)))
-    )
-    indexes = range(len(columns))
-    products = ranked.selectExpr(*(f"sum(r{a} * r{b}) AS p{a}_{b}" for a, b in combinations_with_replacement(indexes, 2)))
-    pairs = ", ".join(
-        f"named_struct('column_a', '{columns[a]}', 'column_b', '{columns[b]}', 'shared', p{a}_{b}, 'own', p{a}_{a} * p{b}_{b})"
-        for a, b in combinations(indexes, 2)
-    )
-    return products.selectExpr(f"inline(array({pairs}))").selectExpr(
-        "column_a", "column_b", "if(own > 0, greatest(-1D, least(1D, shared / sqrt(own))), NULL) AS correlation"
-    )
+    table = checkpointed(rows.select(F.monotonically_increasing_id().alias("row"), *columns))
+    values = table.select("row", F.posexplode(F.array(*columns)).alias("position", "value"))
+    distinct = frequencies(values, "position", "value", name="tied")
+    ranks = running_totals(distinct, [F.asc("value")], {"last": "tied"}, by=["position"])
+    ranks = ranks.withColumn("rank", F.expr(f"last - (tied + {table.count()}) / 2")).drop("last")
+    ranked = lookup_skewed(values, checkpointed(ranks), ["position", "value"], weight="tied")
+    by_column = (F.expr(f"sum(if(position = {i}, rank, 0)) AS `{name}`") for i, name in enumerate(columns))
+    return ranked.groupBy("row").agg(*by_column)

@@ -6,6 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from lotwatch.cluster import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Sorted by ``u * LINE + v``, the buildings of each lattice line lie together and in order.
 LINE = 1 << 32
 FAR = 1 << 62

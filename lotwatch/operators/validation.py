@@ -7,6 +7,7 @@ by side, and all their scores are measured in one pass.
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,7 @@ def with_random_folds(examples: DataFrame, seed: int = SEED) -> DataFrame:
 def with_grouped_folds(examples: DataFrame, group: Sequence[str], seed: int = SEED) -> DataFrame:
     """Shuffle the groups and deal them in turn into ``FOLDS``, so that no group is divided."""
     groups = number_rows(examples.select(*group).distinct(), [F.xxhash64(F.lit(seed), *group), *group], "turn")
-    return examples.join(groups.selectExpr(*group, f"int((turn - 1) % {len(FOLDS)}) AS fold"), list(group))
+    return examples.join(groups.selectExpr(*group, f"int((turn - 1) % {len(FOLDS)}) AS fold"), list(group), "left")
 
 
 @dataclass(frozen=True)
@@ -85,18 +86,14 @@ class Experiment:
     def scores(self, classifiers: Mapping[str, models.Classifier], folds: Iterable[int]) -> DataFrame:
         """Score each of ``folds`` with each classifier, fitted on the rest of ``FOLDS``.
 
-        The rows are those of :func:`lotwatch.operators.models.score`, with the ``model``'s name.
+        Each row names its ``model``. A fold that leaves nothing to fit on is left out.
         """
-        usable = [fold for fold in folds if self.count([fold]) and self.count(set(FOLDS) - {fold})]
+        usable = [fold for fold in folds if self.count(set(FOLDS) - {fold})]
 
-        def fit_and_score(task: tuple[str, int]) -> DataFrame:
+        def fit_and_apply(task: tuple[str, int]) -> DataFrame:
             name, fold = task
             model = classifiers[name].copy().fit(self._examples.where(f"fold NOT IN ({fold}, {HOLDOUT})"))
-            return models.score(model, self._examples.where(f"fold = {fold}")).withColumn("model", F.lit(name))
-
-        tasks = [(name, fold) for name in classifiers for fold in usable]
-        scored = concurrently(self._examples.sparkSession, fit_and_score, tasks)
-        nothing = self._examples.limit(0).drop("features").selectExpr(
-            "*", "0D AS raw_score", "0D AS probability", "0D AS prediction", "'' AS model"
-        )
-        return checkpointed(union_all([nothing, *scored]))
+            return model.transform(self._examples.where(f"fold = {fold}")).withColumn("model", F.lit(name))
+
+        applied = concurrently(self._examples.sparkSession, fit_and_apply, product(classifiers, usable))
+        return checkpointed(models.plain_scores(union_all(applied)))

@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
 from lotwatch.feeds import CALLS, CRIMES, FEEDS, PERMITS, VIOLATIONS
-from lotwatch.functions.geo import GLOBE, haversine_metres
-from lotwatch.functions.grid import CELL
-from lotwatch.operators.cleaning import MAILING_POINT, POINT, extract_point, within_box
+from lotwatch.functions.geo import GLOBE, MAILING_POINT, POINT, haversine_metres
+from lotwatch.functions.grid import BUILDING, CELL
+from lotwatch.operators.cleaning import extract_point, within_box
 from lotwatch.operators.features import IN_STUDY, feature_table, totals, totals_as_of
 from lotwatch.operators.frames import for_every
 from lotwatch.operators.incidents import incident_points
 from lotwatch.operators.snapping import snap, snap_at_widths
+from lotwatch.operators.summaries import frequencies
 from lotwatch.plans.inputs import read_buildings, read_features, read_incidents
 from lotwatch.sources.tables import read_feed, read_feeds
 
 CUTOFF = datetime(2024, 1, 1)
 SWEEP_WIDTHS = ("0.00005", "0.0001", "0.0002", "0.0005", "0.001")
-ABSENTEE_METRES = 1000
-
-_BUILDING = ("building", "building_lat", "building_lng")
 
 
 def building_features(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
@@ -43,11 +41,11 @@ def features_as_of(spark: SparkSession, data_dir: str, city: City = CITY, cutoff
 def building_keys(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """The building of every in-box record, which is the only link between the feeds."""
     records = read_incidents(spark, data_dir, city)
-    return records.withColumns(city.grid.building_columns()).select("feed", "record_id", *_BUILDING)
+    return records.withColumns(city.grid.building_columns()).select("feed", "record_id", *BUILDING)
 
 
 def nearest_centre_keys(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
-    """Each record's building beside its truly nearest centre, to judge a move to ``floor`` grids."""
+    """Each record's building beside its truly nearest centre, to weigh a move to ``floor`` grids."""
     nearest = ("nearest_y", "nearest_x")
     records = snap(read_incidents(spark, data_dir, city), replace(city.grid, rounding="floor"), into=nearest)
     return records.select(
@@ -58,23 +56,23 @@ def nearest_centre_keys(spark: SparkSession, data_dir: str, city: City = CITY) -
 def building_fines(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """Violations per building, with the sum, mean, minimum and maximum of the readable fines."""
     buildings = read_buildings(spark, data_dir, city, [VIOLATIONS])
-    return buildings.select(*_BUILDING, "violations_count", "fine_sum", "fine_avg", "fine_min", "fine_max")
+    return buildings.select(*BUILDING, "violations_count", "fine_sum", "fine_avg", "fine_min", "fine_max")
 
 
 def building_calls(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """Service calls per building, with the mean, minimum and maximum of the readable ratings."""
     buildings = read_buildings(spark, data_dir, city, [CALLS])
-    return buildings.select(*_BUILDING, "calls_count", "rating_avg", "rating_min", "rating_max")
+    return buildings.select(*BUILDING, "calls_count", "rating_avg", "rating_min", "rating_max")
 
 
 def building_permits(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """Demolition permits per building."""
-    return read_buildings(spark, data_dir, city, [PERMITS]).select(*_BUILDING, "demolition_count")
+    return read_buildings(spark, data_dir, city, [PERMITS]).select(*BUILDING, "demolition_count")
 
 
 def building_crimes(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """Offences per building."""
-    return read_buildings(spark, data_dir, city, [CRIMES]).select(*_BUILDING, "crimes_count")
+    return read_buildings(spark, data_dir, city, [CRIMES]).select(*BUILDING, "crimes_count")
 
 
 def building_source_counts(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
@@ -91,8 +89,8 @@ def grid_width_sweep(
     Too fine a grid scatters one property over several buildings; too coarse a one merges neighbours.
     """
     points = incident_points(read_feeds(spark, data_dir), city.box)
-    buildings = totals(snap_at_widths(points, widths, city.grid.rounding), by=("grid_width", *CELL))
-    summary = buildings.where(IN_STUDY).groupBy("grid_width").agg(
+    buildings = totals(snap_at_widths(points, widths, city.grid.rounding), by=("grid_width", *CELL)).where(IN_STUDY)
+    summary = buildings.groupBy("grid_width").agg(
         F.count("*").alias("buildings"),
         F.expr("count_if(demolition_count > 0) AS demolished"),
         F.expr("count_if(demolition_count > 0 AND violations_count > 0) AS demolished_with_violation"),
@@ -102,7 +100,24 @@ def grid_width_sweep(
     return for_every(summary, "grid_width", widths).fillna(0)
 
 
-def owner_distance(spark: SparkSession, data_dir: str, city: City = CITY, absentee_metres: int = ABSENTEE_METRES) -> DataFrame:
+def scattered_addresses(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
+    """Street addresses whose tickets fall on more than one building, where the grid splits a property.
+
+    ``stray_violations`` are those outside the building that has the most of them.
+    """
+    tickets = snap(within_box(read_feed(spark, data_dir, VIOLATIONS), VIOLATIONS, city.box), city.grid).selectExpr(
+        "violation_street_number AS street_number", "upper(trim(violation_street_name)) AS street_name", *CELL
+    )
+    per_building = frequencies(tickets.where("street_number > 0 AND street_name != ''"), *tickets.columns)
+    addresses = per_building.groupBy("street_number", "street_name").agg(
+        F.count("*").alias("buildings"),
+        F.sum("row_count").alias("violations_count"),
+        F.expr("sum(row_count) - max(row_count) AS stray_violations"),
+    )
+    return addresses.where("buildings > 1")
+
+
+def owner_distance(spark: SparkSession, data_dir: str, city: City = CITY, absentee_metres: int = 1000) -> DataFrame:
     """Per building: how far from the site its tickets are mailed, which points to absent owners."""
     tickets = within_box(read_feed(spark, data_dir, VIOLATIONS), VIOLATIONS, city.box)
     metres = F.when(GLOBE.contains(*MAILING_POINT), haversine_metres(*POINT, *MAILING_POINT))

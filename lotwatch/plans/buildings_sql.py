@@ -42,6 +42,16 @@ SELECT grid_width, count(violations_count) AS buildings,
     coalesce(sum(crimes_count), 0)::BIGINT AS matched_crimes
 FROM widths LEFT JOIN centres USING (grid_width) GROUP BY grid_width"""
 
+SCATTERED_ADDRESSES = f"""{WITH_STAGES},
+in_box AS MATERIALIZED (SELECT * FROM tickets WHERE {IN_BOX}),
+placed AS (
+    SELECT violation_street_number AS street_number,
+        upper(trim(violation_street_name, ' ')) AS street_name, y, x, count(*) AS tickets
+    FROM {snapped("in_box")} WHERE street_number > 0 AND street_name != '' GROUP BY ALL)
+SELECT street_number, street_name, count(*) AS buildings, sum(tickets)::BIGINT AS violations_count,
+    violations_count - max(tickets) AS stray_violations
+FROM placed GROUP BY 1, 2 HAVING buildings > 1"""
+
 OWNER_DISTANCE = f"""{WITH_STAGES},
 in_box AS MATERIALIZED (SELECT * FROM tickets WHERE {IN_BOX}),
 distances AS (

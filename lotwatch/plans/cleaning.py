@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.city import CITY, City
 from lotwatch.feeds import CALLS, CRIMES, MONEY_COLUMNS, PERMITS
-from lotwatch.operators.cleaning import MAILING_POINT, clean
+from lotwatch.functions.geo import MAILING_POINT
+from lotwatch.operators.cleaning import clean
 from lotwatch.plans.inputs import read_tickets
 from lotwatch.sources.tables import read_feed
 

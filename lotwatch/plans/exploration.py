@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.city import CITY, City
 from lotwatch.cluster import cached, concurrently
 from lotwatch.feeds import CALLS, CRIMES, MAILING_COLUMNS, PERMITS, VIOLATIONS, Feed, Feeds
+from lotwatch.functions.geo import POINT
 from lotwatch.operators import reports
-from lotwatch.operators.cleaning import POINT, clean, screen, within_box
+from lotwatch.operators.cleaning import clean, screen, within_box
 from lotwatch.operators.frames import small_table, union_all
 from lotwatch.plans.inputs import read_tickets
 from lotwatch.sources.store import open_store
@@ -84,13 +85,14 @@ def exploration_report(spark: SparkSession, data_dir: str, city: City = CITY, ou
         cached(screened[CALLS].select("is_clean", "rating")) as calls,
     ):
         tickets = violations.where("is_clean")
+        in_box = tickets.where(city.box.contains(*POINT))
         tables = {
             "source_row_counts": reports.row_counts({**screened, VIOLATIONS: violations, CALLS: calls}),
             "mailing_frequencies": reports.mailing_frequencies(tickets),
             "violation_code_counts": reports.code_counts(tickets),
             "top_street_numbers": reports.top_street_numbers(tickets),
             "rating_histogram": reports.rating_histogram(calls.where("is_clean")),
-            "violations_per_building": reports.tickets_per_building(tickets.where(city.box.contains(*POINT)), city.grid),
+            "violations_per_building": reports.tickets_per_building(in_box, city.grid),
         }
         concurrently(spark, lambda name: store.replace(name, tables[name]), tables)
     store.commit()

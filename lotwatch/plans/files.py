@@ -41,4 +41,4 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_feed_files(spark.read, f"{landing_folder(spark, data_dir, [feed])}/{feed.name}", feed)
+    return read_feed_files(spark, f"{landing_folder(spark, data_dir, [feed])}/{feed.name}", feed)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
-from lotwatch.feeds import VIOLATIONS, Feeds
+from lotwatch.feeds import VIOLATIONS
 from lotwatch.functions.grid import CELL
-from lotwatch.operators import upkeep
 from lotwatch.operators.features import IN_STUDY, totals
 from lotwatch.operators.incidents import incidents
+from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import read_incidents
 from lotwatch.sources.deliveries import parse_feed, parse_feeds, read_deliveries
 from lotwatch.sources.store import open_store
-from lotwatch.sources.tables import read_feed, read_feeds
+from lotwatch.sources.tables import read_feed
 
 
 def merge_ticket_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,35 +31,40 @@ def merge_ticket_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read("tickets")
 
 
-def refresh_building_features(spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None) -> DataFrame:
+def refresh_building_features(
+    spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None
+) -> DataFrame:
     """Add each delivered file once to a stored feature table, and return that table.
 
     Only the first run reads the four feeds, as the baseline. ``change_kind`` is ``new`` for a building
     that the baseline's feature table lacks, ``updated`` if a delivery touched it, and else ``same``.
     """
     store = open_store(spark, out_dir)
-
-    def add(feeds: Feeds, in_baseline: str, delivered: str) -> None:
-        flags = {"in_baseline": F.expr(in_baseline), "delivered": F.expr(delivered)}
-        upkeep.add_building_totals(store, totals(incidents(feeds, city)).withColumns(flags), city.grid, list(flags))
+    store.require_settings(city)
+    flags = ("in_baseline", "delivered")
+    if "totals" not in store:
+        baseline = totals(read_incidents(spark, data_dir, city))
+        upkeep.add_totals(store, baseline.selectExpr("*", f"({IN_STUDY}) AS in_baseline", "false AS delivered"), flags)
         store.commit()
 
-    if "totals" not in store:
-        add(read_feeds(spark, data_dir), in_baseline=IN_STUDY, delivered="false")
-    add(parse_feeds(upkeep.claim_new_files(store, read_deliveries(spark, data_dir))), in_baseline="false", delivered="true")
+    new_files = upkeep.claim_new_files(store, read_deliveries(spark, data_dir))
+    added = totals(incidents(parse_feeds(new_files), city))
+    changed = upkeep.add_totals(store, added.selectExpr("*", "false AS in_baseline", "true AS delivered"), flags)
+    upkeep.derive_features(store, changed, city.grid, flags)
+    store.commit()
 
     change_kind = F.expr("CASE WHEN NOT in_baseline THEN 'new' WHEN delivered THEN 'updated' ELSE 'same' END")
-    return store.read("features").withColumn("change_kind", change_kind).drop(*CELL, "in_baseline", "delivered")
+    return store.read("features").withColumn("change_kind", change_kind).drop(*CELL, *flags)
 
 
 def publish_incidents(spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None) -> DataFrame:
     """Store all in-box incidents by feed and year, so that nobody parses them again, and count them."""
-    records = read_incidents(spark, data_dir, city).withColumn("building", city.grid.name()).selectExpr(
-        "record_id", "event_time", "point_lat AS lat", "point_lng AS lng", "building", "feed", "year(event_time) AS event_year"
+    located = read_incidents(spark, data_dir, city).withColumnsRenamed({"point_lat": "lat", "point_lng": "lng"})
+    records = located.withColumns({"building": city.grid.name(), "event_year": F.year("event_time")}).select(
+        "record_id", "event_time", "lat", "lng", "building", "feed", "event_year"
     )
     store = open_store(spark, out_dir)
     store.replace("incidents", records, partition_by=["feed", "event_year"])
     store.commit()
-    return store.read("incidents").groupBy("feed", "event_year").agg(
-        F.count("*").alias("row_count"), F.count_distinct("building").alias("buildings")
-    )
+    stored = store.read("incidents").groupBy("feed", "event_year")
+    return stored.agg(F.count("*").alias("row_count"), F.count_distinct("building").alias("buildings"))

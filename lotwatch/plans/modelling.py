@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
 from lotwatch.cluster import checkpointed, work_folder
-from lotwatch.operators import models, validation
+from lotwatch.operators import metrics, models, validation
 from lotwatch.operators.frames import small_table
 from lotwatch.operators.maps import TILE, with_tile
 from lotwatch.operators.ordering import number_rows
@@ -101,7 +101,8 @@ def cross_validation(spark: SparkSession, data_dir: str, city: City = CITY, seed
         for name in classifiers
         for fold in FOLDS
     ]
-    return small_table(spark, rows, "model string, fold int, buildings bigint, fold_rows bigint, auc double, mean_auc double")
+    schema = "model string, fold int, buildings bigint, fold_rows bigint, auc double, mean_auc double"
+    return small_table(spark, rows, schema)
 
 
 def model_selection(spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED) -> DataFrame:
@@ -154,6 +155,17 @@ def demolition_forecast(
     return scores.selectExpr("id AS building", "label", "probability")
 
 
+def forecast_calibration(
+    spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED, cutoff: datetime = CUTOFF, bands: int = 10
+) -> DataFrame:
+    """Whether the forecast's chances can be taken at face value, as a demolition budget would take them.
+
+    Each row is a tenth of the probability range, with the share of its buildings that got a permit.
+    """
+    calibration = metrics.calibration(demolition_forecast(spark, data_dir, city, seed, cutoff), bands)
+    return calibration.withColumnsRenamed({"row_count": "buildings", "positive_share": "demolished_share"})
+
+
 def logistic_model(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """The coefficients of the logistic regression fitted on all buildings, in the features' own units."""
     model = models.fit(models.logistic(), models.pinned(_read_examples(spark, data_dir, city)))
@@ -188,7 +200,7 @@ def rank_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, ci
 
 def _ranked(examples: DataFrame, model_dir: str) -> DataFrame:
     model = RandomForestClassificationModel.load(model_dir)
-    scores = checkpointed(models.score(model, examples).select("id", "label", "probability"))
+    scores = checkpointed(models.plain_scores(model.transform(examples)).select("id", "label", "probability"))
     standing = number_rows(scores.where("label = 0"), [F.desc("probability"), F.asc("id")], "place")
     return standing.unionByName(scores.where("label = 1"), allowMissingColumns=True)
 

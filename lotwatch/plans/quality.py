@@ -1,12 +1,12 @@
-"""What cleaning loses, listed so that it can be sent back to whoever supplies the feed."""
+"""The faults of the feeds, listed so that they can be sent back to whoever supplies them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.city import CITY, City
 from lotwatch.cluster import concurrently
 from lotwatch.feeds import FEEDS, MONEY_COLUMNS, PERMITS, VIOLATIONS
+from lotwatch.operators import quality
 from lotwatch.operators.frames import union_all
-from lotwatch.operators.quality import rejected, unreadable
 from lotwatch.sources.store import open_store
 from lotwatch.sources.tables import read_feed, read_feeds
 
@@ -16,9 +16,9 @@ def rejected_records(spark: SparkSession, data_dir: str, city: City = CITY, out_
 
     The store gets a table per feed, with all raw columns and the ``reason``.
     """
-    feeds = read_feeds(spark, data_dir)
+    rejects = {feed.name: quality.rejected(raw, feed, city.box) for feed, raw in read_feeds(spark, data_dir).items()}
     quarantine = open_store(spark, out_dir)
-    concurrently(spark, lambda feed: quarantine.replace(feed.name, rejected(feeds[feed], feed, city.box)), FEEDS)
+    concurrently(spark, lambda name: quarantine.replace(name, rejects[name]), rejects)
     quarantine.commit()
     return union_all(quarantine.read(feed.name).selectExpr(*feed.identity, "reason") for feed in FEEDS)
 
@@ -26,6 +26,21 @@ def rejected_records(spark: SparkSession, data_dir: str, city: City = CITY, out_
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts and points that are there but cannot be read, which cleaning turns into nulls."""
     violations, permits = read_feed(spark, data_dir, VIOLATIONS), read_feed(spark, data_dir, PERMITS)
-    return unreadable(violations, VIOLATIONS, MONEY_COLUMNS, [VIOLATIONS.address, "mailing_address"]).unionByName(
-        unreadable(permits, PERMITS, [], [PERMITS.address])
-    )
+    in_violations = quality.unreadable(violations, VIOLATIONS, MONEY_COLUMNS, [VIOLATIONS.address, "mailing_address"])
+    return in_violations.unionByName(quality.unreadable(permits, PERMITS, [], [PERMITS.address]))
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: its distinct record numbers, and the further versions and exact copies among its rows.
+
+    The features count every row, so this is how far repeats inflate them.
+    """
+    return union_all(quality.repeats(raw, feed) for feed, raw in read_feeds(spark, data_dir).items())
+
+
+def entry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows by how many weeks after the event they were entered; null if it has no date.
+
+    It tells how long after a cutoff the features of that date are as good as complete.
+    """
+    return union_all(quality.entry_delays(raw, feed) for feed, raw in read_feeds(spark, data_dir).items())

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`lotwatch.plans.quality`."""
 
+from lotwatch.feeds import FEEDS
 from lotwatch.plans.inputs_sql import IN_BOX, WITH_STAGES, axis
 
 REJECTED_RECORDS = f"""{WITH_STAGES}
@@ -23,3 +24,16 @@ SELECT * FROM texts WHERE CASE
     THEN regexp_matches(raw_text, '\([^\r\n]*\)')
         AND ({axis("raw_text", 1)} IS NULL OR {axis("raw_text", 2)} IS NULL)
     ELSE contains(regexp_extract(raw_text, '[0-9]+([,.][0-9]+)?'), ',') END"""
+
+REPEATED_RECORDS = " UNION ALL ".join(
+    f"""SELECT '{feed.name}' AS feed, count(DISTINCT {feed.record_id}) AS records,
+        count(*) - records AS further_versions,
+        (SELECT count(*) FROM {feed.name}) - count(*) AS exact_copies
+    FROM (SELECT DISTINCT * FROM {feed.name})"""
+    for feed in FEEDS
+)
+
+ENTRY_DELAYS = f"""{WITH_STAGES}
+SELECT feed, floor((recorded_at::DATE - event_time::DATE) / 7)::BIGINT AS weeks_late,
+    count(*) AS row_count
+FROM records GROUP BY 1, 2"""

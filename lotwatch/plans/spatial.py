@@ -67,7 +67,6 @@ def crime_hotspots(
     """
     reach = city.grid.cells_within(radius)
     buildings = read_buildings(spark, data_dir, city, [CRIMES]).select(*CELL, "crimes_count")
-    rated = sum_surroundings(buildings, ["crimes_count"], reach).select(
-        *CELL, city.grid.name().alias("building"), "crimes_count", F.expr(f"crimes_count_around >= {min_crimes} AS is_core")
-    )
+    around = sum_surroundings(buildings, ["crimes_count"], reach).withColumn("building", city.grid.name())
+    rated = around.selectExpr(*CELL, "building", "crimes_count", f"crimes_count_around >= {min_crimes} AS is_core")
     return connected_areas(rated, reach).selectExpr("building", "crimes_count", "is_core", "area AS hotspot")

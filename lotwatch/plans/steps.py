@@ -7,7 +7,9 @@ from lotwatch.city import CITY, City
 from lotwatch.cluster import cached, checkpointed
 from lotwatch.feeds import CALLS, FEEDS, MAILING_COLUMNS, MONEY_COLUMNS, PERMITS, VIOLATIONS
 from lotwatch.functions import text
-from lotwatch.operators.cleaning import POINT, convert_values, extract_amounts, extract_point, locate
+from lotwatch.functions.geo import POINT
+from lotwatch.functions.grid import BUILDING
+from lotwatch.operators.cleaning import convert_values, extract_amounts, extract_point, locate
 from lotwatch.operators.features import FEATURES, IN_STUDY
 from lotwatch.operators.frames import union_all
 from lotwatch.operators.incidents import incident_points
@@ -17,8 +19,6 @@ from lotwatch.operators.snapping import PLAIN, SHIFTED, candidate_centres
 from lotwatch.plans.inputs import LABEL_FEEDS, read_buildings, read_incidents, read_tickets
 from lotwatch.sources.tables import read_feed, read_feed_with_row_key, read_feeds
 
-_BUILDING = ("building", "building_lat", "building_lng")
-
 
 def tickets_without_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tickets without the owner's mailing details and the free text, for handing to others."""
@@ -55,7 +55,7 @@ def ticket_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return totalled.withColumn("unexplained", F.expr("judgment_amt - charges"))
 
 
-def payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment status: the geotagged tickets, and how many have a judgment above the overall mean.
 
     That takes two passes, so the parsed amounts are cached between them.
@@ -96,7 +96,8 @@ def grid_candidates(spark: SparkSession, data_dir: str, city: City = CITY) -> Da
     """The centres that the plain and the shifted grid offer to each in-box record."""
     names = ("plain_lat", "plain_lng", "shifted_lat", "shifted_lng")
     centres = (city.grid.degrees(cell).alias(name) for cell, name in zip((*PLAIN, *SHIFTED), names))
-    return candidate_centres(points_in_box(spark, data_dir, city), city.grid).select("feed", "record_id", *POINT, *centres)
+    offered = candidate_centres(points_in_box(spark, data_dir, city), city.grid)
+    return offered.select("feed", "record_id", *POINT, *centres)
 
 
 def snapped_points(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
@@ -108,7 +109,7 @@ def snapped_points(spark: SparkSession, data_dir: str, city: City = CITY) -> Dat
 def study_buildings(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """The buildings with a permit, a violation or both. A count is null where that feed has none."""
     buildings = _with_absent_feeds_null(read_buildings(spark, data_dir, city, LABEL_FEEDS))
-    return buildings.select(*_BUILDING, "demolition_count", "violations_count")
+    return buildings.select(*BUILDING, "demolition_count", "violations_count")
 
 
 def building_labels(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:

@@ -23,7 +23,7 @@ SELECT ticket_id, judgment_amt,
     judgment_amt - charges AS unexplained
 FROM all_tickets"""
 
-PAYMENT_SHARES = f"""{WITH_STAGES}
+PAYMENT_STATUSES = f"""{WITH_STAGES}
 SELECT payment_status, count(*) AS row_count,
     count(*) FILTER (judgment_amt > (SELECT avg(judgment_amt) FROM tickets)) AS above_mean
 FROM tickets GROUP BY payment_status"""

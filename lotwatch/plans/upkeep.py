@@ -12,6 +12,7 @@ from lotwatch.cluster import cached
 from lotwatch.functions.grid import CELL, Grid
 from lotwatch.operators import episodes
 from lotwatch.operators.features import combine_totals, feature_table
+from lotwatch.operators.maps import TILE
 from lotwatch.operators.versions import latest_versions, upsert
 from lotwatch.sources.store import Store, shards_of
 
@@ -26,10 +27,11 @@ HALF_CELLS_PER_BAND = 512
 
 def claim_new_files(store: Store, deliveries: DataFrame) -> DataFrame:
     """The deliveries that the store has not applied yet, which it now notes in ``applied_files``."""
-    ids = deliveries.selectExpr("coalesce(file_id, raise_error('A delivered file has no file_id.')) AS file_id")
+    key = ["feed", "file_id"]
+    files = deliveries.select(key)
     if "applied_files" in store:
-        ids = ids.join(store.read("applied_files"), "file_id", "left_anti")
-    return deliveries.join(store.append("applied_files", ids), "file_id", "left_semi")
+        files = files.join(store.read("applied_files"), key, "left_anti")
+    return deliveries.join(store.append("applied_files", files, shard=F.lit(0)), key, "left_semi")
 
 
 def merge_tickets(store: Store, versions: DataFrame) -> None:
@@ -42,20 +44,23 @@ def merge_tickets(store: Store, versions: DataFrame) -> None:
     )
 
 
-def add_building_totals(store: Store, new_totals: DataFrame, grid: Grid, flags: Sequence[str] = ()) -> None:
-    """Add to the stored ``totals``, and bring ``features`` up to date wherever they changed.
+def add_totals(store: Store, new_totals: DataFrame, flags: Sequence[str] = ()) -> list[str]:
+    """Add to the stored ``totals`` per building, and return the shards that changed.
 
     Totals are kept for buildings outside the study too, since a later ticket may bring one in.
-    ``flags`` are further columns of both tables that are true once they were true in any addition.
+    ``flags`` are further columns that stay true once they were true in any addition.
     """
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         return combine_totals(stored.unionByName(new), *(F.bool_or(flag).alias(flag) for flag in flags))
 
-    band = _shard("cell_y", HALF_CELLS_PER_BAND)
-    changed = store.merge("totals", new_totals, band, add)
-    features = feature_table(store.read("totals", changed), grid, *CELL, *flags)
-    store.replace_shards("features", features, band, changed)
+    return store.merge("totals", new_totals, _band(), add)
+
+
+def derive_features(store: Store, changed: Sequence[str], grid: Grid, flags: Sequence[str] = ()) -> None:
+    """Bring ``features`` up to date with the ``changed`` shards of ``totals``, or build it from all."""
+    outdated = store.read("totals", changed if "features" in store else None)
+    store.replace_shards("features", feature_table(outdated, grid, *CELL, *flags), _band(), changed)
 
 
 def add_sightings(store: Store, violations: DataFrame) -> None:
@@ -63,27 +68,30 @@ def add_sightings(store: Store, violations: DataFrame) -> None:
 
     Of the history, only earlier sightings of the tickets that just arrived are looked at again.
     """
-    block, band = _shard("record_id", TICKETS_PER_BLOCK), _shard("cell_y", HALF_CELLS_PER_BAND)
-    with cached(episodes.sightings(violations)) as arrived:
-        if "sightings" in store:
-            changes = episodes.tally_changes(store.read("sightings", shards_of(arrived, block)), arrived)
-        else:
-            changes = episodes.tallies(arrived)
-        store.append("sightings", arrived, block)
-        changed = store.merge("tallies", changes, band, episodes.add_tallies)
-    store.replace_shards("episodes", episodes.episodes(store.read("tallies", changed)), band, changed)
+    block = _shard("record_id", TICKETS_PER_BLOCK)
+    if "sightings" in store:
+        with cached(episodes.sightings(violations)) as arrived:
+            known = store.read("sightings", shards_of(arrived, block))
+            changes = episodes.tally_changes(known, store.append("sightings", arrived, block))
+    else:
+        changes = episodes.tallies(store.append("sightings", episodes.sightings(violations), block))
+    changed = store.merge("tallies", changes, _band(), episodes.add_tallies)
+    store.replace_shards("episodes", episodes.episodes(store.read("tallies", changed)), _band(), changed)
 
 
 def replace_weekly_counts(store: Store, counts: DataFrame) -> None:
-    """Store new ``crimes_count`` values in ``crime_map``, in place of earlier ones of the same key."""
-    key = ["week_start", "tile_y", "tile_x"]
+    """Store new ``crimes_count`` values in ``crime_map``, in place of those of the same week and tile."""
     store.merge(
         "crime_map",
         counts,
         _shard("year(week_start)", 1),
-        lambda stored, new: stored.join(new, key, "left_anti").unionByName(new),
+        lambda stored, new: stored.join(new, ["week_start", *TILE], "left_anti").unionByName(new),
     )
 
 
+def _band() -> Column:
+    return _shard("cell_y", HALF_CELLS_PER_BAND)
+
+
 def _shard(key: str, block: int) -> Column:
     return F.expr(f"pmod({key} DIV {block}, {MAX_SHARDS})")

@@ -1,63 +1,85 @@
 """Comma- and tab-separated files with a header, whose quoted fields may span lines.
 
-Such a file cannot be split, so Spark streams each through one task and spreads the files over the
-cluster. A large feed should therefore arrive as many files.
+Fields bind by position to a feed's declared columns. Empty fields, missing fields and fields that
+do not fit their type are null; surplus fields are ignored, and empty lines are skipped.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import Feed
 from lotwatch.functions import text
+from lotwatch.functions.records import split_records
+from lotwatch.sources.large_files import cut_into_pieces
 
+# Spark reads a multi-line file in one task, so a file above this size is cut up first.
+LARGE_FILE_BYTES = 64 << 20
+PIECES_PER_LARGE_FILE = 8
 
-def dialect(delimiter: str) -> dict[str, str]:
-    """CSV options under which a quote is escaped by doubling it and a backslash is plain text."""
-    return {"sep": delimiter, "quote": '"', "escape": '"'}
 
+def file_id(file_name: str = "_metadata.file_name") -> Column:
+    """The id of a delivered file: its name if that is a number, as in ``17.csv``, else a hash of it."""
+    number = F.nullif(F.regexp_extract(file_name, r"\A(-?[0-9]+)\.[a-z]+\z", 1), F.lit(""))
+    return F.coalesce(number.try_cast("bigint"), F.xxhash64(file_name)).alias("file_id")
 
-def text_schema(feed: Feed) -> str:
-    """The feed's columns, all as strings."""
-    return ", ".join(f"{name} string" for name in feed.columns)
 
+def read_feed_files(spark: SparkSession, path: str, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The typed records of a feed's file or folder of files, each with its ``file_id``."""
+    is_large = F.expr(f"_metadata.file_size > {large_bytes} AND endswith(_metadata.file_name, '.{feed.extension}')")
+    records = _typed_records(_scan(spark.read, path, feed).where(~is_large), feed)
 
-def with_file_id(rows: DataFrame) -> DataFrame:
-    """Lead a file scan with ``file_id``: the number that the file's name starts with, if any."""
-    leading_number = "nullif(regexp_extract(_metadata.file_name, '^-?[0-9]+', 0), '')"
-    return rows.selectExpr(f"try_cast({leading_number} AS BIGINT) AS file_id", "*")
+    large = spark.read.format("binaryFile").load(path).where(is_large)
+    large = large.select(file_id(), "_metadata.file_path", "_metadata.file_size")
+    if large.isEmpty():
+        return records
+    return records.unionByName(parse_bodies(cut_into_pieces(large, large_bytes // PIECES_PER_LARGE_FILE), feed))
 
 
-def with_declared_types(fields: DataFrame, feed: Feed) -> DataFrame:
-    """Turn text fields into the feed's types. A field that does not fit is null; its row stays."""
-    converted = {name: text.typed(name, kind) for name, kind in feed.columns.items() if kind != "string"}
-    return fields.withColumns(converted)
+def stream_feed_files(reader: DataStreamReader, path: str, feed: Feed) -> DataFrame:
+    """The same records as a stream, which reads each file when it appears."""
+    return _typed_records(_scan(reader, path, feed), feed)
 
 
-def read_feed_files(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
-    """Read a feed's files through ``spark.read`` or ``spark.readStream``, with their ``file_id``.
-
-    Fields bind by position to the feed's declared columns. Empty and missing fields are null,
-    surplus fields are ignored, and empty lines are skipped.
-    """
-    # Left to detect the line ending, the reader glues records together in a file that mixes LF and
-    # CRLF. So records end at LF, and a line that starts with the CR of a CRLF is skipped as empty.
-    options = {"header": "true", "multiLine": "true", "lineSep": "\n", "comment": "\r"}
-    fields = reader.schema(text_schema(feed)).options(**options, **dialect(feed.delimiter)).csv(path)
-    return with_declared_types(_without_carriage_return(with_file_id(fields), feed), feed)
+def parse_bodies(files: DataFrame, feed: Feed) -> DataFrame:
+    """The same records from a table of files, given as ``file_id`` and the whole text as ``body``."""
+    records = files.select("file_id", F.posexplode(split_records("body", feed.delimiter)).alias("line", "record"))
+    fields = F.from_csv("record", _text_schema(feed), _dialect(feed.delimiter))
+    return _with_declared_types(records.where("line > 0").select("file_id", F.inline(F.array(fields))), feed)
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """Read files of an unknown layout: names come from the header and types from all rows."""
-    return spark.read.options(**dialect(delimiter)).csv(path, header=True, multiLine=True, inferSchema=True)
+    return spark.read.options(**_dialect(delimiter)).csv(path, header=True, multiLine=True, inferSchema=True)
+
+
+def _dialect(delimiter: str) -> dict[str, str]:
+    """CSV options under which a quote is escaped by doubling it and a backslash is plain text."""
+    return {"sep": delimiter, "quote": '"', "escape": '"'}
 
 
-def _without_carriage_return(fields: DataFrame, feed: Feed) -> DataFrame:
-    """Take the CR of a CRLF ending off the last field that each record has."""
-    last = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(feed.columns))
+def _text_schema(feed: Feed) -> str:
+    return ", ".join(f"{name} string" for name in feed.columns)
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
+    # Left to detect the line ending, the reader glues records together in a file that mixes LF and
+    # CRLF. So records end at LF, and a line that starts with the CR of a CRLF is skipped as empty.
+    declared = reader.schema(_text_schema(feed)).options(**_dialect(feed.delimiter))
+    return declared.csv(path, header=True, multiLine=True, lineSep="\n", comment="\r")
+
+
+def _typed_records(scanned: DataFrame, feed: Feed) -> DataFrame:
+    """Take the CR of a CRLF ending off the last field that each record has, and apply the types."""
+    last_field = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(feed.columns))
     trimmed = [
-        f"if(_last = '{name}' AND endswith({name}, '\\r'), "
+        f"if(last_field = '{name}' AND endswith({name}, '\\r'), "
         f"nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
         for name in feed.columns
     ]
-    return fields.selectExpr("*", f"CASE {last} END AS _last").selectExpr("file_id", *trimmed)
+    marked = scanned.select("*", file_id(), F.expr(f"CASE {last_field} END AS last_field"))
+    return _with_declared_types(marked.selectExpr("file_id", *trimmed), feed)
+
+
+def _with_declared_types(fields: DataFrame, feed: Feed) -> DataFrame:
+    return fields.withColumns({name: text.typed(name, kind) for name, kind in feed.columns.items() if kind != "string"})

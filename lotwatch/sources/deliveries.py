@@ -1,23 +1,20 @@
 """Delivered files, in either of the two forms they are kept in.
 
-A *landing folder* has a subfolder per feed, with files whose names start with their ``file_id``.
+A *landing folder* has a subfolder per feed, and a file's name there gives its ``file_id``.
 An *archive* is the table ``export_files.parquet``, with one row per file: ``file_id``, ``feed`` and
 the whole text as ``body``. Each form can be read as the other.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.cluster import work_folder
 from lotwatch.feeds import FEEDS, Feed, Feeds
-from lotwatch.functions.records import split_records
-from lotwatch.sources import delimited
+from lotwatch.operators.frames import union_all
+from lotwatch.sources import delimited, task_files
 from lotwatch.sources.filesystem import Location
 
 ARCHIVE = "export_files.parquet"
@@ -30,15 +27,15 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/{ARCHIVE}")
     folders = Location(spark, data_dir).names()
     files = [
-        delimited.with_file_id(spark.read.text(f"{data_dir}/{feed.name}", wholetext=True)).select(
-            "file_id", F.lit(feed.name).alias("feed"), F.col("value").alias("body")
+        spark.read.text(f"{data_dir}/{feed.name}", wholetext=True).select(
+            delimited.file_id(), F.lit(feed.name).alias("feed"), F.col("value").alias("body")
         )
         for feed in FEEDS
         if feed.name in folders
     ]
     if not files:
         raise FileNotFoundError(f"{data_dir} holds neither {ARCHIVE} nor a folder named after a feed.")
-    return reduce(DataFrame.unionByName, files)
+    return union_all(files)
 
 
 def landing_folder(
@@ -53,45 +50,21 @@ def landing_folder(
 
 
 def restore(deliveries: DataFrame, landing_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Have the executors write archived files back into a landing folder, byte for byte.
-
-    Files that are there already stay as they are, and a file gets its name only once it is
-    complete. So a retried task does no harm, and a stream may watch the folder meanwhile.
-    """
+    """Have the executors write the archived files that a landing folder lacks, byte for byte."""
     landing = Location(deliveries.sparkSession, landing_dir)
     for feed in feeds:
         (landing / feed.name).make_folder()
-    extensions = {feed.name: feed.extension for feed in feeds}
-    uri = landing.uri.replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                folder = f"{root}/{row['feed']}"
-                path = f"{folder}/{row['file_id']}.{extensions[row['feed']]}"
-                if not files.get_file_info(path).is_file:
-                    draft = f"{folder}/.{uuid.uuid4().hex}"
-                    with files.open_output_stream(draft) as stream:
-                        stream.write(row["body"].encode())
-                    files.move(draft, path)
-            yield batch.select(["file_id"])
-
-    wanted = deliveries.where(F.col("feed").isin(*extensions)).select("file_id", "feed", "body")
-    wanted.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    extension = " ".join(f"WHEN '{feed.name}' THEN '{feed.extension}'" for feed in feeds)
+    files = deliveries.where(F.col("feed").isin([feed.name for feed in feeds])).selectExpr(
+        "feed AS folder", f"concat(file_id, '.', CASE feed {extension} END) AS name", "binary(body) AS body"
+    )
+    restored = files.mapInArrow(partial(task_files.write_new_files, root_uri=landing.uri), "name string")
+    restored.write.format("noop").mode("append").save()
 
 
 def parse_feed(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of one feed's files: the rows that reading them from a folder gives."""
-    records = split_records("body", feed.delimiter)
-    fields = F.from_csv("record", delimited.text_schema(feed), delimited.dialect(feed.delimiter))
-    return (
-        deliveries.where(F.col("feed") == feed.name)
-        .select("file_id", F.posexplode(records).alias("record_no", "record"))
-        .where("record_no > 0")
-        .select("file_id", F.inline(F.array(fields)))
-        .transform(delimited.with_declared_types, feed)
-    )
+    return delimited.parse_bodies(deliveries.where(F.col("feed") == feed.name), feed)
 
 
 def parse_feeds(deliveries: DataFrame, feeds: Iterable[Feed] = FEEDS) -> Feeds:

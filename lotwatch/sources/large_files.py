@@ -1,0 +1,30 @@
+"""Cutting a large delimited file into pieces that tasks can read independently.
+
+A line feed ends a record only outside quotes, which a task that starts in the middle of a file
+cannot tell. But it is inside quotes exactly if an odd number of them came before. So one pass
+counts the quotes of each block, and a second moves each block's ends on to the next end of a
+record. The text itself is never shuffled. This relies on quotes being paired, as the format asks.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotwatch.operators.ordering import running_totals
+from lotwatch.sources import task_files
+
+BLOCKS_PER_TASK = 16
+
+
+def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """From ``file_id``, ``file_path`` and ``file_size`` to ``file_id`` and one ``body`` per piece.
+
+    Each body is a file of its own, with the header and whole records, of about ``piece_bytes``.
+    """
+    starts = files.selectExpr("*", f"explode(sequence(0L, file_size - 1, {piece_bytes}L)) AS start")
+    blocks = starts.selectExpr("file_id", "file_path", "start", f"least(start + {piece_bytes}, file_size) AS `end`")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, blocks.count() // BLOCKS_PER_TASK)
+
+    counted = blocks.repartition(tasks).mapInArrow(task_files.count_quotes, f"{blocks.schema.toDDL()}, quotes bigint")
+    placed = running_totals(counted, [F.asc("start")], {"quotes_so_far": "quotes"}, by=["file_path"])
+    pieces = placed.repartition(tasks).mapInArrow(task_files.read_pieces, "file_id bigint, body binary")
+    return pieces.selectExpr("file_id", "string(body) AS body")

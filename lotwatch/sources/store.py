@@ -11,6 +11,7 @@ update reads and rewrites only the shards it touches.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,8 +19,21 @@ from pyspark.sql.types import StructType
 from lotwatch.cluster import cached, work_folder
 from lotwatch.sources.filesystem import Location
 
-_COMMITS = "_commits"
-_UNSHARDED = "all"
+COMMITS = "_commits"
+
+# A shard that has been appended to more often than this is rewritten as one folder.
+MAX_APPENDS = 32
+
+
+@dataclass
+class _Commit:
+    """What a commit file holds. ``folders`` lists the current folders by table and shard."""
+
+    version: int = 0
+    last_batch: int = -1
+    settings: str | None = None
+    schemas: dict[str, dict] = field(default_factory=dict)
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
 
 
 class Store:
@@ -29,43 +43,62 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self._spark = spark
         self._root = Location(spark, root)
-        commits = [name for name in (self._root / _COMMITS).names() if name.endswith(".json")]
-        latest = json.loads((self._root / f"{_COMMITS}/{commits[-1]}").read_text()) if commits else {}
-        self.version: int = latest.get("version", 0)
-        self.last_batch: int = latest.get("last_batch", -1)
-        self._schemas: dict[str, dict] = latest.get("schemas", {})
-        self._folders: dict[str, dict[str, list[str]]] = latest.get("folders", {})
+        commits = self._commit_files()
+        self._state = _Commit(**json.loads((self._root / commits[-1]).read_text())) if commits else _Commit()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._folders
+        return table in self._state.folders
+
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return sorted(self._state.folders)
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the last stream batch that was committed, or -1."""
+        return self._state.last_batch
+
+    def require_settings(self, *settings: object) -> None:
+        """Refuse to add to tables that were made under other settings, such as another grid."""
+        if self._state.settings not in (None, repr(settings)):
+            raise ValueError(f"{self._root} was built with {self._state.settings}, not with {settings}.")
+        self._state.settings = repr(settings)
 
     def read(self, table: str, shards: Sequence[str] | None = None) -> DataFrame:
         """The current rows of a table, or of some of its shards."""
         if table not in self:
-            raise KeyError(f"{self._root} has no table {table!r}.")
-        folders = self._folders[table]
+            raise ValueError(f"{self._root} has no table {table!r}, only {self.tables}.")
+        folders = self._state.folders[table]
         wanted = folders if shards is None else shards
         return self._scan(table, [folder for shard in wanted for folder in folders.get(shard, [])])
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self._folders[table] = {_UNSHARDED: [self._write(table, rows, partition_by)]}
+        """Make ``rows`` the whole content of a table that has no shards."""
+        self._state.folders[table] = {"all": [self._write(table, rows, partition_by)]}
+        self._state.schemas[table] = rows.schema.jsonValue()
 
-    def append(self, table: str, rows: DataFrame, shard: Column | None = None) -> DataFrame:
+    def replace_shards(self, table: str, rows: DataFrame, shard: Column, shards: Sequence[str]) -> DataFrame:
+        """Empty the given shards of a table and add ``rows``. Returns those as they were written."""
+        # Rebalancing gathers a small shard into one file and splits a large one over many tasks.
+        folder = self._write(table, rows.withColumn("shard", shard).hint("rebalance", "shard"), ["shard"])
+        parts = [name for name in (self._root / f"{table}/{folder}").names() if name.startswith("shard=")]
+        folders = {name: held for name, held in self._state.folders.get(table, {}).items() if name not in shards}
+        for part in parts:
+            folders.setdefault(part.removeprefix("shard="), []).append(f"{folder}/{part}")
+        self._state.folders[table] = folders
+        self._state.schemas[table] = rows.schema.jsonValue()
+        return self._scan(table, [f"{folder}/{part}" for part in parts])
+
+    def append(self, table: str, rows: DataFrame, shard: Column) -> DataFrame:
         """Add ``rows`` to a table, and return them as they were written."""
-        written = {_UNSHARDED: self._write(table, rows)} if shard is None else self._write_shards(table, rows, shard)
-        folders = self._folders.setdefault(table, {})
-        for name, folder in written.items():
-            folders.setdefault(name, []).append(folder)
-        return self._scan(table, list(written.values()))
-
-    def replace_shards(self, table: str, rows: DataFrame, shard: Column, shards: Sequence[str]) -> None:
-        """Empty the given shards of a table and store ``rows`` in their place."""
-        written = self._write_shards(table, rows, shard)
-        kept = {name: folders for name, folders in self._folders.get(table, {}).items() if name not in shards}
-        self._folders[table] = kept | {name: [folder] for name, folder in written.items()}
+        added = self.replace_shards(table, rows, shard, shards=[])
+        crowded = [name for name, held in self._state.folders[table].items() if len(held) > MAX_APPENDS]
+        if crowded:
+            self.replace_shards(table, self.read(table, crowded), shard, crowded)
+        return added
 
     def merge(
         self, table: str, changes: DataFrame, shard: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -75,8 +108,8 @@ class Store:
         A table that does not exist yet starts as ``changes``. Returns the shards that changed.
         """
         if table not in self:
-            self.replace_shards(table, changes, shard, [])
-            return list(self._folders[table])
+            self.append(table, changes, shard)
+            return list(self._state.folders[table])
         with cached(changes):
             touched = shards_of(changes, shard)
             if touched:
@@ -85,43 +118,36 @@ class Store:
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all writes at once, together with the number of the stream batch that made them."""
-        self.version += 1
-        self.last_batch = self.last_batch if batch is None else batch
-        state = {
-            "version": self.version,
-            "last_batch": self.last_batch,
-            "schemas": self._schemas,
-            "folders": self._folders,
-        }
-        (self._root / f"{_COMMITS}/{self.version:010d}.json").create_text(json.dumps(state))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no table refers to any more, for a retention policy to remove."""
-        unused = []
-        for table, shards in self._folders.items():
-            in_use = {folder.split("/")[0] for folders in shards.values() for folder in folders}
+        self._state.version += 1
+        if batch is not None:
+            self._state.last_batch = batch
+        (self._root / f"{COMMITS}/{self._state.version:010d}.json").create_text(json.dumps(asdict(self._state)))
+
+    def superseded(self) -> list[str]:
+        """The folders and commit files that are no longer in use, for a retention policy to remove.
+
+        Folders of the next version are left out, since a running job may be about to commit them.
+        """
+        unused = self._commit_files()[:-1]
+        for table, shards in self._state.folders.items():
+            in_use = {folder.partition("/")[0] for folders in shards.values() for folder in folders}
             for name in (self._root / table).names():
                 version = name.partition("-")[0]
-                if version.isdigit() and int(version) <= self.version and name not in in_use:
-                    unused.append(f"{self._root}/{table}/{name}")
-        return unused
+                if version.isdigit() and int(version) <= self._state.version and name not in in_use:
+                    unused.append(f"{table}/{name}")
+        return [f"{self._root}/{path}" for path in unused]
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+    def _commit_files(self) -> list[str]:
+        return [f"{COMMITS}/{name}" for name in (self._root / COMMITS).names() if name.endswith(".json")]
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"{self._state.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{table}/{folder}")
-        self._schemas[table] = rows.schema.jsonValue()
         return folder
 
-    def _write_shards(self, table: str, rows: DataFrame, shard: Column) -> dict[str, str]:
-        # Rebalancing gathers a small shard into one file and splits a large one over many tasks.
-        folder = self._write(table, rows.withColumn("shard", shard).hint("rebalance", "shard"), ["shard"])
-        self._schemas[table] = rows.schema.jsonValue()
-        names = (self._root / f"{table}/{folder}").names()
-        return {name.removeprefix("shard="): f"{folder}/{name}" for name in names if name.startswith("shard=")}
-
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         base = f"{self._root}/{table}"
-        reader = self.spark.read.schema(StructType.fromJson(self._schemas[table]))
+        reader = self._spark.read.schema(StructType.fromJson(self._state.schemas[table]))
         return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
 

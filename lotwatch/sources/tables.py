@@ -8,10 +8,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import FEEDS, Feed, Feeds
-from lotwatch.sources.delimited import read_feed_files
+from lotwatch.sources.delimited import read_feed_files, stream_feed_files
 from lotwatch.sources.filesystem import Location
 
 
@@ -20,7 +19,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     path = f"{data_dir}/{_entry(spark, data_dir, feed)}"
     if path.endswith(".parquet"):
         return spark.read.schema(feed.schema).parquet(path)
-    return read_feed_files(spark.read, path, feed).drop("file_id")
+    return read_feed_files(spark, path, feed).drop("file_id")
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> Feeds:
@@ -41,21 +40,24 @@ def read_feed_with_row_key(spark: SparkSession, data_dir: str, feed: Feed) -> Da
     return read_feed(spark, data_dir, feed).withColumn("row_key", key)
 
 
-def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """The feed's raw rows as a stream that picks up every file added to it."""
-    entry = _entry(spark, data_dir, feed)
-    reader = file_stream(spark, files_per_batch)
-    # A file stream takes a folder or a pattern; in braces, a single file is a pattern too.
-    path = f"{data_dir}/{{{entry}}}"
-    if entry.endswith(".parquet"):
-        return reader.schema(feed.schema).parquet(path)
-    return read_feed_files(reader, path, feed).drop("file_id")
-
-
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader for which no file is too old. By default Spark skips those a week behind."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def stream_feeds(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS, files_per_batch: int | None = None
+) -> Feeds:
+    """The feeds as streams that pick up every file added to them. Delimited rows carry a ``file_id``."""
+
+    def stream(feed: Feed) -> DataFrame:
+        # By default a file that is a week older than the newest one is skipped.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        entry = _entry(spark, data_dir, feed)
+        # A file stream takes a folder or a pattern; in braces, a single file is a pattern too.
+        path = f"{data_dir}/{{{entry}}}"
+        if entry.endswith(".parquet"):
+            return reader.schema(feed.schema).parquet(path)
+        return stream_feed_files(reader, path, feed)
+
+    return {feed: stream(feed) for feed in feeds}
 
 
 def _entry(spark: SparkSession, data_dir: str, feed: Feed) -> str:

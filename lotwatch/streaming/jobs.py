@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
 from lotwatch.cluster import work_folder, written
-from lotwatch.feeds import CALLS, CRIMES, FEEDS, VIOLATIONS, Feed, Feeds
+from lotwatch.feeds import CALLS, CRIMES, FEEDS, VIOLATIONS
 from lotwatch.functions.grid import CELL
-from lotwatch.operators import upkeep
 from lotwatch.operators.features import totals
 from lotwatch.operators.incidents import incident_points, incidents
 from lotwatch.operators.joins import lookup_salted
 from lotwatch.operators.maps import TILE, with_tile
 from lotwatch.operators.summaries import frequencies
+from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import LABEL_FEEDS, read_buildings
-from lotwatch.sources.delimited import read_feed_files
 from lotwatch.sources.deliveries import landing_folder
 from lotwatch.sources.store import Store
-from lotwatch.sources.tables import file_stream, stream_feed
+from lotwatch.sources.tables import stream_feeds
 from lotwatch.streaming.sinks import CATCH_UP, Pace, append_rows, update_store
 
 
@@ -27,9 +26,10 @@ def stream_file_ingest(
     """Pick up delivered files as they land, and append their in-box records with their buildings."""
     out_dir = out_dir or work_folder(spark, "stream")
     landing = landing_folder(spark, data_dir, restore_to=f"{out_dir}/landing")
-    files = {feed: read_feed_files(file_stream(spark, pace.files_per_batch), f"{landing}/{feed.name}", feed) for feed in FEEDS}
-    records = incidents(files, city).select("file_id", "feed", "record_id", city.grid.name().alias("building"))
-    return append_rows(records, out_dir, "records", pace)
+    located = incidents(stream_feeds(spark, landing, FEEDS, pace.files_per_batch), city)
+    records = located.select("file_id", "feed", "record_id", city.grid.name().alias("building"))
+    append_rows(records, out_dir, "records", pace)
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/records")
 
 
 def stream_building_features(
@@ -38,25 +38,29 @@ def stream_building_features(
     """Keep the labelled feature table current while all four feeds stream in."""
 
     def add(store: Store, batch: DataFrame) -> None:
-        upkeep.add_building_totals(store, totals(batch), city.grid)
+        upkeep.derive_features(store, upkeep.add_totals(store, totals(batch)), city.grid)
 
-    records = incidents(_streams(spark, data_dir, pace, *FEEDS), city).select("feed", *CELL, "fine", "rating")
-    return update_store(records, out_dir, add, pace).read("features").drop(*CELL)
+    out_dir = out_dir or work_folder(spark, "stream")
+    records = incidents(stream_feeds(spark, data_dir, FEEDS, pace.files_per_batch), city)
+    update_store(records.select("feed", *CELL, "fine", "rating"), out_dir, add, pace, city)
+    return Store(spark, out_dir).read("features").drop(*CELL)
 
 
 def stream_enrich_calls(
     spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each service call with its building's violations and permits as of the stream's start."""
+    out_dir = out_dir or work_folder(spark, "stream")
     buildings = read_buildings(spark, data_dir, city, LABEL_FEEDS)
     history = written(buildings.selectExpr(*CELL, "violations_count", "fine_sum", "demolition_count > 0 AS has_permit"))
-    calls = incidents(_streams(spark, data_dir, pace, CALLS), city).selectExpr("record_id AS call_id", "rating", *CELL)
+    calls = incidents(stream_feeds(spark, data_dir, [CALLS], pace.files_per_batch), city)
     enriched = (
-        lookup_salted(calls, history, CELL)
+        lookup_salted(calls.selectExpr("record_id AS call_id", "rating", *CELL), history, CELL)
         .select("call_id", city.grid.name().alias("building"), "rating", "violations_count", "fine_sum", "has_permit")
         .fillna({"violations_count": 0, "fine_sum": 0.0, "has_permit": False})
     )
-    return append_rows(enriched, out_dir, "calls", pace)
+    append_rows(enriched, out_dir, "calls", pace)
+    return spark.read.schema(enriched.schema).parquet(f"{out_dir}/calls")
 
 
 def stream_crime_density(
@@ -71,10 +75,12 @@ def stream_crime_density(
 
     The stream's state is one count per week and tile, however many crimes there are.
     """
-    crimes = incident_points(_streams(spark, data_dir, pace, CRIMES), city.box).dropna(subset="event_time")
-    placed = with_tile(crimes, zoom).withColumn("week_start", F.expr("trunc(date(event_time), 'week')"))
-    counts = frequencies(placed, "week_start", *TILE, name="crimes_count")
-    return update_store(counts, out_dir, upkeep.replace_weekly_counts, pace).read("crime_map")
+    out_dir = out_dir or work_folder(spark, "stream")
+    crimes = incident_points(stream_feeds(spark, data_dir, [CRIMES], pace.files_per_batch), city.box)
+    dated = crimes.dropna(subset="event_time").withColumn("week_start", F.expr("trunc(date(event_time), 'week')"))
+    counts = frequencies(with_tile(dated, zoom), "week_start", *TILE, name="crimes_count")
+    update_store(counts, out_dir, upkeep.replace_weekly_counts, pace, city.box, zoom)
+    return Store(spark, out_dir).read("crime_map")
 
 
 def stream_repeat_violations(
@@ -89,15 +95,13 @@ def stream_repeat_violations(
 
     Episodes that are still open are listed too, and a late ticket may unite two of them.
     """
-    violations = incidents(_streams(spark, data_dir, pace, VIOLATIONS), city).select(*CELL, "record_id", "event_time")
-    episodes = update_store(violations, out_dir, upkeep.add_sightings, pace).read("episodes")
+    out_dir = out_dir or work_folder(spark, "stream")
+    violations = incidents(stream_feeds(spark, data_dir, [VIOLATIONS], pace.files_per_batch), city)
+    update_store(violations.select(*CELL, "record_id", "event_time"), out_dir, upkeep.add_sightings, pace, city)
+    episodes = Store(spark, out_dir).read("episodes")
     return episodes.where(f"tickets >= {min_tickets}").select(
         city.grid.name().alias("building"),
         F.col("first_time").alias("first_issued_at"),
         F.col("last_time").alias("last_issued_at"),
         "tickets",
     )
-
-
-def _streams(spark: SparkSession, data_dir: str, pace: Pace, *feeds: Feed) -> Feeds:
-    return {feed: stream_feed(spark, data_dir, feed, pace.files_per_batch) for feed in feeds}

@@ -3,13 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotwatch.cluster import work_folder
+from lotwatch.cluster import default_setting
 from lotwatch.operators.frames import small_table
+from lotwatch.sources.filesystem import Location
 from lotwatch.sources.store import Store
 
+# The stream's checkpoint. It lies beside the tables, since neither is of use without the other.
+PROGRESS = "_progress"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,29 +30,27 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def append_rows(stream: DataFrame, out_dir: str | None, table: str, pace: Pace) -> DataFrame:
-    """Append the stream to the Parquet table ``<out_dir>/<table>``, and return that table.
+def append_rows(stream: DataFrame, out_dir: str, table: str, pace: Pace) -> None:
+    """Append the stream to the Parquet table ``<out_dir>/<table>``.
 
     The file sink lists the files of each finished batch, and Spark reads only the listed files.
     """
-    spark = stream.sparkSession
-    out_dir = out_dir or work_folder(spark, "stream")
-    _run(stream.writeStream.format("parquet").option("path", f"{out_dir}/{table}"), out_dir, pace)
-    return spark.read.schema(stream.schema).parquet(f"{out_dir}/{table}")
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{out_dir}/{table}"), out_dir, pace)
 
 
 def update_store(
-    stream: DataFrame, out_dir: str | None, apply: Callable[[Store, DataFrame], None], pace: Pace
-) -> Store:
-    """Call ``apply(store, batch)`` for each batch and commit; return the store as it then is.
+    stream: DataFrame, out_dir: str, apply: Callable[[Store, DataFrame], None], pace: Pace, *settings: object
+) -> None:
+    """Call ``apply(store, batch)`` and commit, for each batch. ``settings`` must match earlier runs'.
 
     A commit records its batch number, so a batch that is replayed after a crash is not applied again.
     """
-    spark = stream.sparkSession
-    out_dir = out_dir or work_folder(spark, "stream")
+    store = Store(stream.sparkSession, out_dir)
+    store.require_settings(*settings)
+    if store.last_batch >= 0 and not Location(stream.sparkSession, f"{out_dir}/{PROGRESS}").exists():
+        raise FileNotFoundError(f"{out_dir} has lost its {PROGRESS} folder, so the stream cannot tell what is new.")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, out_dir)
         if number > store.last_batch:
             apply(store, batch)
             store.commit(number)
@@ -56,19 +58,20 @@ def update_store(
             # A stateful stream saves its state only while the batch is being read.
             batch.write.format("noop").mode("append").save()
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(apply_once), out_dir, pace)
-    store = Store(spark, out_dir)
-    if store.version == 0:
+    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply_once), out_dir, pace)
+    if not store.tables:
         # No file has arrived yet, but readers should find empty tables.
-        apply(store, small_table(spark, [], stream.schema.toDDL()))
+        apply(store, small_table(stream.sparkSession, [], stream.schema.toDDL()))
         store.commit()
-    return store
 
 
-def _run(writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{out_dir}/_progress").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # Spark would look up the files of a batch with one task each, which costs more than reading them.
+    lookup_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with default_setting(spark, lookup_tasks, spark.sparkContext.defaultParallelism):
+        query = writer.option("checkpointLocation", f"{out_dir}/{PROGRESS}").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
