@@ -1,13 +1,21 @@
-"""The standard reports on cleaned feeds."""
+"""The standard reports on cleaned feeds.
 
-from pyspark.sql import DataFrame
+A report starts from a *tally*: the rows counted per group of the columns that the report is about.
+So it can be made alone, or by :func:`all_reports` from one pass that tallies for every report at once.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.feeds import MAILING_COLUMNS, Feeds
+from lotwatch.city import City
+from lotwatch.cluster import checkpointed
+from lotwatch.feeds import CALLS, MAILING_COLUMNS, VIOLATIONS, Feeds
+from lotwatch.functions.geo import POINT
 from lotwatch.functions.grid import CELL, Grid
+from lotwatch.operators.cleaning import screen
 from lotwatch.operators.frames import union_all
 from lotwatch.operators.snapping import snap
-from lotwatch.operators.summaries import column_frequencies, frequencies, supported_mean, top_k
+from lotwatch.operators.summaries import frequencies, summarise_together, top_k
 
 UNKNOWN_CODE = "unknown"
 RANKED_STREET_NUMBERS = 200
@@ -23,52 +31,91 @@ FEE_TOTALS = {
 }
 
 
+def all_reports(feeds: Feeds, city: City) -> dict[str, DataFrame]:
+    """The six exploration reports by name. Each feed is read and cleaned once for all of them."""
+    screened = {feed: screen(raw, feed, city.box) for feed, raw in feeds.items()}
+    violations = snap(screened[VIOLATIONS], city.grid).withColumn("in_box", city.box.contains(*POINT))
+    subjects = [(), MAILING_COLUMNS, ("violation_code",), ("violation_street_number",), ("in_box", *CELL)]
+    verdicts, *tallies = summarise_together(violations, [("is_clean", *by) for by in subjects], *_ticket_measures())
+    by_mailing, by_code, by_number, by_cell = (tally.where("is_clean") for tally in tallies)
+    by_rating = checkpointed(frequencies(screened[CALLS], "is_clean", "rating"))
+    return {
+        "source_row_counts": row_counts({**screened, VIOLATIONS: verdicts, CALLS: by_rating}),
+        "mailing_frequencies": mailing_frequencies(by_mailing),
+        "violation_code_counts": code_counts(by_code),
+        "top_street_numbers": top_street_numbers(by_number),
+        "rating_histogram": rating_histogram(by_rating.where("is_clean")),
+        "violations_per_building": tickets_per_building(by_cell.where("in_box"), city.grid),
+    }
+
+
+def tally_tickets(tickets: DataFrame, *by: str) -> DataFrame:
+    """Per group: the ``row_count``, the number of readable ``judgments``, and their ``mean_judgment``."""
+    return tickets.groupBy(*by).agg(*_ticket_measures())
+
+
 def row_counts(screened: Feeds) -> DataFrame:
-    """Per screened feed, also an empty one: all its rows, and those that cleaning keeps."""
-    return union_all(
-        rows.selectExpr(f"'{feed.name}' AS feed", "count(*) AS raw_rows", "count_if(is_clean) AS clean_rows")
-        for feed, rows in screened.items()
-    )
+    """Per feed, also an empty one: all rows, and those with ``is_clean``. Takes rows or their tally."""
 
+    def count(name: str, rows: DataFrame) -> DataFrame:
+        weight = "row_count" if "row_count" in rows.columns else "1"
+        return rows.selectExpr(
+            f"'{name}' AS feed", f"sum({weight}) AS raw_rows", f"sum(if(is_clean, {weight}, 0)) AS clean_rows"
+        )
 
-def with_known_codes(tickets: DataFrame) -> DataFrame:
-    """File the tickets without a violation code under the code that clerks use for the same."""
-    return tickets.fillna(UNKNOWN_CODE, "violation_code")
+    return union_all(count(feed.name, rows) for feed, rows in screened.items()).fillna(0)
 
 
-def mailing_frequencies(tickets: DataFrame) -> DataFrame:
-    """Tickets per mailing state, city and ZIP code, exactly as they are spelt."""
-    return column_frequencies(tickets, MAILING_COLUMNS)
+def mailing_frequencies(by_mailing: DataFrame) -> DataFrame:
+    """Tickets per mailing state, per city and per ZIP code, exactly as they are spelt."""
+    values = by_mailing.unpivot("row_count", list(MAILING_COLUMNS), "column_name", "column_value")
+    return _regroup(values, "column_name", "column_value")
 
 
-def code_counts(tickets: DataFrame) -> DataFrame:
-    """Tickets per violation code."""
-    return frequencies(with_known_codes(tickets), "violation_code")
+def with_known_codes(tickets: DataFrame) -> DataFrame:
+    """File the tickets without a violation code under the code that clerks use for the same."""
+    return tickets.fillna(UNKNOWN_CODE, "violation_code")
 
 
-def fee_totals(tickets: DataFrame) -> DataFrame:
-    """Tickets and the total of each money column, per violation code."""
-    sums = (F.sum(column).alias(name) for name, column in FEE_TOTALS.items())
-    return with_known_codes(tickets).groupBy("violation_code").agg(F.count("*").alias("row_count"), *sums).fillna(0)
+def code_counts(by_code: DataFrame) -> DataFrame:
+    """Tickets per violation code."""
+    return _regroup(with_known_codes(by_code), "violation_code")
 
 
-def mean_judgments(tickets: DataFrame) -> DataFrame:
+def mean_judgments(by_number: DataFrame) -> DataFrame:
     """The mean judgment of each house number, on whichever street, that has enough of them."""
-    return supported_mean(tickets, "violation_street_number", "judgment_amt", MIN_JUDGMENTS, "mean_judgment")
+    return by_number.where(f"judgments >= {MIN_JUDGMENTS}").select("violation_street_number", "mean_judgment")
 
 
-def top_street_numbers(tickets: DataFrame) -> DataFrame:
+def top_street_numbers(by_number: DataFrame) -> DataFrame:
     """The highest of :func:`mean_judgments`; ties go to the lower number."""
     order = [F.desc("mean_judgment"), F.asc_nulls_first("violation_street_number")]
-    return top_k(mean_judgments(tickets), order, RANKED_STREET_NUMBERS)
+    return top_k(mean_judgments(by_number), order, RANKED_STREET_NUMBERS)
 
 
-def rating_histogram(calls: DataFrame) -> DataFrame:
+def rating_histogram(by_rating: DataFrame) -> DataFrame:
     """Rated calls per rating."""
-    return frequencies(calls.dropna(subset="rating"), "rating")
+    return by_rating.dropna(subset="rating").select("rating", "row_count")
 
 
-def tickets_per_building(in_box_tickets: DataFrame, grid: Grid) -> DataFrame:
+def tickets_per_building(by_cell: DataFrame, grid: Grid) -> DataFrame:
     """Tickets per building."""
-    counts = frequencies(snap(in_box_tickets, grid), *CELL, name="violations_count")
-    return counts.select(grid.name().alias("building"), "violations_count")
+    return by_cell.select(grid.name().alias("building"), F.col("row_count").alias("violations_count"))
+
+
+def fee_totals(tickets: DataFrame) -> DataFrame:
+    """Tickets and the total of each money column per violation code, straight from the tickets."""
+    sums = (F.sum(column).alias(name) for name, column in FEE_TOTALS.items())
+    return with_known_codes(tickets).groupBy("violation_code").agg(F.count("*").alias("row_count"), *sums).fillna(0)
+
+
+def _ticket_measures() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count("judgment_amt").alias("judgments"),
+        F.avg("judgment_amt").alias("mean_judgment"),
+    ]
+
+
+def _regroup(tally: DataFrame, *by: str) -> DataFrame:
+    return tally.groupBy(*by).agg(F.sum("row_count").alias("row_count"))

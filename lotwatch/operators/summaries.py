@@ -1,25 +1,32 @@
-"""Frequency tables, means and rankings for exploring a table."""
+"""Frequency tables and rankings for exploring a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.cluster import checkpointed
+
 
 def frequencies(rows: DataFrame, *by: str, name: str = "row_count") -> DataFrame:
     """Count the rows per value. Null is a value like any other."""
     return rows.groupBy(*by).agg(F.count("*").alias(name))
 
 
-def column_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The frequency tables of several columns of one type, from a single pass over the rows."""
-    return frequencies(rows.unpivot([], list(columns), "column_name", "column_value"), "column_name", "column_value")
+def summarise_together(rows: DataFrame, groupings: Sequence[Sequence[str]], *measures: Column) -> list[DataFrame]:
+    """``rows.groupBy(grouping).agg(*measures)`` for each grouping, from a single pass over the rows.
+
+    Only the groups are kept in between, which is far less than a cache of the rows would hold.
+    """
+    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+    groups = checkpointed(rows.groupingSets(groupings, *keys).agg(F.grouping_id().alias("_grouping"), *measures))
 
+    def select(grouping: Sequence[str]) -> DataFrame:
+        # A grouping's id has one bit per key, set if the key is not part of it.
+        bits = "".join("0" if key in grouping else "1" for key in keys)
+        return groups.where(f"_grouping = {int(bits, 2)}").drop("_grouping", *(set(keys) - set(grouping)))
 
-def supported_mean(rows: DataFrame, by: str, value: str, min_count: int, name: str) -> DataFrame:
-    """The mean per group, for the groups that have at least ``min_count`` non-null values."""
-    means = rows.groupBy(by).agg(F.avg(value).alias(name), F.count(value).alias("_support"))
-    return means.where(f"_support >= {min_count}").drop("_support")
+    return [select(grouping) for grouping in groupings]
 
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

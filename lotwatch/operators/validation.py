@@ -3,6 +3,9 @@
 Every building has a ``fold``. A fold is scored by a model fitted on the other folds, and the
 held-out side is simply a fold that no model is ever fitted on. All fits of an experiment run side
 by side, and all their scores are measured in one pass.
+
+Spark's ``CrossValidator`` would not do: it fits the folds in turn, keeps neither their single
+results nor their scores, and averages in a fold that has only one class.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -13,7 +16,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.cluster import checkpointed, concurrently
+from lotwatch.cluster import cached, checkpointed, concurrently
 from lotwatch.operators import metrics, models
 from lotwatch.operators.frames import union_all
 from lotwatch.operators.ordering import number_rows
@@ -95,5 +98,6 @@ class Experiment:
             model = classifiers[name].copy().fit(self._examples.where(f"fold NOT IN ({fold}, {HOLDOUT})"))
             return model.transform(self._examples.where(f"fold = {fold}")).withColumn("model", F.lit(name))
 
-        applied = concurrently(self._examples.sparkSession, fit_and_apply, product(classifiers, usable))
-        return checkpointed(models.plain_scores(union_all(applied)))
+        with cached(self._examples):
+            applied = concurrently(self._examples.sparkSession, fit_and_apply, product(classifiers, usable))
+            return checkpointed(models.plain_scores(union_all(applied)))

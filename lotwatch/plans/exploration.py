@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.city import CITY, City
-from lotwatch.cluster import cached, concurrently
-from lotwatch.feeds import CALLS, CRIMES, MAILING_COLUMNS, PERMITS, VIOLATIONS, Feed, Feeds
-from lotwatch.functions.geo import POINT
+from lotwatch.cluster import concurrently
+from lotwatch.feeds import CALLS, CRIMES, MAILING_COLUMNS, PERMITS, VIOLATIONS, Feed
+from lotwatch.functions.grid import CELL
 from lotwatch.operators import reports
-from lotwatch.operators.cleaning import clean, screen, within_box
+from lotwatch.operators.cleaning import clean, screen
 from lotwatch.operators.frames import small_table, union_all
-from lotwatch.plans.inputs import read_tickets
+from lotwatch.operators.summaries import frequencies
+from lotwatch.plans.inputs import read_incidents, read_tickets
 from lotwatch.sources.store import open_store
 from lotwatch.sources.tables import read_feed, read_feeds
 
@@ -18,17 +19,17 @@ PREVIEW_ROWS = 5
 
 def source_row_counts(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """The rows of each feed before and after cleaning."""
-    return reports.row_counts(_screened(spark, data_dir, city))
+    return reports.row_counts({feed: screen(raw, feed, city.box) for feed, raw in read_feeds(spark, data_dir).items()})
 
 
 def mailing_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geotagged tickets by the owner's mailing state, by city and by ZIP code."""
-    return reports.mailing_frequencies(read_tickets(spark, data_dir))
+    return reports.mailing_frequencies(_tally(spark, data_dir, *MAILING_COLUMNS))
 
 
 def violation_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geotagged tickets by violation code, with missing codes under ``unknown``."""
-    return reports.code_counts(read_tickets(spark, data_dir))
+    return reports.code_counts(_tally(spark, data_dir, "violation_code"))
 
 
 def fee_totals_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +39,24 @@ def fee_totals_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_number_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean judgment of every house number with more than five readable judgments."""
-    return reports.mean_judgments(read_tickets(spark, data_dir))
+    return reports.mean_judgments(_tally(spark, data_dir, "violation_street_number"))
 
 
 def top_street_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 house numbers with the highest mean judgment, ranked."""
-    return reports.top_street_numbers(read_tickets(spark, data_dir))
+    return reports.top_street_numbers(_tally(spark, data_dir, "violation_street_number"))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """In-box service calls by rating; unrated calls are left out."""
-    return reports.rating_histogram(clean(read_feed(spark, data_dir, CALLS), CALLS, city.box))
+    calls = clean(read_feed(spark, data_dir, CALLS), CALLS, city.box)
+    return reports.rating_histogram(frequencies(calls, "rating"))
 
 
 def violations_per_building(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """In-box tickets by building."""
-    tickets = within_box(read_feed(spark, data_dir, VIOLATIONS), VIOLATIONS, city.box)
-    return reports.tickets_per_building(tickets, city.grid)
+    tickets = read_incidents(spark, data_dir, city, [VIOLATIONS])
+    return reports.tickets_per_building(frequencies(tickets, *CELL), city.grid)
 
 
 def table_preview(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
@@ -77,27 +79,12 @@ def exploration_report(spark: SparkSession, data_dir: str, city: City = CITY, ou
 
     Every report has its own folder in the store. A rerun replaces them all at one stroke.
     """
-    screened = _screened(spark, data_dir, city)
-    reported = (*MAILING_COLUMNS, "violation_code", "violation_street_number", "judgment_amt", *POINT)
+    tables = reports.all_reports(read_feeds(spark, data_dir), city)
     store = open_store(spark, out_dir)
-    with (
-        cached(screened[VIOLATIONS].select("is_clean", *reported)) as violations,
-        cached(screened[CALLS].select("is_clean", "rating")) as calls,
-    ):
-        tickets = violations.where("is_clean")
-        in_box = tickets.where(city.box.contains(*POINT))
-        tables = {
-            "source_row_counts": reports.row_counts({**screened, VIOLATIONS: violations, CALLS: calls}),
-            "mailing_frequencies": reports.mailing_frequencies(tickets),
-            "violation_code_counts": reports.code_counts(tickets),
-            "top_street_numbers": reports.top_street_numbers(tickets),
-            "rating_histogram": reports.rating_histogram(calls.where("is_clean")),
-            "violations_per_building": reports.tickets_per_building(in_box, city.grid),
-        }
-        concurrently(spark, lambda name: store.replace(name, tables[name]), tables)
+    concurrently(spark, lambda name: store.replace(name, tables[name]), tables)
     store.commit()
     return union_all(store.read(name).selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name in tables)
 
 
-def _screened(spark: SparkSession, data_dir: str, city: City) -> Feeds:
-    return {feed: screen(raw, feed, city.box) for feed, raw in read_feeds(spark, data_dir).items()}
+def _tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return reports.tally_tickets(read_tickets(spark, data_dir), *by)

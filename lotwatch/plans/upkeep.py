@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.cluster import cached
 from lotwatch.functions.grid import CELL, Grid
 from lotwatch.operators import episodes
 from lotwatch.operators.features import combine_totals, feature_table
@@ -70,9 +69,9 @@ def add_sightings(store: Store, violations: DataFrame) -> None:
     """
     block = _shard("record_id", TICKETS_PER_BLOCK)
     if "sightings" in store:
-        with cached(episodes.sightings(violations)) as arrived:
-            known = store.read("sightings", shards_of(arrived, block))
-            changes = episodes.tally_changes(known, store.append("sightings", arrived, block))
+        arrived = store.stage("sightings", episodes.sightings(violations))
+        changes = episodes.tally_changes(store.read("sightings", shards_of(arrived, block)), arrived)
+        store.append("sightings", arrived, block)
     else:
         changes = episodes.tallies(store.append("sightings", episodes.sightings(violations), block))
     changed = store.merge("tallies", changes, _band(), episodes.add_tallies)

@@ -17,6 +17,9 @@ from lotwatch.sources.large_files import cut_into_pieces
 LARGE_FILE_BYTES = 64 << 20
 PIECES_PER_LARGE_FILE = 8
 
+# The reader makes a new buffer per file, and its default of 2 MB costs more than most files do.
+READ_BUFFER = 1 << 16
+
 
 def file_id(file_name: str = "_metadata.file_name") -> Column:
     """The id of a delivered file: its name if that is a number, as in ``17.csv``, else a hash of it."""
@@ -27,12 +30,13 @@ def file_id(file_name: str = "_metadata.file_name") -> Column:
 def read_feed_files(spark: SparkSession, path: str, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The typed records of a feed's file or folder of files, each with its ``file_id``."""
     is_large = F.expr(f"_metadata.file_size > {large_bytes} AND endswith(_metadata.file_name, '.{feed.extension}')")
-    records = _typed_records(_scan(spark.read, path, feed).where(~is_large), feed)
-
-    large = spark.read.format("binaryFile").load(path).where(is_large)
-    large = large.select(file_id(), "_metadata.file_path", "_metadata.file_size")
-    if large.isEmpty():
+    scanned = _scan(spark.read, path, feed)
+    records = _typed_records(scanned.where(~is_large), feed)
+    if scanned.where(is_large).isEmpty():
         return records
+
+    listed = spark.read.format("binaryFile").load(path).where(is_large)
+    large = listed.select(file_id(), "_metadata.file_path", "_metadata.file_size")
     return records.unionByName(parse_bodies(cut_into_pieces(large, large_bytes // PIECES_PER_LARGE_FILE), feed))
 
 
@@ -65,7 +69,7 @@ def _text_schema(feed: Feed) -> str:
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
     # Left to detect the line ending, the reader glues records together in a file that mixes LF and
     # CRLF. So records end at LF, and a line that starts with the CR of a CRLF is skipped as empty.
-    declared = reader.schema(_text_schema(feed)).options(**_dialect(feed.delimiter))
+    declared = reader.schema(_text_schema(feed)).options(inputBufferSize=READ_BUFFER, **_dialect(feed.delimiter))
     return declared.csv(path, header=True, multiLine=True, lineSep="\n", comment="\r")
 
 

@@ -28,6 +28,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether this existing path is a file rather than a folder."""
+        return self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names inside this folder, sorted; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotwatch.cluster import cached, work_folder
+from lotwatch.cluster import work_folder
 from lotwatch.sources.filesystem import Location
 
 COMMITS = "_commits"
@@ -110,12 +110,17 @@ class Store:
         if table not in self:
             self.append(table, changes, shard)
             return list(self._state.folders[table])
-        with cached(changes):
-            touched = shards_of(changes, shard)
-            if touched:
-                self.replace_shards(table, combine(self.read(table, touched), changes), shard, touched)
+        changes = self.stage(table, changes)
+        touched = shards_of(changes, shard)
+        if touched:
+            self.replace_shards(table, combine(self.read(table, touched), changes), shard, touched)
         return touched
 
+    def stage(self, table: str, rows: DataFrame) -> DataFrame:
+        """Compute an update's input once, into a folder beside the table that is no part of it."""
+        folder = self._write(table, rows, partition_by=())
+        return self._spark.read.schema(rows.schema).parquet(f"{self._root}/{table}/{folder}")
+
     def commit(self, batch: int | None = None) -> None:
         """Publish all writes at once, together with the number of the stream batch that made them."""
         self._state.version += 1

@@ -51,8 +51,10 @@ def stream_feeds(
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         entry = _entry(spark, data_dir, feed)
-        # A file stream takes a folder or a pattern; in braces, a single file is a pattern too.
-        path = f"{data_dir}/{{{entry}}}"
+        path = f"{data_dir}/{entry}"
+        if Location(spark, path).is_file():
+            # A file stream takes a folder or a pattern; in braces, a single file is a pattern too.
+            path = f"{data_dir}/{{{entry}}}"
         if entry.endswith(".parquet"):
             return reader.schema(feed.schema).parquet(path)
         return stream_feed_files(reader, path, feed)

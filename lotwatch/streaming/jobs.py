@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
-from lotwatch.cluster import work_folder, written
+from lotwatch.cluster import default_setting, work_folder, written
 from lotwatch.feeds import CALLS, CRIMES, FEEDS, VIOLATIONS
 from lotwatch.functions.grid import CELL
 from lotwatch.operators.features import totals
@@ -19,6 +19,9 @@ from lotwatch.sources.store import Store
 from lotwatch.sources.tables import stream_feeds
 from lotwatch.streaming.sinks import CATCH_UP, Pace, append_rows, update_store
 
+# Each state partition writes files in every batch, and a map's few counts do not need Spark's 200.
+CRIME_MAP_PARTITIONS = 8
+
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -79,7 +82,8 @@ def stream_crime_density(
     crimes = incident_points(stream_feeds(spark, data_dir, [CRIMES], pace.files_per_batch), city.box)
     dated = crimes.dropna(subset="event_time").withColumn("week_start", F.expr("trunc(date(event_time), 'week')"))
     counts = frequencies(with_tile(dated, zoom), "week_start", *TILE, name="crimes_count")
-    update_store(counts, out_dir, upkeep.replace_weekly_counts, pace, city.box, zoom)
+    with default_setting(spark, "spark.sql.shuffle.partitions", CRIME_MAP_PARTITIONS):
+        update_store(counts, out_dir, upkeep.replace_weekly_counts, pace, city.box, zoom)
     return Store(spark, out_dir).read("crime_map")
 
 

@@ -67,9 +67,13 @@ def update_store(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # Spark would look up the files of a batch with one task each, which costs more than reading them.
-    lookup_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_setting(spark, lookup_tasks, spark.sparkContext.defaultParallelism):
+    # By default Spark spends a task on looking up each file of a batch, and one on reading every 32.
+    # For small deliveries that costs more than the reading, and scatters the output over many files.
+    cores = spark.sparkContext.defaultParallelism
+    with (
+        default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        default_setting(spark, "spark.sql.files.openCostInBytes", "512k"),
+    ):
         query = writer.option("checkpointLocation", f"{out_dir}/{PROGRESS}").trigger(**trigger).start()
         try:
             query.awaitTermination()

@@ -17,7 +17,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny queries, so their time goes into planning and compiling.
         .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time shows up any job that takes the feeds' times for instants.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
