@@ -1,4 +1,8 @@
-"""Checks of delivered files that assume nothing about their layout."""
+"""Checks of delivered files that assume nothing about their layout.
+
+They take texts: a ``feed``, a ``file_id``, and a ``body`` with a header. A large file comes as several
+such bodies, which ``start`` tells apart.
+"""
 
 from collections.abc import Callable
 
@@ -16,35 +20,39 @@ TYPES = ("int", "bigint", "double", "timestamp", "string")
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(TYPES))
 
 
-def audit(deliveries: DataFrame) -> DataFrame:
+def audit(texts: DataFrame) -> DataFrame:
     """Per file: its records, those that differ from its header in length, and the file it repeats.
 
-    Bodies are read once and never shuffled; copies are recognised by their SHA-256 digest.
+    Bodies are read once and never shuffled; copies are recognised by their SHA-256 digests.
     """
+    counts = {
+        "record_count": "greatest(size(records) - 1, 0)",
+        "short_records": "size(filter(widths, width -> width < widths[0]))",
+        "long_records": "size(filter(widths, width -> width > widths[0]))",
+        "multiline_records": "size(filter(records, (record, i) -> i > 0 AND contains(record, '\\n')))",
+    }
+    # As four numbers, the digests of a file's bodies can be combined without being gathered.
+    digest = {f"digest_{n}": f"bigint(conv(substr(sha256, {16 * n + 1}, 16), 16, -10))" for n in range(4)}
     files = checkpointed(
-        deliveries.withColumn("records", _by_feed(split_records, "body"))
+        texts.withColumn("sha256", F.sha2(F.concat_ws(":", "start", "body"), 256))
+        .withColumn("records", _by_feed(split_records, "body"))
         .withColumn("widths", F.transform("records", lambda record: F.size(_by_feed(split_fields, record))))
-        .selectExpr(
-            "file_id",
-            "feed",
-            "sha2(body, 256) AS digest",
-            "bigint(greatest(size(records) - 1, 0)) AS record_count",
-            "bigint(size(filter(widths, width -> width < widths[0]))) AS short_records",
-            "bigint(size(filter(widths, width -> width > widths[0]))) AS long_records",
-            "bigint(size(filter(records, (record, i) -> i > 0 AND contains(record, '\\n')))) AS multiline_records",
+        .groupBy("file_id", "feed")
+        .agg(
+            *(F.expr(f"sum({count}) AS {name}") for name, count in counts.items()),
+            *(F.expr(f"bit_xor({part}) AS {name}") for name, part in digest.items()),
         )
     )
-    content = ["feed", "digest"]
+    content = ["feed", *digest]
     originals = files.groupBy(content).agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-    return lookup_skewed(files, originals.where("copies > 1"), content, weight="copies").select(
-        *files.drop("digest").columns, F.nullif("original", "file_id").alias("copy_of")
-    )
+    matched = lookup_skewed(files, originals.where("copies > 1"), content, weight="copies")
+    return matched.select("file_id", "feed", *counts, F.nullif("original", "file_id").alias("copy_of"))
 
 
-def infer_schemas(deliveries: DataFrame) -> DataFrame:
+def infer_schemas(texts: DataFrame) -> DataFrame:
     """Per feed and column: its name in the earliest header, and the first type that fits all values."""
     fields = (
-        deliveries.select("file_id", "feed", F.posexplode(_by_feed(split_records, "body")).alias("line", "record"))
+        texts.select("file_id", "feed", F.posexplode(_by_feed(split_records, "body")).alias("line", "record"))
         .select("*", F.posexplode(_by_feed(split_fields, "record")).alias("position", "field"))
         .withColumn("value", unquoted("field"))
         .withColumn("name", F.expr("if(line = 0, value, NULL)"))

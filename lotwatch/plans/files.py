@@ -4,14 +4,13 @@ The data folder is a landing folder or holds an archive; see :mod:`lotwatch.sour
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
 from lotwatch.feeds import FEEDS, PERMITS, VIOLATIONS, Feed
 from lotwatch.operators.file_checks import audit, infer_schemas
 from lotwatch.plans.inputs import read_features
 from lotwatch.sources.delimited import read_feed_files
-from lotwatch.sources.deliveries import landing_folder, read_deliveries
+from lotwatch.sources.deliveries import of_feeds, open_deliveries
 
 
 def delivered_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +25,19 @@ def delivered_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_features_from_files(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """The labelled feature table of the delivered files alone."""
-    return read_features(spark, landing_folder(spark, data_dir), city)
+    return read_features(spark, open_deliveries(spark, data_dir).landing_folder(), city)
 
 
 def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's columns, named by its header and typed by all its records, to spot format drift."""
-    deliveries = read_deliveries(spark, data_dir)
-    return infer_schemas(deliveries.where(F.col("feed").isin([feed.name for feed in FEEDS])))
+    return infer_schemas(of_feeds(open_deliveries(spark, data_dir).texts(), FEEDS))
 
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: its records, the short, long and multi-line ones, and what it is a copy of."""
-    return audit(read_deliveries(spark, data_dir))
+    return audit(open_deliveries(spark, data_dir).texts())
 
 
 def _delivered(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_feed_files(spark, f"{landing_folder(spark, data_dir, [feed])}/{feed.name}", feed)
+    landing = open_deliveries(spark, data_dir).landing_folder([feed])
+    return read_feed_files(spark, f"{landing}/{feed.name}", feed)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
-from lotwatch.feeds import VIOLATIONS
+from lotwatch.feeds import FEEDS, VIOLATIONS
 from lotwatch.functions.grid import CELL
 from lotwatch.operators.features import IN_STUDY, totals
 from lotwatch.operators.incidents import incidents
 from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import read_incidents
-from lotwatch.sources.deliveries import parse_feed, parse_feeds, read_deliveries
+from lotwatch.sources.deliveries import open_deliveries
 from lotwatch.sources.store import open_store
 from lotwatch.sources.tables import read_feed
 
@@ -25,8 +25,8 @@ def merge_ticket_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         upkeep.merge_tickets(store, read_feed(spark, data_dir, VIOLATIONS))
         store.commit()
 
-    deliveries = read_deliveries(spark, data_dir).where(F.col("feed") == VIOLATIONS.name)
-    upkeep.merge_tickets(store, parse_feed(upkeep.claim_new_files(store, deliveries), VIOLATIONS))
+    delivered = upkeep.claim_new_records(store, open_deliveries(spark, data_dir), [VIOLATIONS])
+    upkeep.merge_tickets(store, delivered[VIOLATIONS])
     store.commit()
     return store.read("tickets")
 
@@ -47,8 +47,8 @@ def refresh_building_features(
         upkeep.add_totals(store, baseline.selectExpr("*", f"({IN_STUDY}) AS in_baseline", "false AS delivered"), flags)
         store.commit()
 
-    new_files = upkeep.claim_new_files(store, read_deliveries(spark, data_dir))
-    added = totals(incidents(parse_feeds(new_files), city))
+    delivered = upkeep.claim_new_records(store, open_deliveries(spark, data_dir), FEEDS)
+    added = totals(incidents(delivered, city))
     changed = upkeep.add_totals(store, added.selectExpr("*", "false AS in_baseline", "true AS delivered"), flags)
     upkeep.derive_features(store, changed, city.grid, flags)
     store.commit()

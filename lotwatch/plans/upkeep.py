@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.feeds import Feed, Feeds
 from lotwatch.functions.grid import CELL, Grid
 from lotwatch.operators import episodes
 from lotwatch.operators.features import combine_totals, feature_table
 from lotwatch.operators.maps import TILE
 from lotwatch.operators.versions import latest_versions, upsert
+from lotwatch.sources.deliveries import Deliveries, of_feeds, parse_texts
 from lotwatch.sources.store import Store, shards_of
 
 # The version of a ticket that is greatest in this order is the current one.
@@ -23,14 +25,19 @@ MAX_SHARDS = 1024
 TICKETS_PER_BLOCK = 1 << 20
 HALF_CELLS_PER_BAND = 512
 
+# Up to this many new files are named to the scan one by one, and more by the range of their ids.
+MAX_LISTED_FILES = 1000
 
-def claim_new_files(store: Store, deliveries: DataFrame) -> DataFrame:
-    """The deliveries that the store has not applied yet, which it now notes in ``applied_files``."""
+
+def claim_new_records(store: Store, deliveries: Deliveries, feeds: Sequence[Feed]) -> Feeds:
+    """The records of the files that the store has not applied yet, which it notes in ``applied_files``."""
     key = ["feed", "file_id"]
-    files = deliveries.select(key)
-    if "applied_files" in store:
-        files = files.join(store.read("applied_files"), key, "left_anti")
-    return deliveries.join(store.append("applied_files", files, shard=F.lit(0)), key, "left_semi")
+    files = of_feeds(deliveries.files(), feeds)
+    first_run = "applied_files" not in store
+    unapplied = files if first_run else files.join(store.read("applied_files"), key, "left_anti")
+    claimed = store.append("applied_files", unapplied, shard=F.lit(0))
+    texts = deliveries.texts() if first_run else deliveries.texts(_condition_for(claimed))
+    return parse_texts(texts.join(claimed, key, "left_semi"), feeds)
 
 
 def merge_tickets(store: Store, versions: DataFrame) -> None:
@@ -88,6 +95,15 @@ def replace_weekly_counts(store: Store, counts: DataFrame) -> None:
     )
 
 
+def _condition_for(files: DataFrame) -> str:
+    """A condition on ``file_id`` that all these files meet, and that lets a scan skip the old ones."""
+    ids = [str(file.file_id) for file in files.take(MAX_LISTED_FILES + 1)]
+    if len(ids) <= MAX_LISTED_FILES:
+        return f"file_id IN ({', '.join(ids)})" if ids else "false"
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return f"file_id BETWEEN {first} AND {last}"
+
+
 def _band() -> Column:
     return _shard("cell_y", HALF_CELLS_PER_BAND)
 

@@ -15,29 +15,20 @@ from lotwatch.sources.large_files import cut_into_pieces
 
 # Spark reads a multi-line file in one task, so a file above this size is cut up first.
 LARGE_FILE_BYTES = 64 << 20
-PIECES_PER_LARGE_FILE = 8
+PIECE_BYTES = 8 << 20
 
 # The reader makes a new buffer per file, and its default of 2 MB costs more than most files do.
 READ_BUFFER = 1 << 16
 
 
-def file_id(file_name: str = "_metadata.file_name") -> Column:
-    """The id of a delivered file: its name if that is a number, as in ``17.csv``, else a hash of it."""
-    number = F.nullif(F.regexp_extract(file_name, r"\A(-?[0-9]+)\.[a-z]+\z", 1), F.lit(""))
-    return F.coalesce(number.try_cast("bigint"), F.xxhash64(file_name)).alias("file_id")
-
-
-def read_feed_files(spark: SparkSession, path: str, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The typed records of a feed's file or folder of files, each with its ``file_id``."""
-    is_large = F.expr(f"_metadata.file_size > {large_bytes} AND endswith(_metadata.file_name, '.{feed.extension}')")
     scanned = _scan(spark.read, path, feed)
-    records = _typed_records(scanned.where(~is_large), feed)
-    if scanned.where(is_large).isEmpty():
+    records = _typed_records(scanned.where(~_is_large(feed)), feed)
+    if scanned.where(_is_large(feed)).isEmpty():
         return records
-
-    listed = spark.read.format("binaryFile").load(path).where(is_large)
-    large = listed.select(file_id(), "_metadata.file_path", "_metadata.file_size")
-    return records.unionByName(parse_bodies(cut_into_pieces(large, large_bytes // PIECES_PER_LARGE_FILE), feed))
+    pieces = cut_into_pieces(list_files(spark, path).where(_is_large(feed)), PIECE_BYTES)
+    return records.unionByName(parse_bodies(pieces, feed))
 
 
 def stream_feed_files(reader: DataStreamReader, path: str, feed: Feed) -> DataFrame:
@@ -52,11 +43,39 @@ def parse_bodies(files: DataFrame, feed: Feed) -> DataFrame:
     return _with_declared_types(records.where("line > 0").select("file_id", F.inline(F.array(fields))), feed)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id``, ``file_path`` and ``file_size`` of each file that is not empty, without opening it."""
+    return _with_file_columns(spark.read.format("binaryFile").load(path)).select("file_id", "file_path", "file_size")
+
+
+def read_texts(spark: SparkSession, path: str, feed: Feed, wanted: str) -> DataFrame:
+    """``file_id``, ``start`` and ``body`` of each file, or of each piece of a large one.
+
+    Only the files that meet ``wanted``, a condition on ``file_id``, are opened.
+    """
+    whole = _with_file_columns(spark.read.text(path, wholetext=True)).where(wanted).where(~_is_large(feed))
+    texts = whole.selectExpr("file_id", "0L AS start", "value AS body")
+    large = list_files(spark, path).where(wanted).where(_is_large(feed))
+    return texts if large.isEmpty() else texts.unionByName(cut_into_pieces(large, PIECE_BYTES))
+
+
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """Read files of an unknown layout: names come from the header and types from all rows."""
     return spark.read.options(**_dialect(delimiter)).csv(path, header=True, multiLine=True, inferSchema=True)
 
 
+def _with_file_columns(scanned: DataFrame) -> DataFrame:
+    """A file's id is its name if that is a number, as in ``17.csv``, and otherwise a hash of its name."""
+    number = "nullif(regexp_extract(_metadata.file_name, '^(-?[0-9]+)[.][a-z]+$', 1), '')"
+    file_id = f"coalesce(try_cast({number} AS BIGINT), xxhash64(_metadata.file_name)) AS file_id"
+    return scanned.selectExpr("*", file_id, "_metadata.file_path", "_metadata.file_size")
+
+
+def _is_large(feed: Feed) -> Column:
+    """Whether a file is to be cut up. A compressed one has another extension, and cannot be."""
+    return F.expr(f"file_size > {LARGE_FILE_BYTES} AND endswith(file_path, '.{feed.extension}')")
+
+
 def _dialect(delimiter: str) -> dict[str, str]:
     """CSV options under which a quote is escaped by doubling it and a backslash is plain text."""
     return {"sep": delimiter, "quote": '"', "escape": '"'}
@@ -70,7 +89,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) ->
     # Left to detect the line ending, the reader glues records together in a file that mixes LF and
     # CRLF. So records end at LF, and a line that starts with the CR of a CRLF is skipped as empty.
     declared = reader.schema(_text_schema(feed)).options(inputBufferSize=READ_BUFFER, **_dialect(feed.delimiter))
-    return declared.csv(path, header=True, multiLine=True, lineSep="\n", comment="\r")
+    return _with_file_columns(declared.csv(path, header=True, multiLine=True, lineSep="\n", comment="\r"))
 
 
 def _typed_records(scanned: DataFrame, feed: Feed) -> DataFrame:
@@ -81,7 +100,7 @@ def _typed_records(scanned: DataFrame, feed: Feed) -> DataFrame:
         f"nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
         for name in feed.columns
     ]
-    marked = scanned.select("*", file_id(), F.expr(f"CASE {last_field} END AS last_field"))
+    marked = scanned.selectExpr("*", f"CASE {last_field} END AS last_field")
     return _with_declared_types(marked.selectExpr("file_id", *trimmed), feed)
 
 

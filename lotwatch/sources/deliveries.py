@@ -2,10 +2,10 @@
 
 A *landing folder* has a subfolder per feed, and a file's name there gives its ``file_id``.
 An *archive* is the table ``export_files.parquet``, with one row per file: ``file_id``, ``feed`` and
-the whole text as ``body``. Each form can be read as the other.
+the whole text as ``body``. Both forms offer the same three methods, so a job can take either.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,59 +18,83 @@ from lotwatch.sources import delimited, task_files
 from lotwatch.sources.filesystem import Location
 
 ARCHIVE = "export_files.parquet"
-ARCHIVE_SCHEMA = "file_id bigint, feed string, body string"
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivered file, from the archive in ``data_dir`` or else from its feed folders."""
-    if _has_archive(spark, data_dir):
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/{ARCHIVE}")
-    folders = Location(spark, data_dir).names()
-    files = [
-        spark.read.text(f"{data_dir}/{feed.name}", wholetext=True).select(
-            delimited.file_id(), F.lit(feed.name).alias("feed"), F.col("value").alias("body")
+class Archive:
+    """Delivered files that are kept as the rows of a table."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._table = table
+
+    def files(self) -> DataFrame:
+        """The ``feed`` and ``file_id`` of every file."""
+        return self._table.select("feed", "file_id")
+
+    def texts(self, wanted: str = "true") -> DataFrame:
+        """``feed``, ``file_id``, ``start`` and ``body`` of the files that meet a condition on ``file_id``."""
+        return self._table.where(wanted).selectExpr("feed", "file_id", "0L AS start", "body")
+
+    def landing_folder(self, feeds: Sequence[Feed] = FEEDS, restore_to: str | None = None) -> str:
+        """Have the executors write the files, byte for byte, into a folder that lacks them."""
+        spark = self._table.sparkSession
+        landing = Location(spark, restore_to or work_folder(spark, "landing"))
+        for feed in feeds:
+            (landing / feed.name).make_folder()
+        extension = " ".join(f"WHEN '{feed.name}' THEN '{feed.extension}'" for feed in feeds)
+        files = of_feeds(self._table, feeds).selectExpr(
+            "feed AS folder", f"concat(file_id, '.', CASE feed {extension} END) AS name", "binary(body) AS body"
         )
-        for feed in FEEDS
-        if feed.name in folders
-    ]
-    if not files:
-        raise FileNotFoundError(f"{data_dir} holds neither {ARCHIVE} nor a folder named after a feed.")
-    return union_all(files)
-
-
-def landing_folder(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, restore_to: str | None = None
-) -> str:
-    """``data_dir`` if it is a landing folder, or else a folder that its archive is restored to."""
-    if not _has_archive(spark, data_dir):
-        return data_dir
-    landing_dir = restore_to or work_folder(spark, "landing")
-    restore(read_deliveries(spark, data_dir), landing_dir, feeds)
-    return landing_dir
-
-
-def restore(deliveries: DataFrame, landing_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Have the executors write the archived files that a landing folder lacks, byte for byte."""
-    landing = Location(deliveries.sparkSession, landing_dir)
-    for feed in feeds:
-        (landing / feed.name).make_folder()
-    extension = " ".join(f"WHEN '{feed.name}' THEN '{feed.extension}'" for feed in feeds)
-    files = deliveries.where(F.col("feed").isin([feed.name for feed in feeds])).selectExpr(
-        "feed AS folder", f"concat(file_id, '.', CASE feed {extension} END) AS name", "binary(body) AS body"
-    )
-    restored = files.mapInArrow(partial(task_files.write_new_files, root_uri=landing.uri), "name string")
-    restored.write.format("noop").mode("append").save()
-
-
-def parse_feed(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """The typed records of one feed's files: the rows that reading them from a folder gives."""
-    return delimited.parse_bodies(deliveries.where(F.col("feed") == feed.name), feed)
-
-
-def parse_feeds(deliveries: DataFrame, feeds: Iterable[Feed] = FEEDS) -> Feeds:
-    """The typed records of several feeds. Files of any other feed are ignored."""
-    return {feed: parse_feed(deliveries, feed) for feed in feeds}
-
-
-def _has_archive(spark: SparkSession, data_dir: str) -> bool:
-    return Location(spark, f"{data_dir}/{ARCHIVE}").exists()
+        restored = files.mapInArrow(partial(task_files.write_new_files, root_uri=landing.uri), "name string")
+        restored.write.format("noop").mode("append").save()
+        return str(landing)
+
+
+class Landing:
+    """Delivered files that lie in a folder per feed."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        present = Location(spark, folder).names()
+        self._paths = {feed: f"{folder}/{feed.name}" for feed in FEEDS if feed.name in present}
+        if not self._paths:
+            raise FileNotFoundError(f"{folder} holds neither {ARCHIVE} nor a folder named after a feed.")
+
+    def files(self) -> DataFrame:
+        """The ``feed`` and ``file_id`` of every file."""
+        return union_all(
+            delimited.list_files(self._spark, path).selectExpr(f"'{feed.name}' AS feed", "file_id")
+            for feed, path in self._paths.items()
+        )
+
+    def texts(self, wanted: str = "true") -> DataFrame:
+        """As :meth:`Archive.texts`, but a large file has one row per piece, from byte ``start`` on."""
+        return union_all(
+            delimited.read_texts(self._spark, path, feed, wanted).selectExpr(f"'{feed.name}' AS feed", "*")
+            for feed, path in self._paths.items()
+        )
+
+    def landing_folder(self, feeds: Sequence[Feed] = FEEDS, restore_to: str | None = None) -> str:
+        """The folder itself, since there is nothing to restore."""
+        return self._folder
+
+
+Deliveries = Archive | Landing
+
+
+def open_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The archive in ``data_dir`` if there is one, and otherwise ``data_dir`` as a landing folder."""
+    archive = f"{data_dir}/{ARCHIVE}"
+    if Location(spark, archive).exists():
+        return Archive(spark.read.schema("file_id bigint, feed string, body string").parquet(archive))
+    return Landing(spark, data_dir)
+
+
+def of_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The files, or texts, that belong to one of the feeds."""
+    return files.where(F.col("feed").isin([feed.name for feed in feeds]))
+
+
+def parse_texts(texts: DataFrame, feeds: Sequence[Feed]) -> Feeds:
+    """The typed records in the texts of each feed: the rows that reading them from a folder gives."""
+    return {feed: delimited.parse_bodies(of_feeds(texts, [feed]), feed) for feed in feeds}

@@ -16,7 +16,7 @@ BLOCKS_PER_TASK = 16
 
 
 def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """From ``file_id``, ``file_path`` and ``file_size`` to ``file_id`` and one ``body`` per piece.
+    """From ``file_id``, ``file_path`` and ``file_size`` to ``file_id``, ``start`` and ``body`` per piece.
 
     Each body is a file of its own, with the header and whole records, of about ``piece_bytes``.
     """
@@ -26,5 +26,5 @@ def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
 
     counted = blocks.repartition(tasks).mapInArrow(task_files.count_quotes, f"{blocks.schema.toDDL()}, quotes bigint")
     placed = running_totals(counted, [F.asc("start")], {"quotes_so_far": "quotes"}, by=["file_path"])
-    pieces = placed.repartition(tasks).mapInArrow(task_files.read_pieces, "file_id bigint, body binary")
-    return pieces.selectExpr("file_id", "string(body) AS body")
+    pieces = placed.repartition(tasks).mapInArrow(task_files.read_pieces, "file_id bigint, start bigint, body binary")
+    return pieces.selectExpr("file_id", "start", "string(body) AS body")

@@ -61,7 +61,7 @@ class Store:
         """The number of the last stream batch that was committed, or -1."""
         return self._state.last_batch
 
-    def require_settings(self, *settings: object) -> None:
+    def require_settings(self, settings: object) -> None:
         """Refuse to add to tables that were made under other settings, such as another grid."""
         if self._state.settings not in (None, repr(settings)):
             raise ValueError(f"{self._root} was built with {self._state.settings}, not with {settings}.")

@@ -53,7 +53,7 @@ def read_pieces(batches: Batches) -> Batches:
                 start = _record_end(file, block["start"], block["quotes_so_far"] - block["quotes"])
                 end = _record_end(file, block["end"], block["quotes_so_far"])
                 body = _read(file, 0, header_end) + _read(file, max(start, header_end), end)
-            yield pa.record_batch({"file_id": [block["file_id"]], "body": [body]})
+            yield pa.record_batch({"file_id": [block["file_id"]], "start": [block["start"]], "body": [body]})
 
 
 def _header_end(file: io.BufferedReader) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
-from lotwatch.cluster import default_setting, work_folder, written
+from lotwatch.cluster import default_setting, written
 from lotwatch.feeds import CALLS, CRIMES, FEEDS, VIOLATIONS
 from lotwatch.functions.grid import CELL
 from lotwatch.operators.features import totals
@@ -14,10 +14,10 @@ from lotwatch.operators.maps import TILE, with_tile
 from lotwatch.operators.summaries import frequencies
 from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import LABEL_FEEDS, read_buildings
-from lotwatch.sources.deliveries import landing_folder
+from lotwatch.sources.deliveries import open_deliveries
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import stream_feeds
-from lotwatch.streaming.sinks import CATCH_UP, Pace, append_rows, update_store
+from lotwatch.streaming.sinks import CATCH_UP, Pace, Sink
 
 # Each state partition writes files in every batch, and a map's few counts do not need Spark's 200.
 CRIME_MAP_PARTITIONS = 8
@@ -27,12 +27,10 @@ def stream_file_ingest(
     spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pick up delivered files as they land, and append their in-box records with their buildings."""
-    out_dir = out_dir or work_folder(spark, "stream")
-    landing = landing_folder(spark, data_dir, restore_to=f"{out_dir}/landing")
-    located = incidents(stream_feeds(spark, landing, FEEDS, pace.files_per_batch), city)
-    records = located.select("file_id", "feed", "record_id", city.grid.name().alias("building"))
-    append_rows(records, out_dir, "records", pace)
-    return spark.read.schema(records.schema).parquet(f"{out_dir}/records")
+    sink = Sink(spark, out_dir, pace, settings=city)
+    landing = open_deliveries(spark, data_dir).landing_folder(restore_to=f"{sink.folder}/landing")
+    records = incidents(stream_feeds(spark, landing, FEEDS, pace.files_per_batch), city)
+    return sink.append(records.select("file_id", "feed", "record_id", city.grid.name().alias("building")), "records")
 
 
 def stream_building_features(
@@ -43,17 +41,15 @@ def stream_building_features(
     def add(store: Store, batch: DataFrame) -> None:
         upkeep.derive_features(store, upkeep.add_totals(store, totals(batch)), city.grid)
 
-    out_dir = out_dir or work_folder(spark, "stream")
     records = incidents(stream_feeds(spark, data_dir, FEEDS, pace.files_per_batch), city)
-    update_store(records.select("feed", *CELL, "fine", "rating"), out_dir, add, pace, city)
-    return Store(spark, out_dir).read("features").drop(*CELL)
+    sink = Sink(spark, out_dir, pace, settings=city)
+    return sink.update(records.select("feed", *CELL, "fine", "rating"), add).read("features").drop(*CELL)
 
 
 def stream_enrich_calls(
     spark: SparkSession, data_dir: str, city: City = CITY, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each service call with its building's violations and permits as of the stream's start."""
-    out_dir = out_dir or work_folder(spark, "stream")
     buildings = read_buildings(spark, data_dir, city, LABEL_FEEDS)
     history = written(buildings.selectExpr(*CELL, "violations_count", "fine_sum", "demolition_count > 0 AS has_permit"))
     calls = incidents(stream_feeds(spark, data_dir, [CALLS], pace.files_per_batch), city)
@@ -62,8 +58,7 @@ def stream_enrich_calls(
         .select("call_id", city.grid.name().alias("building"), "rating", "violations_count", "fine_sum", "has_permit")
         .fillna({"violations_count": 0, "fine_sum": 0.0, "has_permit": False})
     )
-    append_rows(enriched, out_dir, "calls", pace)
-    return spark.read.schema(enriched.schema).parquet(f"{out_dir}/calls")
+    return Sink(spark, out_dir, pace, settings=city).append(enriched, "calls")
 
 
 def stream_crime_density(
@@ -78,13 +73,12 @@ def stream_crime_density(
 
     The stream's state is one count per week and tile, however many crimes there are.
     """
-    out_dir = out_dir or work_folder(spark, "stream")
     crimes = incident_points(stream_feeds(spark, data_dir, [CRIMES], pace.files_per_batch), city.box)
     dated = crimes.dropna(subset="event_time").withColumn("week_start", F.expr("trunc(date(event_time), 'week')"))
     counts = frequencies(with_tile(dated, zoom), "week_start", *TILE, name="crimes_count")
+    sink = Sink(spark, out_dir, pace, settings=(city.box, zoom))
     with default_setting(spark, "spark.sql.shuffle.partitions", CRIME_MAP_PARTITIONS):
-        update_store(counts, out_dir, upkeep.replace_weekly_counts, pace, city.box, zoom)
-    return Store(spark, out_dir).read("crime_map")
+        return sink.update(counts, upkeep.replace_weekly_counts).read("crime_map")
 
 
 def stream_repeat_violations(
@@ -99,10 +93,9 @@ def stream_repeat_violations(
 
     Episodes that are still open are listed too, and a late ticket may unite two of them.
     """
-    out_dir = out_dir or work_folder(spark, "stream")
     violations = incidents(stream_feeds(spark, data_dir, [VIOLATIONS], pace.files_per_batch), city)
-    update_store(violations.select(*CELL, "record_id", "event_time"), out_dir, upkeep.add_sightings, pace, city)
-    episodes = Store(spark, out_dir).read("episodes")
+    sink = Sink(spark, out_dir, pace, settings=city)
+    episodes = sink.update(violations.select(*CELL, "record_id", "event_time"), upkeep.add_sightings).read("episodes")
     return episodes.where(f"tickets >= {min_tickets}").select(
         city.grid.name().alias("building"),
         F.col("first_time").alias("first_issued_at"),

@@ -1,4 +1,4 @@
-"""Running a stream into a table so that every row takes effect exactly once."""
+"""Running a stream into tables so that every row takes effect exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotwatch.cluster import default_setting
+from lotwatch.cluster import default_setting, work_folder
 from lotwatch.operators.frames import small_table
 from lotwatch.sources.filesystem import Location
 from lotwatch.sources.store import Store
 
-# The stream's checkpoint. It lies beside the tables, since neither is of use without the other.
 PROGRESS = "_progress"
 
 
@@ -30,52 +29,69 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def append_rows(stream: DataFrame, out_dir: str, table: str, pace: Pace) -> None:
-    """Append the stream to the Parquet table ``<out_dir>/<table>``.
+class Sink:
+    """The folder that a stream writes to and resumes from; a new work folder if none is given.
 
-    The file sink lists the files of each finished batch, and Spark reads only the listed files.
+    It holds the stream's checkpoint beside its tables, since neither is of use without the other.
+    ``settings`` are whatever shapes the stored rows, and must be the same in every run.
     """
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", f"{out_dir}/{table}"), out_dir, pace)
 
-
-def update_store(
-    stream: DataFrame, out_dir: str, apply: Callable[[Store, DataFrame], None], pace: Pace, *settings: object
-) -> None:
-    """Call ``apply(store, batch)`` and commit, for each batch. ``settings`` must match earlier runs'.
-
-    A commit records its batch number, so a batch that is replayed after a crash is not applied again.
-    """
-    store = Store(stream.sparkSession, out_dir)
-    store.require_settings(*settings)
-    if store.last_batch >= 0 and not Location(stream.sparkSession, f"{out_dir}/{PROGRESS}").exists():
-        raise FileNotFoundError(f"{out_dir} has lost its {PROGRESS} folder, so the stream cannot tell what is new.")
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if number > store.last_batch:
-            apply(store, batch)
-            store.commit(number)
-        else:
-            # A stateful stream saves its state only while the batch is being read.
-            batch.write.format("noop").mode("append").save()
-
-    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply_once), out_dir, pace)
-    if not store.tables:
-        # No file has arrived yet, but readers should find empty tables.
-        apply(store, small_table(stream.sparkSession, [], stream.schema.toDDL()))
-        store.commit()
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, pace: Pace) -> None:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # By default Spark spends a task on looking up each file of a batch, and one on reading every 32.
-    # For small deliveries that costs more than the reading, and scatters the output over many files.
-    cores = spark.sparkContext.defaultParallelism
-    with (
-        default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
-        default_setting(spark, "spark.sql.files.openCostInBytes", "512k"),
-    ):
-        query = writer.option("checkpointLocation", f"{out_dir}/{PROGRESS}").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    def __init__(self, spark: SparkSession, out_dir: str | None, pace: Pace, settings: object) -> None:
+        self.folder = out_dir or work_folder(spark, "stream")
+        self._spark = spark
+        self._pace = pace
+        self._store = Store(spark, self.folder)
+        self._store.require_settings(settings)
+
+    def append(self, stream: DataFrame, table: str) -> DataFrame:
+        """Append the stream to the Parquet table ``<folder>/<table>``, and return that table.
+
+        Spark's file sink lists the files of each finished batch, and Spark reads only those.
+        """
+        path = f"{self.folder}/{table}"
+        resumed = Location(self._spark, path).exists()
+        if not resumed:
+            self._store.commit()
+        self._run(stream.writeStream.format("parquet").option("path", path), resumed)
+        return self._spark.read.schema(stream.schema).parquet(path)
+
+    def update(self, stream: DataFrame, apply: Callable[[Store, DataFrame], None]) -> Store:
+        """Call ``apply(store, batch)`` and commit for each batch, and return the store.
+
+        A commit records its batch number, so a batch that is replayed after a crash is skipped.
+        """
+        store = self._store
+
+        def apply_once(batch: DataFrame, number: int) -> None:
+            if number > store.last_batch:
+                apply(store, batch)
+                store.commit(number)
+            else:
+                # A stateful stream saves its state only while the batch is being read.
+                batch.write.format("noop").mode("append").save()
+
+        self._run(stream.writeStream.outputMode("update").foreachBatch(apply_once), resumed=store.last_batch >= 0)
+        if not store.tables:
+            # No file has arrived yet, but readers should find empty tables.
+            apply(store, small_table(self._spark, [], stream.schema.toDDL()))
+            store.commit()
+        return store
+
+    def _run(self, writer: DataStreamWriter, resumed: bool) -> None:
+        spark, checkpoint = self._spark, f"{self.folder}/{PROGRESS}"
+        if resumed and not Location(spark, checkpoint).exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell which files are new.")
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+
+        # By default Spark spends a task on looking up each file of a batch, and one on reading every 32.
+        # For small deliveries that costs more than the reading, and scatters the output over many files.
+        cores = spark.sparkContext.defaultParallelism
+        with (
+            default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+            default_setting(spark, "spark.sql.files.openCostInBytes", "512k"),
+        ):
+            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

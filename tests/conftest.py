@@ -9,23 +9,25 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import write_awkward_folder
 from tests.support import add_deliveries, add_records
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving time shows up any job that takes the feeds' times for instants.
+    "spark.sql.session.timeZone": "America/New_York",
+    # The tests run thousands of tiny queries, so their time goes into planning and compiling.
+    "spark.sql.ui.retainedExecutions": "5",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+JVM_OPTIONS = "-Xms2g -Xmx4g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of tiny queries, so their time goes into planning and compiling.
-        .config("spark.sql.ui.retainedExecutions", "5")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A zone with daylight saving time shows up any job that takes the feeds' times for instants.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+    os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
+    session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

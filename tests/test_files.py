@@ -10,8 +10,9 @@ import pytest
 from lotwatch import CALLS, CRIMES, PERMITS
 from lotwatch.plans import files
 from lotwatch.plans.buildings import building_features
+from lotwatch.sources import delimited
 from lotwatch.sources.delimited import read_delimited, read_feed_files
-from lotwatch.sources.deliveries import landing_folder, parse_feed, read_deliveries, restore
+from lotwatch.sources.deliveries import open_deliveries, parse_texts
 from lotwatch.sources.tables import read_feed
 from tests.support import BUILDING_A, A, add_deliveries, call, crime, delivery, permit, rows_of, ticket
 
@@ -40,23 +41,37 @@ def random_file(chance, feed, file_id):
     return body + chance.choice(["", "\n", "\r\n"]), rows
 
 
+@pytest.fixture
+def cut_files(monkeypatch):
+    """Have small files cut up as if they were large."""
+
+    def configure(above, piece_bytes):
+        monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", above)
+        monkeypatch.setattr(delimited, "PIECE_BYTES", piece_bytes)
+
+    return configure
+
+
 @pytest.mark.parametrize("feed", [CALLS, PERMITS], ids=lambda feed: feed.extension)
-def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, feed):
+def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, cut_files, feed):
     chance = random.Random(3)
     made = [random_file(chance, feed, file_id) for file_id in range(30)]
     expected = Counter(row for _, rows in made for row in rows)
     folder = add_deliveries(tmp_path, [(file_id, feed.name, body) for file_id, (body, _) in enumerate(made)])
-    landed = f"{landing_folder(spark, folder, restore_to=str(tmp_path / 'in box 100%'))}/{feed.name}"
+    archive = open_deliveries(spark, folder)
+    landed = f"{archive.landing_folder(restore_to=str(tmp_path / 'in box 100%'))}/{feed.name}"
 
-    assert Counter(rows_of(parse_feed(read_deliveries(spark, folder), feed))) == expected
+    assert Counter(rows_of(parse_texts(archive.texts(), [feed])[feed])) == expected
     assert Counter(rows_of(read_feed_files(spark, landed, feed))) == expected
-    for large_bytes in (100, 500):
-        assert Counter(rows_of(read_feed_files(spark, landed, feed, large_bytes))) == expected
+    for above, piece_bytes in ((100, 12), (500, 62)):
+        cut_files(above, piece_bytes)
+        assert Counter(rows_of(read_feed_files(spark, landed, feed))) == expected
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, cut_files):
+    cut_files(above=8000, piece_bytes=1000)
     (tmp_path / "calls.csv").write_text(delivery(0, [call(n, A, description="two\nlines") for n in range(500)])[2])
-    records = read_feed_files(spark, str(tmp_path), CALLS, large_bytes=8000)
+    records = read_feed_files(spark, str(tmp_path), CALLS)
     assert rows_of(records, "call_id") == [(n,) for n in range(500)]
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
@@ -73,14 +88,25 @@ def test_restoring_writes_each_file_once_and_byte_for_byte(spark, tmp_path):
     first = add_deliveries(tmp_path / "first", [(1, "crimes", "é\r\n"), (2, "../escape", "x")])
     second = add_deliveries(tmp_path / "second", [(1, "crimes", "changed"), (3, "demolition_permits", "")])
     for archive in (first, second):
-        restore(read_deliveries(spark, archive), str(landing))
+        open_deliveries(spark, archive).landing_folder(restore_to=str(landing))
     found = {path.relative_to(landing): path.read_bytes() for path in landing.rglob("*") if path.is_file()}
     assert found == {Path("crimes/1.csv"): "é\r\n".encode(), Path("demolition_permits/3.tsv"): b""}
 
 
 @pytest.mark.parametrize("job", [files.file_audit, files.inferred_schema, files.delivered_permits])
-def test_a_landing_folder_gives_the_same_results_as_its_archive(spark, sample_dir, job):
-    assert rows_of(job(spark, landing_folder(spark, sample_dir))) == rows_of(job(spark, sample_dir))
+def test_a_landing_folder_gives_the_same_results_as_its_archive(spark, sample_dir, cut_files, job):
+    landing, expected = open_deliveries(spark, sample_dir).landing_folder(), rows_of(job(spark, sample_dir))
+    assert rows_of(job(spark, landing)) == expected
+    cut_files(above=10_000, piece_bytes=3000)
+    assert rows_of(job(spark, landing)) == expected
+
+
+def test_large_files_are_copies_only_if_their_pieces_are_in_the_same_order(spark, tmp_path, cut_files):
+    cut_files(above=1, piece_bytes=2)
+    (tmp_path / "crimes").mkdir()
+    for file_id, body in enumerate(["h\n1\n2\n", "h\n2\n1\n", "h\n1\n2\n"]):
+        (tmp_path / "crimes" / f"{file_id}.csv").write_text(body)
+    assert rows_of(files.file_audit(spark, str(tmp_path)), "file_id", "copy_of") == [(0, None), (1, None), (2, 0)]
 
 
 def test_a_feed_may_be_one_file_or_a_folder_of_compressed_files(spark, tmp_path):

@@ -14,7 +14,7 @@ from lotwatch.operators import models
 from lotwatch.operators.features import FEATURES
 from lotwatch.operators.validation import FOLDS, HOLDOUT, Experiment
 from lotwatch.plans import buildings_sql, files_sql, modelling, modelling_sql
-from lotwatch.sources.deliveries import landing_folder
+from lotwatch.sources.deliveries import open_deliveries
 from lotwatch.sources.store import Store
 from tests.support import A, B, add_records, is_binomial, pairwise_auc, permit, rows_of, run_sql, ticket
 
@@ -93,7 +93,7 @@ def test_the_study_gets_better_with_more_buildings(spark, large_dir, tmp_path):
 
 def test_the_study_runs_on_delimited_files(spark, sample_dir):
     _, buildings = run_sql(sample_dir, files_sql.BUILDING_FEATURES_FROM_FILES)
-    report = modelling.demolition_study(spark, landing_folder(spark, sample_dir))
+    report = modelling.demolition_study(spark, open_deliveries(spark, sample_dir).landing_folder())
     assert rows_of(report, "model", "buildings") == [("forest", len(buildings)), ("logistic", len(buildings))]
 
 

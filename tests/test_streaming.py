@@ -9,7 +9,7 @@ from functools import partial
 
 import pytest
 
-from lotwatch import FEEDS
+from lotwatch import CITY, FEEDS, City, Grid
 from lotwatch.operators.joins import lookup_salted
 from lotwatch.plans import buildings_sql
 from lotwatch.sources.store import Store
@@ -123,8 +123,17 @@ def test_a_stream_without_any_file_yet_gives_an_empty_table(spark, tmp_path):
 
 def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path):
     Store(spark, str(tmp_path / "out")).commit(batch=3)
-    with pytest.raises(FileNotFoundError, match=PROGRESS):
-        jobs.stream_crime_density(spark, add_records(tmp_path / "data", []), out_dir=str(tmp_path / "out"))
+    (tmp_path / "out" / "calls").mkdir()
+    for job in (jobs.stream_crime_density, jobs.stream_enrich_calls):
+        with pytest.raises(FileNotFoundError, match=PROGRESS):
+            job(spark, add_records(tmp_path / "data", []), out_dir=str(tmp_path / "out"))
+
+
+def test_a_stream_cannot_resume_with_another_grid(spark, tmp_path):
+    data, out = add_records(tmp_path / "data", [call(1, A)]), str(tmp_path / "out")
+    jobs.stream_enrich_calls(spark, data, CITY, out)
+    with pytest.raises(ValueError, match="was built with"):
+        jobs.stream_enrich_calls(spark, data, City(CITY.box, Grid("0.001")), out)
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
