@@ -4,9 +4,12 @@ Spark's CSV functions read one record against a schema. These expressions cover
 where the records of a whole text end, and how many fields a record really has.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotwatch.feeds import FEEDS
 from lotwatch.functions.text import Text
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
@@ -28,3 +31,9 @@ def unquoted(field: str) -> Column:
     """The value of a field from :func:`split_fields`."""
     inner = f"substring(`{field}`, 2, length(`{field}`) - 2)"
     return F.expr(f"""if(startswith(`{field}`, '"'), replace({inner}, '""', '"'), `{field}`)""")
+
+
+def by_feed(split: Callable[[Text, str], Column], source: Text) -> Column:
+    """Apply ``split`` with the delimiter of each row's ``feed``; a comma if the feed is not known."""
+    tab_separated = F.col("feed").isin([feed.name for feed in FEEDS if feed.delimiter == "\t"])
+    return F.when(tab_separated, split(source, "\t")).otherwise(split(source, ","))

@@ -2,24 +2,31 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the longest chain,
-and the number of edges never grows.
+and the number of edges never grows. Before each pass every task also collapses the edges that it
+happens to hold, so a graph that is small enough for one partition needs no pass at all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.cluster import written
+from lotwatch.operators import kernels
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is no root."""
     ordered = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = written(ordered.where("node != root").distinct())
+    edges = _collapsed(ordered.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = written(_small_star(_large_star(edges)))
+        edges = _collapsed(_small_star(_large_star(edges)))
     return edges
 
 
+def _collapsed(edges: DataFrame) -> DataFrame:
+    # Rebalancing bounds the size of a partition, also where many edges share one root.
+    return written(edges.hint("rebalance", "root").mapInArrow(kernels.collapse_edges, edges.schema))
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 

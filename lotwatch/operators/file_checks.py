@@ -4,15 +4,12 @@ They take texts: a ``feed``, a ``file_id``, and a ``body`` with a header. A larg
 such bodies, which ``start`` tells apart.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.cluster import checkpointed
-from lotwatch.feeds import FEEDS
 from lotwatch.functions import text
-from lotwatch.functions.records import split_fields, split_records, unquoted
+from lotwatch.functions.records import by_feed, split_fields, split_records, unquoted
 from lotwatch.operators.joins import lookup_skewed
 
 # The types that inference chooses from. Each of the three number types includes those before it.
@@ -35,8 +32,8 @@ def audit(texts: DataFrame) -> DataFrame:
     digest = {f"digest_{n}": f"bigint(conv(substr(sha256, {16 * n + 1}, 16), 16, -10))" for n in range(4)}
     files = checkpointed(
         texts.withColumn("sha256", F.sha2(F.concat_ws(":", "start", "body"), 256))
-        .withColumn("records", _by_feed(split_records, "body"))
-        .withColumn("widths", F.transform("records", lambda record: F.size(_by_feed(split_fields, record))))
+        .withColumn("records", by_feed(split_records, "body"))
+        .withColumn("widths", F.transform("records", lambda record: F.size(by_feed(split_fields, record))))
         .groupBy("file_id", "feed")
         .agg(
             *(F.expr(f"sum({count}) AS {name}") for name, count in counts.items()),
@@ -52,8 +49,8 @@ def audit(texts: DataFrame) -> DataFrame:
 def infer_schemas(texts: DataFrame) -> DataFrame:
     """Per feed and column: its name in the earliest header, and the first type that fits all values."""
     fields = (
-        texts.select("file_id", "feed", F.posexplode(_by_feed(split_records, "body")).alias("line", "record"))
-        .select("*", F.posexplode(_by_feed(split_fields, "record")).alias("position", "field"))
+        texts.select("file_id", "feed", F.posexplode(by_feed(split_records, "body")).alias("line", "record"))
+        .select("*", F.posexplode(by_feed(split_fields, "record")).alias("position", "field"))
         .withColumn("value", unquoted("field"))
         .withColumn("name", F.expr("if(line = 0, value, NULL)"))
         .withColumn("kind", F.when(F.expr("line > 0 AND value != ''"), _narrowest_type("value")))
@@ -84,9 +81,3 @@ def _narrowest_type(value: str) -> Column:
     number = F.when(fits("int"), _INT).when(fits("bigint"), _BIGINT).otherwise(_DOUBLE)
     is_number = text.matches(value, f"{text.PADDING}(?:{text.DECIMAL}|NaN){text.PADDING}")
     return F.when(is_number, number).when(fits("timestamp_ntz"), _TIMESTAMP).otherwise(_STRING)
-
-
-def _by_feed(split: Callable[[text.Text, str], Column], source: text.Text) -> Column:
-    """Apply ``split`` with the delimiter of each row's feed; a comma if the feed is not known."""
-    tab_separated = F.col("feed").isin([feed.name for feed in FEEDS if feed.delimiter == "\t"])
-    return F.when(tab_separated, split(source, "\t")).otherwise(split(source, ","))

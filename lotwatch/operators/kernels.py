@@ -1,4 +1,4 @@
-"""The array work that :mod:`lotwatch.operators.proximity` runs on one tile inside a task."""
+"""The array work that the spatial operators run inside a task, on one tile or one partition."""
 
 from collections.abc import Iterator, Sequence
 
@@ -12,6 +12,8 @@ ship_with_tasks(__name__)
 
 # Sorted by ``u * LINE + v``, the buildings of each lattice line lie together and in order.
 LINE = 1 << 32
+
+# The cost of a target that does not exist. Distances can be added to it without overflow.
 FAR = 1 << 62
 
 
@@ -36,8 +38,8 @@ def label_pieces(tile: pa.Table, reach: int) -> pa.Table:
     A piece is a set of core buildings that are chained inside this tile, named by the smallest.
     """
     tile = tile.sort_by("building")
-    keys = _keys(tile)
-    cores = np.flatnonzero(tile["is_core"].to_numpy())
+    keys, is_core = _keys(tile), tile["is_core"].to_numpy()
+    cores = np.flatnonzero(is_core)
     cores = cores[np.argsort(keys[cores])]
 
     # A run spans at most twice the reach, so each of its cores is linked to its first or its last.
@@ -50,7 +52,8 @@ def label_pieces(tile: pa.Table, reach: int) -> pa.Table:
     source = np.concatenate([*sources, cores[adjacent]])
     target = np.concatenate([*targets, cores[adjacent + 1]])
 
-    chains = tile["is_core"].to_numpy()[source]
+    # Only links between cores make chains. Any other building just notes each piece that it touches.
+    chains = is_core[source]
     smallest = _smallest_connected(len(tile), source[chains], target[chains])
     fringe, touched = np.divmod(np.unique(source[~chains] * len(tile) + smallest[target[~chains]]), len(tile))
     alone = np.flatnonzero(np.bincount(source, minlength=len(tile)) == 0)
@@ -72,6 +75,7 @@ def find_nearest(strip: pa.Table) -> pa.Table:
     if len(seekers) and len(targets):
         y, x = seekers["cell_y"].to_numpy(), seekers["cell_x"].to_numpy()
         target_y, target_x = targets["cell_y"].to_numpy(), targets["cell_x"].to_numpy()
+        # A target beside the strip enters the matrix at its edge, with the way there as its cost.
         entry_x = target_x.clip(x.min() - 1, x.max() + 1)
         rows, columns = np.union1d(y, target_y), np.union1d(x, entry_x)
 
@@ -90,6 +94,17 @@ def find_nearest(strip: pa.Table) -> pa.Table:
     )
 
 
+def collapse_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges by one from each ``node`` to the smallest ``root`` they lead it to."""
+    if batches := [batch for batch in batches if len(batch)]:
+        ends = pa.concat_arrays([batch[end] for end in ("node", "root") for batch in batches])
+        nodes = ends.unique().sort()
+        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        roots = _smallest_connected(len(nodes), a, b)
+        others = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes.take(others), "root": nodes.take(roots[others])})
+
+
 def _keys(tile: pa.Table) -> np.ndarray:
     return tile["u"].to_numpy() * LINE + tile["v"].to_numpy()
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotwatch.city import City
 from lotwatch.cluster import checkpointed
 from lotwatch.functions.grid import CELL
-from lotwatch.operators import tile_kernels
+from lotwatch.operators import kernels
 from lotwatch.operators.components import connected_components
 
 TILE_SIDE = 512
@@ -32,7 +32,7 @@ def sum_surroundings(
     buildings: DataFrame, measures: Sequence[str], reach: int, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Add ``<measure>_around``: the sum of a count over all buildings within reach, this one too."""
-    kernel = partial(tile_kernels.sum_surroundings, measures=measures, reach=reach)
+    kernel = partial(kernels.sum_surroundings, measures=measures, reach=reach)
     added = ", ".join(f"{name}_around bigint" for name in measures)
     return _per_tile(_tiles(buildings, reach, tile_side), kernel, added).drop(*_TILE_COLUMNS)
 
@@ -45,7 +45,7 @@ def connected_areas(buildings: DataFrame, reach: int, tile_side: int = TILE_SIDE
     Tiles resolve their own chains, which leaves only the pieces that meet at seams to iterate over.
     """
     tiles = _tiles(buildings, reach, tile_side).where("at_home OR is_core")
-    pieces = checkpointed(_per_tile(tiles, partial(tile_kernels.label_pieces, reach=reach), "piece string"))
+    pieces = checkpointed(_per_tile(tiles, partial(kernels.label_pieces, reach=reach), "piece string"))
 
     # A core that lies in several tiles links the pieces it belongs to in each.
     copies = Window.partitionBy(*CELL)
@@ -78,7 +78,7 @@ def nearest_other(cells: DataFrame, targets: DataFrame, city: City, strip_cells:
     ).selectExpr(*CELL, "target", f"explode(sequence(floor(before / {width}), floor(after / {width}))) AS strip")
     seekers = cells.selectExpr(*CELL, "CAST(NULL AS STRING) AS target", f"floor(cell_x / {width}) AS strip")
     schema = "cell_y bigint, cell_x bigint, target string, distance bigint"
-    return seekers.unionByName(offers).groupBy("strip").applyInArrow(tile_kernels.find_nearest, schema)
+    return seekers.unionByName(offers).groupBy("strip").applyInArrow(kernels.find_nearest, schema)
 
 
 def _per_tile(tiles: DataFrame, kernel: Callable[[pa.Table], pa.Table], added_columns: str) -> DataFrame:

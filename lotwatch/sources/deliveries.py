@@ -16,6 +16,7 @@ from lotwatch.feeds import FEEDS, Feed, Feeds
 from lotwatch.operators.frames import union_all
 from lotwatch.sources import delimited, task_files
 from lotwatch.sources.filesystem import Location
+from lotwatch.sources.large_files import spread_bodies
 
 ARCHIVE = "export_files.parquet"
 
@@ -31,8 +32,11 @@ class Archive:
         return self._table.select("feed", "file_id")
 
     def texts(self, wanted: str = "true") -> DataFrame:
-        """``feed``, ``file_id``, ``start`` and ``body`` of the files that meet a condition on ``file_id``."""
-        return self._table.where(wanted).selectExpr("feed", "file_id", "0L AS start", "body")
+        """``feed``, ``file_id`` and ``body`` of the files that meet a condition on ``file_id``.
+
+        A large file comes as several bodies, each with the header and its own ``start``.
+        """
+        return spread_bodies(self._table.where(wanted), delimited.PIECE_BYTES)
 
     def landing_folder(self, feeds: Sequence[Feed] = FEEDS, restore_to: str | None = None) -> str:
         """Have the executors write the files, byte for byte, into a folder that lacks them."""
@@ -68,7 +72,7 @@ class Landing:
         )
 
     def texts(self, wanted: str = "true") -> DataFrame:
-        """As :meth:`Archive.texts`, but a large file has one row per piece, from byte ``start`` on."""
+        """As :meth:`Archive.texts`."""
         return union_all(
             delimited.read_texts(self._spark, path, feed, wanted).selectExpr(f"'{feed.name}' AS feed", "*")
             for feed, path in self._paths.items()

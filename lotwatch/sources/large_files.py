@@ -1,14 +1,12 @@
-"""Cutting a large delimited file into pieces that tasks can read independently.
+"""Cutting large delimited files into pieces, so that no task has to parse one of them alone.
 
-A line feed ends a record only outside quotes, which a task that starts in the middle of a file
-cannot tell. But it is inside quotes exactly if an odd number of them came before. So one pass
-counts the quotes of each block, and a second moves each block's ends on to the next end of a
-record. The text itself is never shuffled. This relies on quotes being paired, as the format asks.
+Each piece is a file of its own: the header, followed by whole records.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.records import by_feed, split_records
 from lotwatch.operators.ordering import running_totals
 from lotwatch.sources import task_files
 
@@ -18,7 +16,10 @@ BLOCKS_PER_TASK = 16
 def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """From ``file_id``, ``file_path`` and ``file_size`` to ``file_id``, ``start`` and ``body`` per piece.
 
-    Each body is a file of its own, with the header and whole records, of about ``piece_bytes``.
+    A line feed ends a record only outside quotes, which a task that starts in the middle of a file
+    cannot tell. But it is inside quotes exactly if an odd number of them came before. So one pass
+    counts the quotes of each block, and a second moves each block's ends on to the next end of a
+    record. The text itself is never shuffled. This relies on quotes being paired, as the format asks.
     """
     starts = files.selectExpr("*", f"explode(sequence(0L, file_size - 1, {piece_bytes}L)) AS start")
     blocks = starts.selectExpr("file_id", "file_path", "start", f"least(start + {piece_bytes}, file_size) AS `end`")
@@ -28,3 +29,24 @@ def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     placed = running_totals(counted, [F.asc("start")], {"quotes_so_far": "quotes"}, by=["file_path"])
     pieces = placed.repartition(tasks).mapInArrow(task_files.read_pieces, "file_id bigint, start bigint, body binary")
     return pieces.selectExpr("file_id", "start", "string(body) AS body")
+
+
+def spread_bodies(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """From ``feed``, ``file_id`` and ``body`` to the same and a ``start``, with large bodies in pieces.
+
+    The task that reads a large body only finds its records. Other bodies are not shuffled.
+    """
+    is_large = F.expr(f"octet_length(body) > {piece_bytes}")
+    whole = files.where(~is_large).selectExpr("feed", "file_id", "0L AS start", "body")
+    if files.where(is_large).isEmpty():
+        return whole
+
+    starts = "sequence(2L, greatest(size(records), 2L), step)"
+    piece = "concat_ws('\\r\\n', get(records, 0), slice(records, int(start), int(step)), '')"
+    pieces = (
+        files.where(is_large)
+        .withColumn("records", by_feed(split_records, "body"))
+        .withColumn("step", F.expr(f"1 + size(records) * {piece_bytes}L DIV octet_length(body)"))
+        .selectExpr("feed", "file_id", f"inline(transform({starts}, start -> (start, {piece}))) AS (start, body)")
+    )
+    return whole.unionByName(pieces.repartition(files.sparkSession.sparkContext.defaultParallelism))

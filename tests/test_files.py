@@ -61,10 +61,9 @@ def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, cut_files, f
     archive = open_deliveries(spark, folder)
     landed = f"{archive.landing_folder(restore_to=str(tmp_path / 'in box 100%'))}/{feed.name}"
 
-    assert Counter(rows_of(parse_texts(archive.texts(), [feed])[feed])) == expected
-    assert Counter(rows_of(read_feed_files(spark, landed, feed))) == expected
-    for above, piece_bytes in ((100, 12), (500, 62)):
+    for above, piece_bytes in ((10**6, 10**6), (100, 12), (500, 62)):
         cut_files(above, piece_bytes)
+        assert Counter(rows_of(parse_texts(archive.texts(), [feed])[feed])) == expected
         assert Counter(rows_of(read_feed_files(spark, landed, feed))) == expected
 
 
@@ -98,7 +97,7 @@ def test_a_landing_folder_gives_the_same_results_as_its_archive(spark, sample_di
     landing, expected = open_deliveries(spark, sample_dir).landing_folder(), rows_of(job(spark, sample_dir))
     assert rows_of(job(spark, landing)) == expected
     cut_files(above=10_000, piece_bytes=3000)
-    assert rows_of(job(spark, landing)) == expected
+    assert rows_of(job(spark, landing)) == rows_of(job(spark, sample_dir)) == expected
 
 
 def test_large_files_are_copies_only_if_their_pieces_are_in_the_same_order(spark, tmp_path, cut_files):

@@ -75,6 +75,7 @@ def test_the_nearest_other_target_is_found_at_any_distance(spark, target_count,
     assert rows_of(found, *CELL, "distance", "target") == sorted(expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     chance = random.Random(5)
     chain = chance.sample(range(300), 300)
