@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows that each kind of lookup will broadcast.
 HOT_KEYS = 20_000
 BROADCAST_ROWS = 2_000_000
+
+# The number of tasks over which a salted lookup spreads the rows of one key.
 SALTS = 16
 
 

@@ -1,8 +1,9 @@
 """Tables that a map can draw: markers for single records, and tiles for all of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.feeds import FEEDS
@@ -12,10 +13,19 @@ from lotwatch.operators.features import combine_totals, totals
 TILE = ("tile_y", "tile_x")
 
 
-def point_layer(points: DataFrame, radius: Column | float, color: str) -> DataFrame:
+@dataclass(frozen=True)
+class Layer:
+    """How a feed is drawn: the ``share`` of records shown, a marker's ``radius`` in SQL, its ``color``."""
+
+    share: float
+    radius: str
+    color: str
+
+
+def markers(incident_points: DataFrame, layer: Layer) -> DataFrame:
     """One marker per row: ``lat``, ``lng``, ``radius`` (0 where it is unknown) and ``color``."""
-    markers = points.withColumns({"radius": F.coalesce(F.lit(radius), F.lit(0.0)), "color": F.lit(color)})
-    return markers.select(*POINT, "radius", "color").toDF("lat", "lng", "radius", "color")
+    drawn = incident_points.withColumn("color", F.lit(layer.color))
+    return drawn.selectExpr("point_lat AS lat", "point_lng AS lng", f"coalesce({layer.radius}, 0D) AS radius", "color")
 
 
 def with_tile(points: DataFrame, zoom: int, point: Axes = POINT) -> DataFrame:

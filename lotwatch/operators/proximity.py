@@ -9,7 +9,6 @@ everything within a Manhattan distance of ``reach`` cell widths is a square.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,6 +20,7 @@ from lotwatch.functions.grid import CELL
 from lotwatch.operators import kernels
 from lotwatch.operators.components import connected_components
 
+# A tile or a strip has about a quarter of a million cells, which a task solves in a second.
 TILE_SIDE = 512
 STRIP_CELLS = 250_000
 
@@ -32,9 +32,9 @@ def sum_surroundings(
     buildings: DataFrame, measures: Sequence[str], reach: int, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Add ``<measure>_around``: the sum of a count over all buildings within reach, this one too."""
-    kernel = partial(kernels.sum_surroundings, measures=measures, reach=reach)
+    tiles = _tiles(buildings, reach, tile_side)
     added = ", ".join(f"{name}_around bigint" for name in measures)
-    return _per_tile(_tiles(buildings, reach, tile_side), kernel, added).drop(*_TILE_COLUMNS)
+    return _per_tile(tiles, added, kernels.sum_surroundings, measures, reach).drop(*_TILE_COLUMNS)
 
 
 def connected_areas(buildings: DataFrame, reach: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -45,7 +45,7 @@ def connected_areas(buildings: DataFrame, reach: int, tile_side: int = TILE_SIDE
     Tiles resolve their own chains, which leaves only the pieces that meet at seams to iterate over.
     """
     tiles = _tiles(buildings, reach, tile_side).where("at_home OR is_core")
-    pieces = checkpointed(_per_tile(tiles, partial(kernels.label_pieces, reach=reach), "piece string"))
+    pieces = checkpointed(_per_tile(tiles, "piece string", kernels.label_pieces, reach))
 
     # A core that lies in several tiles links the pieces it belongs to in each.
     copies = Window.partitionBy(*CELL)
@@ -81,8 +81,9 @@ def nearest_other(cells: DataFrame, targets: DataFrame, city: City, strip_cells:
     return seekers.unionByName(offers).groupBy("strip").applyInArrow(kernels.find_nearest, schema)
 
 
-def _per_tile(tiles: DataFrame, kernel: Callable[[pa.Table], pa.Table], added_columns: str) -> DataFrame:
-    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile), f"{tiles.schema.toDDL()}, {added_columns}")
+def _per_tile(tiles: DataFrame, added_columns: str, kernel: Callable[..., pa.Table], *arguments: object) -> DataFrame:
+    schema = f"{tiles.schema.toDDL()}, {added_columns}"
+    return tiles.groupBy(*_TILE).applyInArrow(lambda tile: kernel(tile, *arguments), schema)
 
 
 def _tiles(buildings: DataFrame, reach: int, side: int) -> DataFrame:

@@ -17,6 +17,7 @@ from lotwatch.operators.frames import union_all
 from lotwatch.operators.snapping import snap
 from lotwatch.operators.summaries import frequencies, summarise_together, top_k
 
+# The code for a ticket without one, the length of the ranking, and the judgments needed to enter it.
 UNKNOWN_CODE = "unknown"
 RANKED_STREET_NUMBERS = 200
 MIN_JUDGMENTS = 6

@@ -33,6 +33,8 @@ def profile(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman's coefficient for every pair of columns; null where one of them is constant."""
+    # Centred ranks have mean 0, so one row with the sums of their products gives every coefficient.
+    # Each entry names a pair of columns, and where that row holds the sums for a*b, a*a and b*b.
     pairs = list(combinations_with_replacement(columns, 2))
     products = ", ".join(f"sum(`{a}` * `{b}`)" for a, b in pairs)
     entries = ", ".join(

@@ -22,6 +22,7 @@ from lotwatch.operators.frames import union_all
 from lotwatch.operators.ordering import number_rows
 from lotwatch.operators.sampling import SEED, draw
 
+# The share of buildings held out for testing, their fold number, and the folds of the training side.
 HOLDOUT_SHARE = 0.2
 HOLDOUT = -1
 FOLDS = range(5)

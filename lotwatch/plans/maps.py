@@ -3,39 +3,42 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
 from lotwatch.feeds import CALLS, CRIMES, PERMITS, VIOLATIONS, Feed
 from lotwatch.operators.incidents import incident_points
-from lotwatch.operators.maps import point_layer, tile_pyramid
+from lotwatch.operators.maps import Layer, markers, tile_pyramid
 from lotwatch.operators.sampling import SEED, sample_rows
 from lotwatch.sources.tables import read_feed_with_row_key, read_feeds
 
-# The share of each feed that its layer shows. Permits are few, and are all shown.
-SAMPLED_SHARE = {VIOLATIONS: 0.008, CALLS: 0.05, CRIMES: 0.02}
+# The sampled share, marker radius and marker colour of each feed's layer.
+LAYERS = {
+    VIOLATIONS: Layer(share=0.008, radius="sqrt(fine / 3.1416) / 3", color="blue"),
+    PERMITS: Layer(share=1, radius="7", color="black"),
+    CALLS: Layer(share=0.05, radius="rating * 2.5", color="white"),
+    CRIMES: Layer(share=0.02, radius="10", color="red"),
+}
 ZOOMS = (1, 2, 3)
 
 
 def violation_layer(spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED) -> DataFrame:
     """Blue markers for 0.8% of the violations, with an area that follows the fine."""
-    radius = F.sqrt(F.col("fine") / 3.1416) / 3
-    return point_layer(_sampled_points(spark, data_dir, VIOLATIONS, city, seed), radius, "blue")
+    return _layer(spark, data_dir, VIOLATIONS, city, seed)
 
 
 def permit_layer(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """A black marker for every demolition permit."""
-    return point_layer(incident_points(read_feeds(spark, data_dir, [PERMITS]), city.box), 7.0, "black")
+    return _layer(spark, data_dir, PERMITS, city, SEED)
 
 
 def call_layer(spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED) -> DataFrame:
     """White markers for 5% of the service calls, with a radius that follows the rating."""
-    return point_layer(_sampled_points(spark, data_dir, CALLS, city, seed), F.col("rating") * 2.5, "white")
+    return _layer(spark, data_dir, CALLS, city, seed)
 
 
 def crime_layer(spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED) -> DataFrame:
     """Red markers for 2% of the crimes."""
-    return point_layer(_sampled_points(spark, data_dir, CRIMES, city, seed), 10.0, "red")
+    return _layer(spark, data_dir, CRIMES, city, seed)
 
 
 def density_tiles(spark: SparkSession, data_dir: str, city: City = CITY, zooms: Sequence[int] = ZOOMS) -> DataFrame:
@@ -43,7 +46,7 @@ def density_tiles(spark: SparkSession, data_dir: str, city: City = CITY, zooms:
     return tile_pyramid(incident_points(read_feeds(spark, data_dir), city.box), zooms)
 
 
-def _sampled_points(spark: SparkSession, data_dir: str, feed: Feed, city: City, seed: int) -> DataFrame:
+def _layer(spark: SparkSession, data_dir: str, feed: Feed, city: City, seed: int) -> DataFrame:
     # Sampling first means that only the sampled rows are parsed.
-    sample = sample_rows(read_feed_with_row_key(spark, data_dir, feed), "row_key", SAMPLED_SHARE[feed], seed)
-    return incident_points({feed: sample}, city.box)
+    sample = sample_rows(read_feed_with_row_key(spark, data_dir, feed), "row_key", LAYERS[feed].share, seed)
+    return markers(incident_points({feed: sample}, city.box), LAYERS[feed])

@@ -25,9 +25,12 @@ JVM_OPTIONS = "-Xms2g -Xmx4g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:Rese
 
 
 @pytest.fixture(scope="session")
-def spark():
-    os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
-    session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS).getOrCreate()
+def spark(tmp_path_factory):
+    with pytest.MonkeyPatch.context() as launch:
+        launch.setenv("_JAVA_OPTIONS", JVM_OPTIONS)
+        # Started elsewhere, Spark's Python workers cannot import the package, just as on a cluster.
+        launch.chdir(tmp_path_factory.mktemp("spark"))
+        session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
