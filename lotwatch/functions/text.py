@@ -37,10 +37,8 @@ def truncated_number(text: Text) -> Column:
 
 
 def typed(text: Text, kind: str) -> Column:
-    """A field of a delimited file as ``string``, ``int``, ``bigint``, ``double`` or ``timestamp_ntz``."""
+    """A field of a delimited file as ``int``, ``bigint``, ``double`` or ``timestamp_ntz``."""
     match kind:
-        case "string":
-            return _column(text)
         case "int" | "bigint":
             return _cast_if(text, INTEGER, kind)
         case "double":

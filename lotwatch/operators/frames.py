@@ -15,14 +15,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns so that later filters use their values instead of recomputing them.
+    """Add or replace columns so that later filters use their values instead of recomputing them.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into every
     comparison, which makes a box filter on a parsed address five times slower. It does not push a
     filter below the generator that makes its input, so the columns come from a one-row generator.
     """
     # Only a projection shares common subexpressions, so the values are computed in one.
-    computed = rows.withColumn("_costly", F.struct(*columns.values()))
+    computed = rows.withColumn("_costly", F.struct(*columns.values())).drop(*columns)
     return computed.selectExpr("*", f"inline(array(_costly)) AS ({', '.join(columns)})").drop("_costly")
 
 

@@ -47,7 +47,8 @@ def _offer_centres(points: DataFrame, point: Axes, half: int | str, rounding: st
     for quarters, plain, shifted in zip(positions, PLAIN, SHIFTED):
         centres[plain] = F.expr(f"2 * {whole_cells(quarters)} + 1")
         centres[shifted] = F.expr(f"2 * {whole_cells(f'{quarters} + 2')}")
-    return points.withColumns(positions).withColumns(centres).drop(*positions)
+    # Added this way, they also keep Catalyst from compiling all that follows once per united feed.
+    return with_costly_columns(points, positions).withColumns(centres).drop(*positions)
 
 
 def _choose_nearer(offered: DataFrame, point: Axes, half: int | str, into: Axes) -> DataFrame:
@@ -66,6 +67,6 @@ def _choose_nearer(offered: DataFrame, point: Axes, half: int | str, into: Axes)
     return (
         offered.withColumn("_margin", F.expr(margin))
         .withColumn("_plain_wins", F.expr(f"if(abs(_margin) > {NEAR_TIE}, _margin > 0, {tie_break})"))
-        .transform(with_costly_columns, dict(zip(into, nearer)))
+        .withColumns(dict(zip(into, nearer)))
         .drop("_margin", "_plain_wins", *PLAIN, *SHIFTED)
     )

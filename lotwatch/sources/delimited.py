@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lotwatch.feeds import Feed
 from lotwatch.functions import text
 from lotwatch.functions.records import split_records
+from lotwatch.operators.frames import with_costly_columns
 from lotwatch.sources.large_files import cut_into_pieces
 
 # Spark reads a multi-line file in one task, so a file above this size is cut up first.
@@ -94,15 +95,16 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) ->
 
 def _typed_records(scanned: DataFrame, feed: Feed) -> DataFrame:
     """Take the CR of a CRLF ending off the last field that each record has, and apply the types."""
-    last_field = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in reversed(feed.columns))
-    trimmed = [
-        f"if(last_field = '{name}' AND endswith({name}, '\\r'), "
-        f"nullif(left({name}, length({name}) - 1), ''), {name}) AS {name}"
-        for name in feed.columns
-    ]
+    numbered = list(enumerate(feed.columns))
+    last_field = " ".join(f"WHEN {name} IS NOT NULL THEN {n}" for n, name in reversed(numbered))
+    trimmed = [f"if(last_field = {n}, nullif(rtrim('\\r', {name}), ''), {name}) AS {name}" for n, name in numbered]
     marked = scanned.selectExpr("*", f"CASE {last_field} END AS last_field")
     return _with_declared_types(marked.selectExpr("file_id", *trimmed), feed)
 
 
 def _with_declared_types(fields: DataFrame, feed: Feed) -> DataFrame:
-    return fields.withColumns({name: text.typed(name, kind) for name, kind in feed.columns.items() if kind != "string"})
+    typed = {name: text.typed(name, kind) for name, kind in feed.columns.items() if kind != "string"}
+    coordinates = {name: typed.pop(name) for name in feed.coordinates or () if name in typed}
+    if coordinates:
+        fields = with_costly_columns(fields, coordinates).select(fields.columns)
+    return fields.withColumns(typed)
