@@ -30,8 +30,9 @@ def sightings(violations: DataFrame) -> DataFrame:
 
 def tallies(sightings: DataFrame) -> DataFrame:
     """Count the ``tickets`` per building, period and previous period. Sightings may repeat."""
+    # Partitioned by ticket, the sightings can be merged and put in order after a single shuffle.
     previous = F.lag("period").over(Window.partitionBy(*TICKET).orderBy("period"))
-    linked = _with_span(sightings, (*TICKET, "period")).withColumn("previous_period", previous)
+    linked = _with_span(sightings.repartition(*TICKET), (*TICKET, "period")).withColumn("previous_period", previous)
     return _with_span(linked, _TALLY, F.count("*").alias("tickets"))
 
 

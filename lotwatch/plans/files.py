@@ -3,13 +3,15 @@
 The data folder is a landing folder or holds an archive; see :mod:`lotwatch.sources.deliveries`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.city import CITY, City
 from lotwatch.feeds import FEEDS, PERMITS, VIOLATIONS, Feed
 from lotwatch.operators.file_checks import audit, infer_schemas
 from lotwatch.plans.inputs import read_features
-from lotwatch.sources.delimited import read_feed_files
+from lotwatch.sources.delimited import read_by_header, read_feed_files
 from lotwatch.sources.deliveries import of_feeds, open_deliveries
 
 
@@ -38,6 +40,18 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(open_deliveries(spark, data_dir).texts())
 
 
+def import_feed(spark: SparkSession, path: str, feed: str, columns: Sequence[str] = ()) -> DataFrame:
+    """A feed's table from files with other headings or another column order, to save into a data folder.
+
+    ``columns`` has an entry such as ``fine_amt=Fine`` for each column that the files name differently.
+    """
+    feeds = {known.name: known for known in FEEDS}
+    if feed not in feeds:
+        raise ValueError(f"A feed is one of {', '.join(feeds)}, not {feed!r}.")
+    headings = {name: heading for name, _, heading in (entry.partition("=") for entry in columns)}
+    return read_by_header(spark, path, feeds[feed], headings)
+
+
 def _delivered(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landing = open_deliveries(spark, data_dir).landing_folder([feed])
     return read_feed_files(spark, f"{landing}/{feed.name}", feed)

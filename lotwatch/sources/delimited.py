@@ -4,6 +4,9 @@ Fields bind by position to a feed's declared columns. Empty fields, missing fiel
 do not fit their type are null; surplus fields are ignored, and empty lines are skipped.
 """
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -32,8 +35,24 @@ def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return records.unionByName(parse_bodies(pieces, feed))
 
 
+def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping[str, str]) -> DataFrame:
+    """A feed's records from files with a layout of their own, which they must all share.
+
+    A column is found under its entry in ``headings`` or else its own name, and is null if it is absent.
+    """
+    header = spark.read.options(**_dialect(feed.delimiter)).csv(path, header=True, multiLine=True).columns
+    if unknown := (set(headings) - set(feed.columns)) | (set(headings.values()) - set(header)):
+        raise ValueError(f"No such columns: {sorted(unknown)}. The files have {header}.")
+    column_under = {headings.get(name, name): name for name in feed.columns}
+    names = [column_under.get(heading, f"unused_{n}") for n, heading in enumerate(header)]
+    layout = replace(feed, columns={name: feed.columns.get(name, "string") for name in names})
+    return read_feed_files(spark, path, layout).selectExpr(
+        *(name if name in names else f"CAST(NULL AS {kind}) AS {name}" for name, kind in feed.columns.items())
+    )
+
+
 def stream_feed_files(reader: DataStreamReader, path: str, feed: Feed) -> DataFrame:
-    """The same records as a stream, which reads each file when it appears."""
+    """The records of :func:`read_feed_files` as a stream, which reads each file when it appears."""
     return _typed_records(_scan(reader, path, feed), feed)
 
 
@@ -60,11 +79,6 @@ def read_texts(spark: SparkSession, path: str, feed: Feed, wanted: str) -> DataF
     return texts if large.isEmpty() else texts.unionByName(cut_into_pieces(large, PIECE_BYTES))
 
 
-def read_delimited(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """Read files of an unknown layout: names come from the header and types from all rows."""
-    return spark.read.options(**_dialect(delimiter)).csv(path, header=True, multiLine=True, inferSchema=True)
-
-
 def _with_file_columns(scanned: DataFrame) -> DataFrame:
     """A file's id is its name if that is a number, as in ``17.csv``, and otherwise a hash of its name."""
     number = "nullif(regexp_extract(_metadata.file_name, '^(-?[0-9]+)[.][a-z]+$', 1), '')"

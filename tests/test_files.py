@@ -11,7 +11,7 @@ from lotwatch import CALLS, CRIMES, PERMITS
 from lotwatch.plans import files
 from lotwatch.plans.buildings import building_features
 from lotwatch.sources import delimited
-from lotwatch.sources.delimited import read_delimited, read_feed_files
+from lotwatch.sources.delimited import read_feed_files
 from lotwatch.sources.deliveries import open_deliveries, parse_texts
 from lotwatch.sources.tables import read_feed
 from tests.support import BUILDING_A, A, add_deliveries, call, crime, delivery, permit, rows_of, ticket
@@ -151,8 +151,13 @@ def test_one_value_in_any_file_widens_an_inferred_type(spark, tmp_path):
     ]
 
 
-def test_files_of_an_unknown_layout_are_typed_from_their_rows(spark, tmp_path):
-    (tmp_path / "lots.tsv").write_text('lot\tnote\tarea\n1\t"say ""hi""\nthere"\t2.5\n')
-    lots = read_delimited(spark, str(tmp_path), "\t")
-    assert lots.dtypes == [("lot", "int"), ("note", "string"), ("area", "double")]
-    assert rows_of(lots) == [(1, 'say "hi"\nthere', 2.5)]
+def test_files_with_their_own_layout_are_imported_by_heading(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'Y,"Note, long",category,X\r\n42.3,"two\nlines",theft,-83.1\r\n?,,007\r\n')
+    crimes = files.import_feed(spark, str(tmp_path), "crimes", ["lat=Y", "lon=X"])
+    assert crimes.dtypes == list(CRIMES.columns.items())
+    assert rows_of(crimes, "category", "lat", "lon", "precinct") == [
+        ("007", None, None, None),
+        ("theft", 42.3, -83.1, None),
+    ]
+    with pytest.raises(ValueError, match="Latitude"):
+        files.import_feed(spark, str(tmp_path), "crimes", ["lat=Latitude"])
