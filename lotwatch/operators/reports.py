@@ -36,15 +36,15 @@ def all_reports(feeds: Feeds, city: City) -> dict[str, DataFrame]:
     """The six exploration reports by name. Each feed is read and cleaned once for all of them."""
     screened = {feed: screen(raw, feed, city.box) for feed, raw in feeds.items()}
     violations = snap(screened[VIOLATIONS], city.grid).withColumn("in_box", city.box.contains(*POINT))
-    subjects = [(), MAILING_COLUMNS, ("violation_code",), ("violation_street_number",), ("in_box", *CELL)]
-    verdicts, *tallies = summarise_together(violations, [("is_clean", *by) for by in subjects], *_ticket_measures())
-    by_mailing, by_code, by_number, by_cell = (tally.where("is_clean") for tally in tallies)
+    subjects = [MAILING_COLUMNS, ("violation_code",), ("violation_street_number",), ("in_box", *CELL)]
+    groupings = [("is_clean", *subject) for subject in subjects]
+    by_mailing, by_code, by_number, by_cell = summarise_together(violations, groupings, *_ticket_measures())
     by_rating = checkpointed(frequencies(screened[CALLS], "is_clean", "rating"))
     return {
-        "source_row_counts": row_counts({**screened, VIOLATIONS: verdicts, CALLS: by_rating}),
-        "mailing_frequencies": mailing_frequencies(by_mailing),
-        "violation_code_counts": code_counts(by_code),
-        "top_street_numbers": top_street_numbers(by_number),
+        "source_row_counts": row_counts({**screened, VIOLATIONS: by_code, CALLS: by_rating}),
+        "mailing_frequencies": mailing_frequencies(by_mailing.where("is_clean")),
+        "violation_code_counts": code_counts(by_code.where("is_clean")),
+        "top_street_numbers": top_street_numbers(by_number.where("is_clean")),
         "rating_histogram": rating_histogram(by_rating.where("is_clean")),
         "violations_per_building": tickets_per_building(by_cell.where("in_box"), city.grid),
     }
