@@ -33,7 +33,7 @@ def tallies(sightings: DataFrame) -> DataFrame:
     # Partitioned by ticket, the sightings can be merged and put in order after a single shuffle.
     previous = F.lag("period").over(Window.partitionBy(*TICKET).orderBy("period"))
     linked = _with_span(sightings.repartition(*TICKET), (*TICKET, "period")).withColumn("previous_period", previous)
-    return _with_span(linked, _TALLY, F.count("*").alias("tickets"))
+    return _with_span(linked, _TALLY, F.count("record_id").alias("tickets"))
 
 
 def tally_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:

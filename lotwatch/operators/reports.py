@@ -35,8 +35,9 @@ FEE_TOTALS = {
 def all_reports(feeds: Feeds, city: City) -> dict[str, DataFrame]:
     """The six exploration reports by name. Each feed is read and cleaned once for all of them."""
     screened = {feed: screen(raw, feed, city.box) for feed, raw in feeds.items()}
-    violations = snap(screened[VIOLATIONS], city.grid).withColumn("in_box", city.box.contains(*POINT))
-    subjects = [MAILING_COLUMNS, ("violation_code",), ("violation_street_number",), ("in_box", *CELL)]
+    in_box_point = {axis: F.when(city.box.contains(*POINT), F.col(axis)) for axis in POINT}
+    violations = snap(screened[VIOLATIONS].withColumns(in_box_point), city.grid)
+    subjects = [MAILING_COLUMNS, ("violation_code",), ("violation_street_number",), CELL]
     groupings = [("is_clean", *subject) for subject in subjects]
     by_mailing, by_code, by_number, by_cell = summarise_together(violations, groupings, *_ticket_measures())
     by_rating = checkpointed(frequencies(screened[CALLS], "is_clean", "rating"))
@@ -46,7 +47,7 @@ def all_reports(feeds: Feeds, city: City) -> dict[str, DataFrame]:
         "violation_code_counts": code_counts(by_code.where("is_clean")),
         "top_street_numbers": top_street_numbers(by_number.where("is_clean")),
         "rating_histogram": rating_histogram(by_rating.where("is_clean")),
-        "violations_per_building": tickets_per_building(by_cell.where("in_box"), city.grid),
+        "violations_per_building": tickets_per_building(by_cell.dropna(subset=CELL), city.grid),
     }
 
 

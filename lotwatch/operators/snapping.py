@@ -19,7 +19,10 @@ NEAR_TIE = 1e-11
 
 
 def snap(points: DataFrame, grid: Grid, point: Axes = POINT, into: Axes = CELL) -> DataFrame:
-    """Add the centre that is nearer by Manhattan distance. Ties go to the plain grid."""
+    """Add the centre that is nearer by Manhattan distance. Ties go to the plain grid.
+
+    The points must lie on the globe, or be null.
+    """
     return _choose_nearer(candidate_centres(points, grid, point), point, grid.half_nanos, into)
 
 

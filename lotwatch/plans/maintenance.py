@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
-from lotwatch.feeds import FEEDS, VIOLATIONS
+from lotwatch.feeds import FEEDS, VIOLATIONS, Feed
 from lotwatch.functions.grid import CELL
 from lotwatch.operators.features import IN_STUDY, totals
 from lotwatch.operators.incidents import incidents
 from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import read_incidents
-from lotwatch.sources.deliveries import open_deliveries
+from lotwatch.sources.deliveries import Deliveries, Landing, open_deliveries
 from lotwatch.sources.store import open_store
-from lotwatch.sources.tables import read_feed
+from lotwatch.sources.tables import feed_entry, read_feed
 
 
 def merge_ticket_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,12 +20,12 @@ def merge_ticket_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The first run fills the table from the violations feed; later runs read only new deliveries.
     """
-    store = open_store(spark, out_dir)
+    store, deliveries = open_store(spark, out_dir), open_deliveries(spark, data_dir)
     if "tickets" not in store:
-        upkeep.merge_tickets(store, read_feed(spark, data_dir, VIOLATIONS))
+        upkeep.merge_tickets(store, _baseline(spark, data_dir, VIOLATIONS, deliveries))
         store.commit()
 
-    delivered = upkeep.claim_new_records(store, open_deliveries(spark, data_dir), [VIOLATIONS])
+    delivered = upkeep.claim_new_records(store, deliveries, [VIOLATIONS])
     upkeep.merge_tickets(store, delivered[VIOLATIONS])
     store.commit()
     return store.read("tickets")
@@ -39,15 +39,15 @@ def refresh_building_features(
     Only the first run reads the four feeds, as the baseline. ``change_kind`` is ``new`` for a building
     that the baseline's feature table lacks, ``updated`` if a delivery touched it, and else ``same``.
     """
-    store = open_store(spark, out_dir)
+    store, deliveries = open_store(spark, out_dir), open_deliveries(spark, data_dir)
     store.require_settings(city)
     flags = ("in_baseline", "delivered")
     if "totals" not in store:
-        baseline = totals(read_incidents(spark, data_dir, city))
+        baseline = totals(incidents({feed: _baseline(spark, data_dir, feed, deliveries) for feed in FEEDS}, city))
         upkeep.add_totals(store, baseline.selectExpr("*", f"({IN_STUDY}) AS in_baseline", "false AS delivered"), flags)
         store.commit()
 
-    delivered = upkeep.claim_new_records(store, open_deliveries(spark, data_dir), FEEDS)
+    delivered = upkeep.claim_new_records(store, deliveries, FEEDS)
     added = totals(incidents(delivered, city))
     changed = upkeep.add_totals(store, added.selectExpr("*", "false AS in_baseline", "true AS delivered"), flags)
     upkeep.derive_features(store, changed, city.grid, flags)
@@ -68,3 +68,10 @@ def publish_incidents(spark: SparkSession, data_dir: str, city: City = CITY, out
     store.commit()
     stored = store.read("incidents").groupBy("feed", "event_year")
     return stored.agg(F.count("*").alias("row_count"), F.count_distinct("building").alias("buildings"))
+
+
+def _baseline(spark: SparkSession, data_dir: str, feed: Feed, deliveries: Deliveries) -> DataFrame:
+    """The feed's rows before any delivery: none if all there is of it is its landing folder."""
+    raw = read_feed(spark, data_dir, feed)
+    only_delivered = isinstance(deliveries, Landing) and feed_entry(spark, data_dir, feed) == feed.name
+    return raw.limit(0) if only_delivered else raw

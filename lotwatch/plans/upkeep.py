@@ -109,4 +109,4 @@ def _band() -> Column:
 
 
 def _shard(key: str, block: int) -> Column:
-    return F.expr(f"pmod({key} DIV {block}, {MAX_SHARDS})")
+    return F.expr(f"coalesce(pmod({key} DIV {block}, {MAX_SHARDS}), 0)")

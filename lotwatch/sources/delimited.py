@@ -28,11 +28,10 @@ READ_BUFFER = 1 << 16
 def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """The typed records of a feed's file or folder of files, each with its ``file_id``."""
     scanned = _scan(spark.read, path, feed)
-    records = _typed_records(scanned.where(~_is_large(feed)), feed)
     if scanned.where(_is_large(feed)).isEmpty():
-        return records
-    pieces = cut_into_pieces(list_files(spark, path).where(_is_large(feed)), PIECE_BYTES)
-    return records.unionByName(parse_bodies(pieces, feed))
+        return _typed_records(scanned, feed)
+    pieces, is_whole = _cut(list_files(spark, path), feed)
+    return _typed_records(scanned.where(is_whole), feed).unionByName(parse_bodies(pieces, feed))
 
 
 def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping[str, str]) -> DataFrame:
@@ -43,12 +42,10 @@ def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping
     header = spark.read.options(**_dialect(feed.delimiter)).csv(path, header=True, multiLine=True).columns
     if unknown := (set(headings) - set(feed.columns)) | (set(headings.values()) - set(header)):
         raise ValueError(f"No such columns: {sorted(unknown)}. The files have {header}.")
-    column_under = {headings.get(name, name): name for name in feed.columns}
-    names = [column_under.get(heading, f"unused_{n}") for n, heading in enumerate(header)]
-    layout = replace(feed, columns={name: feed.columns.get(name, "string") for name in names})
-    return read_feed_files(spark, path, layout).selectExpr(
-        *(name if name in names else f"CAST(NULL AS {kind}) AS {name}" for name, kind in feed.columns.items())
-    )
+    layout = replace(feed, columns={f"field_{n}": "string" for n in range(len(header))})
+    field_under = dict(zip(header, layout.columns))
+    fields = (f"string({field_under.get(headings.get(name, name), 'NULL')}) AS {name}" for name in feed.columns)
+    return _with_declared_types(read_feed_files(spark, path, layout).selectExpr(*fields), feed)
 
 
 def stream_feed_files(reader: DataStreamReader, path: str, feed: Feed) -> DataFrame:
@@ -73,15 +70,24 @@ def read_texts(spark: SparkSession, path: str, feed: Feed, wanted: str) -> DataF
 
     Only the files that meet ``wanted``, a condition on ``file_id``, are opened.
     """
-    whole = _with_file_columns(spark.read.text(path, wholetext=True)).where(wanted).where(~_is_large(feed))
-    texts = whole.selectExpr("file_id", "0L AS start", "value AS body")
-    large = list_files(spark, path).where(wanted).where(_is_large(feed))
-    return texts if large.isEmpty() else texts.unionByName(cut_into_pieces(large, PIECE_BYTES))
+    scanned = _with_file_columns(spark.read.text(path, wholetext=True)).where(wanted)
+    columns = ("file_id", "0L AS start", "value AS body")
+    files = list_files(spark, path).where(wanted)
+    if files.where(_is_large(feed)).isEmpty():
+        return scanned.selectExpr(*columns)
+    pieces, is_whole = _cut(files, feed)
+    return scanned.where(is_whole).selectExpr(*columns).unionByName(pieces)
+
+
+def _cut(files: DataFrame, feed: Feed) -> tuple[DataFrame, Column]:
+    """The pieces of the large files, and the condition that a file is not among them."""
+    pieces, uncut = cut_into_pieces(files.where(_is_large(feed)), feed.delimiter, PIECE_BYTES)
+    return pieces, ~_is_large(feed) | F.col("file_id").isin(uncut)
 
 
 def _with_file_columns(scanned: DataFrame) -> DataFrame:
-    """A file's id is its name if that is a number, as in ``17.csv``, and otherwise a hash of its name."""
-    number = "nullif(regexp_extract(_metadata.file_name, '^(-?[0-9]+)[.][a-z]+$', 1), '')"
+    """A file's id is its name if that is a plain number, as in ``17.csv``, and otherwise a hash of its name."""
+    number = "nullif(regexp_extract(_metadata.file_name, '^(0|-?[1-9][0-9]*)[.][ct]sv$', 1), '')"
     file_id = f"coalesce(try_cast({number} AS BIGINT), xxhash64(_metadata.file_name)) AS file_id"
     return scanned.selectExpr("*", file_id, "_metadata.file_path", "_metadata.file_size")
 

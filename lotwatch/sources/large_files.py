@@ -3,6 +3,8 @@
 Each piece is a file of its own: the header, followed by whole records.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +15,30 @@ from lotwatch.sources import task_files
 BLOCKS_PER_TASK = 16
 
 
-def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+def cut_into_pieces(files: DataFrame, delimiter: str, piece_bytes: int) -> tuple[DataFrame, list[int]]:
     """From ``file_id``, ``file_path`` and ``file_size`` to ``file_id``, ``start`` and ``body`` per piece.
 
     A line feed ends a record only outside quotes, which a task that starts in the middle of a file
     cannot tell. But it is inside quotes exactly if an odd number of them came before. So one pass
     counts the quotes of each block, and a second moves each block's ends on to the next end of a
-    record. The text itself is never shuffled. This relies on quotes being paired, as the format asks.
+    record. The text itself is never shuffled.
+
+    A stray quote, as in ``6" pipe`` outside quotes, spoils the count. Files with one are not cut;
+    their ids are returned beside the pieces, for the caller to read them whole.
     """
     starts = files.selectExpr("*", f"explode(sequence(0L, file_size - 1, {piece_bytes}L)) AS start")
     blocks = starts.selectExpr("file_id", "file_path", "start", f"least(start + {piece_bytes}, file_size) AS `end`")
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, blocks.count() // BLOCKS_PER_TASK)
 
-    counted = blocks.repartition(tasks).mapInArrow(task_files.count_quotes, f"{blocks.schema.toDDL()}, quotes bigint")
+    schema = f"{blocks.schema.toDDL()}, quotes bigint, has_stray_quote array<boolean>"
+    counted = blocks.repartition(tasks).mapInArrow(partial(task_files.count_quotes, delimiter=delimiter), schema)
     placed = running_totals(counted, [F.asc("start")], {"quotes_so_far": "quotes"}, by=["file_path"])
-    pieces = placed.repartition(tasks).mapInArrow(task_files.read_pieces, "file_id bigint, start bigint, body binary")
-    return pieces.selectExpr("file_id", "start", "string(body) AS body")
+    spoilt = placed.where("has_stray_quote[int((quotes_so_far - quotes) % 2)]")
+    uncut = [file_id for (file_id,) in spoilt.select("file_id").distinct().collect()]
+
+    sound = placed.where(~F.col("file_id").isin(uncut)).repartition(tasks)
+    pieces = sound.mapInArrow(task_files.read_pieces, "file_id bigint, start bigint, body binary")
+    return pieces.selectExpr("file_id", "start", "string(body) AS body"), uncut
 
 
 def spread_bodies(files: DataFrame, piece_bytes: int) -> DataFrame:

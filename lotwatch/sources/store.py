@@ -4,8 +4,8 @@ Overwriting a folder destroys the old rows before the new ones exist. Here every
 folder, ``<root>/<table>/<version>``, and a small commit file then names the folders that are
 current. A job that stops before its commit has changed nothing. Nothing is ever deleted.
 
-A large table is divided into *shards* by an integer expression with a bounded range, so that an
-update reads and rewrites only the shards it touches.
+A large table is divided into *shards* by a non-null integer expression with a bounded range, so that
+an update reads and rewrites only the shards it touches.
 """
 
 import json

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import FEEDS, Feed, Feeds
 from lotwatch.sources.delimited import read_feed_files, stream_feed_files
@@ -16,7 +17,7 @@ from lotwatch.sources.filesystem import Location
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The feed's raw rows, with its declared schema."""
-    path = f"{data_dir}/{_entry(spark, data_dir, feed)}"
+    path = f"{data_dir}/{feed_entry(spark, data_dir, feed)}"
     if path.endswith(".parquet"):
         return spark.read.schema(feed.schema).parquet(path)
     return read_feed_files(spark, path, feed).drop("file_id")
@@ -33,7 +34,7 @@ def read_feed_with_row_key(spark: SparkSession, data_dir: str, feed: Feed) -> Da
     In a Parquet table it follows from where the row is stored, so it is the same on any cluster.
     Delimited files have no row positions; there it holds as long as Spark groups the files alike.
     """
-    if _entry(spark, data_dir, feed).endswith(".parquet"):
+    if feed_entry(spark, data_dir, feed).endswith(".parquet"):
         key = F.xxhash64("_metadata.file_name", "_metadata.row_index", feed.record_id)
     else:
         key = F.monotonically_increasing_id()
@@ -43,26 +44,30 @@ def read_feed_with_row_key(spark: SparkSession, data_dir: str, feed: Feed) -> Da
 def stream_feeds(
     spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS, files_per_batch: int | None = None
 ) -> Feeds:
-    """The feeds as streams that pick up every file added to them. Delimited rows carry a ``file_id``."""
+    """The raw rows of several feeds, as streams that pick up every file added to them."""
 
     def stream(feed: Feed) -> DataFrame:
-        # By default a file that is a week older than the newest one is skipped.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        entry = _entry(spark, data_dir, feed)
+        entry = feed_entry(spark, data_dir, feed)
         path = f"{data_dir}/{entry}"
         if Location(spark, path).is_file():
             # A file stream takes a folder or a pattern; in braces, a single file is a pattern too.
             path = f"{data_dir}/{{{entry}}}"
+        reader = file_stream(spark, files_per_batch)
         if entry.endswith(".parquet"):
             return reader.schema(feed.schema).parquet(path)
-        return stream_feed_files(reader, path, feed)
+        return stream_feed_files(reader, path, feed).drop("file_id")
 
     return {feed: stream(feed) for feed in feeds}
 
 
-def _entry(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader for which no file is too old. By default Spark skips those a week behind."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def feed_entry(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """The name of the table, file or folder that the feed is read from."""
     names = (f"{feed.name}.parquet", f"{feed.name}.{feed.extension}", feed.name)
     for name in names:
         if Location(spark, f"{data_dir}/{name}").exists():

@@ -1,5 +1,6 @@
 """The file access that runs inside tasks, where Spark's own readers and writers do not reach."""
 
+import codecs
 import io
 import re
 import uuid
@@ -34,14 +35,24 @@ def write_new_files(batches: Batches, root_uri: str) -> Batches:
         yield batch.select(["name"])
 
 
-def count_quotes(batches: Batches) -> Batches:
-    """Add the number of ``quotes`` that ``file_path`` has from byte ``start`` up to ``end``."""
+def count_quotes(batches: Batches, delimiter: str) -> Batches:
+    """Add the number of ``quotes`` that ``file_path`` has from byte ``start`` up to ``end``.
+
+    ``has_stray_quote`` says whether one of them would open in the middle of a field. It has two
+    entries: for an even and for an odd number of quotes before the block.
+    """
+    openers = (b"", b"\n", delimiter.encode())
     for batch in batches:
-        counts = []
+        counts, strays = [], []
         for block in batch.to_pylist():
             with _open(block["file_path"]) as file:
-                counts.append(_read(file, block["start"], block["end"]).count(b'"'))
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+                before = _read(file, max(block["start"] - 1, 0), block["start"]).strip(b'"')
+                text = before + _read(file, block["start"], block["end"])
+            *ahead_of_quotes, _ = text.removeprefix(codecs.BOM_UTF8).split(b'"')
+            counts.append(len(ahead_of_quotes))
+            strays.append([any(part[-1:] not in openers for part in ahead_of_quotes[odd::2]) for odd in (0, 1)])
+        counted = batch.append_column("quotes", pa.array(counts, pa.int64()))
+        yield counted.append_column("has_stray_quote", pa.array(strays, pa.list_(pa.bool_())))
 
 
 def read_pieces(batches: Batches) -> Batches:

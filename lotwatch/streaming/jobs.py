@@ -14,9 +14,10 @@ from lotwatch.operators.maps import TILE, with_tile
 from lotwatch.operators.summaries import frequencies
 from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import LABEL_FEEDS, read_buildings
+from lotwatch.sources.delimited import stream_feed_files
 from lotwatch.sources.deliveries import open_deliveries
 from lotwatch.sources.store import Store
-from lotwatch.sources.tables import stream_feeds
+from lotwatch.sources.tables import file_stream, stream_feeds
 from lotwatch.streaming.sinks import CATCH_UP, Pace, Sink
 
 # Each state partition writes files in every batch, and a map's few counts do not need Spark's 200.
@@ -29,7 +30,11 @@ def stream_file_ingest(
     """Pick up delivered files as they land, and append their in-box records with their buildings."""
     sink = Sink(spark, out_dir, pace, settings=city)
     landing = open_deliveries(spark, data_dir).landing_folder(restore_to=f"{sink.folder}/landing")
-    records = incidents(stream_feeds(spark, landing, FEEDS, pace.files_per_batch), city)
+    files = {
+        feed: stream_feed_files(file_stream(spark, pace.files_per_batch), f"{landing}/{feed.name}", feed)
+        for feed in FEEDS
+    }
+    records = incidents(files, city)
     return sink.append(records.select("file_id", "feed", "record_id", city.grid.name().alias("building")), "records")
 
 

@@ -37,6 +37,8 @@ ODD_ADDRESSES = [
     "(NaN, Infinity)",
     "(-42.33142, 96.95428)",
     "(91.0, 10.0)",
+    "1 A ST (15555550123)",
+    "(1e14, -1e999)",
     ") , (",
 ]
 AMOUNTS = ["$50.00", "$300.00", "$612.50", "$1,500.00", "250,00", "-$5", "$.50", "1e3", "＄２５０", "n/a", "", None]

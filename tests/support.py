@@ -81,6 +81,15 @@ def delivery(file_id, records, line_end="\n"):
     return file_id, feed.name, body.getvalue()
 
 
+def land(folder, file_name, records):
+    """Put a file of one feed's records into a landing folder, and return that folder."""
+    for feed in FEEDS:
+        (Path(folder) / feed.name).mkdir(parents=True, exist_ok=True)
+    _, feed_name, body = delivery(None, records)
+    (Path(folder) / feed_name / file_name).write_text(body)
+    return str(folder)
+
+
 def rows_of(frame, *columns):
     """The rows as tuples, sorted with nulls last."""
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -13,8 +13,23 @@ from lotwatch.plans.buildings import building_features
 from lotwatch.sources import delimited
 from lotwatch.sources.delimited import read_feed_files
 from lotwatch.sources.deliveries import open_deliveries, parse_texts
+from lotwatch.sources.large_files import cut_into_pieces
 from lotwatch.sources.tables import read_feed
-from tests.support import BUILDING_A, A, add_deliveries, call, crime, delivery, permit, rows_of, ticket
+from lotwatch.streaming.jobs import stream_file_ingest
+from tests.support import (
+    BUILDING_A,
+    A,
+    B,
+    add_deliveries,
+    add_records,
+    call,
+    crime,
+    delivery,
+    land,
+    permit,
+    rows_of,
+    ticket,
+)
 
 PIECES = ['"', '""', ",", "\t", "\n", "\r\n", "\n\n", "\\", '\\"', "\b", " ", "#", "é", "語", "word"]
 
@@ -61,6 +76,7 @@ def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, cut_files, f
     archive = open_deliveries(spark, folder)
     landed = f"{archive.landing_folder(restore_to=str(tmp_path / 'in box 100%'))}/{feed.name}"
 
+    assert cut_into_pieces(delimited.list_files(spark, landed), feed.delimiter, 12)[1] == []
     for above, piece_bytes in ((10**6, 10**6), (100, 12), (500, 62)):
         cut_files(above, piece_bytes)
         assert Counter(rows_of(parse_texts(archive.texts(), [feed])[feed])) == expected
@@ -75,6 +91,24 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, cut_files):
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+@pytest.mark.parametrize("stray", ['a 6" pipe', 'a pipe of 6"'])
+def test_a_large_file_with_a_stray_quote_is_read_whole(spark, tmp_path, cut_files, stray):
+    body = delivery(0, [call(n, A, description="STRAY" if n == 9 else "two\nlines") for n in range(60)])[2]
+    (tmp_path / "1.csv").write_text(body)
+    (tmp_path / "2.csv").write_text(body.replace("STRAY", stray))
+    expected = rows_of(read_feed_files(spark, str(tmp_path), CALLS))
+    assert cut_into_pieces(delimited.list_files(spark, str(tmp_path)), ",", 77)[1] == [2]
+    cut_files(above=100, piece_bytes=77)
+    assert len(expected) == 120 and rows_of(read_feed_files(spark, str(tmp_path), CALLS)) == expected
+
+
+def test_jobs_on_deliveries_ignore_the_tables_beside_the_landing_folders(spark, tmp_path):
+    folder = add_records(tmp_path, [ticket(1, B)])
+    land(tmp_path, "1.csv", [ticket(2, A)])
+    for job in (files.building_features_from_files, stream_file_ingest):
+        assert rows_of(job(spark, folder), "building") == [(BUILDING_A,)]
+
+
 def test_a_very_long_field_is_kept_whole(spark, tmp_path):
     essay = 'a "long", long\nstory ' * 50_000
     folder = add_deliveries(tmp_path, [delivery(1, [ticket(1, A, description=essay)])])
@@ -159,5 +193,7 @@ def test_files_with_their_own_layout_are_imported_by_heading(spark, tmp_path):
         ("007", None, None, None),
         ("theft", 42.3, -83.1, None),
     ]
+    shared = files.import_feed(spark, str(tmp_path), "crimes", ["precinct=category"])
+    assert rows_of(shared, "category", "precinct") == [("007", 7), ("theft", None)]
     with pytest.raises(ValueError, match="Latitude"):
         files.import_feed(spark, str(tmp_path), "crimes", ["lat=Latitude"])

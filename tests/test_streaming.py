@@ -28,6 +28,7 @@ from tests.support import (
     crash_at_commit,
     crime,
     delivery,
+    land,
     permit,
     rows_of,
     ticket,
@@ -79,6 +80,13 @@ def test_a_late_ticket_unites_two_episodes_that_share_a_ticket(spark, tmp_path):
     assert run(ticket(1, A, at=day(45)), *late) == [(BUILDING_A, day(0), day(62), 5)]
 
 
+def test_rows_without_a_ticket_number_are_not_counted_as_tickets(spark, tmp_path):
+    for number in range(3):
+        land(tmp_path, f"{number}.csv", [ticket(1, A), ticket(None, A)])
+    episodes = jobs.stream_repeat_violations(spark, str(tmp_path), pace=Pace(files_per_batch=1), min_tickets=1)
+    assert rows_of(episodes, "tickets") == [(1,)]
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "salted"])
 def test_calls_are_appended_once_with_their_history(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(jobs, "lookup_salted", partial(lookup_salted, broadcast_rows=broadcast_rows))
