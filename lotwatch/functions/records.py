@@ -33,6 +33,12 @@ def unquoted(field: str) -> Column:
     return F.expr(f"""if(startswith(`{field}`, '"'), replace({inner}, '""', '"'), `{field}`)""")
 
 
+def all_quoted(record: Text, delimiter: str) -> Column:
+    """The same record with every non-empty field in quotes."""
+    field = rf'(?<![^{delimiter}])(?:"((?:[^"]++|"")*+)"|([^{delimiter}"]++)(?![^{delimiter}]))'
+    return F.regexp_replace(record, field, '"$1$2"')
+
+
 def by_feed(split: Callable[[Text, str], Column], source: Text) -> Column:
     """Apply ``split`` with the delimiter of each row's ``feed``; a comma if the feed is not known."""
     tab_separated = F.col("feed").isin([feed.name for feed in FEEDS if feed.delimiter == "\t"])

@@ -13,22 +13,24 @@ from lotwatch.operators.features import feature_table, totals
 from lotwatch.operators.file_checks import audit, infer_schemas
 from lotwatch.operators.incidents import incidents
 from lotwatch.sources.delimited import read_by_header, read_feed_files
-from lotwatch.sources.deliveries import of_feeds, open_deliveries
+from lotwatch.sources.deliveries import Deliveries, of_feeds, open_deliveries
 
 
 def delivered_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the comma-separated violation files, each with its ``file_id``."""
-    return _delivered(spark, data_dir, [VIOLATIONS])[VIOLATIONS]
+    return _delivered(spark, open_deliveries(spark, data_dir), [VIOLATIONS])[VIOLATIONS]
 
 
 def delivered_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the tab-separated permit files, each with its ``file_id``."""
-    return _delivered(spark, data_dir, [PERMITS])[PERMITS]
+    return _delivered(spark, open_deliveries(spark, data_dir), [PERMITS])[PERMITS]
 
 
 def building_features_from_files(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
     """The labelled feature table of the delivered files alone."""
-    return feature_table(totals(incidents(_delivered(spark, data_dir, FEEDS), city)), city.grid)
+    deliveries = open_deliveries(spark, data_dir)
+    records = incidents(_delivered(spark, deliveries, deliveries.feeds), city)
+    return feature_table(totals(records), city.grid)
 
 
 def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,6 @@ def import_feed(spark: SparkSession, path: str, feed: str, columns: Sequence[str
     return read_by_header(spark, path, feeds[feed], headings)
 
 
-def _delivered(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Feeds:
-    landing = open_deliveries(spark, data_dir).landing_folder(feeds)
+def _delivered(spark: SparkSession, deliveries: Deliveries, feeds: Sequence[Feed]) -> Feeds:
+    landing = deliveries.landing_folder(feeds)
     return {feed: read_feed_files(spark, f"{landing}/{feed.name}", feed) for feed in feeds}

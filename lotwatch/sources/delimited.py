@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import Feed
 from lotwatch.functions import text
-from lotwatch.functions.records import split_records
+from lotwatch.functions.records import all_quoted, split_records
 from lotwatch.operators.frames import with_costly_columns
 from lotwatch.sources.large_files import cut_into_pieces
 
@@ -56,7 +56,9 @@ def stream_feed_files(reader: DataStreamReader, path: str, feed: Feed) -> DataFr
 def parse_bodies(files: DataFrame, feed: Feed) -> DataFrame:
     """The same records from a table of files, given as ``file_id`` and the whole text as ``body``."""
     records = files.select("file_id", F.posexplode(split_records("body", feed.delimiter)).alias("line", "record"))
-    fields = F.from_csv("record", _text_schema(feed), _dialect(feed.delimiter))
+    # Outside quotes, ``from_csv`` would take the character U+FFFF for the end of the record.
+    record = F.when(F.contains("record", F.lit("\uffff")), all_quoted("record", feed.delimiter))
+    fields = F.from_csv(F.coalesce(record, "record"), _text_schema(feed), _dialect(feed.delimiter))
     return _with_declared_types(records.where("line > 0").select("file_id", F.inline(F.array(fields))), feed)
 
 
@@ -98,8 +100,8 @@ def _is_large(feed: Feed) -> Column:
 
 
 def _dialect(delimiter: str) -> dict[str, str]:
-    """CSV options under which a quote is escaped by doubling it and a backslash is plain text."""
-    return {"sep": delimiter, "quote": '"', "escape": '"'}
+    """CSV options under which a quote is escaped by doubling it, and backslash and NUL are plain text."""
+    return {"sep": delimiter, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def _text_schema(feed: Feed) -> str:

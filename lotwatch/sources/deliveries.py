@@ -2,7 +2,7 @@
 
 A *landing folder* has a subfolder per feed, and a file's name there gives its ``file_id``.
 An *archive* is the table ``export_files.parquet``, with one row per file: ``file_id``, ``feed`` and
-the whole text as ``body``. Both forms offer the same three methods, so a job can take either.
+the whole text as ``body``. Both forms offer the same methods, so a job can take either.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ class Archive:
     """Delivered files that are kept as the rows of a table."""
 
     def __init__(self, table: DataFrame) -> None:
+        self.feeds = FEEDS
         self._table = table
 
     def files(self) -> DataFrame:
@@ -60,8 +61,9 @@ class Landing:
         self._spark = spark
         self._folder = folder
         present = Location(spark, folder).names()
-        self._paths = {feed: f"{folder}/{feed.name}" for feed in FEEDS if feed.name in present}
-        if not self._paths:
+        self.feeds = [feed for feed in FEEDS if feed.name in present]
+        self._paths = {feed: f"{folder}/{feed.name}" for feed in self.feeds}
+        if not self.feeds:
             raise FileNotFoundError(f"{folder} holds neither {ARCHIVE} nor a folder named after a feed.")
 
     def files(self) -> DataFrame:

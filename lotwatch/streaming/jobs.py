@@ -30,8 +30,9 @@ def stream_file_ingest(
     """Pick up delivered files as they land, and append their in-box records with their buildings."""
     sink = Sink(spark, out_dir, pace, settings=city)
     landing = open_deliveries(spark, data_dir).landing_folder(restore_to=f"{sink.folder}/landing")
+    # In braces a folder's name is a pattern, so a feed's folder may appear after the stream starts.
     files = {
-        feed: stream_feed_files(file_stream(spark, pace.files_per_batch), f"{landing}/{feed.name}", feed)
+        feed: stream_feed_files(file_stream(spark, pace.files_per_batch), f"{landing}/{{{feed.name}}}", feed)
         for feed in FEEDS
     }
     records = incidents(files, city)

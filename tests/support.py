@@ -83,9 +83,8 @@ def delivery(file_id, records, line_end="\n"):
 
 def land(folder, file_name, records):
     """Put a file of one feed's records into a landing folder, and return that folder."""
-    for feed in FEEDS:
-        (Path(folder) / feed.name).mkdir(parents=True, exist_ok=True)
     _, feed_name, body = delivery(None, records)
+    (Path(folder) / feed_name).mkdir(parents=True, exist_ok=True)
     (Path(folder) / feed_name / file_name).write_text(body)
     return str(folder)
 

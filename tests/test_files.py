@@ -31,7 +31,8 @@ from tests.support import (
     ticket,
 )
 
-PIECES = ['"', '""', ",", "\t", "\n", "\r\n", "\n\n", "\\", '\\"', "\b", " ", "#", "é", "語", "word"]
+PIECES = ['"', '""', ",", "\t", "\n", "\r\n", "\n\n", "\\", '\\"', "\b", " ", "#", "word"]
+PIECES += ["é", "語", "\uffff", "\u2028", "\0"]
 
 
 def random_file(chance, feed, file_id):

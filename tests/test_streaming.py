@@ -9,7 +9,7 @@ from functools import partial
 
 import pytest
 
-from lotwatch import CITY, FEEDS, City, Grid
+from lotwatch import CITY, City, Grid
 from lotwatch.operators.joins import lookup_salted
 from lotwatch.plans import buildings_sql
 from lotwatch.sources.store import Store
@@ -109,14 +109,13 @@ def test_each_archived_file_is_loaded_once(spark, tmp_path):
 
 def test_a_file_that_lands_with_an_old_date_is_loaded_too(spark, tmp_path):
     landing = tmp_path / "landing"
-    for feed in FEEDS:
-        (landing / feed.name).mkdir(parents=True)
+    (landing / "violations").mkdir(parents=True)
     run = partial(jobs.stream_file_ingest, spark, str(landing), out_dir=str(tmp_path / "out"))
     assert run().isEmpty()
 
-    (landing / "crimes" / "2.csv").write_text(delivery(2, [crime(1, A)])[2])
+    land(landing, "2.csv", [crime(1, A)])
     run()
-    (landing / "crimes" / "1.csv").write_text(delivery(1, [crime(1, A)])[2])
+    land(landing, "1.csv", [crime(1, A)])
     os.utime(landing / "crimes" / "1.csv", (1, 1))
     assert rows_of(run(), "file_id") == [(1,), (2,)]
 
