@@ -13,6 +13,11 @@ BROADCAST_ROWS = 2_000_000
 SALTS = 16
 
 
+def broadcast_if_small(table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table, and mark it for broadcasting if it has at most ``broadcast_rows`` rows."""
+    return F.broadcast(table) if table.count() <= broadcast_rows else table
+
+
 def lookup_skewed(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
 ) -> DataFrame:

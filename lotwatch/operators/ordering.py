@@ -1,11 +1,13 @@
 """Running totals and row numbers over a whole table, without sorting it in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.cluster import checkpointed
+from lotwatch.operators.frames import small_table
 
 
 def running_totals(
@@ -30,5 +32,16 @@ def running_totals(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps."""
-    return running_totals(rows.withColumn("_one", F.lit(1)), order, {name: "_one"}).drop("_one")
+    """Number all rows from 1, without gaps.
+
+    The rows are shuffled once, into sorted ranges that count up on their own. One shift per range,
+    which is all that is collected and broadcast, then closes the gaps between the ranges.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    counted = checkpointed(ranged.withColumns(places))
+    ranges = sorted(counted.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    firsts = accumulate((size for _, _, size in ranges), initial=1)
+    shifts = [{"_range": part, "_shift": first - lowest} for (part, lowest, _), first in zip(ranges, firsts)]
+    shifted = counted.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
