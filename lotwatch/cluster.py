@@ -42,11 +42,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that later joins are planned on its real size."""
     spark = rows.sparkSession
     folder = work_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

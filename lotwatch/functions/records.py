@@ -1,7 +1,7 @@
 """Finding the records and fields in the text of a delimited file.
 
-Spark's CSV functions read one record against a schema. These expressions cover what they do not:
-where the records of a whole text end, and how many fields a record really has.
+Spark's CSV reader cannot take LF and CRLF in one multi-line file without altering other CRs, does not
+tell how many fields a record has, and stops at records with very many. These expressions can.
 """
 
 from collections.abc import Callable
@@ -14,32 +14,40 @@ from lotwatch.functions.text import Text
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_BYTE_ORDER_MARK = r"\A﻿"
 
 
 def split_records(body: Text, delimiter: str) -> Column:
     """The header and all records. They end at LF or CRLF outside quotes; empty lines are skipped."""
-    quoted_field = rf"(?<![^{delimiter}\n]){_QUOTED}"
-    return F.regexp_extract_all(body, F.lit(rf'(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n|\z))++'), 0)
+    quoted_field = rf"(?<=[{_literal(delimiter)}\n]|\A|{_BYTE_ORDER_MARK}){_QUOTED}"
+    record = rf'(?!{_BYTE_ORDER_MARK})(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++'
+    return F.regexp_extract_all(body, F.lit(record), 0)
 
 
 def split_fields(record: Text, delimiter: str) -> Column:
     """All fields of a record, empty ones too, each still in its quotes."""
-    return F.regexp_extract_all(record, F.lit(rf"(?<![^{delimiter}])(?:{_QUOTED})?+[^{delimiter}]*+"), 0)
+    other = f"[^{_literal(delimiter)}]"
+    return F.regexp_extract_all(record, F.lit(f"(?<!{other})(?:{_QUOTED})?+{other}*+"), 0)
 
 
-def unquoted(field: str) -> Column:
-    """The value of a field from :func:`split_fields`."""
-    inner = f"substring(`{field}`, 2, length(`{field}`) - 2)"
-    return F.expr(f"""if(startswith(`{field}`, '"'), replace({inner}, '""', '"'), `{field}`)""")
+def unquoted(field: Column) -> Column:
+    """The value of a field from :func:`split_fields`, or null if it is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def all_quoted(record: Text, delimiter: str) -> Column:
-    """The same record with every non-empty field in quotes."""
-    field = rf'(?<![^{delimiter}])(?:"((?:[^"]++|"")*+)"|([^{delimiter}"]++)(?![^{delimiter}]))'
-    return F.regexp_replace(record, field, '"$1$2"')
+def field_value(fields: str, position: Column | int) -> Column:
+    """The value at a position of ``fields``, from 0, or null if the field is empty or missing."""
+    return unquoted(F.get(fields, position))
 
 
 def by_feed(split: Callable[[Text, str], Column], source: Text) -> Column:
     """Apply ``split`` with the delimiter of each row's ``feed``; a comma if the feed is not known."""
     tab_separated = F.col("feed").isin([feed.name for feed in FEEDS if feed.delimiter == "\t"])
     return F.when(tab_separated, split(source, "\t")).otherwise(split(source, ","))
+
+
+def _literal(delimiter: str) -> str:
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"A delimiter is one character other than a quote or a line end, not {delimiter!r}.")
+    return rf"\x{{{ord(delimiter):x}}}"

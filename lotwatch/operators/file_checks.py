@@ -1,8 +1,4 @@
-"""Checks of delivered files that assume nothing about their layout.
-
-They take texts: a ``feed``, a ``file_id``, and a ``body`` with a header. A large file comes as several
-such bodies, which ``start`` tells apart.
-"""
+"""Checks of delivered files that assume nothing about their layout."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +16,7 @@ _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(TYPES))
 def audit(texts: DataFrame) -> DataFrame:
     """Per file: its records, those that differ from its header in length, and the file it repeats.
 
-    Bodies are read once and never shuffled; copies are recognised by their SHA-256 digests.
+    Each ``body`` is read once and never shuffled; copies are recognised by the SHA-256 digest of all its bytes.
     """
     counts = {
         "record_count": "greatest(size(records) - 1, 0)",
@@ -28,36 +24,29 @@ def audit(texts: DataFrame) -> DataFrame:
         "long_records": "size(filter(widths, width -> width > widths[0]))",
         "multiline_records": "size(filter(records, (record, i) -> i > 0 AND contains(record, '\\n')))",
     }
-    # As four numbers, the digests of a file's bodies can be combined without being gathered.
-    digest = {f"digest_{n}": f"bigint(conv(substr(sha256, {16 * n + 1}, 16), 16, -10))" for n in range(4)}
     files = checkpointed(
-        texts.withColumn("sha256", F.sha2(F.concat_ws(":", "start", "body"), 256))
-        .withColumn("records", by_feed(split_records, "body"))
+        texts.withColumns({"digest": F.sha2("body", 256), "records": by_feed(split_records, "body")})
         .withColumn("widths", F.transform("records", lambda record: F.size(by_feed(split_fields, record))))
-        .groupBy("file_id", "feed")
-        .agg(
-            *(F.expr(f"sum({count}) AS {name}") for name, count in counts.items()),
-            *(F.expr(f"bit_xor({part}) AS {name}") for name, part in digest.items()),
-        )
+        .selectExpr("file_id", "feed", "digest", *(f"bigint({count}) AS {name}" for name, count in counts.items()))
     )
-    content = ["feed", *digest]
+    content = ["feed", "digest"]
     originals = files.groupBy(content).agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
     matched = lookup_skewed(files, originals.where("copies > 1"), content, weight="copies")
     return matched.select("file_id", "feed", *counts, F.nullif("original", "file_id").alias("copy_of"))
 
 
-def infer_schemas(texts: DataFrame) -> DataFrame:
+def infer_schemas(records: DataFrame) -> DataFrame:
     """Per feed and column: its name in the earliest header, and the first type that fits all values."""
     fields = (
-        texts.select("file_id", "feed", F.posexplode(by_feed(split_records, "body")).alias("line", "record"))
-        .select("*", F.posexplode(by_feed(split_fields, "record")).alias("position", "field"))
-        .withColumn("value", unquoted("field"))
-        .withColumn("name", F.expr("if(line = 0, value, NULL)"))
-        .withColumn("kind", F.when(F.expr("line > 0 AND value != ''"), _narrowest_type("value")))
+        # Every record has a field. Ahead of a plain posexplode, Catalyst would split it twice to make sure.
+        records.select("file_id", "feed", "record_no", F.posexplode_outer("fields").alias("position", "field"))
+        .withColumn("value", unquoted(F.col("field")))
+        .withColumn("name", F.expr("if(record_no = 0, coalesce(value, ''), NULL)"))
+        .withColumn("kind", F.when(F.expr("record_no > 0 AND value IS NOT NULL"), _narrowest_type("value")))
     )
     # With the name as a key, the pass over all fields only aggregates numbers and needs no sort.
     seen = fields.groupBy("feed", "position", "name").agg(
-        F.expr("min(if(line = 0, file_id, NULL)) AS named_in"),
+        F.expr("min(if(record_no = 0, file_id, NULL)) AS named_in"),
         F.min("kind").alias("narrowest"),
         F.max("kind").alias("widest"),
     )

@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.city import CITY, City
+from lotwatch.cluster import concurrently
 from lotwatch.feeds import FEEDS, PERMITS, VIOLATIONS, Feed, Feeds
 from lotwatch.operators.features import feature_table, totals
 from lotwatch.operators.file_checks import audit, infer_schemas
+from lotwatch.operators.frames import union_all
 from lotwatch.operators.incidents import incidents
-from lotwatch.sources.delimited import read_by_header, read_feed_files
+from lotwatch.sources.delimited import read_by_header, read_feed_files, split_texts
 from lotwatch.sources.deliveries import Deliveries, of_feeds, open_deliveries
+from lotwatch.sources.inferred import read_delimited
 
 
 def delivered_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +38,29 @@ def building_features_from_files(spark: SparkSession, data_dir: str, city: City
 
 def inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's columns, named by its header and typed by all its records, to spot format drift."""
-    return infer_schemas(of_feeds(open_deliveries(spark, data_dir).texts(), FEEDS))
+    return infer_schemas(split_texts(of_feeds(open_deliveries(spark, data_dir).texts(), FEEDS)))
+
+
+def load_delimited(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """Any delimited file or folder as typed rows, with names from the header and types from the data."""
+    return read_delimited(spark, path, delimiter).rows()
+
+
+def inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each feed's files without a declared schema, unknown columns too, and list their typed cells."""
+    deliveries = open_deliveries(spark, data_dir)
+    landing = deliveries.landing_folder()
+
+    def cells(feed: Feed) -> DataFrame:
+        found = read_delimited(spark, f"{landing}/{feed.name}", feed.delimiter).cells()
+        return found.selectExpr("file_id", f"'{feed.name}' AS feed", "* EXCEPT (file_id)")
+
+    return union_all(concurrently(spark, cells, deliveries.feeds))
 
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: its records, the short, long and multi-line ones, and what it is a copy of."""
-    return audit(open_deliveries(spark, data_dir).texts())
+    return audit(open_deliveries(spark, data_dir).texts_with_empty_files())
 
 
 def import_feed(spark: SparkSession, path: str, feed: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -57,4 +77,4 @@ def import_feed(spark: SparkSession, path: str, feed: str, columns: Sequence[str
 
 def _delivered(spark: SparkSession, deliveries: Deliveries, feeds: Sequence[Feed]) -> Feeds:
     landing = deliveries.landing_folder(feeds)
-    return {feed: read_feed_files(spark, f"{landing}/{feed.name}", feed) for feed in feeds}
+    return {feed: read_feed_files(spark.read, f"{landing}/{feed.name}", feed) for feed in feeds}

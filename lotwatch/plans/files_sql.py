@@ -9,8 +9,8 @@ _TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _LINES = r"""
 texts AS (
     SELECT file_id, feed, list_filter(
-        list_transform(regexp_extract_all(body, '(?:"[^"]*"|[^"\n])+'),
-            lambda line: regexp_replace(line, '\r$', '')),
+        list_transform(regexp_extract_all(body, '(?:"[^"]*"|[^"\n])+\n?'),
+            lambda line: regexp_replace(line, '\r?\n$', '')),
         lambda line: line != '') AS found
     FROM export_files),
 lines AS (
@@ -44,7 +44,7 @@ DELIVERED_VIOLATIONS = f"{WITH_DELIVERIES} SELECT * FROM delivered_violations"
 DELIVERED_PERMITS = f"{WITH_DELIVERIES} SELECT * FROM delivered_demolition_permits"
 BUILDING_FEATURES_FROM_FILES = f"{WITH_DELIVERIES}, {stages('delivered_')} SELECT * FROM features"
 
-INFERRED_SCHEMA = rf"""WITH {_LINES},
+_WITH_SCHEMAS = rf"""WITH {_LINES},
 cells AS (
     SELECT feed, file_id, line_no, generate_subscripts(fields, 1)::INT AS column_no,
         unnest(fields) AS value
@@ -59,9 +59,20 @@ types AS (
         WHEN bool_and({number("value")} IS NOT NULL
             OR regexp_full_match(value, '[\x00-\x20]*NaN[\x00-\x20]*')) THEN 'double'
         WHEN count({_typed("value", "timestamp_ntz")}) = count(*) THEN 'timestamp' END AS found
-    FROM cells WHERE line_no > 1 AND value IS NOT NULL GROUP BY feed, column_no)
-SELECT feed, column_no, column_name, coalesce(found, 'string') AS column_type
-FROM names LEFT JOIN types USING (feed, column_no)"""
+    FROM cells WHERE line_no > 1 AND value IS NOT NULL GROUP BY feed, column_no),
+schemas AS (
+    SELECT feed, column_no, column_name, coalesce(found, 'string') AS column_type
+    FROM names LEFT JOIN types USING (feed, column_no))"""
+
+INFERRED_SCHEMA = f"{_WITH_SCHEMAS} SELECT * FROM schemas"
+
+INFERRED_SCAN = f"""{_WITH_SCHEMAS}
+SELECT file_id, feed, line_no - 1 AS record_no, column_no, column_name, column_type,
+    if(column_type IN ('int', 'bigint'), {_typed("value", "bigint")}, NULL) AS whole_value,
+    if(column_type = 'double', if(contains(value, 'NaN'), 'NaN'::DOUBLE, {number("value")}), NULL) AS double_value,
+    if(column_type = 'timestamp', {_typed("value", "timestamp_ntz")}, NULL) AS time_value,
+    if(column_type = 'string', value, NULL) AS text_value
+FROM (SELECT *, fields[column_no] AS value FROM lines JOIN schemas USING (feed) WHERE line_no > 1)"""
 
 FILE_AUDIT = f"""WITH {_LINES},
 measured AS (

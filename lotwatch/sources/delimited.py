@@ -1,11 +1,15 @@
-"""Comma- and tab-separated files with a header, whose quoted fields may span lines.
+"""Delimited files with a header, whose quoted fields may span lines.
 
-Fields bind by position to a feed's declared columns. Empty fields, missing fields and fields that
-do not fit their type are null; surplus fields are ignored, and empty lines are skipped.
+There is one way to read them, for folders, streams and archives and for every size: Spark's text source
+gives a file's whole ``body``, which is split into *records* and their ``fields`` inside the JVM. Where a
+record ends depends on all quotes before it, so one task reads one file, and a large feed should come
+as many files.
+
+Fields bind by position. Empty fields, missing fields and fields that do not fit their type are null;
+surplus fields are ignored, and empty lines are skipped.
 """
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,115 +17,74 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import Feed
 from lotwatch.functions import text
-from lotwatch.functions.records import all_quoted, split_records
-from lotwatch.operators.frames import with_costly_columns
-from lotwatch.sources.large_files import cut_into_pieces
+from lotwatch.functions.records import by_feed, field_value, split_fields, split_records
+from lotwatch.operators.frames import small_table, with_costly_columns
 
-# Spark reads a multi-line file in one task, so a file above this size is cut up first.
-LARGE_FILE_BYTES = 64 << 20
-PIECE_BYTES = 8 << 20
 
-# The reader makes a new buffer per file, and its default of 2 MB costs more than most files do.
-READ_BUFFER = 1 << 16
+def read_texts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The ``file_id`` and ``body`` of each file that is not empty. A filter on the id leaves other files unopened."""
+    return reader.text(path, wholetext=True).select(_file_id("_metadata.file_name"), F.col("value").alias("body"))
 
 
-def read_feed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The typed records of a feed's file or folder of files, each with its ``file_id``."""
-    scanned = _scan(spark.read, path, feed)
-    if scanned.where(_is_large(feed)).isEmpty():
-        return _typed_records(scanned, feed)
-    pieces, is_whole = _cut(list_files(spark, path), feed)
-    return _typed_records(scanned.where(is_whole), feed).unionByName(parse_bodies(pieces, feed))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` of each file that is not empty, without opening it."""
+    return spark.read.format("binaryFile").load(path).select(_file_id("_metadata.file_name"))
 
 
-def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping[str, str]) -> DataFrame:
-    """A feed's records from files with a layout of their own, which they must all share.
+def list_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` of each file of zero bytes. Spark lists those, but none of its readers gives them a row."""
+    listed = [{"name": file.rpartition("/")[2]} for file in spark.read.text(path).inputFiles()]
+    files = small_table(spark, listed, "name string").select(_file_id("name"))
+    return files.join(list_files(spark, path), "file_id", "left_anti")
 
-    A column is found under its entry in ``headings`` or else its own name, and is null if it is absent.
-    """
-    header = spark.read.options(**_dialect(feed.delimiter)).csv(path, header=True, multiLine=True).columns
-    if unknown := (set(headings) - set(feed.columns)) | (set(headings.values()) - set(header)):
-        raise ValueError(f"No such columns: {sorted(unknown)}. The files have {header}.")
-    layout = replace(feed, columns={f"field_{n}": "string" for n in range(len(header))})
-    field_under = dict(zip(header, layout.columns))
-    fields = (f"string({field_under.get(headings.get(name, name), 'NULL')}) AS {name}" for name in feed.columns)
-    return _with_declared_types(read_feed_files(spark, path, layout).selectExpr(*fields), feed)
 
+def split_texts(texts: DataFrame, delimiter: str | None = None) -> DataFrame:
+    """Replace each ``body`` by a row per record, with its ``record_no`` (0 for the header) and ``fields``.
 
-def stream_feed_files(reader: DataStreamReader, path: str, feed: Feed) -> DataFrame:
-    """The records of :func:`read_feed_files` as a stream, which reads each file when it appears."""
-    return _typed_records(_scan(reader, path, feed), feed)
+    Without a ``delimiter``, each text is split by that of its ``feed``.
+    """
+    if delimiter is None:
+        records, fields = by_feed(split_records, "body"), by_feed(split_fields, "record")
+    else:
+        records, fields = split_records("body", delimiter), split_fields("record", delimiter)
+    kept = [name for name in texts.columns if name != "body"]
+    numbered = texts.select(*kept, F.posexplode(records).alias("record_no", "record"))
+    return numbered.select(*kept, F.col("record_no").cast("bigint"), fields.alias("fields"))
 
 
-def parse_bodies(files: DataFrame, feed: Feed) -> DataFrame:
-    """The same records from a table of files, given as ``file_id`` and the whole text as ``body``."""
-    records = files.select("file_id", F.posexplode(split_records("body", feed.delimiter)).alias("line", "record"))
-    # Outside quotes, ``from_csv`` would take the character U+FFFF for the end of the record.
-    record = F.when(F.contains("record", F.lit("\uffff")), all_quoted("record", feed.delimiter))
-    fields = F.from_csv(F.coalesce(record, "record"), _text_schema(feed), _dialect(feed.delimiter))
-    return _with_declared_types(records.where("line > 0").select("file_id", F.inline(F.array(fields))), feed)
+def typed_records(records: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The records after the header as ``file_id``, the columns ``keep``, and the feed's declared columns."""
+    values = (field_value("fields", position).alias(name) for position, name in enumerate(feed.columns))
+    return _with_declared_types(records.where("record_no > 0").select("file_id", *keep, *values), feed)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_id``, ``file_path`` and ``file_size`` of each file that is not empty, without opening it."""
-    return _with_file_columns(spark.read.format("binaryFile").load(path)).select("file_id", "file_path", "file_size")
+def read_feed_files(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed, *keep: str) -> DataFrame:
+    """The :func:`typed_records` of a feed's file or folder of files, as a table or as a stream."""
+    return typed_records(split_texts(read_texts(reader, path), feed.delimiter), feed, *keep)
 
 
-def read_texts(spark: SparkSession, path: str, feed: Feed, wanted: str) -> DataFrame:
-    """``file_id``, ``start`` and ``body`` of each file, or of each piece of a large one.
+def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping[str, str]) -> DataFrame:
+    """A feed's records from files with a layout of their own, which they must all share.
 
-    Only the files that meet ``wanted``, a condition on ``file_id``, are opened.
+    A column is found under its entry in ``headings`` or else its own name, and is null if it is absent.
     """
-    scanned = _with_file_columns(spark.read.text(path, wholetext=True)).where(wanted)
-    columns = ("file_id", "0L AS start", "value AS body")
-    files = list_files(spark, path).where(wanted)
-    if files.where(_is_large(feed)).isEmpty():
-        return scanned.selectExpr(*columns)
-    pieces, is_whole = _cut(files, feed)
-    return scanned.where(is_whole).selectExpr(*columns).unionByName(pieces)
+    records = split_texts(read_texts(spark.read, path), feed.delimiter)
+    names = F.transform("fields", lambda _, position: field_value("fields", position))
+    (header,) = records.where("record_no = 0").select(names).first() or ([],)
+    if unknown := (set(headings) - set(feed.columns)) | (set(headings.values()) - set(header)):
+        raise ValueError(f"No such columns: {sorted(unknown)}. The files have {header}.")
 
+    def under(heading: str) -> Column:
+        return field_value("fields", header.index(heading)) if heading in header else F.lit(None).cast("string")
 
-def _cut(files: DataFrame, feed: Feed) -> tuple[DataFrame, Column]:
-    """The pieces of the large files, and the condition that a file is not among them."""
-    pieces, uncut = cut_into_pieces(files.where(_is_large(feed)), feed.delimiter, PIECE_BYTES)
-    return pieces, ~_is_large(feed) | F.col("file_id").isin(uncut)
+    values = (under(headings.get(name, name)).alias(name) for name in feed.columns)
+    return _with_declared_types(records.where("record_no > 0").select(*values), feed)
 
 
-def _with_file_columns(scanned: DataFrame) -> DataFrame:
+def _file_id(file_name: str) -> Column:
     """A file's id is its name if that is a plain number, as in ``17.csv``, and otherwise a hash of its name."""
-    number = "nullif(regexp_extract(_metadata.file_name, '^(0|-?[1-9][0-9]*)[.][ct]sv$', 1), '')"
-    file_id = f"coalesce(try_cast({number} AS BIGINT), xxhash64(_metadata.file_name)) AS file_id"
-    return scanned.selectExpr("*", file_id, "_metadata.file_path", "_metadata.file_size")
-
-
-def _is_large(feed: Feed) -> Column:
-    """Whether a file is to be cut up. A compressed one has another extension, and cannot be."""
-    return F.expr(f"file_size > {LARGE_FILE_BYTES} AND endswith(file_path, '.{feed.extension}')")
-
-
-def _dialect(delimiter: str) -> dict[str, str]:
-    """CSV options under which a quote is escaped by doubling it, and backslash and NUL are plain text."""
-    return {"sep": delimiter, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-
-def _text_schema(feed: Feed) -> str:
-    return ", ".join(f"{name} string" for name in feed.columns)
-
-
-def _scan(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
-    # Left to detect the line ending, the reader glues records together in a file that mixes LF and
-    # CRLF. So records end at LF, and a line that starts with the CR of a CRLF is skipped as empty.
-    declared = reader.schema(_text_schema(feed)).options(inputBufferSize=READ_BUFFER, **_dialect(feed.delimiter))
-    return _with_file_columns(declared.csv(path, header=True, multiLine=True, lineSep="\n", comment="\r"))
-
-
-def _typed_records(scanned: DataFrame, feed: Feed) -> DataFrame:
-    """Take the CR of a CRLF ending off the last field that each record has, and apply the types."""
-    numbered = list(enumerate(feed.columns))
-    last_field = " ".join(f"WHEN {name} IS NOT NULL THEN {n}" for n, name in reversed(numbered))
-    trimmed = [f"if(last_field = {n}, nullif(rtrim('\\r', {name}), ''), {name}) AS {name}" for n, name in numbered]
-    marked = scanned.selectExpr("*", f"CASE {last_field} END AS last_field")
-    return _with_declared_types(marked.selectExpr("file_id", *trimmed), feed)
+    number = f"nullif(regexp_extract({file_name}, '^(0|-?[1-9][0-9]*)[.][ct]sv$', 1), '')"
+    return F.expr(f"coalesce(try_cast({number} AS BIGINT), xxhash64({file_name})) AS file_id")
 
 
 def _with_declared_types(fields: DataFrame, feed: Feed) -> DataFrame:

@@ -5,18 +5,17 @@ An *archive* is the table ``export_files.parquet``, with one row per file: ``fil
 the whole text as ``body``. Both forms offer the same methods, so a job can take either.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.cluster import work_folder
+from lotwatch.cluster import work_folder, written
 from lotwatch.feeds import FEEDS, Feed, Feeds
 from lotwatch.operators.frames import union_all
 from lotwatch.sources import delimited, task_files
 from lotwatch.sources.filesystem import Location
-from lotwatch.sources.large_files import spread_bodies
 
 ARCHIVE = "export_files.parquet"
 
@@ -32,12 +31,11 @@ class Archive:
         """The ``feed`` and ``file_id`` of every file."""
         return self._table.select("feed", "file_id")
 
-    def texts(self, wanted: str = "true") -> DataFrame:
-        """``feed``, ``file_id`` and ``body`` of the files that meet a condition on ``file_id``.
+    def texts(self) -> DataFrame:
+        """The ``feed``, ``file_id`` and ``body`` of every file."""
+        return self._table.select("feed", "file_id", "body")
 
-        A large file comes as several bodies, each with the header and its own ``start``.
-        """
-        return spread_bodies(self._table.where(wanted), delimited.PIECE_BYTES)
+    texts_with_empty_files = texts
 
     def landing_folder(self, feeds: Sequence[Feed] = FEEDS, restore_to: str | None = None) -> str:
         """Have the executors write the files, byte for byte, into a folder that lacks them."""
@@ -62,28 +60,31 @@ class Landing:
         self._folder = folder
         present = Location(spark, folder).names()
         self.feeds = [feed for feed in FEEDS if feed.name in present]
-        self._paths = {feed: f"{folder}/{feed.name}" for feed in self.feeds}
         if not self.feeds:
             raise FileNotFoundError(f"{folder} holds neither {ARCHIVE} nor a folder named after a feed.")
 
     def files(self) -> DataFrame:
-        """The ``feed`` and ``file_id`` of every file."""
-        return union_all(
-            delimited.list_files(self._spark, path).selectExpr(f"'{feed.name}' AS feed", "file_id")
-            for feed, path in self._paths.items()
-        )
+        """The ``feed`` and ``file_id`` of every file that is not empty."""
+        return self._per_feed(partial(delimited.list_files, self._spark))
 
-    def texts(self, wanted: str = "true") -> DataFrame:
-        """As :meth:`Archive.texts`."""
-        return union_all(
-            delimited.read_texts(self._spark, path, feed, wanted).selectExpr(f"'{feed.name}' AS feed", "*")
-            for feed, path in self._paths.items()
-        )
+    def texts(self) -> DataFrame:
+        """The ``feed``, ``file_id`` and ``body`` of every file that is not empty."""
+        return self._per_feed(partial(delimited.read_texts, self._spark.read))
+
+    def texts_with_empty_files(self) -> DataFrame:
+        """The same, and an empty ``body`` for each file of zero bytes."""
+        empty = self._per_feed(partial(delimited.list_empty_files, self._spark))
+        return self.texts().unionByName(empty.withColumn("body", F.lit("")))
 
     def landing_folder(self, feeds: Sequence[Feed] = FEEDS, restore_to: str | None = None) -> str:
         """The folder itself, since there is nothing to restore."""
         return self._folder
 
+    def _per_feed(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        return union_all(
+            read(f"{self._folder}/{feed.name}").selectExpr(f"'{feed.name}' AS feed", "*") for feed in self.feeds
+        )
+
 
 Deliveries = Archive | Landing
 
@@ -97,10 +98,13 @@ def open_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 
 
 def of_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The files, or texts, that belong to one of the feeds."""
+    """The files, texts or records that belong to one of the feeds."""
     return files.where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
 def parse_texts(texts: DataFrame, feeds: Sequence[Feed]) -> Feeds:
-    """The typed records in the texts of each feed: the rows that reading them from a folder gives."""
-    return {feed: delimited.parse_bodies(of_feeds(texts, [feed]), feed) for feed in feeds}
+    """The typed records in the texts of each feed. The texts are read and split once, for all feeds together."""
+    records = delimited.split_texts(of_feeds(texts, feeds))
+    if len(feeds) > 1:
+        records = written(records, "feed")
+    return {feed: delimited.typed_records(of_feeds(records, [feed]), feed) for feed in feeds}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import FEEDS, Feed, Feeds
-from lotwatch.sources.delimited import read_feed_files, stream_feed_files
+from lotwatch.sources.delimited import read_feed_files
 from lotwatch.sources.filesystem import Location
 
 
@@ -20,7 +20,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     path = f"{data_dir}/{feed_entry(spark, data_dir, feed)}"
     if path.endswith(".parquet"):
         return spark.read.schema(feed.schema).parquet(path)
-    return read_feed_files(spark, path, feed).drop("file_id")
+    return read_feed_files(spark.read, path, feed).drop("file_id")
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> Feeds:
@@ -31,14 +31,14 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
 def read_feed_with_row_key(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The feed's raw rows with a ``row_key`` that tells even exact copies apart.
 
-    In a Parquet table it follows from where the row is stored, so it is the same on any cluster.
-    Delimited files have no row positions; there it holds as long as Spark groups the files alike.
+    It follows from the row's file and its position there, so it is the same on any cluster.
     """
-    if feed_entry(spark, data_dir, feed).endswith(".parquet"):
+    path = f"{data_dir}/{feed_entry(spark, data_dir, feed)}"
+    if path.endswith(".parquet"):
         key = F.xxhash64("_metadata.file_name", "_metadata.row_index", feed.record_id)
-    else:
-        key = F.monotonically_increasing_id()
-    return read_feed(spark, data_dir, feed).withColumn("row_key", key)
+        return read_feed(spark, data_dir, feed).withColumn("row_key", key)
+    records = read_feed_files(spark.read, path, feed, "record_no")
+    return records.select(*feed.columns, F.xxhash64("file_id", "record_no").alias("row_key"))
 
 
 def stream_feeds(
@@ -55,7 +55,7 @@ def stream_feeds(
         reader = file_stream(spark, files_per_batch)
         if entry.endswith(".parquet"):
             return reader.schema(feed.schema).parquet(path)
-        return stream_feed_files(reader, path, feed).drop("file_id")
+        return read_feed_files(reader, path, feed).drop("file_id")
 
     return {feed: stream(feed) for feed in feeds}
 

@@ -1,11 +1,8 @@
-"""The file access that runs inside tasks, where Spark's own readers and writers do not reach."""
+"""Writing files with given names and bytes from inside tasks, which Spark's own writers cannot do."""
 
-import codecs
-import io
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import takewhile
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +20,7 @@ def write_new_files(batches: Batches, root_uri: str) -> Batches:
     A file gets its name only once it is complete, so a retried task does no harm, and a stream may
     watch the folder meanwhile.
     """
-    files, root = _resolve(root_uri)
+    files, root = resolve(root_uri)
     for batch in batches:
         for row in batch.to_pylist():
             folder = f"{root}/{row['folder']}"
@@ -35,64 +32,7 @@ def write_new_files(batches: Batches, root_uri: str) -> Batches:
         yield batch.select(["name"])
 
 
-def count_quotes(batches: Batches, delimiter: str) -> Batches:
-    """Add the number of ``quotes`` that ``file_path`` has from byte ``start`` up to ``end``.
-
-    ``has_stray_quote`` says whether one of them would open in the middle of a field. It has two
-    entries: for an even and for an odd number of quotes before the block.
-    """
-    openers = (b"", b"\n", delimiter.encode())
-    for batch in batches:
-        counts, strays = [], []
-        for block in batch.to_pylist():
-            with _open(block["file_path"]) as file:
-                before = _read(file, max(block["start"] - 1, 0), block["start"]).strip(b'"')
-                text = before + _read(file, block["start"], block["end"])
-            *ahead_of_quotes, _ = text.removeprefix(codecs.BOM_UTF8).split(b'"')
-            counts.append(len(ahead_of_quotes))
-            strays.append([any(part[-1:] not in openers for part in ahead_of_quotes[odd::2]) for odd in (0, 1)])
-        counted = batch.append_column("quotes", pa.array(counts, pa.int64()))
-        yield counted.append_column("has_stray_quote", pa.array(strays, pa.list_(pa.bool_())))
-
-
-def read_pieces(batches: Batches) -> Batches:
-    """For each block, the file's header followed by the records that begin after a line feed in it."""
-    for batch in batches:
-        for block in batch.to_pylist():
-            with _open(block["file_path"]) as file:
-                header_end = _header_end(file)
-                start = _record_end(file, block["start"], block["quotes_so_far"] - block["quotes"])
-                end = _record_end(file, block["end"], block["quotes_so_far"])
-                body = _read(file, 0, header_end) + _read(file, max(start, header_end), end)
-            yield pa.record_batch({"file_id": [block["file_id"]], "start": [block["start"]], "body": [body]})
-
-
-def _header_end(file: io.BufferedReader) -> int:
-    file.seek(0)
-    empty_lines = takewhile(lambda line: line in (b"\n", b"\r\n"), file)
-    return _record_end(file, sum(map(len, empty_lines)), quotes=0)
-
-
-def _record_end(file: io.BufferedReader, position: int, quotes: int) -> int:
-    """Where the record at ``position`` ends, given the number of quotes before that position."""
-    file.seek(position)
-    for line in file:
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
-    return file.tell()
-
-
-def _read(file: io.BufferedReader, start: int, end: int) -> bytes:
-    file.seek(start)
-    return file.read(max(end - start, 0))
-
-
-def _open(uri: str) -> io.BufferedReader:
-    files, path = _resolve(uri)
-    return io.BufferedReader(files.open_input_file(path))
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path behind an address that Spark uses."""
     # Arrow knows Amazon's object store under another scheme than Hadoop does.
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

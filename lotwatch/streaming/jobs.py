@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
-from lotwatch.cluster import default_setting, written
+from lotwatch.cluster import written
 from lotwatch.feeds import CALLS, CRIMES, FEEDS, VIOLATIONS
 from lotwatch.functions.grid import CELL
 from lotwatch.operators.features import totals
@@ -14,7 +14,7 @@ from lotwatch.operators.maps import TILE, with_tile
 from lotwatch.operators.summaries import frequencies
 from lotwatch.plans import upkeep
 from lotwatch.plans.inputs import LABEL_FEEDS, read_buildings
-from lotwatch.sources.delimited import stream_feed_files
+from lotwatch.sources.delimited import read_feed_files
 from lotwatch.sources.deliveries import open_deliveries
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import file_stream, stream_feeds
@@ -32,7 +32,7 @@ def stream_file_ingest(
     landing = open_deliveries(spark, data_dir).landing_folder(restore_to=f"{sink.folder}/landing")
     # In braces a folder's name is a pattern, so a feed's folder may appear after the stream starts.
     files = {
-        feed: stream_feed_files(file_stream(spark, pace.files_per_batch), f"{landing}/{{{feed.name}}}", feed)
+        feed: read_feed_files(file_stream(spark, pace.files_per_batch), f"{landing}/{{{feed.name}}}", feed)
         for feed in FEEDS
     }
     records = incidents(files, city)
@@ -83,8 +83,7 @@ def stream_crime_density(
     dated = crimes.dropna(subset="event_time").withColumn("week_start", F.expr("trunc(date(event_time), 'week')"))
     counts = frequencies(with_tile(dated, zoom), "week_start", *TILE, name="crimes_count")
     sink = Sink(spark, out_dir, pace, settings=(city.box, zoom))
-    with default_setting(spark, "spark.sql.shuffle.partitions", CRIME_MAP_PARTITIONS):
-        return sink.update(counts, upkeep.replace_weekly_counts).read("crime_map")
+    return sink.update(counts, upkeep.replace_weekly_counts, CRIME_MAP_PARTITIONS).read("crime_map")
 
 
 def stream_repeat_violations(

@@ -1,6 +1,7 @@
 """Running a stream into tables so that every row takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,13 @@ class Sink:
         self._run(stream.writeStream.format("parquet").option("path", path), resumed)
         return self._spark.read.schema(stream.schema).parquet(path)
 
-    def update(self, stream: DataFrame, apply: Callable[[Store, DataFrame], None]) -> Store:
+    def update(
+        self, stream: DataFrame, apply: Callable[[Store, DataFrame], None], partitions: int | None = None
+    ) -> Store:
         """Call ``apply(store, batch)`` and commit for each batch, and return the store.
 
         A commit records its batch number, so a batch that is replayed after a crash is skipped.
+        The stream shuffles into that many ``partitions``, unless the caller has set a number.
         """
         store = self._store
 
@@ -70,28 +74,31 @@ class Sink:
                 # A stateful stream saves its state only while the batch is being read.
                 batch.write.format("noop").mode("append").save()
 
-        self._run(stream.writeStream.outputMode("update").foreachBatch(apply_once), resumed=store.last_batch >= 0)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+        self._run(writer, resumed=store.last_batch >= 0, partitions=partitions)
         if not store.tables:
             # No file has arrived yet, but readers should find empty tables.
             apply(store, small_table(self._spark, [], stream.schema.toDDL()))
             store.commit()
         return store
 
-    def _run(self, writer: DataStreamWriter, resumed: bool) -> None:
+    def _run(self, writer: DataStreamWriter, resumed: bool, partitions: int | None = None) -> None:
         spark, checkpoint = self._spark, f"{self.folder}/{PROGRESS}"
         if resumed and not Location(spark, checkpoint).exists():
             raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell which files are new.")
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
 
-        # By default Spark spends a task on looking up each file of a batch, and one on reading every 32.
-        # For small deliveries that costs more than the reading, and scatters the output over many files.
-        cores = spark.sparkContext.defaultParallelism
-        with (
-            default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
-            default_setting(spark, "spark.sql.files.openCostInBytes", "512k"),
-        ):
+        # By default Spark spends a task on reading every 32 files. For small deliveries that costs more
+        # than the reading, and scatters the output over many files.
+        defaults = {"spark.sql.files.openCostInBytes": "512k"}
+        if partitions:
+            defaults["spark.sql.shuffle.partitions"] = partitions
+        # A stream takes a copy of the settings as it starts, so the caller gets theirs back right away.
+        with ExitStack() as settings:
+            for key, value in defaults.items():
+                settings.enter_context(default_setting(spark, key, value))
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -159,5 +159,5 @@ def _close(ours, theirs):
     if isinstance(ours, (tuple, list)):
         return len(ours) == len(theirs) and all(map(_close, ours, theirs))
     if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-11)
+        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-11) or math.isnan(ours) and math.isnan(theirs)
     return type(ours) is type(theirs) and ours == theirs

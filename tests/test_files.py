@@ -3,19 +3,20 @@
 import gzip
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from lotwatch import CALLS, CRIMES, PERMITS
-from lotwatch.plans import files
+from lotwatch import CALLS, CRIMES, FEEDS, PERMITS
+from lotwatch.cluster import default_setting
+from lotwatch.plans import files, maps, steps
 from lotwatch.plans.buildings import building_features
-from lotwatch.sources import delimited
 from lotwatch.sources.delimited import read_feed_files
 from lotwatch.sources.deliveries import open_deliveries, parse_texts
-from lotwatch.sources.large_files import cut_into_pieces
 from lotwatch.sources.tables import read_feed
 from lotwatch.streaming.jobs import stream_file_ingest
+from lotwatch.streaming.sinks import CATCH_UP, Sink
 from tests.support import (
     BUILDING_A,
     A,
@@ -31,7 +32,7 @@ from tests.support import (
     ticket,
 )
 
-PIECES = ['"', '""', ",", "\t", "\n", "\r\n", "\n\n", "\\", '\\"', "\b", " ", "#", "word"]
+PIECES = ['"', '""', ",", "\t", "\n", "\r", "\r\n", "\n\n", "\\", '\\"', "\b", " ", "#", "word"]
 PIECES += ["é", "語", "\uffff", "\u2028", "\0"]
 
 
@@ -57,50 +58,48 @@ def random_file(chance, feed, file_id):
     return body + chance.choice(["", "\n", "\r\n"]), rows
 
 
-@pytest.fixture
-def cut_files(monkeypatch):
-    """Have small files cut up as if they were large."""
-
-    def configure(above, piece_bytes):
-        monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", above)
-        monkeypatch.setattr(delimited, "PIECE_BYTES", piece_bytes)
-
-    return configure
+def streamed(spark, path, feed, out_dir):
+    stream = read_feed_files(spark.readStream, path, feed)
+    return Sink(spark, str(out_dir), CATCH_UP, settings=None).append(stream, "records")
 
 
 @pytest.mark.parametrize("feed", [CALLS, PERMITS], ids=lambda feed: feed.extension)
-def test_any_text_survives_the_trip_through_a_file(spark, tmp_path, cut_files, feed):
+def test_any_text_survives_the_trip_through_an_archive_a_folder_and_a_stream(spark, tmp_path, feed):
     chance = random.Random(3)
     made = [random_file(chance, feed, file_id) for file_id in range(30)]
+    bare_returns = 'h\n\r1,,,\ra\n\r\r\n2,,,"c\r",,\r\n3,,,"\r"\n4,,,d\r'.replace(",", feed.delimiter)
+    starts = [(None, "\ra"), (None, None), (2, "c\r"), (3, "\r"), (4, "d\r")]
+    rest = len(feed.columns) - 4
+    made.append((bare_returns, [(30, number, None, None, value, *[None] * rest) for number, value in starts]))
+    made.append(("h\n" + feed.delimiter.join(["7"] * 21_000), [(31, 7, None, None, "7", *["7"] * rest)]))
+
     expected = Counter(row for _, rows in made for row in rows)
     folder = add_deliveries(tmp_path, [(file_id, feed.name, body) for file_id, (body, _) in enumerate(made)])
     archive = open_deliveries(spark, folder)
     landed = f"{archive.landing_folder(restore_to=str(tmp_path / 'in box 100%'))}/{feed.name}"
-
-    assert cut_into_pieces(delimited.list_files(spark, landed), feed.delimiter, 12)[1] == []
-    for above, piece_bytes in ((10**6, 10**6), (100, 12), (500, 62)):
-        cut_files(above, piece_bytes)
-        assert Counter(rows_of(parse_texts(archive.texts(), [feed])[feed])) == expected
-        assert Counter(rows_of(read_feed_files(spark, landed, feed))) == expected
-
-
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, cut_files):
-    cut_files(above=8000, piece_bytes=1000)
-    (tmp_path / "calls.csv").write_text(delivery(0, [call(n, A, description="two\nlines") for n in range(500)])[2])
-    records = read_feed_files(spark, str(tmp_path), CALLS)
-    assert rows_of(records, "call_id") == [(n,) for n in range(500)]
-    assert records.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert Counter(rows_of(parse_texts(archive.texts(), FEEDS)[feed])) == expected
+    assert Counter(rows_of(read_feed_files(spark.read, landed, feed))) == expected
+    assert Counter(rows_of(streamed(spark, landed, feed, tmp_path / "out"))) == expected
+    audited = rows_of(files.file_audit(spark, folder), "file_id", "record_count")
+    assert audited == [(file_id, len(rows)) for file_id, (_, rows) in enumerate(made)]
 
 
 @pytest.mark.parametrize("stray", ['a 6" pipe', 'a pipe of 6"'])
-def test_a_large_file_with_a_stray_quote_is_read_whole(spark, tmp_path, cut_files, stray):
+def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, stray):
     body = delivery(0, [call(n, A, description="STRAY" if n == 9 else "two\nlines") for n in range(60)])[2]
-    (tmp_path / "1.csv").write_text(body)
-    (tmp_path / "2.csv").write_text(body.replace("STRAY", stray))
-    expected = rows_of(read_feed_files(spark, str(tmp_path), CALLS))
-    assert cut_into_pieces(delimited.list_files(spark, str(tmp_path)), ",", 77)[1] == [2]
-    cut_files(above=100, piece_bytes=77)
-    assert len(expected) == 120 and rows_of(read_feed_files(spark, str(tmp_path), CALLS)) == expected
+    (tmp_path / "1.csv").write_text(body.replace("STRAY", stray))
+    records = read_feed_files(spark.read, str(tmp_path), CALLS)
+    assert rows_of(records, "call_id", "description") == [(n, stray if n == 9 else "two\nlines") for n in range(60)]
+
+
+@pytest.mark.parametrize("job", [maps.violation_layer, maps.call_layer, maps.crime_layer, steps.ticket_sample])
+def test_samples_of_a_landing_folder_do_not_depend_on_its_partitions(spark, sample_dir, job):
+    landing, samples, partitions = open_deliveries(spark, sample_dir).landing_folder(), [], set()
+    for most in (1, 5):
+        with default_setting(spark, "spark.sql.files.maxPartitionNum", most):
+            samples.append(rows_of(job(spark, landing)))
+            partitions.add(job(spark, landing).rdd.getNumPartitions())
+    assert samples[0] == samples[1] != [] and len(partitions) == 2
 
 
 def test_jobs_on_deliveries_ignore_the_tables_beside_the_landing_folders(spark, tmp_path):
@@ -128,19 +127,24 @@ def test_restoring_writes_each_file_once_and_byte_for_byte(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [files.file_audit, files.inferred_schema, files.delivered_permits])
-def test_a_landing_folder_gives_the_same_results_as_its_archive(spark, sample_dir, cut_files, job):
-    landing, expected = open_deliveries(spark, sample_dir).landing_folder(), rows_of(job(spark, sample_dir))
-    assert rows_of(job(spark, landing)) == expected
-    cut_files(above=10_000, piece_bytes=3000)
-    assert rows_of(job(spark, landing)) == rows_of(job(spark, sample_dir)) == expected
-
-
-def test_large_files_are_copies_only_if_their_pieces_are_in_the_same_order(spark, tmp_path, cut_files):
-    cut_files(above=1, piece_bytes=2)
-    (tmp_path / "crimes").mkdir()
-    for file_id, body in enumerate(["h\n1\n2\n", "h\n2\n1\n", "h\n1\n2\n"]):
-        (tmp_path / "crimes" / f"{file_id}.csv").write_text(body)
-    assert rows_of(files.file_audit(spark, str(tmp_path)), "file_id", "copy_of") == [(0, None), (1, None), (2, 0)]
+def test_a_landing_folder_gives_the_same_results_as_its_archive(spark, sample_dir, job):
+    landing = open_deliveries(spark, sample_dir).landing_folder()
+    assert rows_of(job(spark, landing)) == rows_of(job(spark, sample_dir))
+
+
+def test_large_files_are_copies_only_if_all_bytes_agree_and_empty_files_are_audited(spark, tmp_path):
+    plain = "h\n" + ("x" * 999 + "\n") * 9500
+    bodies = [plain, plain + "\n", plain.replace("\n", "\r\n", 1), plain, "", ""]
+    archive = add_deliveries(tmp_path, [(file_id, "crimes", body) for file_id, body in enumerate(bodies)])
+    for folder in (archive, open_deliveries(spark, archive).landing_folder()):
+        assert rows_of(files.file_audit(spark, folder).drop("feed")) == [
+            (0, 9500, 0, 0, 0, None),
+            (1, 9500, 0, 0, 0, None),
+            (2, 9500, 0, 0, 0, None),
+            (3, 9500, 0, 0, 0, 0),
+            (4, 0, 0, 0, 0, None),
+            (5, 0, 0, 0, 0, 4),
+        ]
 
 
 def test_a_feed_may_be_one_file_or_a_folder_of_compressed_files(spark, tmp_path):
@@ -186,6 +190,29 @@ def test_one_value_in_any_file_widens_an_inferred_type(spark, tmp_path):
     ]
 
 
+def test_an_unknown_file_loads_with_all_its_columns_and_their_types(spark, tmp_path):
+    body = '\ufeff"a|b"|file_id|size|seen|size|\n-1|3000000000| 1e1 |2025-03-09 02:30:00|007\n|2|.5||"x""\ny"||more\n'
+    (tmp_path / "new.txt").write_text(body)
+    rows = files.load_delimited(spark, str(tmp_path / "new.txt"), delimiter="|")
+    kinds = ["int", "bigint", "double", "timestamp_ntz", "string", "string"]
+    assert rows.dtypes == list(zip(["a|b", "file_id", "size", "seen", "size", ""], kinds))
+    assert rows_of(rows) == [
+        (-1, 3_000_000_000, 10.0, datetime(2025, 3, 9, 2, 30), "007", None),
+        (None, 2, 0.5, None, 'x"\ny', None),
+    ]
+
+
+def test_loaded_types_agree_with_the_inferred_schema(spark, sample_dir):
+    landing, schemas = open_deliveries(spark, sample_dir).landing_folder(), files.inferred_schema(spark, sample_dir)
+    tables = {feed.name: files.load_delimited(spark, f"{landing}/{feed.name}", feed.delimiter) for feed in FEEDS}
+    loaded = [
+        (feed, number, name, kind.removesuffix("_ntz"))
+        for feed, table in tables.items()
+        for number, (name, kind) in enumerate(table.dtypes, 1)
+    ]
+    assert sorted(loaded) == rows_of(schemas)
+
+
 def test_files_with_their_own_layout_are_imported_by_heading(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'Y,"Note, long",category,X\r\n42.3,"two\nlines",theft,-83.1\r\n?,,007\r\n')
     crimes = files.import_feed(spark, str(tmp_path), "crimes", ["lat=Y", "lon=X"])

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from lotwatch.plans import buildings, cleaning, exploration, maps, spatial
+from lotwatch.plans import buildings, cleaning, exploration, files, maintenance, maps, spatial
+from lotwatch.sources.deliveries import ARCHIVE, Archive
 
 
 @pytest.fixture
@@ -58,3 +60,21 @@ def test_the_ranking_keeps_a_top_list_instead_of_sorting_everything(plan_of):
 @pytest.mark.parametrize("job", [buildings.grid_width_sweep, maps.density_tiles, spatial.neighbourhood_counts])
 def test_each_feed_is_scanned_once(plan_of, job):
     assert len(columns_read(plan_of(job))) == 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [files.file_audit, files.inferred_schema, maintenance.merge_ticket_updates, maintenance.refresh_building_features],
+)
+def test_no_archived_body_is_read_twice_in_all_actions_of_a_job(spark, tiny_dir, monkeypatch, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(feed, body):
+        reads.add(int(feed == "violations"))
+        return body
+
+    table = spark.read.parquet(f"{tiny_dir}/{ARCHIVE}")
+    watched = Archive(table.withColumn("body", F.udf(counted)("feed", "body")))
+    monkeypatch.setattr(f"{job.__module__}.open_deliveries", lambda *_: watched)
+    job(spark, tiny_dir).collect()
+    assert reads.value == table.where("feed = 'violations'").count()

@@ -143,8 +143,10 @@ def test_a_stream_cannot_resume_with_another_grid(spark, tmp_path):
         jobs.stream_enrich_calls(spark, data, City(CITY.box, Grid("0.001")), out)
 
 
-def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+def test_a_stream_with_an_interval_runs_until_it_is_stopped_and_leaves_the_settings_alone(spark, tmp_path):
     data, out = add_records(tmp_path / "data", [crime(1, A)]), str(tmp_path / "out")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    settings = spark.conf.getAll
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
@@ -156,9 +158,12 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
         running = pool.submit(jobs.stream_crime_density, spark, data, out_dir=out, pace=Pace(interval="1 second"))
         try:
             wait_for_batch(0)
+            assert spark.conf.getAll == settings
             add_records(data, [crime(2, A)])
             wait_for_batch(1)
         finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result(), "crimes_count") == [(2,)]
+    assert len(list((tmp_path / "out" / PROGRESS).glob("state/0/[0-9]*"))) == jobs.CRIME_MAP_PARTITIONS
