@@ -40,12 +40,12 @@ def tally_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """What must be added to the tallies of the ``known`` sightings once others have ``arrived``."""
     affected = known.join(arrived, list(TICKET), "left_semi")
     withdrawn = tallies(affected).withColumn("tickets", F.negative("tickets"))
-    return add_tallies(withdrawn, tallies(affected.unionByName(arrived)))
+    return sum_tallies(withdrawn.unionByName(tallies(affected.unionByName(arrived))))
 
 
-def add_tallies(tallies: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sum of two sets of tallies."""
-    return _with_span(tallies.unionByName(changes), _TALLY, F.sum("tickets").alias("tickets"))
+def sum_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies of the same building and periods."""
+    return _with_span(tallies, _TALLY, F.sum("tickets").alias("tickets"))
 
 
 def episodes(tallies: DataFrame) -> DataFrame:

@@ -14,10 +14,3 @@ def latest_versions(versions: DataFrame, key: str, precedence: Sequence[str]) ->
     """
     keyed = versions.where(F.isnotnull(key))
     return keyed.groupBy(key).agg(F.max(F.struct(*precedence)).alias("latest")).select(key, "latest.*")
-
-
-def upsert(current: DataFrame, updates: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
-    """Apply ``updates`` to ``current``. Only the keys that have an update are compared."""
-    updated = updates.select(key)
-    contested = current.join(updated, key, "left_semi").unionByName(updates)
-    return current.join(updated, key, "left_anti").unionByName(latest_versions(contested, key, precedence))

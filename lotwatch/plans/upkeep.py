@@ -1,11 +1,12 @@
 """Applying new records to the tables of a store, for batch and streaming jobs alike.
 
-These functions write but do not commit, so a job publishes all its changes together.
+Each function looks up the stored rows of the keys that the records touch, and writes only those keys
+anew. They do not commit, so a job publishes all its changes together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.feeds import Feed, Feeds
@@ -13,20 +14,15 @@ from lotwatch.functions.grid import CELL, Grid
 from lotwatch.operators import episodes
 from lotwatch.operators.features import combine_totals, feature_table
 from lotwatch.operators.maps import TILE
-from lotwatch.operators.versions import latest_versions, upsert
+from lotwatch.operators.versions import latest_versions
 from lotwatch.sources.deliveries import Deliveries, of_feeds, parse_texts
-from lotwatch.sources.store import Store, shards_of
+from lotwatch.sources.store import Store
 
 # The version of a ticket that is greatest in this order is the current one.
 TICKET_PRECEDENCE = ("recorded_at", "judgment_amt", "fine_amt", "payment_status", "violation_address")
 
-# Neighbouring keys share a shard, as an update tends to be about recent tickets or a few streets.
-MAX_SHARDS = 1024
-TICKETS_PER_BLOCK = 1 << 20
-HALF_CELLS_PER_BAND = 512
-
-# Up to this many new files are named to the scan one by one, and more by the range of their ids.
-MAX_LISTED_FILES = 1000
+# Up to this many numbers are named to a scan one by one, and more by their range.
+MAX_LISTED_NUMBERS = 1000
 
 
 def claim_new_records(store: Store, deliveries: Deliveries, feeds: Sequence[Feed]) -> Feeds:
@@ -35,38 +31,34 @@ def claim_new_records(store: Store, deliveries: Deliveries, feeds: Sequence[Feed
     files = of_feeds(deliveries.files(), feeds)
     first_run = "applied_files" not in store
     unapplied = files if first_run else files.join(store.read("applied_files"), key, "left_anti")
-    claimed = store.append("applied_files", unapplied, shard=F.lit(0))
-    texts = deliveries.texts() if first_run else deliveries.texts(_condition_for(claimed))
+    claimed = store.append("applied_files", unapplied)
+    texts = deliveries.texts() if first_run else deliveries.texts().where(_condition_for(claimed, "file_id"))
     return parse_texts(texts.join(claimed, key, "left_semi"), feeds)
 
 
 def merge_tickets(store: Store, versions: DataFrame) -> None:
     """Upsert raw violations into ``tickets``. An older version never replaces a newer one."""
-    store.merge(
-        "tickets",
-        latest_versions(versions, "ticket_id", TICKET_PRECEDENCE),
-        _shard("ticket_id", TICKETS_PER_BLOCK),
-        lambda current, updates: upsert(current, updates, "ticket_id", TICKET_PRECEDENCE),
-    )
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, "ticket_id", TICKET_PRECEDENCE)
+
+    _merge(store, "tickets", latest(versions), ["ticket_id"], latest)
 
 
-def add_totals(store: Store, new_totals: DataFrame, flags: Sequence[str] = ()) -> list[str]:
-    """Add to the stored ``totals`` per building, and return the shards that changed.
+def add_totals(store: Store, new_totals: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
+    """Add to the stored ``totals`` per building, and return those that changed.
 
     Totals are kept for buildings outside the study too, since a later ticket may bring one in.
     ``flags`` are further columns that stay true once they were true in any addition.
     """
+    either = [F.bool_or(flag).alias(flag) for flag in flags]
+    return _merge(store, "totals", new_totals, CELL, lambda parts: combine_totals(parts, *either))
 
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return combine_totals(stored.unionByName(new), *(F.bool_or(flag).alias(flag) for flag in flags))
 
-    return store.merge("totals", new_totals, _band(), add)
-
-
-def derive_features(store: Store, changed: Sequence[str], grid: Grid, flags: Sequence[str] = ()) -> None:
-    """Bring ``features`` up to date with the ``changed`` shards of ``totals``, or build it from all."""
-    outdated = store.read("totals", changed if "features" in store else None)
-    store.replace_shards("features", feature_table(outdated, grid, *CELL, *flags), _band(), changed)
+def derive_features(store: Store, changed: DataFrame, grid: Grid, flags: Sequence[str] = ()) -> None:
+    """Bring ``features`` up to date with the ``changed`` rows of ``totals``, or build it from all."""
+    outdated = changed if "features" in store else store.read("totals")
+    store.upsert("features", feature_table(outdated, grid, *CELL, *flags), CELL)
 
 
 def add_sightings(store: Store, violations: DataFrame) -> None:
@@ -74,39 +66,36 @@ def add_sightings(store: Store, violations: DataFrame) -> None:
 
     Of the history, only earlier sightings of the tickets that just arrived are looked at again.
     """
-    block = _shard("record_id", TICKETS_PER_BLOCK)
-    if "sightings" in store:
-        arrived = store.stage("sightings", episodes.sightings(violations))
-        changes = episodes.tally_changes(store.read("sightings", shards_of(arrived, block)), arrived)
-        store.append("sightings", arrived, block)
+    known = store.read("sightings") if "sightings" in store else None
+    arrived = store.append("sightings", episodes.sightings(violations).sortWithinPartitions("record_id"))
+    if known is None:
+        changes = episodes.tallies(arrived)
     else:
-        changes = episodes.tallies(store.append("sightings", episodes.sightings(violations), block))
-    changed = store.merge("tallies", changes, _band(), episodes.add_tallies)
-    store.replace_shards("episodes", episodes.episodes(store.read("tallies", changed)), _band(), changed)
+        changes = episodes.tally_changes(known.where(_condition_for(arrived, "record_id")), arrived)
+    changed = _merge(store, "tallies", changes, CELL, episodes.sum_tallies)
+    store.upsert("episodes", episodes.episodes(changed), CELL)
 
 
 def replace_weekly_counts(store: Store, counts: DataFrame) -> None:
     """Store new ``crimes_count`` values in ``crime_map``, in place of those of the same week and tile."""
-    store.merge(
-        "crime_map",
-        counts,
-        _shard("year(week_start)", 1),
-        lambda stored, new: stored.join(new, ["week_start", *TILE], "left_anti").unionByName(new),
-    )
-
-
-def _condition_for(files: DataFrame) -> str:
-    """A condition on ``file_id`` that all these files meet, and that lets a scan skip the old ones."""
-    ids = [str(file.file_id) for file in files.take(MAX_LISTED_FILES + 1)]
-    if len(ids) <= MAX_LISTED_FILES:
-        return f"file_id IN ({', '.join(ids)})" if ids else "false"
-    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
-    return f"file_id BETWEEN {first} AND {last}"
-
-
-def _band() -> Column:
-    return _shard("cell_y", HALF_CELLS_PER_BAND)
-
-
-def _shard(key: str, block: int) -> Column:
-    return F.expr(f"coalesce(pmod({key} DIV {block}, {MAX_SHARDS}), 0)")
+    store.upsert("crime_map", counts, ["week_start", *TILE])
+
+
+def _merge(
+    store: Store, table: str, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Combine ``changes`` with the stored rows of their keys, and store and return the outcome."""
+    if table in store:
+        changes = store.stage(table, changes)
+        stored = store.read(table).where(_condition_for(changes, key[0])).join(changes, list(key), "left_semi")
+        changes = combine(stored.unionByName(changes))
+    return store.upsert(table, changes, key)
+
+
+def _condition_for(rows: DataFrame, column: str) -> str:
+    """A condition that all these rows' numbers in ``column`` meet, and that lets a scan skip most others."""
+    numbers = [str(number) for (number,) in rows.select(column).dropna().take(MAX_LISTED_NUMBERS + 1)]
+    if len(numbers) <= MAX_LISTED_NUMBERS:
+        return f"{column} IN ({', '.join(numbers)})" if numbers else "false"
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return f"{column} BETWEEN {first} AND {last}"

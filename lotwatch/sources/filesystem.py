@@ -32,6 +32,10 @@ class Location:
         """Whether this existing path is a file rather than a folder."""
         return self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names inside this folder, sorted; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

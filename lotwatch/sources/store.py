@@ -4,36 +4,37 @@ Overwriting a folder destroys the old rows before the new ones exist. Here every
 folder, ``<root>/<table>/<version>``, and a small commit file then names the folders that are
 current. A job that stops before its commit has changed nothing. Nothing is ever deleted.
 
-A large table is divided into *shards* by a non-null integer expression with a bounded range, so that
-an update reads and rewrites only the shards it touches.
+An update writes only the rows that it changes, as one more *layer* of the table, and a read lets newer
+layers hide the rows that they replace. A layer is rewritten only once the newer ones outweigh it, so a
+table has few layers and each row is written a few times in its life.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwatch.cluster import work_folder
+from lotwatch.operators.frames import union_all
 from lotwatch.sources.filesystem import Location
 
 COMMITS = "_commits"
 
-# A shard that has been appended to more often than this is rewritten as one folder.
-MAX_APPENDS = 32
-
 
 @dataclass
 class _Commit:
-    """What a commit file holds. ``folders`` lists the current folders by table and shard."""
+    """What a commit file holds. ``layers`` has each table's folders with their bytes, the oldest first."""
 
     version: int = 0
     last_batch: int = -1
     settings: str | None = None
     schemas: dict[str, dict] = field(default_factory=dict)
-    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    keys: dict[str, list[str]] = field(default_factory=dict)
+    layers: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
 
 class Store:
@@ -49,12 +50,12 @@ class Store:
         self._state = _Commit(**json.loads((self._root / commits[-1]).read_text())) if commits else _Commit()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state.folders
+        return table in self._state.layers
 
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
-        return sorted(self._state.folders)
+        return sorted(self._state.layers)
 
     @property
     def last_batch(self) -> int:
@@ -67,58 +68,37 @@ class Store:
             raise ValueError(f"{self._root} was built with {self._state.settings}, not with {settings}.")
         self._state.settings = repr(settings)
 
-    def read(self, table: str, shards: Sequence[str] | None = None) -> DataFrame:
-        """The current rows of a table, or of some of its shards."""
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
         if table not in self:
             raise ValueError(f"{self._root} has no table {table!r}, only {self.tables}.")
-        folders = self._state.folders[table]
-        wanted = folders if shards is None else shards
-        return self._scan(table, [folder for shard in wanted for folder in folders.get(shard, [])])
+        return self._current(table, self._state.layers[table])
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of a table that has no shards."""
-        self._state.folders[table] = {"all": [self._write(table, rows, partition_by)]}
-        self._state.schemas[table] = rows.schema.jsonValue()
-
-    def replace_shards(self, table: str, rows: DataFrame, shard: Column, shards: Sequence[str]) -> DataFrame:
-        """Empty the given shards of a table and add ``rows``. Returns those as they were written."""
-        # Rebalancing gathers a small shard into one file and splits a large one over many tasks.
-        folder = self._write(table, rows.withColumn("shard", shard).hint("rebalance", "shard"), ["shard"])
-        parts = [name for name in (self._root / f"{table}/{folder}").names() if name.startswith("shard=")]
-        folders = {name: held for name, held in self._state.folders.get(table, {}).items() if name not in shards}
-        for part in parts:
-            folders.setdefault(part.removeprefix("shard="), []).append(f"{folder}/{part}")
-        self._state.folders[table] = folders
+        """Make ``rows`` the whole content of a table."""
+        self._state.layers[table] = [self._write(table, rows, partition_by)]
         self._state.schemas[table] = rows.schema.jsonValue()
-        return self._scan(table, [f"{folder}/{part}" for part in parts])
 
-    def append(self, table: str, rows: DataFrame, shard: Column) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as they were written."""
-        added = self.replace_shards(table, rows, shard, shards=[])
-        crowded = [name for name, held in self._state.folders[table].items() if len(held) > MAX_APPENDS]
-        if crowded:
-            self.replace_shards(table, self.read(table, crowded), shard, crowded)
-        return added
-
-    def merge(
-        self, table: str, changes: DataFrame, shard: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
-        """Rewrite the shards that ``changes`` fall into as ``combine(their rows, changes)``.
-
-        A table that does not exist yet starts as ``changes``. Returns the shards that changed.
-        """
-        if table not in self:
-            self.append(table, changes, shard)
-            return list(self._state.folders[table])
-        changes = self.stage(table, changes)
-        touched = shards_of(changes, shard)
-        if touched:
-            self.replace_shards(table, combine(self.read(table, touched), changes), shard, touched)
-        return touched
+        return self.upsert(table, rows, key=())
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Let ``rows`` replace all stored rows that have the same non-null ``key``. Returns them as written."""
+        added = self._write(table, _in_order(rows, key))
+        self._state.schemas[table], self._state.keys[table] = rows.schema.jsonValue(), list(key)
+        layers = self._state.layers.setdefault(table, [])
+        layers.append(added)
+        for oldest, (_, size) in enumerate(layers[:-1]):
+            if size < sum(newer for _, newer in layers[oldest + 1 :]):
+                folded = self._current(table, layers[oldest:]).hint("rebalance")
+                layers[oldest:] = [self._write(table, _in_order(folded, key))]
+                break
+        return self._current(table, [added])
 
     def stage(self, table: str, rows: DataFrame) -> DataFrame:
         """Compute an update's input once, into a folder beside the table that is no part of it."""
-        folder = self._write(table, rows, partition_by=())
+        folder, _ = self._write(table, rows)
         return self._spark.read.schema(rows.schema).parquet(f"{self._root}/{table}/{folder}")
 
     def commit(self, batch: int | None = None) -> None:
@@ -134,8 +114,8 @@ class Store:
         Folders of the next version are left out, since a running job may be about to commit them.
         """
         unused = self._commit_files()[:-1]
-        for table, shards in self._state.folders.items():
-            in_use = {folder.partition("/")[0] for folders in shards.values() for folder in folders}
+        for table, layers in self._state.layers.items():
+            in_use = {folder for folder, _ in layers}
             for name in (self._root / table).names():
                 version = name.partition("-")[0]
                 if version.isdigit() and int(version) <= self._state.version and name not in in_use:
@@ -145,15 +125,21 @@ class Store:
     def _commit_files(self) -> list[str]:
         return [f"{COMMITS}/{name}" for name in (self._root / COMMITS).names() if name.endswith(".json")]
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, int]:
         folder = f"{self._state.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{table}/{folder}")
-        return folder
+        return folder, (self._root / f"{table}/{folder}").size()
 
-    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
-        base = f"{self._root}/{table}"
+    def _current(self, table: str, layers: Sequence[tuple[str, int]]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(self._state.schemas[table]))
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        base, *newer = (f"{self._root}/{table}/{folder}" for folder, _ in layers)
+        if not newer or not (key := self._state.keys.get(table)):
+            return reader.parquet(base, *newer)
+        # Only the newer layers are compared among themselves. While they are small, the base is not shuffled.
+        changes = union_all(reader.parquet(path).withColumn("_layer", F.lit(n)) for n, path in enumerate(newer))
+        ranked = changes.withColumn("_newest", F.max("_layer").over(Window.partitionBy(*key)))
+        latest = ranked.where("_layer = _newest").drop("_layer", "_newest")
+        return latest.unionByName(reader.parquet(base).join(changes, key, "left_anti"))
 
 
 def open_store(spark: SparkSession, root: str | None) -> Store:
@@ -161,6 +147,6 @@ def open_store(spark: SparkSession, root: str | None) -> Store:
     return Store(spark, root or work_folder(spark, "store"))
 
 
-def shards_of(rows: DataFrame, shard: Column) -> list[str]:
-    """The shards that ``rows`` fall into."""
-    return [str(name) for (name,) in rows.select(shard).distinct().collect()]
+def _in_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sorted files let a later search for a few keys skip most of their pages."""
+    return rows.sortWithinPartitions(*key) if key else rows

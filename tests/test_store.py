@@ -1,13 +1,13 @@
 """A store changes all at once or not at all."""
 
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.sources import store as store_module
+from lotwatch.operators.frames import small_table
 from lotwatch.sources.store import Store
 from tests.support import rows_of
 
@@ -41,29 +41,34 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, reopen):
     assert ids(reopen().read("a")) == [0, 1]
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, reopen):
-    store, tens = reopen(), F.expr("id DIV 10")
-    store.merge("a", spark.range(0, 30, 5), tens, DataFrame.union)
+def test_an_upsert_leaves_the_files_of_a_large_table_alone(spark, reopen):
+    store = reopen()
+    store.upsert("a", spark.range(50_000).withColumn("age", F.lit(0)), ["id"])
     before = set(store.read("a").inputFiles())
-    assert sorted(store.merge("a", spark.range(11, 42, 30), tens, DataFrame.union)) == ["1", "4"]
-    assert ids(store.read("a")) == [0, 5, 10, 11, 15, 20, 25, 41]
-    assert {Path(file).parent.name for file in before & set(store.read("a").inputFiles())} == {"shard=0", "shard=2"}
+    store.upsert("a", spark.range(49_990, 50_010).withColumn("age", F.lit(1)), ["id"])
+    store.upsert("a", spark.range(49_995, 49_996).withColumn("age", F.lit(2)), ["id"])
+    store.commit()
+    assert rows_of(reopen().read("a").groupBy("age").count()) == [(0, 49_990), (1, 19), (2, 1)]
+    assert before < set(reopen().read("a").inputFiles())
 
 
-def test_a_merge_can_empty_a_shard(spark, reopen):
-    store, tens = reopen(), F.expr("id DIV 10")
-    store.merge("a", spark.range(9, 11), tens, DataFrame.subtract)
-    store.merge("a", spark.range(10, 11), tens, DataFrame.subtract)
-    assert ids(store.read("a")) == [9]
+def test_an_upsert_replaces_all_rows_of_a_key_however_layers_are_folded(spark, reopen):
+    chance, store, expected = random.Random(0), reopen(), {}
+    for turn in range(7):
+        changes = {key: [(key, turn)] * chance.randint(1, 3) for key in chance.sample(range(8), 3)}
+        rows = sorted(row for group in changes.values() for row in group)
+        table = small_table(spark, [{"id": key, "turn": turn} for key, _ in rows], "id int, turn int")
+        assert rows_of(store.upsert("a", table, ["id"])) == rows
+        expected |= changes
+        assert rows_of(store.read("a")) == sorted(row for group in expected.values() for row in group)
 
 
-def test_many_appends_are_folded_together(spark, reopen, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_APPENDS", 2)
+def test_many_appends_are_folded_together(spark, reopen):
     store = reopen()
-    for number in range(4):
-        assert ids(store.append("a", spark.range(number, number + 1), F.lit(0))) == [number]
-    assert ids(store.read("a")) == [0, 1, 2, 3]
-    assert len(store.read("a").inputFiles()) == 2
+    for number in range(9):
+        assert ids(store.append("a", spark.range(number, number + 1, numPartitions=1))) == [number]
+    assert ids(store.read("a")) == list(range(9))
+    assert len(store.read("a").inputFiles()) <= 3
 
 
 def test_a_writer_that_was_overtaken_cannot_commit(spark, reopen):
