@@ -18,7 +18,7 @@ def amount(text: str) -> str:
 
 def axis(address: str, piece: int) -> str:
     """SQL for the latitude (piece 1) or longitude (piece 2) in an address."""
-    group = rf"regexp_extract({address}, '\([^\r\n]*?\)')"
+    group = rf"regexp_extract({address}, '\([^\r\n\x85\x{{2028}}\x{{2029}}]*?\)')"
     return number(f"string_split(regexp_replace({group}, '[()]', '', 'g'), ',')[{piece}]")
 
 

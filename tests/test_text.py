@@ -62,6 +62,7 @@ def test_a_point_comes_from_the_first_group_that_closes_on_its_line(read):
         "1 A St (SIDE\n(42.3, -83.1) (1.0, 2.0)": (True, 42.3, -83.1, False),
         "1 A St (SIDE\b(42.3, -83.1)": (True, None, -83.1, True),
         "1 A St (REAR)\n(42.3, -83.1)": (True, None, None, True),
+        **{f"1 A St (RE{end}AR) (42.3, -83.1)": (True, 42.3, -83.1, False) for end in "\n\r\x85\u2028\u2029"},
         "(42.3,\n-83.1)": (True, None, None, False),
         "(42.3)": (False, 42.3, None, True),
         "()": (False, None, None, True),
