@@ -18,6 +18,7 @@ from lotwatch.plans import (
     quality,
     spatial,
     steps,
+    timing,
 )
 from lotwatch.streaming import jobs as streams
 
@@ -29,6 +30,7 @@ JOB_MODULES = (
     maps,
     buildings,
     spatial,
+    timing,
     estimates,
     diagnostics,
     modelling,

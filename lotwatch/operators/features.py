@@ -32,6 +32,9 @@ FEATURES = (
 # Calls and crimes are often placed in the street, so they alone do not make a building.
 IN_STUDY = "violations_count > 0 OR demolition_count > 0"
 
+# The buildings of a forecast. Neither their features nor their mere presence give their labels away.
+IN_FORECAST = "violations_count > 0 AND NOT earlier_permit"
+
 # Each total: how it is computed from incidents, and the aggregate that combines two of them.
 _TOTALS = {
     **{feed.count_column: (f"count_if(feed = '{feed.name}')", "sum") for feed in FEEDS},
@@ -76,14 +79,12 @@ def feature_table(building_totals: DataFrame, grid: Grid, *keep: str) -> DataFra
 
 
 def totals_as_of(incidents: DataFrame, cutoff: datetime) -> DataFrame:
-    """Totals of what had both happened and been entered before ``cutoff``, and of later permits.
+    """Totals of what had both happened and been entered before ``cutoff``, and of permits of any date.
 
-    Only buildings with a known violation and no earlier permit remain, so that neither a feature
-    nor a building's mere presence gives its label away. Undated records are ignored.
+    ``earlier_permit`` says whether a permit was issued before the cutoff. Undated records are ignored.
     """
     moment = f"TIMESTAMP_NTZ '{cutoff.isoformat(' ')}'"
     is_permit = f"feed = '{PERMITS.name}'"
     known = f"event_time < {moment} AND recorded_at < {moment}"
     relevant = incidents.where(f"if({is_permit}, event_time IS NOT NULL, {known})")
-    buildings = totals(relevant, F.expr(f"bool_or({is_permit} AND event_time < {moment}) AS earlier_permit"))
-    return buildings.where("violations_count > 0 AND NOT earlier_permit").drop("earlier_permit")
+    return totals(relevant, F.expr(f"bool_or({is_permit} AND event_time < {moment}) AS earlier_permit"))

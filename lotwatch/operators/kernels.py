@@ -32,6 +32,30 @@ def sum_surroundings(tile: pa.Table, measures: Sequence[str], reach: int) -> pa.
     return result
 
 
+def count_before_and_after(tile: pa.Table, reach: int, ring_reach: int, days: int) -> pa.Table:
+    """The tile's sites, each with the summed ``count`` near it and in the ring, before and after its ``day``."""
+    # In the order of these keys, the days of one building lie together, with room for a period on both ends.
+    places = np.stack([tile[axis].to_numpy() for axis in ("u", "v", "day")])
+    u, v, day = places - places.min(axis=1, keepdims=True)
+    line, calendar = v.max() + 2 * ring_reach + 1, day.max() + 2 * days + 2
+    keys = (u * line + v) * calendar + day
+    order = np.argsort(keys)
+    below = np.concatenate([[0], tile["count"].to_numpy()[order].cumsum()])
+
+    sites = np.flatnonzero(tile["is_site"].to_numpy())
+    steps = np.mgrid[-ring_reach : ring_reach + 1, -ring_reach : ring_reach + 1].reshape(2, -1)
+    is_near = np.abs(steps).max(axis=0) <= reach
+    around = keys[sites, None] + (steps[0] * line + steps[1]) * calendar
+    until = below[keys[order].searchsorted(around[..., None] + [-days, 0, 1, days + 1])]
+
+    result = tile.take(sites)
+    for zone, chosen in (("near", is_near), ("ring", ~is_near)):
+        before, _, after = np.diff(until[:, chosen].sum(axis=1)).T
+        result = result.append_column(f"{zone}_before", pa.array(before))
+        result = result.append_column(f"{zone}_after", pa.array(after))
+    return result
+
+
 def label_pieces(tile: pa.Table, reach: int) -> pa.Table:
     """One row per building and ``piece`` within ``reach`` of it, or with a null piece if none is.
 

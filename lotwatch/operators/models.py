@@ -1,6 +1,8 @@
 """The demolition classifiers: their input, their settings, and what they say once fitted."""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass, fields
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -11,10 +13,10 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.cluster import checkpointed
+from lotwatch.cluster import checkpointed, concurrently
 from lotwatch.operators.features import FEATURES
 from lotwatch.operators.sampling import SEED
 
@@ -41,6 +43,11 @@ def examples(feature_table: DataFrame, *keep: str) -> DataFrame:
     return packed.selectExpr("building AS id", "features", "label", *keep).withMetadata("label", _BINARY)
 
 
+def with_wider_features(examples: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add a second vector, of the usual features followed by ``columns``."""
+    return VectorAssembler(inputCols=["features", *columns], outputCol=name).transform(examples)
+
+
 def pinned(examples: DataFrame) -> DataFrame:
     """Store examples for the many passes of training.
 
@@ -71,6 +78,36 @@ def plain_scores(transformed: DataFrame) -> DataFrame:
     return predicted.drop("features", "rawPrediction")
 
 
+@dataclass(frozen=True)
+class ModelPair:
+    """The two fitted models of a study, which are kept in the subfolders ``logistic`` and ``forest`` of one folder."""
+
+    logistic: LogisticRegressionModel
+    forest: RandomForestClassificationModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ModelPair":
+        """The models that :meth:`save` wrote."""
+        return cls(*concurrently(spark, lambda model: model.type.load(f"{folder}/{model.name}"), fields(cls)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write both models. It is an error if the folder holds them already."""
+        concurrently(spark, lambda name: getattr(self, name).save(f"{folder}/{name}"), vars(self))
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Per ``building``: its label, the regression's log-odds, and each model's probability of label 1."""
+        by_forest = self.forest.transform(examples).select(
+            "id", "features", "label", vector_to_array("probability")[1].alias("forest_probability")
+        )
+        return plain_scores(self.logistic.transform(by_forest)).selectExpr(
+            "id AS building",
+            "label",
+            "raw_score AS logistic_score",
+            "probability AS logistic_probability",
+            "forest_probability",
+        )
+
+
 def index_labels(rows: DataFrame) -> DataFrame:
     """Add ``indexed_label``, which numbers the labels from the commonest down; ties by label."""
     rows = checkpointed(rows)

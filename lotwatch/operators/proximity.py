@@ -1,8 +1,9 @@
 """Questions about the buildings around a building, answered exactly and without forming pairs.
 
-Every input has one row per building. Spark cuts the map into tiles and gives each tile the few
-outside buildings that can matter to it; a task then solves the tile on arrays. A tile has a fixed
-number of cells, so its size is bounded however many records stand behind its buildings.
+Every input has one row per building, or per building and day. Spark cuts the map into tiles and gives
+each tile the few outside buildings that can matter to it; a task then solves the tile on arrays. A
+tile has a fixed number of cells, so its size is bounded however many records stand behind its
+buildings.
 
 Turned by 45 degrees, the centres of both grids form one square lattice ``(u, v)``, on which
 everything within a Manhattan distance of ``reach`` cell widths is a square.
@@ -24,6 +25,9 @@ from lotwatch.operators.components import connected_components
 TILE_SIDE = 512
 STRIP_CELLS = 250_000
 
+# Where a cell has a row for each day, tiles are smaller.
+DATED_TILE_SIDE = 64
+
 _TILE = ("tile_u", "tile_v")
 _TILE_COLUMNS = (*_TILE, "u", "v", "at_home", "on_seam")
 
@@ -37,6 +41,24 @@ def sum_surroundings(
     return _per_tile(tiles, added, kernels.sum_surroundings, measures, reach).drop(*_TILE_COLUMNS)
 
 
+def count_before_and_after(
+    sites: DataFrame, events: DataFrame, reach: int, ring_reach: int, days: int, tile_side: int = DATED_TILE_SIDE
+) -> DataFrame:
+    """Per site, which is a cell and a ``day``: the events of the ``days`` before and after it, but not of that day.
+
+    ``events`` has a ``count`` per cell and ``day``. ``near_before`` and ``near_after`` sum those within
+    ``reach``, and ``ring_before`` and ``ring_after`` those beyond it and within ``ring_reach``.
+    """
+    if ring_reach < reach:
+        raise ValueError("The ring cannot end inside the near zone.")
+    seekers = checkpointed(_tiles(sites.selectExpr(*CELL, "day", "0L AS count", "true AS is_site"), 0, tile_side))
+    offers = _tiles(events.selectExpr(*CELL, "day", "count", "false AS is_site"), ring_reach, tile_side)
+    tiles = seekers.unionByName(offers.join(seekers.select(*_TILE).distinct(), list(_TILE), "left_semi"))
+    added = "near_before bigint, near_after bigint, ring_before bigint, ring_after bigint"
+    counted = _per_tile(tiles, added, kernels.count_before_and_after, reach, ring_reach, days)
+    return counted.drop("count", "is_site", *_TILE_COLUMNS)
+
+
 def connected_areas(buildings: DataFrame, reach: int, tile_side: int = TILE_SIDE) -> DataFrame:
     """Add ``area`` to rows that have a cell, a ``building`` name and an ``is_core`` flag.
 

@@ -76,11 +76,15 @@ class Results:
 
 
 class Experiment:
-    """Examples with a ``fold`` each, stored once for all the models that are tried on them."""
+    """Examples with a ``fold`` each, stored once for all the models that are tried on them.
+
+    ``fitted`` keeps those models, by their name and the fold that they scored.
+    """
 
     def __init__(self, examples: DataFrame) -> None:
-        self._examples = models.pinned(examples)
-        self._census = self._examples.groupBy("fold", "label").count().collect()
+        self.examples = models.pinned(examples)
+        self.fitted: dict[tuple[str, int], models.Model] = {}
+        self._census = self.examples.groupBy("fold", "label").count().collect()
         models.require_both_labels({label for fold, label, _ in self._census if fold != HOLDOUT})
 
     def count(self, folds: Collection[int] = (*FOLDS, HOLDOUT), labels: Collection[float] = (0.0, 1.0)) -> int:
@@ -96,9 +100,10 @@ class Experiment:
 
         def fit_and_apply(task: tuple[str, int]) -> DataFrame:
             name, fold = task
-            model = classifiers[name].copy().fit(self._examples.where(f"fold NOT IN ({fold}, {HOLDOUT})"))
-            return model.transform(self._examples.where(f"fold = {fold}")).withColumn("model", F.lit(name))
+            model = classifiers[name].copy().fit(self.examples.where(f"fold NOT IN ({fold}, {HOLDOUT})"))
+            self.fitted[name, fold] = model
+            return model.transform(self.examples.where(f"fold = {fold}")).withColumn("model", F.lit(name))
 
-        with cached(self._examples):
-            applied = concurrently(self._examples.sparkSession, fit_and_apply, product(classifiers, usable))
+        with cached(self.examples):
+            applied = concurrently(self.examples.sparkSession, fit_and_apply, product(classifiers, usable))
             return checkpointed(models.plain_scores(union_all(applied)))

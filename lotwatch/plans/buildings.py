@@ -11,9 +11,10 @@ from lotwatch.city import CITY, City
 from lotwatch.feeds import CALLS, CRIMES, FEEDS, PERMITS, VIOLATIONS
 from lotwatch.functions.geo import GLOBE, MAILING_POINT, POINT, haversine_metres
 from lotwatch.functions.grid import BUILDING, CELL
-from lotwatch.operators.cleaning import extract_point, within_box
-from lotwatch.operators.features import IN_STUDY, feature_table, totals, totals_as_of
+from lotwatch.operators.cleaning import extract_point, locate, within_box
+from lotwatch.operators.features import IN_FORECAST, IN_STUDY, feature_table, totals, totals_as_of
 from lotwatch.operators.frames import for_every
+from lotwatch.operators.geocoding import recover_cells
 from lotwatch.operators.incidents import incident_points
 from lotwatch.operators.snapping import snap, snap_at_widths
 from lotwatch.operators.summaries import frequencies
@@ -35,7 +36,7 @@ def building_features(spark: SparkSession, data_dir: str, city: City = CITY) ->
 
 def features_as_of(spark: SparkSession, data_dir: str, city: City = CITY, cutoff: datetime = CUTOFF) -> DataFrame:
     """The feature table as it was known at a cutoff, labelled by the permits issued from then on."""
-    return feature_table(totals_as_of(read_incidents(spark, data_dir, city), cutoff), city.grid)
+    return feature_table(totals_as_of(read_incidents(spark, data_dir, city), cutoff).where(IN_FORECAST), city.grid)
 
 
 def building_keys(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:
@@ -117,6 +118,26 @@ def scattered_addresses(spark: SparkSession, data_dir: str, city: City = CITY) -
     return addresses.where("buildings > 1")
 
 
+def recover_ticket_buildings(
+    spark: SparkSession, data_dir: str, city: City = CITY, max_addresses: int = 20
+) -> DataFrame:
+    """Give tickets without a usable point the building that most tickets with their street address have.
+
+    A building with more than ``max_addresses`` addresses is the geocoder's fallback, and no usable point.
+    ``status`` is ``located``, ``recovered``, ``ambiguous`` (no building has a majority) or ``unmatched``.
+    """
+    tickets = locate(read_feed(spark, data_dir, VIOLATIONS), VIOLATIONS)
+    in_box = tickets.withColumns({axis: F.when(city.box.contains(*POINT), F.col(axis)) for axis in POINT})
+    number, street = F.col("violation_street_number"), F.lower(F.trim("violation_street_name"))
+    sited = snap(in_box, city.grid).select(
+        "ticket_id",
+        F.when((number != 0) & (street != ""), F.struct(number, street.alias("street"))).alias("address"),
+        F.when(F.isnotnull(POINT[0]), F.struct(*CELL)).alias("cell"),
+    )
+    recovered = recover_cells(sited, max_addresses).select("*", "cell.*")
+    return recovered.select("ticket_id", "at_fallback", "status", city.grid.name().alias("building"))
+
+
 def owner_distance(spark: SparkSession, data_dir: str, city: City = CITY, absentee_metres: int = 1000) -> DataFrame:
     """Per building: how far from the site its tickets are mailed, which points to absent owners."""
     tickets = within_box(read_feed(spark, data_dir, VIOLATIONS), VIOLATIONS, city.box)

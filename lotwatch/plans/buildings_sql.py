@@ -66,3 +66,22 @@ SELECT building, count(*) AS violations_count, count(metres) AS measured_count,
     count(*) FILTER (metres > 1000) AS absentee_count,
     avg(metres) AS mean_metres, max(metres) AS max_metres
 FROM distances GROUP BY building"""
+
+RECOVER_TICKET_BUILDINGS = f"""{WITH_STAGES},
+addressed AS (
+    SELECT ticket_id, lat, lng,
+        nullif(violation_street_number, 0) || ' ' || nullif(lower(trim(violation_street_name, ' ')), '') AS address
+    FROM all_tickets),
+sited AS (
+    SELECT ticket_id, address, {BUILDING_NAME} AS own FROM {snapped(f"(FROM addressed WHERE {IN_BOX})")}
+    UNION ALL SELECT ticket_id, address, NULL FROM addressed WHERE ({IN_BOX}) IS NOT TRUE),
+judged AS (
+    SELECT *, own IS NOT NULL AND NOT at_fallback AS located FROM (
+        SELECT *, own IS NOT NULL AND count(DISTINCT address) OVER (PARTITION BY own) > 20 AS at_fallback FROM sited)),
+votes AS (SELECT address, own, count(*) AS votes FROM judged WHERE located GROUP BY ALL),
+majorities AS (SELECT address, own AS majority FROM votes QUALIFY votes > sum(votes) OVER (PARTITION BY address) / 2)
+SELECT ticket_id, at_fallback,
+    CASE WHEN located THEN 'located' WHEN majority IS NOT NULL THEN 'recovered'
+        WHEN address IN (SELECT address FROM votes) THEN 'ambiguous' ELSE 'unmatched' END AS status,
+    if(located, own, majority) AS building
+FROM judged LEFT JOIN majorities USING (address)"""

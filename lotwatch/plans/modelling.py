@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from lotwatch.city import CITY, City
 from lotwatch.cluster import checkpointed, work_folder
 from lotwatch.operators import metrics, models, validation
-from lotwatch.operators.frames import small_table
+from lotwatch.operators.features import IN_FORECAST, feature_table, totals_as_of
+from lotwatch.operators.frames import small_table, union_all
 from lotwatch.operators.maps import TILE, with_tile
+from lotwatch.operators.models import ModelPair
+from lotwatch.operators.neighbourhoods import NEIGHBOURHOOD, with_neighbourhood
 from lotwatch.operators.ordering import number_rows
 from lotwatch.operators.sampling import SEED
 from lotwatch.operators.validation import FOLDS, HOLDOUT, Experiment, Results
 from lotwatch.plans.buildings import CUTOFF, features_as_of
-from lotwatch.plans.inputs import read_features
+from lotwatch.plans.inputs import read_features, read_incidents
+from lotwatch.plans.maintenance import refresh_building_features
 from lotwatch.sources.store import open_store
 
 _log = logging.getLogger(__name__)
 
+_CENTRE = ("building_lat", "building_lng")
 _REPORT_SCHEMA = (
     "model string, buildings bigint, demolished bigint, train_rows bigint, test_rows bigint, auc double, "
     "true_neg bigint, false_pos bigint, false_neg bigint, true_pos bigint, cross_validated_auc double"
@@ -31,15 +36,21 @@ _REPORT_SCHEMA = (
 
 
 def demolition_study(
-    spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    city: City = CITY,
+    seed: int = SEED,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The whole study: from the raw feeds to each classifier's held-out AUC and confusion counts.
 
     The feeds may be tables or delimited files. Both classifiers share one feature table and one split.
     Each is cross-validated on the training side, then refitted on all of it. The stored ``report``
-    also has the cross-validated AUC.
+    also has the cross-validated AUC. Both tested models are saved if a new ``model_dir`` is given.
     """
-    report, _ = _run_study(spark, data_dir, city, _standard_classifiers(seed), seed, out_dir)
+    experiment = _random_experiment(spark, data_dir, city, seed)
+    report, _ = _run_study(experiment, _standard_classifiers(seed), out_dir, model_dir)
     return report.drop("cross_validated_auc")
 
 
@@ -47,7 +58,8 @@ def logistic_holdout_scores(
     spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED, out_dir: str | None = None
 ) -> DataFrame:
     """The study for the logistic regression alone: store its ``report`` and return the held-out scores."""
-    _, scores = _run_study(spark, data_dir, city, {"logistic": models.logistic()}, seed, out_dir)
+    experiment = _random_experiment(spark, data_dir, city, seed)
+    _, scores = _run_study(experiment, {"logistic": models.logistic()}, out_dir)
     return scores.select("id", "label", "raw_score", "probability", "prediction")
 
 
@@ -55,7 +67,8 @@ def forest_holdout_scores(
     spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED, out_dir: str | None = None
 ) -> DataFrame:
     """The study for the random forest alone: store its ``report`` and return the held-out scores."""
-    _, scores = _run_study(spark, data_dir, city, {"forest": models.forest(seed=seed)}, seed, out_dir)
+    experiment = _random_experiment(spark, data_dir, city, seed)
+    _, scores = _run_study(experiment, {"forest": models.forest(seed=seed)}, out_dir)
     return scores.select("id", "label", "probability", "prediction")
 
 
@@ -136,15 +149,42 @@ def spatial_cross_validation(
 
     Random folds put next-door neighbours on both sides, which flatters a model that knows locations.
     """
-    tiled = with_tile(read_features(spark, data_dir, city), zoom, ("building_lat", "building_lng"))
-    examples = checkpointed(models.examples(tiled, *TILE))
-    experiment = Experiment(validation.with_grouped_folds(examples, TILE, seed))
-    if any(experiment.count([fold]) == experiment.count() for fold in FOLDS):
-        raise ValueError("All buildings lie in one tile; choose a higher zoom.")
-    scores = experiment.scores({"forest": models.forest(seed=seed)}, FOLDS)
+    tiled = with_tile(read_features(spark, data_dir, city), zoom, _CENTRE)
+    scores = _tiled_experiment(models.examples(tiled, *TILE), seed).scores({"forest": models.forest(seed=seed)}, FOLDS)
     return scores.select("id", "label", *TILE, "fold", "probability")
 
 
+def neighbourhood_study(
+    spark: SparkSession,
+    data_dir: str,
+    city: City = CITY,
+    seed: int = SEED,
+    cutoff: datetime = CUTOFF,
+    radius: str = "0.0005",
+    zoom: int = 2,
+) -> DataFrame:
+    """Whether what was known about a building's neighbours at a cutoff improves the forecast of its demolition.
+
+    Two like forests score every building without having seen its map tile: ``own`` from the building's
+    features, and ``near`` from its neighbourhood counts as well. Every row repeats both overall AUCs.
+    """
+    known = totals_as_of(read_incidents(spark, data_dir, city), cutoff)
+    around = with_neighbourhood(known, "earlier_permit", city.grid.cells_within(radius)).where(IN_FORECAST)
+    tiled = with_tile(feature_table(around, city.grid, *NEIGHBOURHOOD), zoom, _CENTRE)
+    examples = models.with_wider_features(models.examples(tiled, *TILE, *NEIGHBOURHOOD), NEIGHBOURHOOD, "near_features")
+    experiment = _tiled_experiment(examples, seed)
+    for fold in FOLDS:
+        models.require_both_labels({label for label in (0.0, 1.0) if experiment.count(set(FOLDS) - {fold}, [label])})
+
+    forests = {"own": models.forest(seed=seed), "near": models.forest(seed=seed).setFeaturesCol("near_features")}
+    scores = experiment.scores(forests, FOLDS)
+    areas = dict(metrics.roc_auc(scores, "probability", ["model"]).select("model", "auc").collect())
+    return scores.groupBy(F.col("id").alias("building"), "label", *TILE, "fold", *NEIGHBOURHOOD).agg(
+        *(F.expr(f"max(if(model = '{name}', probability, NULL)) AS {name}_probability") for name in forests),
+        *(F.lit(areas[name]).alias(f"{name}_auc") for name in forests),
+    )
+
+
 def demolition_forecast(
     spark: SparkSession, data_dir: str, city: City = CITY, seed: int = SEED, cutoff: datetime = CUTOFF
 ) -> DataFrame:
@@ -198,6 +238,37 @@ def rank_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, ci
     return _ranked(_read_examples(spark, data_dir, city), model_dir)
 
 
+def score_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    city: City = CITY,
+    seed: int = SEED,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Run the study, save both models, and have the reloaded ones score the buildings that deliveries touch.
+
+    The models learn from the four tables alone. The ``holdout`` batch has the held-out buildings, on which
+    the reloaded models must repeat the study's scores, and the ``delivered`` batch the touched ones.
+    """
+    experiment, model_dir = _random_experiment(spark, data_dir, city, seed), model_dir or work_folder(spark, "models")
+    _, tested = _run_study(experiment, _standard_classifiers(seed), out_dir, model_dir)
+    saved = ModelPair.load(spark, model_dir)
+    held_out = checkpointed(saved.score(experiment.examples.where(f"fold = {HOLDOUT}")))
+    by_model = "stack(2, 'logistic', logistic_probability, 'forest', forest_probability)"
+    if not tested.select("id", "model", "probability").exceptAll(held_out.selectExpr("building", by_model)).isEmpty():
+        raise RuntimeError(f"The models in {model_dir} do not repeat the scores of the study.")
+
+    touched = refresh_building_features(spark, data_dir, city, out_dir).where("change_kind != 'same'")
+    batches = {"holdout": held_out, "delivered": saved.score(models.examples(touched))}
+    return union_all(scores.selectExpr(f"'{batch}' AS batch", "*") for batch, scores in batches.items())
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str, model_dir: str, city: City = CITY) -> DataFrame:
+    """Score the buildings of any data folder with the two models that a study saved earlier, without fitting."""
+    return ModelPair.load(spark, model_dir).score(_read_examples(spark, data_dir, city))
+
+
 def _ranked(examples: DataFrame, model_dir: str) -> DataFrame:
     model = RandomForestClassificationModel.load(model_dir)
     scores = checkpointed(models.plain_scores(model.transform(examples)).select("id", "label", "probability"))
@@ -217,16 +288,21 @@ def _random_experiment(spark: SparkSession, data_dir: str, city: City, seed: int
     return Experiment(validation.with_random_folds(_read_examples(spark, data_dir, city), seed))
 
 
+def _tiled_experiment(examples: DataFrame, seed: int) -> Experiment:
+    experiment = Experiment(validation.with_grouped_folds(checkpointed(examples), TILE, seed))
+    if any(experiment.count([fold]) == experiment.count() for fold in FOLDS):
+        raise ValueError("All buildings lie in one tile; choose a higher zoom.")
+    return experiment
+
+
 def _run_study(
-    spark: SparkSession,
-    data_dir: str,
-    city: City,
+    experiment: Experiment,
     classifiers: Mapping[str, models.Classifier],
-    seed: int,
     out_dir: str | None,
+    model_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cross-validate, refit and test the classifiers. Returns the report and the held-out scores."""
-    experiment = _random_experiment(spark, data_dir, city, seed)
+    spark = experiment.examples.sparkSession
     scores = experiment.scores(classifiers, [*FOLDS, HOLDOUT])
     results = Results(scores)
     rows = [
@@ -246,4 +322,6 @@ def _run_study(
     store = open_store(spark, out_dir)
     store.replace("report", report)
     store.commit()
+    if model_dir:
+        ModelPair(**{name: experiment.fitted[name, HOLDOUT] for name in classifiers}).save(spark, model_dir)
     return report, scores.where(f"fold = {HOLDOUT}")

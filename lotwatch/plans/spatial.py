@@ -5,31 +5,20 @@ from pyspark.sql import functions as F
 
 from lotwatch.city import CITY, City
 from lotwatch.cluster import checkpointed
-from lotwatch.feeds import CRIMES, PERMITS
+from lotwatch.feeds import CRIMES, FEEDS, PERMITS
 from lotwatch.functions.grid import CELL
 from lotwatch.operators.features import IN_STUDY
 from lotwatch.operators.joins import lookup_skewed
+from lotwatch.operators.neighbourhoods import NEIGHBOURHOOD, with_neighbourhood
 from lotwatch.operators.proximity import connected_areas, nearest_other, sum_surroundings
 from lotwatch.plans.inputs import LABEL_FEEDS, read_buildings
 
-# What a neighbour adds to each count of a neighbourhood.
-_NEIGHBOUR_MEASURES = {
-    "neighbours": "1L",
-    "near_demolished": "bigint(demolition_count > 0)",
-    "near_violations": "violations_count",
-    "near_calls": "calls_count",
-    "near_crimes": "crimes_count",
-}
-
 
 def neighbourhood_counts(spark: SparkSession, data_dir: str, city: City = CITY, radius: str = "0.0005") -> DataFrame:
     """Per building of the study: the other buildings within a radius, and their records."""
-    buildings = read_buildings(spark, data_dir, city).selectExpr(
-        *CELL, f"({IN_STUDY}) AS in_study", *(f"{value} AS {name}" for name, value in _NEIGHBOUR_MEASURES.items())
-    )
-    around = sum_surroundings(buildings, list(_NEIGHBOUR_MEASURES), city.grid.cells_within(radius))
-    without_own = (F.expr(f"{name}_around - {name} AS {name}") for name in _NEIGHBOUR_MEASURES)
-    return around.where("in_study").select(city.grid.name().alias("building"), *without_own)
+    buildings = read_buildings(spark, data_dir, city).select(*CELL, *(feed.count_column for feed in FEEDS))
+    around = with_neighbourhood(buildings, "demolition_count > 0", city.grid.cells_within(radius))
+    return around.where(IN_STUDY).select(city.grid.name().alias("building"), *NEIGHBOURHOOD)
 
 
 def nearest_demolition(spark: SparkSession, data_dir: str, city: City = CITY) -> DataFrame:

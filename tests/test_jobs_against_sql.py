@@ -15,6 +15,7 @@ from lotwatch.plans import (
     quality_sql,
     spatial_sql,
     steps_sql,
+    timing_sql,
 )
 from lotwatch.streaming import jobs_sql
 from tests.support import assert_matches_sql
@@ -27,6 +28,7 @@ SQL_MODULES = (
     maps_sql,
     buildings_sql,
     spatial_sql,
+    timing_sql,
     diagnostics_sql,
     modelling_sql,
     steps_sql,

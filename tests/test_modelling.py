@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
@@ -12,11 +13,25 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators import models
 from lotwatch.operators.features import FEATURES
+from lotwatch.operators.neighbourhoods import NEIGHBOURHOOD
 from lotwatch.operators.validation import FOLDS, HOLDOUT, Experiment
-from lotwatch.plans import buildings_sql, files_sql, modelling, modelling_sql
+from lotwatch.plans import buildings_sql, files_sql, maintenance_sql, modelling, modelling_sql
 from lotwatch.sources.deliveries import open_deliveries
 from lotwatch.sources.store import Store
-from tests.support import A, B, add_records, is_binomial, pairwise_auc, permit, rows_of, run_sql, ticket
+from tests.support import (
+    BUILDING_A,
+    A,
+    B,
+    add_records,
+    call,
+    crime,
+    is_binomial,
+    pairwise_auc,
+    permit,
+    rows_of,
+    run_sql,
+    ticket,
+)
 
 
 @pytest.fixture(scope="module")
@@ -223,3 +238,43 @@ def test_one_class_is_refused(spark, tmp_path, job):
 def test_one_tile_cannot_be_cross_validated(spark, tmp_path):
     with pytest.raises(ValueError, match="one tile"):
         modelling.spatial_cross_validation(spark, add_records(tmp_path, [ticket(1, A), permit(1, B)]))
+
+
+def test_the_neighbourhood_study_scores_the_forecasts_buildings_tile_by_tile(spark, large_dir):
+    found = modelling.neighbourhood_study(spark, large_dir).collect()
+    _, known = run_sql(large_dir, f"SELECT building, label FROM ({buildings_sql.FEATURES_AS_OF})")
+    assert sorted((row.building, row.label) for row in found) == known
+    folds = {(row.tile_y, row.tile_x): row.fold for row in found}
+    assert all(row.fold == folds[row.tile_y, row.tile_x] for row in found)
+    assert any(row.own_probability != row.near_probability for row in found)
+    for forest in ("own", "near"):
+        (area,) = {row[f"{forest}_auc"] for row in found}
+        assert area == pytest.approx(pairwise_auc([(row[f"{forest}_probability"], row.label) for row in found]))
+        assert area >= 0.72
+
+
+def test_only_what_was_known_at_the_cutoff_makes_a_neighbour(spark, tmp_path):
+    later, sites = datetime(2024, 6, 1), [(42.26 + 0.005 * number, -83.2) for number in range(20)]
+    records = [ticket(1, site) for site in sites] + [permit(1, site, at=later) for site in sites[::2]]
+    beside = [(A[0] + cells / 10_000, A[1]) for cells in range(1, 5)]
+    records += [ticket(2, A), crime(1, A), permit(2, B), call(1, beside[0]), crime(2, beside[0])]
+    records += [permit(3, beside[1], at=later), crime(3, beside[2], recorded_at=later), ticket(3, beside[3], at=None)]
+    found = modelling.neighbourhood_study(spark, add_records(tmp_path, records)).where(F.col("building") == BUILDING_A)
+    assert rows_of(found, *NEIGHBOURHOOD) == [(2, 1, 0, 1, 1)]
+
+
+def test_reloaded_models_repeat_the_study_and_score_the_deliveries(spark, sample_dir, held_out, study, tmp_path):
+    scores = modelling.score_deliveries(spark, sample_dir, model_dir=str(tmp_path)).collect()
+    holdout, delivered = ([row for row in scores if row.batch == batch] for batch in ("holdout", "delivered"))
+    assert sorted((row.building, row.label) for row in holdout) == held_out
+    for model in ("logistic", "forest"):
+        area = pairwise_auc([(row[f"{model}_probability"], row.label) for row in holdout])
+        assert area == pytest.approx(study[model].auc)
+    later = rows_of(modelling.score_with_saved_models(spark, sample_dir, str(tmp_path)))
+    assert {tuple(row)[1:] for row in holdout} < set(later)
+
+    refreshed = f"FROM ({maintenance_sql.REFRESHED_BUILDING_FEATURES}) WHERE change_kind != 'same'"
+    _, touched = run_sql(sample_dir, f"SELECT building, label, {', '.join(FEATURES)} {refreshed}")
+    logistic = models.ModelPair.load(spark, str(tmp_path)).logistic
+    log_odds = {row[:2]: logistic.intercept + logistic.coefficients.dot(row[2:]) for row in touched}
+    assert {(row.building, row.label): row.logistic_score for row in delivered} == pytest.approx(log_odds)
