@@ -19,7 +19,7 @@ from lotwatch.llm.corpus import SLICE_BYTES, broadcast, doc_key, per_text, summe
 from lotwatch.llm.words import Words, slices
 from lotwatch.operators.ordering import number_rows
 
-BUCKET_BITS = 16
+BUCKET_BITS = 14
 
 # How many sightings per bucket the raw model is worth as the target model's prior.
 PRIOR_COUNT = 4.0
@@ -31,11 +31,12 @@ def resample(
     """Draw a ``share`` of ``docs``, rounded to whole rows, favouring texts like those of ``target``.
 
     Both models count every word of every text. Gives per row of ``docs``: ``doc_id``, ``n_words``,
-    ``log_weight`` (natural), ``draw`` (the order of drawing, from 1), ``selected`` and ``doc_key``.
+    ``log_weight`` (natural), ``score`` (the log weight per word, to compare texts of any length),
+    ``draw`` (the order of drawing, from 1), ``selected`` and ``doc_key``.
 
-    A null or empty text has log weight 0, and so has every text if the target is empty. Rows with a
-    null id take part like others. Repeated rows all count and are drawn one after the other. An empty
-    table gives no rows.
+    A null or empty text has log weight and score 0, and so has every text if the target is empty. Rows
+    with a null id take part like others. Repeated rows all count and are drawn one after the other.
+    An empty table gives no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError("The share must be from 0 to 1.")
@@ -53,8 +54,15 @@ def resample(
     gumbel = -F.log(-F.log(uniform(seed, F.col("doc_key"))))
     perturbed = weighed.withColumn("perturbed", F.col("log_weight") + gumbel)
     drawn = number_rows(perturbed, [F.desc("perturbed"), F.asc("doc_key")], "draw")
-    selected = F.col("draw") <= round(share * weighed.count())
-    return drawn.select("doc_key.doc_id", "n_words", "log_weight", "draw", selected.alias("selected"), "doc_key")
+    return drawn.selectExpr(
+        "doc_key.doc_id",
+        "n_words",
+        "log_weight",
+        "log_weight / greatest(n_words, 1) AS score",
+        "draw",
+        f"draw <= {round(share * weighed.count())} AS selected",
+        "doc_key",
+    )
 
 
 def feature_buckets(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:

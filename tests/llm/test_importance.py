@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.llm.corpus import balanced_sample, with_labels
-from lotwatch.llm.importance import PRIOR_COUNT, resample
+from lotwatch.llm.importance import BUCKET_BITS, PRIOR_COUNT, resample
 from lotwatch.llm.queries import quality_selection
 from tests.llm.corpora import ODD_ROWS, corpus, stored_rows
 from tests.support import is_binomial, pairwise_auc, rows_of
@@ -19,7 +19,7 @@ def features(text):
 
 
 def test_weights_are_the_ratio_of_the_two_models(spark):
-    rows, buckets = [(1, "good plain words"), (2, "good words"), (3, "BUY BUY BUY")], 1 << 16
+    rows, buckets = [(1, "good plain words"), (2, "good words"), (3, "BUY BUY BUY")], 1 << BUCKET_BITS
     raw, target = (Counter(feature for _, text in part for feature in features(text)) for part in (rows, rows[:1]))
 
     def log_ratio(feature):
@@ -47,7 +47,7 @@ def test_odd_rows_are_all_ranked(odd_docs):
     drawn = resample(odd_docs, odd_docs.where("doc_id < 9"), 0.5)
     assert Counter(row[0] for row in rows_of(drawn, "doc_id")) == Counter(number for number, _ in ODD_ROWS)
     assert rows_of(drawn, "draw", "selected") == [(draw, draw <= 8) for draw in range(1, len(ODD_ROWS) + 1)]
-    assert rows_of(drawn.where("doc_id IN (1, 2, 3)"), "n_words", "log_weight") == [(0, 0.0)] * 3
+    assert rows_of(drawn.where("doc_id IN (1, 2, 3)"), "n_words", "log_weight", "score") == [(0, 0, 0)] * 3
 
 
 def test_empty_tables(odd_docs, no_docs):
@@ -71,7 +71,9 @@ def test_a_training_sample_is_bounded_and_keeps_a_rare_label_whole(spark):
 def test_the_job_ranks_good_documents_above_junk_without_having_seen_their_labels(spark, large_dir, tmp_path):
     truth = dict(stored_rows(large_dir, "labels", "doc_id", "quality"))
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
-    spark.read.parquet(f"{large_dir}/labels.parquet").where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    shown = spark.read.parquet(f"{large_dir}/labels.parquet").where("doc_id % 4 > 0")
+    shown.write.parquet(f"{tmp_path}/labels.parquet")
     found = rows_of(quality_selection(spark, str(tmp_path)), "doc_id", "draw", "selected")
     assert sum(selected for _, _, selected in found) == round(0.8 * len(found))
-    assert pairwise_auc([(-draw, truth[number]) for number, draw, _ in found if number % 4 == 0 and number in truth]) > 0.8
+    hidden = [(-draw, truth[number]) for number, draw, _ in found if number % 4 == 0 and number in truth]
+    assert pairwise_auc(hidden) > 0.98
