@@ -14,7 +14,7 @@ from lotwatch.functions.text import Text
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 def split_records(body: Text, delimiter: str) -> Column:

@@ -13,7 +13,7 @@ DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 PADDING = r"[\x00-\x20]*+"
 TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 GEOTAG = r"\A[^(]*+\([^,]*+,[^)]*+\)"
-PARENTHESISED = r"\(([^)\n\r\x85  ]*)\)"
+PARENTHESISED = r"\(([^)\n\r\x85\u2028\u2029]*)\)"
 
 # The form in which nearly every point is written. One match of it spares taking the address apart.
 USUAL_POINT = r"\A[^(]*+\((-?[0-9]+\.[0-9]+, -?[0-9]+\.[0-9]+)\)"

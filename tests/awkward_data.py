@@ -43,7 +43,7 @@ ODD_ADDRESSES = [
 ]
 AMOUNTS = ["$50.00", "$300.00", "$612.50", "$1,500.00", "250,00", "-$5", "$.50", "1e3", "＄２５０", "n/a", "", None]
 RATINGS = ["1", "5", "19", "3.7", "-1", "-0.5", " 4 ", "+3", "1e1", "2147483647.9", "2147483648", "five", "", None]
-LABELS = ["A-1", "a-1", "A-1 ", "unknown", "UNKNOWN", "Café", "Café", 'say "hi",\tthen\\\nleave', "", None]
+LABELS = ["A-1", "a-1", "A-1 ", "unknown", "UNKNOWN", "Café", "Cafe\u0301", 'say "hi",\tthen\\\nleave', "", None]
 ODD_TIMES = [None, datetime(1970, 1, 1), datetime(2024, 1, 1), datetime(2023, 3, 12, 2, 30), datetime(1969, 12, 31)]
 
 
