@@ -39,7 +39,7 @@ ODD_ROWS = [
     (None, prose(6, 80)),
     (None, "a text without an id"),
     (None, None),
-    (-9, "École d'été, Straße №5   \x00 中文 😀 𐐀𐐁 é <|endoftext|> it's"),
+    (-9, "École d'été, Straße №5\u00a0\u2028 \x00 中文 😀 𐐀𐐁 e\u0301 <|endoftext|> it's"),
     (10, "12 345 -- !!"),
     (11, "z" * 20_000),
     (12, LONG_TEXT),
@@ -49,8 +49,8 @@ ODD_ROWS = [
 
 def corpus(spark, rows, **more_columns):
     """Rows of id and text, over several partitions."""
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    docs = spark.createDataFrame(pa.table(columns | more_columns)).repartition(3)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, **more_columns})).repartition(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS if name not in more_columns})
 
 

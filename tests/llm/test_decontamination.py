@@ -59,10 +59,8 @@ def test_two_edits_in_ten_words_match_and_three_do_not(spark):
 def test_matches_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     chance = random.Random(0)
     items = [(number, prose(f"item {number}", 5 + 3 * number, "ab")) for number in range(12)]
-    rows = [
-        (number, f"{prose(number, 20, 'ab')} {edited(chance.choice(items)[1], number % 5 * 2, number)} {prose(-number, 9, 'ab')}")
-        for number in range(150)
-    ]
+    quotes = [edited(chance.choice(items)[1], number % 5 * 2, number) for number in range(150)]
+    rows = [(n, f"{prose(n, 20, 'ab')} {quote} {prose(-n, 9, 'ab')}") for n, quote in enumerate(quotes)]
     best = {(doc, item): min(distances(pattern.split(), text.split())) for doc, text in rows for item, pattern in items}
     expected = sorted((*pair, distance) for pair, distance in best.items() if 5 * distance <= 5 + 3 * pair[1])
 
@@ -75,7 +73,8 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     items = [(1, None), (2, ""), (3, "word"), (None, LONG_TEXT[-90:]), (5, prose(7, 20)), (5, prose(7, 20))]
     found = find_contamination(odd_docs, benchmark(spark, items))
     assert Counter(row[0] for row in rows_of(found, "doc_id")) == Counter(number for number, _ in ODD_ROWS)
-    assert rows_of(found.where("contaminated"), "doc_id", "matches.item_id") == [(6, [5]), (12, [None]), (2**63 - 1, [None])]
+    leaks = rows_of(found.where("contaminated"), "doc_id", "matches.item_id")
+    assert leaks == [(6, [5]), (12, [None]), (2**63 - 1, [None])]
 
     kept = drop_contaminated(odd_docs, benchmark(spark, items))
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD_ROWS) - 3
@@ -91,8 +90,10 @@ def test_the_job_flags_all_quotations_and_only_documents_that_share_much_of_an_i
         words = re.findall(r"\w+", text.lower())
         return set(zip(words, words[1:], words[2:]))
 
-    items, docs = (dict(stored_rows(sample_dir, *table, "text")) for table in [("benchmark", "item_id"), ("documents", "doc_id")])
-    leaks = rows_of(benchmark_leaks(spark, sample_dir).where("contaminated"), "doc_id", "item_id", "span_start", "span_end")
+    items = dict(stored_rows(sample_dir, "benchmark", "item_id", "text"))
+    docs = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
+    flagged = benchmark_leaks(spark, sample_dir).where("contaminated")
+    leaks = rows_of(flagged, "doc_id", "item_id", "span_start", "span_end")
     quoting = {number for number, text in docs.items() if any(item in text for item in items.values())}
     assert quoting and quoting <= {leak[0] for leak in leaks}
     for number, item, start, end in leaks:

@@ -26,7 +26,7 @@ def expected_groups(rows):
 
 
 def test_only_runs_of_ascii_white_space_are_ignored(spark):
-    docs = corpus(spark, [(5, "a b"), (3, "a \t\nb"), (4, "a b "), (6, "A b"), (7, "a b"), (8, "a\x0bb")])
+    docs = corpus(spark, [(5, "a b"), (3, "a \t\nb"), (4, "a b "), (6, "A b"), (7, "a\u00a0b"), (8, "a\x0bb")])
     assert rows_of(exact_copies(docs), "doc_id", "keep_id", "group_size", "kept") == [
         (3, 3, 3, True),
         (4, 4, 1, True),

@@ -13,14 +13,15 @@ from lotwatch.llm.queries import language_predictions
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_rows
 from tests.support import rows_of
 
-SYLLABLES = {"ka": ("ka", "lo", "mi", "nu", "pe", "ra", "si", "tu"), "zh": ("zh", "ow", "yx", "eq"), "ру": ("да", "ру", "же")}
+SYLLABLES = {"ka": "ka lo mi nu pe ra si tu".split(), "zh": "zh ow yx eq".split(), "ру": "да ру же".split()}
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(prose(seed, 3 + 2 * seed, syllables), name) for name, syllables in SYLLABLES.items() for seed in range(30)]
+    labelled = [(prose(seed, 3 + 2 * seed, SYLLABLES[name]), name) for name in SYLLABLES for seed in range(30)]
     labelled += [labelled[0], (None, "ka"), ("123", "none"), ("no label", None)]
-    return fit_languages(corpus(spark, [(None, text) for text, _ in labelled], lang=pa.array([name for _, name in labelled])))
+    texts, names = zip(*labelled)
+    return fit_languages(corpus(spark, [(None, text) for text in texts], lang=pa.array(names)))
 
 
 def predictions(model, docs):
@@ -34,7 +35,8 @@ def test_the_kernel_counts_shared_n_grams_of_all_lengths():
 
     a, b = prose(1, 30), prose(2, 50)
     vectors = gram_vectors([a.upper(), b])
-    assert vectors[0] @ vectors[1] == pytest.approx(len(grams(a) & grams(b)) / math.sqrt(len(grams(a)) * len(grams(b))), abs=0.01)
+    kernel = len(grams(a) & grams(b)) / math.sqrt(len(grams(a)) * len(grams(b)))
+    assert vectors[0] @ vectors[1] == pytest.approx(kernel, abs=0.01)
     assert (vectors[1] == gram_vectors([b, "other neighbours"])[0]).all()
 
 

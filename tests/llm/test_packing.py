@@ -45,7 +45,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest(seed):
 
     lengths, gaps = random.Random(seed).choices(range(1, 13), k=120), [12] * 120
     for length, sequence, offset in zip(lengths, *sum_of_squares(lengths, 12)):
-        options = [(squares([*gaps[:at], gap - length, *gaps[at + 1 :]]), gap) for at, gap in enumerate(gaps) if gap >= length]
+        fitting = [(at, gap) for at, gap in enumerate(gaps) if gap >= length]
+        options = [(squares([*gaps[:at], gap - length, *gaps[at + 1 :]]), gap) for at, gap in fitting]
         assert offset == 12 - gaps[sequence]
         gaps[sequence] -= length
         assert (squares(gaps), 12 - offset) == min(options)
@@ -59,7 +60,8 @@ def test_odd_rows_are_packed_whole_over_several_pools(odd_docs, encoder, plain_i
 
 
 def test_a_document_that_just_fits_is_not_cut(spark, encoder, plain_ids):
-    pieces = pack_documents(corpus(spark, [(1, "cat cat cat"), (2, "dog dog dog dog"), (3, "cat")]), encoder, capacity=4)
+    docs = corpus(spark, [(1, "cat cat cat"), (2, "dog dog dog dog"), (3, "cat")])
+    pieces = pack_documents(docs, encoder, capacity=4)
     (cat,), (dog,) = plain_ids("cat"), plain_ids("dog")
     sequences = rows_of(assemble_sequences(pieces), "doc_ids", "offsets", "ids")
     assert [(docs, offsets, np.frombuffer(ids, "<u4").tolist()) for docs, offsets, ids in sequences] == [

@@ -19,7 +19,8 @@ from lotwatch.llm.words import WordMemo
 from tests.llm.corpora import ODD_ROWS, corpus, stored_rows
 from tests.support import rows_of
 
-TRICKY_PARTS = [*" \t\n\x0b\x0c\r\x00\x1c\x85  ́aZéİΣß中😀7.'", "'s", "the", "<|endoftext|>"]
+TRICKY_PARTS = ["J\u030c", "<|ENDOFTEXT|>", "The", "!?", ":"]
+TRICKY_PARTS += [*" \t\n\x0b\x0c\r\x00\x1c\x85\u00a0\u2028\u0301aZéİΣß中😀7.'", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def packed(ids):
 def test_the_encoder_gives_the_librarys_ids_with_any_vocabulary(file_name):
     encoder, tokenizer = Encoder(vocabulary_path(file_name), 2), Tokenizer.from_file(vocabulary_path(file_name))
 
-    @settings(deadline=None, database=None, max_examples=200)
+    @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS), max_size=12).map("".join), min_size=1, max_size=5))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts))
@@ -68,7 +69,7 @@ def test_a_record_is_framed_by_its_length_and_two_masked_checksums(spark, encode
     assert next(tmp_path.glob("*.index")).read_bytes() == struct.pack("<qqq", 0, 30, 2)
 
 
-def test_odd_rows_make_the_round_trip_in_order_and_shuffled(spark, many_partitions, odd_docs, encoder, plain_ids, tmp_path):
+def test_odd_rows_come_back_in_order_and_shuffled(spark, many_partitions, odd_docs, encoder, plain_ids, tmp_path):
     write_records(odd_docs, str(tmp_path), encoder, file_bytes=100)
     (tmp_path / "00000000-00000-lost.records").write_bytes(b"left behind by a failed attempt")
     found = rows_of(read_records(spark, str(tmp_path)), "start", "doc_id", "n_tokens", "ids")

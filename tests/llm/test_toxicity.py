@@ -25,7 +25,8 @@ def insulting(seed, words):
 
 
 def examples(spark, labelled):
-    return corpus(spark, [(None, text) for text, _ in labelled], label=pa.array([label for _, label in labelled], pa.int32()))
+    labels = pa.array([label for _, label in labelled], pa.int32())
+    return corpus(spark, [(None, text) for text, _ in labelled], label=labels)
 
 
 def scores(model, docs):
@@ -34,14 +35,16 @@ def scores(model, docs):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(prose(seed, 5 + 3 * seed), 0) for seed in range(120)] + [(insulting(-seed, 5 * seed), 1) for seed in range(1, 40)]
+    labelled = [(prose(seed, 5 + 3 * seed), 0) for seed in range(120)]
+    labelled += [(insulting(-seed, 5 * seed), 1) for seed in range(1, 40)]
     return fit_toxicity(examples(spark, [*labelled, labelled[0], (None, 1), ("", 0), ("unlabelled", None)]), steps=60)
 
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: chance.normal(size=value.shape) for name, value in gru.initial_parameters(3, 2, chance).items()}
-    inputs, filled, by_logit = chance.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 1, 3, 5], chance.normal(size=4)
+    inputs, by_logit = chance.normal(size=(5, 3, 4)), chance.normal(size=4)
+    filled = np.arange(5)[:, None] < [5, 1, 3, 5]
     by_weight, by_input = gru.forward(weights, inputs, filled)[1](by_logit)
 
     for values, gradient in [(inputs, by_input), *((weights[name], by_weight[name]) for name in weights)]:
@@ -60,7 +63,8 @@ def test_windows_overlap_and_cover_every_word():
 
 def test_unseen_forms_of_an_insult_are_found_at_the_end_of_a_long_text(model):
     long = prose("clean", 3000)
-    clean, toxic, short = model.probabilities([long, f"{long} you GROBWIXER, {prose(1, 5)} grobwixy!", insulting(500, 9)])
+    ending_badly = f"{long} you GROBWIXER, {prose(1, 5)} grobwixy!"
+    clean, toxic, short = model.probabilities([long, ending_badly, insulting(500, 9)])
     assert clean < 0.3 < min(toxic, short)
 
 
