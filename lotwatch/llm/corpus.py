@@ -64,8 +64,8 @@ def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> tuple[DataFrame, dict]:
     """Distinct ``text`` and ``label`` pairs for fitting a classifier, and the full row count of each label.
 
-    Every label gets an equal part of both bounds, which hold in expectation. A hash of the text
-    draws the sample, so neither ids nor partitioning affect it.
+    Every label gets an equal part of both bounds. Each text is drawn with the chance that just fills
+    that part, unless it would overfill it alone. A hash of the text decides, not ids or partitioning.
     """
     totals = examples.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).limit(MAX_CLASSES + 1).collect()
     if len(totals) > MAX_CLASSES:
@@ -73,7 +73,8 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: in
     chance = F.when(F.lit(False), 0.0)
     for label, rows, size in totals:
         chance = chance.when(F.col("label") == label, min(max_rows / rows, max_bytes / max(size, 1)) / len(totals))
-    sample = examples.where(uniform(seed, F.col("text")) < chance).select("text", "label").distinct()
+    fitting = examples.where(F.octet_length("text") <= max_bytes // max(len(totals), 1))
+    sample = fitting.where(uniform(seed, F.col("text")) < chance).select("text", "label").distinct()
     return sample, {label: rows for label, rows, _ in sorted(totals)}
 
 

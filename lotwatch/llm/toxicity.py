@@ -23,13 +23,13 @@ from lotwatch.llm.corpus import balanced_sample, broadcast, per_text, whole_text
 from lotwatch.llm.words import Words, strings
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
-GRAM_LENGTHS = range(3, 7)
+GRAM_LENGTHS = range(4, 10)
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _BUCKET_BITS = 20
 _EMBEDDING, _HIDDEN = 4, 12
 _WINDOWS_PER_PASS = 256
-_TEXTS_PER_CLASS_AND_STEP = 12
+_TEXTS_PER_CLASS_AND_STEP, _USUAL_CHARACTERS = 12, 16_000
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
 
 
@@ -102,7 +102,7 @@ class ToxicityModel:
             logits[some], _ = self._run(vectors, words[:, some])
         return logits
 
-    def _learn(self, texts: list[str], label: int, evidence: np.ndarray, embedding_rate: float) -> gru.Parameters:
+    def learn(self, texts: list[str], label: int, evidence: np.ndarray, embedding_rate: float) -> gru.Parameters:
         """Adjust the embeddings to texts of one label, and return the log loss's gradient for the network."""
         windows = Windows.of(texts)
         vectors = self._word_vectors(windows, evidence)
@@ -176,14 +176,21 @@ def train(clean: list[str], toxic: list[str], steps: int, seed: int) -> Toxicity
     optimiser = gru.Adam(model.weights)
     for step in range(steps):
         pace = min(1, 2 * (1 - step / steps))
-        by_class = []
-        for label, texts in enumerate((clean, toxic)):
-            drawn = [texts[row] for row in random.integers(len(texts), size=_TEXTS_PER_CLASS_AND_STEP)]
-            by_class.append(model._learn(drawn, label, without_own[label], pace * _EMBEDDING_RATE))
-        optimiser.step({name: by_class[0][name] + by_class[1][name] for name in model.weights}, pace * _NETWORK_RATE)
+        by_class = [
+            model.learn(drawn, label, without_own[label], pace * _EMBEDDING_RATE)
+            for label, texts in enumerate((clean, toxic))
+            if (drawn := _draw(texts, random))
+        ]
+        optimiser.step({name: sum(part[name] for part in by_class) for name in model.weights}, pace * _NETWORK_RATE)
     return model
 
 
+def _draw(texts: list[str], random: np.random.Generator) -> list[str]:
+    """A few texts for one step. A very long one comes up less often, so that it costs no more than others."""
+    drawn = (texts[row] for row in random.permutation(len(texts))[:_TEXTS_PER_CLASS_AND_STEP])
+    return [text for text in drawn if random.random() * len(text) < _USUAL_CHARACTERS]
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
 
