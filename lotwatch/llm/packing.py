@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +49,11 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, pool
             order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids", "ascending")]
             pieces = pa.Table.from_batches(cut).sort_by(order)
             sequences, offsets = sum_of_squares(pieces["length"].to_numpy().tolist(), capacity)
-            sequence_ids = np.array(sequences) + (TaskContext.get().partitionId() << 32)
-            placed = pieces.append_column("sequence_id", pa.array(sequence_ids))
+            sequence_ids = (pieces["pool"].to_numpy().astype(np.int64) << 32) + sequences
+            placed = pieces.drop_columns("pool").append_column("sequence_id", pa.array(sequence_ids))
             yield from placed.append_column("offset", pa.array(offsets)).to_batches(512)
 
-    return rows.repartition(pools).mapInArrow(pack_pool, _PACKED_COLUMNS)
+    return rows.repartition(pools).withColumn("pool", F.spark_partition_id()).mapInArrow(pack_pool, _PACKED_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -99,6 +98,7 @@ def _pieces(batches: Batches, encoder: Encoder, capacity: int) -> Batches:
             cuts = np.append(offsets[row] + piece * capacity, len(ids))
             yield pa.record_batch(
                 {
+                    "pool": batch["pool"][rows].take(row),
                     "doc_id": batch["doc_id"][rows].take(row),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
