@@ -16,7 +16,6 @@ the attempts that succeeded. What a lost executor leaves behind is therefore nev
 writer for raw bytes, so the folder must be on a file system that Arrow reaches.
 """
 
-import re
 import struct
 import uuid
 import zlib
@@ -25,7 +24,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +35,7 @@ from lotwatch.llm.tokens import ENCODE_BYTES, Encoder
 from lotwatch.llm.words import slices
 from lotwatch.operators.ordering import running_totals
 from lotwatch.sources.filesystem import Location
+from lotwatch.sources.task_files import resolve
 
 FILE_BYTES = 256 << 20
 
@@ -86,7 +85,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     uri = Location(spark, folder).uri
 
     def scan(name: str, records: int, start: int) -> Iterator[tuple[int, Record]]:
-        files, root = _resolve(uri)
+        files, root = resolve(uri)
         with files.open_input_stream(f"{root}/{name}.records", buffer_size=_BUFFER_BYTES) as stream:
             for _ in range(records):
                 record = _read_record(stream)
@@ -105,7 +104,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     uri = Location(spark, folder).uri
 
     def read_indexes(batches: Batches) -> Batches:
-        files, root = _resolve(uri)
+        files, root = resolve(uri)
         for file in _rows(batches):
             with files.open_input_stream(f"{root}/{file['name']}.index") as stream:
                 index = np.frombuffer(stream.read(), _INDEX_ENTRY)
@@ -113,7 +112,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
             yield pa.record_batch({"name": [file["name"]] * len(index), "offset": index["offset"], "start": starts})
 
     def fetch(entries: Iterable[dict]) -> Iterator[tuple[int, Record]]:
-        files, root = _resolve(uri)
+        files, root = resolve(uri)
         for entry in entries:
             with files.open_input_file(f"{root}/{entry['name']}.records") as file:
                 file.seek(entry["offset"])
@@ -139,7 +138,7 @@ def _encoded(batches: Batches, encoder: Encoder) -> Iterator[Record]:
 
 def _write_pair(uri: str, name: str, records: Iterable[Record], file_bytes: int) -> np.ndarray:
     """Write records until the file is full, then its index, and return that index."""
-    files, root = _resolve(uri)
+    files, root = resolve(uri)
     index, offset = bytearray(), 0
     with files.open_output_stream(f"{root}/{name}.records", buffer_size=_BUFFER_BYTES) as stream:
         for number, ids in records:
@@ -189,8 +188,3 @@ def _as_batches(records: Iterator[tuple[int, Record]]) -> Batches:
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    # Arrow knows Amazon's object store under another scheme than Hadoop does.
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
