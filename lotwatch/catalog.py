@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,10 +40,17 @@ JOB_MODULES = (
     steps,
 )
 
-# The jobs are the public functions that these modules define.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Catalog = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Catalog:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)

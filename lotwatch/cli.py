@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.catalog import JOBS
+from lotwatch.catalog import JOBS, Catalog
 from lotwatch.city import CITY, City
 from lotwatch.functions.geo import Box
 from lotwatch.functions.grid import Grid
@@ -21,9 +21,9 @@ from lotwatch.streaming.sinks import Pace
 _CONVERTERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, catalog: Catalog = JOBS) -> None:
     """Run the command line in the session that ``spark-submit`` configured, or else a local one."""
-    parser = _parser()
+    parser = _parser(catalog)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lotwatch").setLevel(logging.INFO)
@@ -58,7 +58,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(catalog: Catalog) -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", metavar="DIR", help="write the whole result to this new folder, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print without --save")
@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     jobs = commands.add_parser("run", help="run a job").add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in catalog.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         options = jobs.add_parser(name, parents=[output], help=summary, description=description)
