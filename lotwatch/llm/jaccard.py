@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, in size-banded tiles with bitmap signatures.
 
 1. Documents with the same set of shingles become one *node*.
-2. Linked sets must share one of their rarest shingles, and must be of similar size. So nodes meet
+2. Linked sets must share some of their rarest shingles, and must be of similar size. So nodes meet
    only in *cells*: one size band of the nodes that share rare shingles with the same leading node.
 3. A cell is one *tile*, or several of a bounded size. In a tile, bit counts of hashed bitmaps bound
    each overlap from above, and the few pairs that pass are intersected as sorted arrays.
@@ -30,7 +30,7 @@ from lotwatch.llm.corpus import (
     per_text,
     whole_text,
 )
-from lotwatch.llm.shingles import Commonness, Similarity, shingle_sets
+from lotwatch.llm.shingles import SPARE_EVERY, Commonness, Similarity, shingle_sets
 from lotwatch.llm.words import slices
 from lotwatch.operators.components import connected_components
 
@@ -116,7 +116,7 @@ class _Join:
         documents = filled.join(firsts, "fingerprint").unionByName(wordless)
 
         nodes = filled.withColumnRenamed("row", "node").join(firsts, "node", "left_semi")
-        cells = written(_cells(nodes, similarity, block_nodes))
+        cells = written(_cells(_gatherings(nodes, similarity), similarity, block_nodes))
         wanted = filled.selectExpr("doc_key", "row AS node").join(cells, "node", "left_semi")
         suspects = texts.join(wanted, "doc_key").select("node", "text").distinct()
         return cls(similarity, documents, cells, written(suspects))
@@ -156,22 +156,28 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_key", summary("text").alias("summary")).select("doc_key", "summary.*")
 
 
-def _cells(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The nodes of each cell, with the cell's number of ``blocks`` and how many nodes go ``per_block``."""
+def _gatherings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node that shares enough of its rarest shingles to have a link, once per ``leader`` of those shingles."""
     shared, whole = similarity.ratio.as_integer_ratio()
     # The smaller set of a link has more of its shingles in the overlap, so fewer of its rarest suffice.
-    as_smaller = F.expr(f"slice(rarest, 1, int((size * {whole - shared}) div {whole + shared}) + 1)")
-    offers = nodes.select("node", F.explode(as_smaller).alias("shingle"))
+    as_smaller = f"(size * {whole - shared}) div {whole + shared} + 1 + size div {SPARE_EVERY}"
+    offers = nodes.selectExpr("node", f"explode(slice(rarest, 1, int({as_smaller}))) AS shingle")
     leaders = offers.groupBy("shingle").agg(F.min("node").alias("leader"))
-    probes = nodes.select("node", F.explode("rarest").alias("shingle"))
-    followers = probes.join(leaders, "shingle").where("node != leader")
-    members = followers.select("leader", F.explode(F.array("node", "leader")).alias("node")).distinct()
+    followers = nodes.selectExpr("node", "explode(rarest) AS shingle").join(leaders, "shingle").where("node != leader")
+    both_sides = followers.selectExpr("leader", "explode(array(node, leader)) AS node")
+    meetings = written(both_sides.groupBy("leader", "node").count())
+
+    totals = nodes.select("node", "size").join(meetings.groupBy("node").agg(F.sum("count").alias("met")), "node")
+    spares_of_smallest_partner = f"(size * {shared}) div {whole * SPARE_EVERY}"
+    return meetings.join(totals.where(f"met > {spares_of_smallest_partner}"), "node").select("leader", "node", "size")
 
+
+def _cells(gatherings: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """The nodes of each cell, with the cell's number of ``blocks`` and how many nodes go ``per_block``."""
     # Linked sets lie in the same band or in neighbouring ones, so each also visits the band below.
-    band_width = math.log(whole / shared) + 0.001
+    band_width = 0.001 - math.log(similarity.ratio)
     own_band = F.floor(F.log("size") / band_width)
-    sized = members.join(nodes.select("node", "size"), "node")
-    visits = sized.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
+    visits = gatherings.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
     banded = written(visits.withColumn("at_home", F.col("band") == own_band))
     census = banded.groupBy(*_CELL).agg(F.count("*").alias("nodes"), F.bool_or("at_home").alias("inhabited"))
     per_block = F.least(F.lit(block_nodes), F.ceil(BLOCK_SHINGLES / F.exp((F.col("band") + 2) * band_width)))

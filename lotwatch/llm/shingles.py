@@ -13,6 +13,9 @@ import pyarrow.compute as pc
 from lotwatch.llm.arrays import hash_runs, offsets_of, owners, ranges, sorted_distinct
 from lotwatch.llm.words import Words
 
+# Two unrelated texts share a rare shingle now and then. With spare ones, linked sets must share several.
+SPARE_EVERY = 50
+
 _LENGTH_SHIFT = 58
 _BITS_PER_SHINGLE = 4
 
@@ -77,9 +80,13 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def summaries(self, texts: pa.Array, commonness: Commonness) -> pa.Array:
-        """Each set's ``size``, a 128-bit ``fingerprint``, and enough ``rarest`` shingles to meet any linked set."""
+        """Each set's ``size``, a 128-bit ``fingerprint``, and its ``rarest`` shingles.
+
+        These are one more than a linked set can lack, and a spare one for every ``SPARE_EVERY`` shingles.
+        """
         sets, ratio = shingle_sets(texts, self.width), self.ratio
-        rarest = [commonness.rarest(own, len(own) - math.ceil(ratio * len(own)) + 1).view(np.int64) for own in sets]
+        counts = (len(own) - math.ceil(ratio * len(own)) + 1 + len(own) // SPARE_EVERY for own in sets)
+        rarest = [commonness.rarest(own, count).view(np.int64) for own, count in zip(sets, counts)]
         columns = {
             "size": pa.array([len(own) for own in sets], pa.int64()),
             "fingerprint": pa.array([hashlib.blake2b(own, digest_size=16).digest() for own in sets], pa.binary()),
