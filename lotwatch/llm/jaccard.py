@@ -7,8 +7,9 @@
    each overlap from above, and the few pairs that pass are intersected as sorted arrays.
 
 To find components, a large cell is first covered by tiles that hold each of its nodes twice. That
-connects a mass of near copies in linear time. Only the nodes that it leaves outside the cell's largest
-component are then held against all others. Nothing is capped or sampled, so no link is lost.
+connects a mass of near copies in linear time. Counting the shingles of large cells then rules out the
+nodes that merely share a passage, and only the others that lie outside the cell's largest component
+are held against the whole cell. Nothing is capped or sampled, so no link is lost.
 """
 
 import math
@@ -61,7 +62,8 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_no
     links = written(join.compare(_sweep_tiles(join.cells), spanning=True))
     roots = connected_components(links, "a", "b")
     if not (crowded := join.cells.where("blocks > 1")).isEmpty():
-        labelled = crowded.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+        linkable = crowded.join(join.loners(crowded), "node", "left_anti")
+        labelled = linkable.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
         further = join.compare(_stray_tiles(written(labelled)), spanning=True)
         roots = connected_components(links.unionByName(further), "a", "b")
 
@@ -88,13 +90,19 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and the set of each document. Odd rows are as in :func:`near_copies`.
 
-    The first table has the set numbers ``a`` < ``b`` and their ``jaccard``; the second has ``doc_id`` and
-    ``set_id``. A group of n near copies has up to n² / 2 links, so use components where they suffice.
+    A set goes by the smallest id among its documents. The first table has those ids as ``doc_a`` and the
+    greater ``doc_b``, with their ``jaccard``. The second has each ``doc_id`` and its ``representative``.
+    A group of n near copies has up to n² / 2 links, so use components where they suffice.
     """
     join = _Join.of(docs, similarity, block_nodes)
     everyone = join.cells.withColumns({"label": F.col("node"), "block": _dealt("blocks"), "reach": F.col("blocks")})
     pairs = join.compare(_block_pairs(everyone), spanning=False).distinct()
-    return pairs, join.documents.selectExpr("doc_key.doc_id", "node AS set_id")
+    names = written(join.documents.groupBy("node").agg(F.min("doc_key.doc_id").alias("representative")))
+    for end in "ab":
+        pairs = pairs.join(names.toDF(end, f"doc_{end}"), end)
+    ends = F.array_sort(F.array("doc_a", "doc_b"))
+    membership = join.documents.join(names, "node").select("doc_key.doc_id", "representative")
+    return pairs.select(ends[0].alias("doc_a"), ends[1].alias("doc_b"), "jaccard"), membership
 
 
 @dataclass(frozen=True)
@@ -121,6 +129,20 @@ class _Join:
         suspects = texts.join(wanted, "doc_key").select("node", "text").distinct()
         return cls(similarity, documents, cells, written(suspects))
 
+    def loners(self, nodes: DataFrame) -> DataFrame:
+        """Those of some nodes that have too many shingles of their own to be linked with any of the others."""
+        width, (shared, whole) = self.similarity.width, self.similarity.ratio.as_integer_ratio()
+
+        def all_shingles(texts: pa.Array) -> pa.Array:
+            return pa.array([own.view(np.int64) for own in shingle_sets(texts, width)], pa.list_(pa.int64()))
+
+        texts = self.texts.join(nodes.select("node", "size").distinct(), "node")
+        uses = texts.select("node", "size", F.explode(per_text(all_shingles, "array<bigint>")("text")).alias("shingle"))
+        only_user = F.min("node").alias("node"), F.min("size").alias("size")
+        users = uses.groupBy("shingle").agg(F.count("*").alias("users"), *only_user)
+        unshared = users.where("users = 1").groupBy("node", "size").count()
+        return unshared.where(f"(size - count) * {whole} < size * {shared}").select("node")
+
     def compare(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links in each tile, between the nodes ``a`` and ``b``."""
         similarity = self.similarity

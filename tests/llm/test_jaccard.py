@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lotwatch.llm import jaccard
 from lotwatch.llm.jaccard import drop_near_copies, near_copies, similar_pairs
 from lotwatch.llm.queries import near_copy_components
 from lotwatch.llm.shingles import Similarity, bitmaps_of, shingle_sets
@@ -32,8 +33,8 @@ def all_links(rows, similarity):
     sets, threshold = [shingles(text, similarity.width) for _, text in rows], Fraction(str(similarity.threshold))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and (jaccard := Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) >= threshold:
-            yield a, b, float(jaccard)
+        if shared and (index := Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) >= threshold:
+            yield a, b, float(index)
 
 
 def expected_components(rows, similarity):
@@ -71,10 +72,24 @@ def test_components_equal_brute_force_however_cells_are_tiled(spark, many_partit
 def test_every_link_between_different_sets_is_listed_once(spark):
     pairs, membership = similar_pairs(corpus(spark, FAMILIES), block_nodes=8)
     set_of = dict(rows_of(membership))
-    links = {(*sorted((set_of[a], set_of[b])), jaccard) for a, b, jaccard in all_links(FAMILIES, Similarity())}
+    links = {(*sorted((set_of[a], set_of[b])), index) for a, b, index in all_links(FAMILIES, Similarity())}
     assert rows_of(pairs) == sorted(link for link in links if link[2] < 1)
 
 
+def test_documents_that_only_share_a_passage_are_not_held_against_each_other(spark, monkeypatch):
+    rows = [(number, f"{prose(0, 40, ['lengthy', 'syllables'])} {prose(number, 40)}") for number in range(300)]
+    compare, tile_rows = jaccard._Join.compare, []
+
+    def counting(join, tiles, spanning):
+        tile_rows.append(tiles.selectExpr("explode(tiles)").count())
+        return compare(join, tiles, spanning)
+
+    monkeypatch.setattr(jaccard, "COMMON_SHINGLES", 0)
+    monkeypatch.setattr(jaccard._Join, "compare", counting)
+    assert near_copies(corpus(spark, rows), block_nodes=8).where("kept").count() == 300
+    assert tile_rows[0] >= 300 and tile_rows[1] == 0
+
+
 def test_odd_rows_equal_brute_force(odd_docs):
     assert found_components(near_copies(odd_docs)) == expected_components(ODD_ROWS, Similarity())
 
