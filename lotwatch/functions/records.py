@@ -13,32 +13,32 @@ from lotwatch.feeds import FEEDS
 from lotwatch.functions.text import Text
 
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 def split_records(body: Text, delimiter: str) -> Column:
     """The header and all records. They end at LF or CRLF outside quotes; empty lines are skipped."""
-    quoted_field = rf"(?<=[{_literal(delimiter)}\n]|\A|{_BYTE_ORDER_MARK}){_QUOTED}"
+    quoted_field = rf'(?<=[{_literal(delimiter)}\n]|\A|{_BYTE_ORDER_MARK})"{_INSIDE_QUOTES}"'
     record = rf'(?!{_BYTE_ORDER_MARK})(?:[^"\r\n]++|{quoted_field}|"|\r(?!\n))++'
     return F.regexp_extract_all(body, F.lit(record), 0)
 
 
 def split_fields(record: Text, delimiter: str) -> Column:
-    """All fields of a record, empty ones too, each still in its quotes."""
+    """All fields of a record, empty ones too, without their outer quotes. Inner quotes are still doubled."""
     other = f"[^{_literal(delimiter)}]"
-    return F.regexp_extract_all(record, F.lit(f"(?<!{other})(?:{_QUOTED})?+{other}*+"), 0)
+    quoted, plain = f'(?<="){_INSIDE_QUOTES}(?="(?!{other}))', f'(?<!"){other}*+'
+    return F.regexp_extract_all(record, F.lit(f'(?<!{other})"?({quoted}|{plain})"?'), 1)
 
 
-def unquoted(field: Column) -> Column:
-    """The value of a field from :func:`split_fields`, or null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def field_value(field: str) -> Column:
+    """The value of a field from :func:`split_fields`, which is given as SQL; null if it is empty or missing."""
+    return F.expr(f"""replace(nullif({field}, ''), '""', '"')""")
 
 
-def field_value(fields: str, position: Column | int) -> Column:
-    """The value at a position of ``fields``, from 0, or null if the field is empty or missing."""
-    return unquoted(F.get(fields, position))
+def value_at(position: int) -> Column:
+    """The :func:`field_value` at a position of the column ``fields``, from 0."""
+    return field_value(f"get(fields, {position})")
 
 
 def by_feed(split: Callable[[Text, str], Column], source: Text) -> Column:

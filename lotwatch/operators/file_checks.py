@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.cluster import checkpointed
 from lotwatch.functions import text
-from lotwatch.functions.records import by_feed, split_fields, split_records, unquoted
+from lotwatch.functions.records import by_feed, field_value, split_fields, split_records
 from lotwatch.operators.joins import lookup_skewed
 
 # The types that inference chooses from. Each of the three number types includes those before it.
@@ -40,7 +40,7 @@ def infer_schemas(records: DataFrame) -> DataFrame:
     fields = (
         # Every record has a field. Ahead of a plain posexplode, Catalyst would split it twice to make sure.
         records.select("file_id", "feed", "record_no", F.posexplode_outer("fields").alias("position", "field"))
-        .withColumn("value", unquoted(F.col("field")))
+        .withColumn("value", field_value("field"))
         .withColumn("name", F.expr("if(record_no = 0, coalesce(value, ''), NULL)"))
         .withColumn("kind", F.when(F.expr("record_no > 0 AND value IS NOT NULL"), _narrowest_type("value")))
     )

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lotwatch.feeds import Feed
 from lotwatch.functions import text
-from lotwatch.functions.records import by_feed, field_value, split_fields, split_records
+from lotwatch.functions.records import by_feed, field_value, split_fields, split_records, value_at
 from lotwatch.operators.frames import small_table, with_costly_columns
 
 
@@ -54,7 +54,7 @@ def split_texts(texts: DataFrame, delimiter: str | None = None) -> DataFrame:
 
 def typed_records(records: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """The records after the header as ``file_id``, the columns ``keep``, and the feed's declared columns."""
-    values = (field_value("fields", position).alias(name) for position, name in enumerate(feed.columns))
+    values = (value_at(position).alias(name) for position, name in enumerate(feed.columns))
     return _with_declared_types(records.where("record_no > 0").select("file_id", *keep, *values), feed)
 
 
@@ -69,13 +69,13 @@ def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping
     A column is found under its entry in ``headings`` or else its own name, and is null if it is absent.
     """
     records = split_texts(read_texts(spark.read, path), feed.delimiter)
-    names = F.transform("fields", lambda _, position: field_value("fields", position))
-    (header,) = records.where("record_no = 0").select(names).first() or ([],)
+    first_header = records.where("record_no = 0").limit(1).selectExpr("explode(fields) AS heading")
+    header = [heading for (heading,) in first_header.select(field_value("heading")).collect()]
     if unknown := (set(headings) - set(feed.columns)) | (set(headings.values()) - set(header)):
         raise ValueError(f"No such columns: {sorted(unknown)}. The files have {header}.")
 
     def under(heading: str) -> Column:
-        return field_value("fields", header.index(heading)) if heading in header else F.lit(None).cast("string")
+        return value_at(header.index(heading)) if heading in header else F.lit(None).cast("string")
 
     values = (under(headings.get(name, name)).alias(name) for name in feed.columns)
     return _with_declared_types(records.where("record_no > 0").select(*values), feed)

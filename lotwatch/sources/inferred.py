@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.records import field_value
+from lotwatch.functions.records import value_at
 from lotwatch.operators.file_checks import infer_schemas
 from lotwatch.sources.delimited import read_texts, split_texts
 
@@ -58,7 +58,7 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",") -> Infe
     records = split_texts(read_texts(spark.read, path), delimiter)
     schema = sorted(infer_schemas(records.withColumn("feed", F.lit(path))).collect())
     values = (
-        field_value("fields", number - 1).try_cast(kind.replace("timestamp", "timestamp_ntz")).alias(f"column_{number}")
+        value_at(number - 1).try_cast(kind.replace("timestamp", "timestamp_ntz")).alias(f"column_{number}")
         for _, number, _, kind in schema
     )
     typed = records.where("record_no > 0").select("file_id", "record_no", *values)
