@@ -4,7 +4,8 @@
 2. Linked sets must share some of their rarest shingles, and must be of similar size. So nodes meet
    only in *cells*: one size band of the nodes that share rare shingles with the same leading node.
 3. A cell is one *tile*, or several of a bounded size. In a tile, bit counts of hashed bitmaps bound
-   each overlap from above, and the few pairs that pass are intersected as sorted arrays.
+   each overlap from above, and the few pairs that pass are intersected as sorted arrays. The sets
+   themselves are never stored; a tile makes them from the texts of the nodes that are still in question.
 
 To find components, a large cell is first covered by tiles that hold each of its nodes twice. That
 connects a mass of near copies in linear time. Counting the shingles of large cells then rules out the
@@ -34,6 +35,7 @@ from lotwatch.llm.corpus import (
 from lotwatch.llm.shingles import SPARE_EVERY, Commonness, Similarity, shingle_sets
 from lotwatch.llm.words import slices
 from lotwatch.operators.components import connected_components
+from lotwatch.operators.joins import broadcast_if_small
 
 # About how many nodes, and how many shingles, make up one side of a tile at most.
 BLOCK_NODES = 256
@@ -44,8 +46,11 @@ BLOCK_SHINGLES = 1_000_000
 COMMON_SHINGLES = 1_000_000
 _MIN_SIGHTINGS, _WINDOW_BYTES = 4, 16 << 20
 
+# The texts of up to this many nodes are picked out of the corpus where it lies, and more by shuffling it.
+BROADCAST_SUSPECTS = 500_000
+
 _CELL = ["leader", "band"]
-_SUMMARY = "size bigint, fingerprint binary, rarest array<bigint>"
+_SUMMARY = "size bigint, fingerprint binary, bitmap binary, rarest array<bigint>"
 
 
 def near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES) -> DataFrame:
@@ -123,11 +128,12 @@ class _Join:
         wordless = summaries.where("size = 0").withColumn("node", F.col("row"))
         documents = filled.join(firsts, "fingerprint").unionByName(wordless)
 
-        nodes = filled.withColumnRenamed("row", "node").join(firsts, "node", "left_semi")
-        cells = written(_cells(_gatherings(nodes, similarity), similarity, block_nodes))
-        wanted = filled.selectExpr("doc_key", "row AS node").join(cells, "node", "left_semi")
-        suspects = texts.join(wanted, "doc_key").select("node", "text").distinct()
-        return cls(similarity, documents, cells, written(suspects))
+        rows = filled.withColumnRenamed("row", "node")
+        gatherings = _gatherings(rows.join(firsts, "node", "left_semi"), similarity)
+        cells = written(_screened(_cells(gatherings, similarity, block_nodes), rows, similarity))
+        wanted = written(rows.select("doc_key", "node").join(cells, "node", "left_semi"))
+        suspects = texts.join(broadcast_if_small(wanted, BROADCAST_SUSPECTS), "doc_key")
+        return cls(similarity, documents, cells, written(suspects.select("node", "text").distinct()))
 
     def loners(self, nodes: DataFrame) -> DataFrame:
         """Those of some nodes that have too many shingles of their own to be linked with any of the others."""
@@ -208,6 +214,18 @@ def _cells(gatherings: DataFrame, similarity: Similarity, block_nodes: int) -> D
     return banded.drop("at_home").join(written(busy), _CELL)
 
 
+def _screened(cells: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rid the cells that are one tile of the nodes that coarse bitmaps rule out, before any text is fetched."""
+
+    def screen_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("size")
+        possible = similarity.may_link(tile["size"].to_numpy(), tile["bitmap"].to_pylist())
+        return tile.drop_columns("bitmap").filter(possible)
+
+    signed = cells.where("blocks = 1").join(nodes.select("node", "bitmap"), "node")
+    return signed.groupBy(*_CELL).applyInArrow(screen_tile, cells.schema).unionByName(cells.where("blocks > 1"))
+
+
 def _sweep_tiles(cells: DataFrame) -> DataFrame:
     """Put each node into two random blocks of its cell, which are the same if the cell is small."""
     tiles = F.array_distinct(F.array(_dealt("blocks", 0), _dealt("blocks", 1)))

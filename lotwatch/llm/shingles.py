@@ -3,7 +3,6 @@
 import hashlib
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -16,8 +15,10 @@ from lotwatch.llm.words import Words
 # Two unrelated texts share a rare shingle now and then. With spare ones, linked sets must share several.
 SPARE_EVERY = 50
 
+# The least bits per shingle of the bitmaps that are shuffled, and of those made inside a tile.
+_COARSE_BITS, _FINE_BITS = 2, 6
+
 _LENGTH_SHIFT = 58
-_BITS_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -63,24 +64,17 @@ class Commonness:
         return shingles.view(np.int64) & (len(self._levels) - 1)
 
 
-@dataclass(frozen=True)
 class Similarity:
     """Two texts are linked if their sets of ``width``-word shingles have a Jaccard index of ``threshold`` or more."""
 
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.ratio <= 1:
+    def __init__(self, width: int = 5, threshold: float = 0.8) -> None:
+        # The threshold is kept as a fraction, so that no rounding decides a link.
+        self.width, self.ratio = width, Fraction(threshold).limit_denominator(10_000)
+        if width < 1 or not 0 < self.ratio <= 1:
             raise ValueError("The width must be at least 1, and the threshold above 0 and at most 1.")
 
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that no rounding decides a link."""
-        return Fraction(self.threshold).limit_denominator(10_000)
-
     def summaries(self, texts: pa.Array, commonness: Commonness) -> pa.Array:
-        """Each set's ``size``, a 128-bit ``fingerprint``, and its ``rarest`` shingles.
+        """Each set's ``size``, a 128-bit ``fingerprint``, a coarse ``bitmap``, and its ``rarest`` shingles.
 
         These are one more than a linked set can lack, and a spare one for every ``SPARE_EVERY`` shingles.
         """
@@ -90,46 +84,63 @@ class Similarity:
         columns = {
             "size": pa.array([len(own) for own in sets], pa.int64()),
             "fingerprint": pa.array([hashlib.blake2b(own, digest_size=16).digest() for own in sets], pa.binary()),
+            "bitmap": pa.array([bitmap_of(own, _COARSE_BITS) for own in sets], pa.binary()),
             "rarest": pa.array(rarest, pa.list_(pa.int64())),
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def may_link(self, sizes: np.ndarray, bitmaps: Sequence[bytes]) -> np.ndarray:
+        """For sets that come by ascending size, whether their bitmaps leave room for a link with any other."""
+        possible = np.zeros(len(sizes), bool)
+        for this, others in self._candidates(sizes, bitmaps, np.arange(len(sizes))):
+            possible[[this, *others]] = True
+        return possible
+
     def links(self, sets: Sequence[np.ndarray], labels: np.ndarray, spanning: bool) -> Iterator[tuple[int, int, int]]:
         """The positions and the overlap of linked sets, which come by ascending size.
 
         Sets with equal ``labels`` are known to be connected and are not compared. With ``spanning``, each
         link found joins its labels, so there are fewer links than sets, however many sets are alike.
         """
-        shared, whole = self.ratio.as_integer_ratio()
-        sizes, bitmaps, labels = np.array([len(own) for own in sets]), bitmaps_of(sets), labels.copy()
-        first_large_enough = (sizes * whole).searchsorted(sizes * shared)
-
-        def suffices(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-            return overlap * whole >= (both_sizes - overlap) * shared
-
-        for this, first in enumerate(first_large_enough[1:], 1):
-            others = first + np.flatnonzero(labels[first:this] != labels[this])
-            both_sizes = sizes[others] + sizes[this]
-            differing_bits = np.bitwise_count(bitmaps[others] ^ bitmaps[this]).sum(axis=1, dtype=np.int64)
-            others = others[suffices((both_sizes - differing_bits) // 2, both_sizes)]
+        sizes, labels = np.array([len(own) for own in sets]), labels.copy()
+        for this, others in self._candidates(sizes, [bitmap_of(own, _FINE_BITS) for own in sets], labels):
             while len(others):
                 other, others = others[0], others[1:]
                 overlap = _intersection_size(sets[other], sets[this])
-                if suffices(overlap, sizes[other] + sizes[this]):
+                if self._suffices(overlap, sizes[other] + sizes[this]):
                     yield other, this, overlap
                     if spanning:
                         labels[labels == labels[this]] = labels[other]
                         others = others[labels[others] != labels[this]]
 
+    def _candidates(self, sizes: np.ndarray, bitmaps: Sequence[bytes], labels: np.ndarray) -> Iterator[tuple]:
+        """Each set with those earlier ones of another label that neither size nor bit counts rule out, if any."""
+        folded = fold_bitmaps(bitmaps)
+        first_large_enough = (sizes * self.ratio.denominator).searchsorted(sizes * self.ratio.numerator)
+        for this, first in enumerate(first_large_enough[1:], 1):
+            others = first + np.flatnonzero(labels[first:this] != labels[this])
+            both_sizes = sizes[others] + sizes[this]
+            differing_bits = np.bitwise_count(folded[others] ^ folded[this]).sum(axis=1, dtype=np.int64)
+            if len(passed := others[self._suffices((both_sizes - differing_bits) // 2, both_sizes)]):
+                yield this, passed
+
+    def _suffices(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return overlap * self.ratio.denominator >= (both_sizes - overlap) * self.ratio.numerator
+
 
-def bitmaps_of(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of bits per set, in which each shingle flips the bit that it hashes to.
+def bitmap_of(shingles: np.ndarray, bits_per_shingle: int) -> bytes:
+    """A power of two of bits, in which each shingle flips the bit that it hashes to.
 
     Shared shingles flip the same bits, so two sets differ in at least as many shingles as bits.
     """
-    bits = max(1 << (_BITS_PER_SHINGLE * max(map(len, sets))).bit_length(), 64)
-    flipped = (np.bincount(own.view(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1 for own in sets)
-    return np.stack([np.packbits(row) for row in flipped]).view(np.uint64)
+    bits = max(1 << (bits_per_shingle * len(shingles)).bit_length(), 64)
+    return np.packbits(np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def fold_bitmaps(bitmaps: Sequence[bytes]) -> np.ndarray:
+    """One row of 64-bit words per bitmap, as it would be if it had only as many bits as the shortest."""
+    words = min(map(len, bitmaps)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, words)) for own in bitmaps])
 
 
 def _intersection_size(some: np.ndarray, others: np.ndarray) -> int:

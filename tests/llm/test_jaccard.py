@@ -11,7 +11,7 @@ import pytest
 from lotwatch.llm import jaccard
 from lotwatch.llm.jaccard import drop_near_copies, near_copies, similar_pairs
 from lotwatch.llm.queries import near_copy_components
-from lotwatch.llm.shingles import Similarity, bitmaps_of, shingle_sets
+from lotwatch.llm.shingles import Similarity, bitmap_of, fold_bitmaps, shingle_sets
 from tests.llm.corpora import ODD_ROWS, corpus, edited, lowered_words, prose, smallest_id, stored_rows
 from tests.support import rows_of
 
@@ -30,10 +30,10 @@ def shingles(text, width):
 
 
 def all_links(rows, similarity):
-    sets, threshold = [shingles(text, similarity.width) for _, text in rows], Fraction(str(similarity.threshold))
+    sets = [shingles(text, similarity.width) for _, text in rows]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and (index := Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) >= threshold:
+        if shared and (index := Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) >= similarity.ratio:
             yield a, b, float(index)
 
 
@@ -111,7 +111,7 @@ def test_the_job_equals_brute_force(spark, sample_dir):
 
 def test_bitmaps_bound_the_difference_closely_from_below():
     sets = shingle_sets(pa.array([text for _, text in FAMILIES[140:210]]), 4)
-    bitmaps = bitmaps_of(sets)
+    bitmaps = fold_bitmaps([bitmap_of(own, 4 << number % 3) for number, own in enumerate(sets)])
     pairs = list(combinations(range(len(sets)), 2))
     bits = np.array([np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum() for a, b in pairs])
     differences = np.array([len(np.setxor1d(sets[a], sets[b])) for a, b in pairs])
