@@ -37,7 +37,8 @@ def doc_id() -> Column:
 
 def doc_key() -> Column:
     """What tells documents apart even where ids repeat or are null. It is never null itself."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("doc_key")
+    # With the very type that a stored key has, joining the two needs no cast and so no further shuffle.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id:bigint,text_hash:bigint>").alias("doc_key")
 
 
 def uniform(seed: int, *key: Column) -> Column:
@@ -48,7 +49,8 @@ def uniform(seed: int, *key: Column) -> Column:
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``kept``."""
     once = docs.select(doc_key(), F.struct("*").alias("row")).dropDuplicates(["doc_key"])
-    return once.join(kept.select("doc_key"), "doc_key", "left_semi").select("row.*")
+    # Catalyst would move a semi join below the deduplication, and then shuffle the texts for each of them.
+    return once.join(kept.select("doc_key").distinct(), "doc_key").select("row.*")
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
