@@ -35,7 +35,6 @@ from lotwatch.llm.corpus import (
 from lotwatch.llm.shingles import SPARE_EVERY, Commonness, Similarity, shingle_sets
 from lotwatch.llm.words import slices
 from lotwatch.operators.components import connected_components
-from lotwatch.operators.joins import broadcast_if_small
 
 # About how many nodes, and how many shingles, make up one side of a tile at most.
 BLOCK_NODES = 256
@@ -46,9 +45,6 @@ BLOCK_SHINGLES = 1_000_000
 COMMON_SHINGLES = 1_000_000
 _MIN_SIGHTINGS, _WINDOW_BYTES = 4, 16 << 20
 
-# The texts of up to this many nodes are picked out of the corpus where it lies, and more by shuffling it.
-BROADCAST_SUSPECTS = 500_000
-
 _CELL = ["leader", "band"]
 _SUMMARY = "size bigint, fingerprint binary, bitmap binary, rarest array<bigint>"
 
@@ -124,16 +120,16 @@ class _Join:
         texts = docs.select(doc_key(), whole_text().alias("text"))
         summaries = written(_summaries(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
         filled = summaries.where("size > 0")
-        firsts = written(filled.groupBy("fingerprint").agg(F.min("row").alias("node")))
+        firsts = _per_node(written(filled.groupBy("fingerprint").agg(F.min("row").alias("node"))))
         wordless = summaries.where("size = 0").withColumn("node", F.col("row"))
         documents = filled.join(firsts, "fingerprint").unionByName(wordless)
 
         rows = filled.withColumnRenamed("row", "node")
         gatherings = _gatherings(rows.join(firsts, "node", "left_semi"), similarity)
         cells = written(_screened(_cells(gatherings, similarity, block_nodes), rows, similarity))
-        wanted = written(rows.select("doc_key", "node").join(cells, "node", "left_semi"))
-        suspects = texts.join(broadcast_if_small(wanted, BROADCAST_SUSPECTS), "doc_key")
-        return cls(similarity, documents, cells, written(suspects.select("node", "text").distinct()))
+        wanted = rows.select("doc_key", "node").join(cells, "node", "left_semi")
+        suspects = texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+        return cls(similarity, documents, cells, _per_node(written(suspects.select("node", "text"))))
 
     def loners(self, nodes: DataFrame) -> DataFrame:
         """Those of some nodes that have too many shingles of their own to be linked with any of the others."""
@@ -166,6 +162,11 @@ class _Join:
         return copies.groupBy(*_CELL, "tile").applyInArrow(compare_tile, "a bigint, b bigint, jaccard double")
 
 
+def _per_node(table: DataFrame) -> DataFrame:
+    """Mark a join's side that has a row per node. It grows with the corpus, so the join shuffles at every size."""
+    return table.hint("merge")
+
+
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def repeated_shingles(batches: Batches) -> Batches:
         for batch in batches:
@@ -222,7 +223,7 @@ def _screened(cells: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         possible = similarity.may_link(tile["size"].to_numpy(), tile["bitmap"].to_pylist())
         return tile.drop_columns("bitmap").filter(possible)
 
-    signed = cells.where("blocks = 1").join(nodes.select("node", "bitmap"), "node")
+    signed = cells.where("blocks = 1").join(_per_node(nodes.select("node", "bitmap")), "node")
     return signed.groupBy(*_CELL).applyInArrow(screen_tile, cells.schema).unionByName(cells.where("blocks > 1"))
 
 
