@@ -63,6 +63,14 @@ def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return docs.select(doc_id(), whole_text().alias("text")).join(broadcast_if_small(marks), "doc_id")
 
 
+def thinned_labels(labels: DataFrame, column: str, per_label: int, seed: int = 0) -> DataFrame:
+    """About ``per_label`` rows at most of each label in ``column``, drawn by a hash of the ``doc_id``."""
+    marks = labels.select(doc_id(), F.col(column).alias("label"))
+    sized = marks.join(broadcast_if_small(marks.groupBy("label").count()), "label")
+    drawn = sized.where(uniform(seed, F.col("doc_id")) * F.col("count") < per_label)
+    return drawn.select("doc_id", F.col("label").alias(column))
+
+
 def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> tuple[DataFrame, dict]:
     """Distinct ``text`` and ``label`` pairs for fitting a classifier, and the full row count of each label.
 

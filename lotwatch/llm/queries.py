@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.cluster import work_folder
-from lotwatch.llm.corpus import doc_id, read_table, whole_text, with_labels
+from lotwatch.llm.corpus import doc_id, read_table, thinned_labels, whole_text, with_labels
 from lotwatch.llm.decontamination import find_contamination
 from lotwatch.llm.exact_dedup import exact_copies
 from lotwatch.llm.importance import resample
@@ -70,10 +70,16 @@ def packed_pieces(
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Learn toxicity from three quarters of the labelled documents, and score all documents."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, labels_per_class: int = 200_000
+) -> DataFrame:
+    """Learn toxicity from three quarters of the labelled documents, and score all documents.
+
+    The training sample is drawn from at most ``labels_per_class`` labels, so finding their texts needs no shuffle.
+    """
     docs, held_out = _documents(spark, data_dir), _in_fold(2, folds=4)
-    model = fit_toxicity(with_labels(docs.where(~held_out), read_table(spark, data_dir, "labels"), "toxic"))
+    labels = thinned_labels(read_table(spark, data_dir, "labels").where(~held_out), "toxic", labels_per_class)
+    model = fit_toxicity(with_labels(docs, labels, "toxic"))
     scored = docs.select(doc_id(), held_out.alias("held_out"), model.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

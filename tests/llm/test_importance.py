@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.llm.corpus import balanced_sample, with_labels
+from lotwatch.llm.corpus import balanced_sample, thinned_labels, with_labels
 from lotwatch.llm.importance import BUCKET_BITS, PRIOR_COUNT, resample
 from lotwatch.llm.queries import quality_selection
 from tests.llm.corpora import ODD_ROWS, corpus, stored_rows
@@ -60,6 +60,12 @@ def test_null_labels_are_ignored_and_the_greatest_of_several_holds(spark, odd_do
     assert rows_of(with_labels(odd_docs, labels, "size")) == [(1, "", 1), (4, "word", 1)]
 
 
+def test_thinning_bounds_a_common_label_and_keeps_a_rare_one_whole(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "int(id < 50) AS count")
+    sizes = Counter(label for _, label in rows_of(thinned_labels(labels, "count", per_label=500)))
+    assert sizes[1] == 50 and is_binomial(sizes[0], 19_950, 500 / 19_950)
+
+
 def test_a_training_sample_is_bounded_and_keeps_a_rare_label_whole(spark):
     examples = spark.range(20_000).select(F.col("id").cast("string").alias("text"), (F.col("id") < 50).alias("label"))
     sample, counts = balanced_sample(examples, max_rows=1000, max_bytes=1 << 20, seed=0)
