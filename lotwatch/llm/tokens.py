@@ -5,16 +5,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lotwatch.llm.arrays import offsets_of
+from lotwatch.llm.arrays import binary_segments, offsets_of
 from lotwatch.llm.words import WordMemo, split_at_spaces, strings
 
 # How much text to encode at a time. Larger slices repeat more words, but need more memory.
 ENCODE_BYTES = 8 << 20
 
 _WORDS_PER_CALL = 256
-_PROBE = " It's  a\ttest,\n\nisn't it?\r\n 12 3\x0b\x0cÉé e ́ (a) ( b ) "
+_PROBE = " It's  a\ttest,\n\nisn't it?\r\n 12 3\x0b\x0cÉé e \u0301 (a) ( b ) Yes. No! But; so: "
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -28,9 +29,9 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    Only the submitting machine needs the vocabulary file. If the tokenizer drops white space and
-    encodes every word on its own, each worker encodes a word once and remembers its ids. That gives
-    the same ids several times faster.
+    Only the submitting machine needs the vocabulary file. If the tokenizer ignores case and white space
+    and encodes every word apart from its punctuation, each worker encodes a word once and remembers
+    its ids. That gives the same ids several times faster.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -40,13 +41,13 @@ class Encoder:
         self._end_id = end_id
         self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
 
-        by_word = self._encode_words(pa.array(_PROBE.split())).flatten().to_pylist()
+        by_word = self._encode_words(_plain_words(pa.array([_PROBE]))[0]).flatten().to_pylist()
         self._memo = WordMemo(pa.list_(pa.uint32())) if by_word == self._encode_text(_PROBE).tolist() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit integers, and the offsets of each text's ids."""
         if self._memo:
-            words, word_offsets = split_at_spaces(texts)
+            words, word_offsets = _plain_words(texts)
             encoded = self._memo.values_of(words, self._encode_words)
             offsets = encoded.offsets.to_numpy()[word_offsets]
         else:
@@ -67,3 +68,20 @@ class Encoder:
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         values = np.concatenate([np.zeros(0, np.uint32), *ids])
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), values)
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As :func:`split_at_spaces`, but ``Word,`` becomes ``word`` and ``,``, which leaves far fewer distinct words.
+
+    Only bytes between ASCII neighbours are touched, so Unicode normalisation sees no difference.
+    """
+    padded = pc.binary_join_element_wise(" ", texts, " ", "")
+    offsets = offsets_of(pc.binary_length(padded).to_numpy())
+    data = np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1]).copy()
+
+    marked = np.flatnonzero((data > ord(" ")) & (data <= ord("Z")))
+    before, own, after = data[marked - 1], data[marked], data[marked + 1]
+    data[marked[(own >= ord("A")) & np.isin(before, list(b" \n")) & (after < 0x80)]] += ord("a") - ord("A")
+    cuts = marked[np.isin(own, list(b".,!?;:")) & (before >= ord("a")) & (before <= ord("z"))]
+    spaced = binary_segments(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
+    return split_at_spaces(spaced.view(pa.string()))

@@ -98,11 +98,17 @@ class WordMemo:
 
     def values_of(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The value of each word. ``compute`` gets only the distinct words that are new."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        values = pa.concat_arrays([self._values, compute(coded.dictionary[known:])])
-        kept = len(values)
-        while kept and coded.dictionary[:kept].nbytes > self._capacity_bytes:
-            kept //= 2
-        self._words, self._values = coded.dictionary[:kept], values[:kept]
-        return values.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The memo is looked up among the batch's words and not the other way round, as they are fewer.
+        asked = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
+        known = pa.concat_arrays([self._words, new_words])
+        values = pa.concat_arrays([self._values, compute(new_words)])
+        while len(known) and known.nbytes > self._capacity_bytes:
+            known = known[: len(known) // 2]
+        self._words, self._values = known, values[: len(known)]
+        return values.take(places[coded.indices.to_numpy()])
