@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lotwatch.llm.arrays import binary_segments, offsets_of
-from lotwatch.llm.words import WordMemo, split_at_spaces, strings
+from lotwatch.llm.words import WordMemo, release_memory, split_at_spaces, strings
 
 # How much text to encode at a time. Larger slices repeat more words, but need more memory.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
 
 _WORDS_PER_CALL = 256
 _PROBE = " It's  a\ttest,\n\nisn't it?\r\n 12 3\x0b\x0cÉé e \u0301 (a) ( b ) Yes. No! But; so: "
@@ -54,6 +54,7 @@ class Encoder:
             encoded = pa.array([self._encode_text(text) for text in strings(texts)], pa.list_(pa.uint32()))
             offsets = encoded.offsets.to_numpy()
         closed = np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id)
+        release_memory()
         return closed.astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
     def _encode_text(self, text: str) -> np.ndarray:

@@ -22,6 +22,14 @@ def slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[slice, pa.Array]
     cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop), texts[start:stop]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, which would else stay at their peak size."""
+    # Arrow has an allocator of its own; NumPy and the tokenizers use the system's.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -92,7 +100,7 @@ class WordMemo:
     When it is full it keeps the half that it met first, which holds the frequent words.
     """
 
-    def __init__(self, value_type: pa.DataType, capacity_bytes: int = 24 << 20) -> None:
+    def __init__(self, value_type: pa.DataType, capacity_bytes: int = 8 << 20) -> None:
         self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
         self._capacity_bytes = capacity_bytes
 
