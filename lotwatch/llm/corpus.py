@@ -58,14 +58,16 @@ def with_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
     A null is no label, and of several labels for one id the greatest holds.
     """
-    marks = labels.select(doc_id(), F.col(column).alias("label")).dropna()
-    marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
+    marks = _one_label_each(labels, column)
     return docs.select(doc_id(), whole_text().alias("text")).join(broadcast_if_small(marks), "doc_id")
 
 
 def thinned_labels(labels: DataFrame, column: str, per_label: int, seed: int = 0) -> DataFrame:
-    """About ``per_label`` rows at most of each label in ``column``, drawn by a hash of the ``doc_id``."""
-    marks = labels.select(doc_id(), F.col(column).alias("label"))
+    """About ``per_label`` ids at most of each label in ``column``, drawn by a hash of the ``doc_id``.
+
+    An id's label is settled as in :func:`with_labels` before the draw, which so cannot change it.
+    """
+    marks = _one_label_each(labels, column)
     sized = marks.join(broadcast_if_small(marks.groupBy("label").count()), "label")
     drawn = sized.where(uniform(seed, F.col("doc_id")) * F.col("count") < per_label)
     return drawn.select("doc_id", F.col("label").alias(column))
@@ -140,3 +142,8 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
             too_common = bits
             break
     return counts.where(magnitude > too_common).toArrow()
+
+
+def _one_label_each(labels: DataFrame, column: str) -> DataFrame:
+    marks = labels.select(doc_id(), F.col(column).alias("label")).dropna()
+    return marks.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -76,10 +76,12 @@ def toxicity_scores(
     """Learn toxicity from three quarters of the labelled documents, and score all documents.
 
     The training sample is drawn from at most ``labels_per_class`` labels, so finding their texts needs no shuffle.
+    The shares of the classes are counted over all labels outside the held-out fold.
     """
     docs, held_out = _documents(spark, data_dir), _in_fold(2, folds=4)
-    labels = thinned_labels(read_table(spark, data_dir, "labels").where(~held_out), "toxic", labels_per_class)
-    model = fit_toxicity(with_labels(docs, labels, "toxic"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    examples = with_labels(docs, thinned_labels(labels, "toxic", labels_per_class), "toxic")
+    model = fit_toxicity(examples, population=with_labels(docs, labels, "toxic"))
     scored = docs.select(doc_id(), held_out.alias("held_out"), model.score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

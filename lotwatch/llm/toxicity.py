@@ -139,17 +139,23 @@ class BaseRate:
 
 
 def fit_toxicity(
-    examples: DataFrame, max_rows: int = 6_000, max_bytes: int = 24 << 20, steps: int = 120, seed: int = 0
+    examples: DataFrame,
+    max_rows: int = 6_000,
+    max_bytes: int = 24 << 20,
+    steps: int = 120,
+    seed: int = 0,
+    population: DataFrame | None = None,
 ) -> ToxicityModel | BaseRate:
     """Learn the ``label`` of a ``text``, 1 for toxic, from about ``max_rows`` rows and ``max_bytes`` at most.
 
     The sample is split evenly between the classes, and the scores are corrected to their true shares.
+    If ``examples`` were drawn from a larger ``population``, the shares are counted over all of that.
     Rows without a label or a word are ignored, and repeated rows enter the sample once. Unless both
     classes occur, every text with a word gets the share of toxic rows, which is 0 for an empty table.
     """
-    labelled = examples.select(whole_text().alias("text"), (F.col("label").cast("int") == 1).alias("label"))
-    usable = labelled.dropna().where(F.col("text").rlike(_WORD_CHARACTER))
-    sample, counts = balanced_sample(usable, max_rows, max_bytes, seed)
+    sample, counts = balanced_sample(_usable(examples), max_rows, max_bytes, seed)
+    if population is not None:
+        counts = dict(class_sizes(population).collect())
     table = sample.toArrow()
     rows = sorted(zip(strings(table["text"].combine_chunks()), table["label"].to_pylist()))
     clean, toxic = ([text for text, label in rows if label == wanted] for wanted in (False, True))
@@ -160,6 +166,11 @@ def fit_toxicity(
     return model
 
 
+def class_sizes(examples: DataFrame) -> DataFrame:
+    """The ``count`` of rows with a word per ``label``, true for toxic. No text is shuffled for it."""
+    return _usable(examples).groupBy("label").count()
+
+
 def train(clean: list[str], toxic: list[str], steps: int, seed: int) -> ToxicityModel:
     """Fit the network as if both classes were equally common."""
     random = np.random.default_rng(seed)
@@ -185,6 +196,12 @@ def train(clean: list[str], toxic: list[str], steps: int, seed: int) -> Toxicity
     return model
 
 
+def _usable(examples: DataFrame) -> DataFrame:
+    labelled = examples.select(whole_text().alias("text"), (F.col("label").cast("int") == 1).alias("label"))
+    # Unlike dropna, separate conditions move below a join with the labels, which then needs only the ids.
+    return labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_WORD_CHARACTER))
+
+
 def _draw(texts: list[str], random: np.random.Generator) -> list[str]:
     """A few texts for one step. A very long one comes up less often, so that it costs no more than others."""
     drawn = (texts[row] for row in random.permutation(len(texts))[:_TEXTS_PER_CLASS_AND_STEP])

@@ -7,9 +7,10 @@ import pytest
 
 from lotwatch.cluster import default_setting, written
 from lotwatch.llm import exact_dedup
-from lotwatch.llm.corpus import doc_key, keep_documents
+from lotwatch.llm.corpus import doc_key, keep_documents, with_labels
 from lotwatch.llm.decontamination import drop_contaminated
 from lotwatch.llm.language import fit_languages, keep_identified
+from lotwatch.llm.toxicity import class_sizes
 from tests.llm.corpora import corpus, prose
 
 
@@ -40,6 +41,15 @@ def test_keeping_documents_shuffles_their_text_once(spark, docs, operators):
     assert sum(name == "Exchange" and bool(re.search(r"\b(row|text|first)#", read)) for name, read in plan) == 1
 
 
+def test_counting_classes_shuffles_no_text_however_many_labels_there_are(spark, docs, operators, monkeypatch):
+    monkeypatch.setattr("lotwatch.llm.corpus.broadcast_if_small", lambda table: table)
+    labels = spark.range(5).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = operators(class_sizes(with_labels(docs, labels, "toxic")))
+    shuffled = [read for name, read in plan if name == "Exchange"]
+    assert len(shuffled) > 1 and not any("text#" in read for read in shuffled)
+
+
 def test_exact_deduplication_runs_no_python(docs, operators, monkeypatch):
     stored = []
     monkeypatch.setattr(exact_dedup, "written", lambda rows: stored.append(rows) or written(rows))

@@ -1,5 +1,6 @@
 """The network's gradients are right, and it finds toxic words anywhere in held-out texts."""
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.llm import gru
+from lotwatch.llm import gru, toxicity
 from lotwatch.llm.queries import toxicity_scores
 from lotwatch.llm.toxicity import Windows, fit_toxicity
 from tests.llm.corpora import ODD_ROWS, corpus, prose, stored_rows
@@ -84,6 +85,29 @@ def test_without_both_classes_only_their_share_is_learned(spark, model, no_docs)
     assert scores(model, no_docs) == []
 
 
+@pytest.mark.parametrize("labels_per_class", [1000, 10])
+def test_class_shares_do_not_depend_on_how_many_labels_are_drawn(spark, tmp_path, monkeypatch, labels_per_class):
+    texts = [(n, insulting(n, 9) if n < 40 else prose(n, 9)) for n in range(400)]
+    corpus(spark, [*texts, *((n, "?") for n in range(400, 420))]).write.parquet(f"{tmp_path}/documents.parquet")
+    # Labels that are overruled or null, or whose document is missing or has no word, must not count.
+    labels = [(n, label) for n in range(440) for label in (int(n < 40), 0, None)]
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    fits, train = [], toxicity.train
+
+    def untrained(clean, toxic, steps, seed):
+        model = train(clean, toxic, 0, seed)
+        fits.append((model, model.weights["output_bias"].item(), clean, toxic))
+        return model
+
+    monkeypatch.setattr(toxicity, "train", untrained)
+    toxicity_scores(spark, str(tmp_path), labels_per_class=labels_per_class)
+    [(model, even_bias, clean, toxic)] = fits
+    sizes = Counter(n < 40 for n in range(400) if zlib.crc32(str(n).encode()) % 4 != 2)
+    assert model.weights["output_bias"].item() - even_bias == pytest.approx(math.log(sizes[True] / sizes[False]))
+    assert (len(toxic) < sizes[True]) == (len(clean) < sizes[False]) == (labels_per_class == 10)
+    assert not any("grobwix" in text for text in clean)
+
+
 def test_the_job_is_right_on_held_out_documents(spark, large_dir):
     truth = dict(stored_rows(large_dir, "labels", "doc_id", "toxic"))
     found = rows_of(toxicity_scores(spark, large_dir))
