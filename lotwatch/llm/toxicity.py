@@ -29,7 +29,7 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _BUCKET_BITS = 20
 _EMBEDDING, _HIDDEN = 4, 12
 _WINDOWS_PER_PASS = 256
-_TEXTS_PER_CLASS_AND_STEP, _USUAL_CHARACTERS = 12, 16_000
+_TEXTS_PER_CLASS_AND_STEP = 12
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
 
 
@@ -110,14 +110,18 @@ class ToxicityModel:
         totals = _text_logits(logits, windows.offsets)[owners(windows.offsets)]
         by_logit = (gru.sigmoid(totals) - label) * np.exp(logits - totals) / len(texts)
 
-        # A few windows carry nearly all of the gradient, and tracing only those bounds the memory.
-        telling = np.argsort(-np.abs(by_logit))[:_WINDOWS_PER_PASS]
-        words = windows.words[:, telling]
-        _, backward = self._run(vectors, words)
-        gradients, by_input = backward(by_logit[telling].astype(np.float32))
-
+        gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
         by_vector = np.zeros_like(vectors)
-        _add_rows(by_vector, words.ravel(), by_input.mT.reshape(words.size, -1))
+        # The windows' gradients add up, so tracing them a pass at a time bounds the memory and loses nothing.
+        for start in range(0, len(logits), _WINDOWS_PER_PASS):
+            some = slice(start, start + _WINDOWS_PER_PASS)
+            words = windows.words[:, some]
+            _, backward = self._run(vectors, words)
+            by_weight, by_input = backward(by_logit[some].astype(np.float32))
+            for name, gradient in by_weight.items():
+                gradients[name] += gradient
+            _add_rows(by_vector, words.ravel(), by_input.mT.reshape(words.size, -1))
+
         change = -embedding_rate * by_vector[:-1]
         _add_rows(self.embeddings, windows.word_buckets, change[:, :_EMBEDDING])
         gram_change = (change[:, _EMBEDDING : 2 * _EMBEDDING] * _gram_scales(windows))[owners(windows.gram_offsets)]
@@ -188,9 +192,8 @@ def train(clean: list[str], toxic: list[str], steps: int, seed: int) -> Toxicity
     for step in range(steps):
         pace = min(1, 2 * (1 - step / steps))
         by_class = [
-            model.learn(drawn, label, without_own[label], pace * _EMBEDDING_RATE)
+            model.learn(_draw(texts, random), label, without_own[label], pace * _EMBEDDING_RATE)
             for label, texts in enumerate((clean, toxic))
-            if (drawn := _draw(texts, random))
         ]
         optimiser.step({name: sum(part[name] for part in by_class) for name in model.weights}, pace * _NETWORK_RATE)
     return model
@@ -203,9 +206,8 @@ def _usable(examples: DataFrame) -> DataFrame:
 
 
 def _draw(texts: list[str], random: np.random.Generator) -> list[str]:
-    """A few texts for one step. A very long one comes up less often, so that it costs no more than others."""
-    drawn = (texts[row] for row in random.permutation(len(texts))[:_TEXTS_PER_CLASS_AND_STEP])
-    return [text for text in drawn if random.random() * len(text) < _USUAL_CHARACTERS]
+    """A few texts for one step. Each has the same chance, however long it is."""
+    return [texts[row] for row in random.permutation(len(texts))[:_TEXTS_PER_CLASS_AND_STEP]]
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:

@@ -62,6 +62,34 @@ def test_windows_overlap_and_cover_every_word():
     assert [(column[0], column.max()) for column in windows.words.T] == [(0, 31), (24, 55), (48, 56), (0, 31), (0, 0)]
 
 
+def test_every_window_of_a_long_text_adds_to_the_gradient(monkeypatch):
+    texts = [prose("many windows", 15_000)]
+
+    def learned():
+        model = toxicity.train(texts, [insulting(0, 9)], steps=0, seed=0)
+        return model.probabilities(texts), model.learn(texts, 0, model.evidence, 1.0), model.embeddings
+
+    chance, gradients, embeddings = learned()
+    assert gradients["output_bias"] == pytest.approx(chance, rel=1e-4)
+
+    monkeypatch.setattr(toxicity, "_WINDOWS_PER_PASS", 1000)
+    _, in_one_pass, embeddings_in_one_pass = learned()
+    assert all(np.allclose(gradients[name], in_one_pass[name], atol=1e-6) for name in in_one_pass)
+    assert np.allclose(embeddings, embeddings_in_one_pass, atol=1e-6)
+
+
+def test_a_long_text_is_learned_as_often_as_a_short_one(monkeypatch):
+    clean, toxic, seen = [prose(0, 9), prose(1, 15_000)], [insulting(2, 9)], Counter()
+
+    def learn(model, texts, *_):
+        seen.update(texts)
+        return {name: np.zeros_like(value) for name, value in model.weights.items()}
+
+    monkeypatch.setattr(toxicity.ToxicityModel, "learn", learn)
+    toxicity.train(clean, toxic, steps=20, seed=0)
+    assert [seen[text] for text in clean + toxic] == [20, 20, 20]
+
+
 def test_unseen_forms_of_an_insult_are_found_at_the_end_of_a_long_text(model):
     long = prose("clean", 3000)
     ending_badly = f"{long} you GROBWIXER, {prose(1, 5)} grobwixy!"
