@@ -5,6 +5,8 @@ k edits is split into k + 1 pieces, of which any match must hold one intact. Eve
 for these pieces, and the words around each hit are verified with the bit-parallel edit distance of
 Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999). No match is missed.
 
+In a script without spaces, such as Chinese, Japanese or Thai, each character counts as a word.
+
 The benchmark is broadcast in blocks of a bounded size, each held against the whole corpus where it lies.
 """
 
@@ -96,7 +98,7 @@ class PieceIndex:
     """The pieces of one block of benchmark items."""
 
     def __init__(self, items: pa.Table, error_rate: Fraction, min_words: int) -> None:
-        words = Words.of_letters(strings(items["text"].combine_chunks()))
+        words = Words.of_letters_or_characters(strings(items["text"].combine_chunks()))
         self._ids, self._words, self._offsets = items["item_id"].to_pylist(), words.hashes(), words.offsets
         self._sizes = np.diff(words.offsets)
         self._budgets = self._sizes * error_rate.numerator // error_rate.denominator
@@ -119,7 +121,7 @@ class PieceIndex:
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
-        words = Words.of_letters(strings(texts))
+        words = Words.of_letters_or_characters(strings(texts))
         hashes = words.hashes()
         found = [[] for _ in range(len(texts))]
         for row, item, start, stop in self._suspect_spans(hashes, words.offsets):

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words inside a task, without making a Python object per word."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,6 +15,12 @@ from lotwatch.llm.arrays import hash_spans, offsets_of, sorted_distinct
 # What a row weighs besides its text, so that a slice of short texts has a bounded number of rows.
 _ROW_BYTES = 64
 
+# How the Unicode names of the characters begin in scripts that put no spaces between words.
+_UNSPACED_NAME = re.compile(
+    r"(HALFWIDTH |VERTICAL )?(CJK|IDEOGRAPHIC|HIRAGANA|KATAKANA|KANA|HENTAIGANA|BOPOMOFO|YI"
+    r"|THAI|LAO|KHMER|MYANMAR|TAI|NEW TAI LUE|BALINESE|JAVANESE|BUGINESE)\b"
+)
+
 
 def slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a batch between rows into parts of about ``slice_bytes``: their rows and their texts, never null."""
@@ -84,6 +91,24 @@ class Words:
         symbols = fold(" ".join([*texts, ""]), "LMN")
         return cls._of_runs(symbols, symbols != 0, offsets_of([len(text) + 1 for text in texts]))
 
+    @classmethod
+    def of_letters_or_characters(cls, texts: list[str]) -> "Words":
+        """Like :meth:`of_letters`, but in a script without spaces each character, with its marks, is a word."""
+        runs = cls.of_letters(texts)
+        points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+        present = sorted_distinct(points[(points > 127) & (runs.symbols != 0)]).tolist()
+        unspaced = [point for point in present if _UNSPACED_NAME.match(unicodedata.name(chr(point), ""))]
+        if not unspaced:
+            return runs
+
+        marks = [point for point in present if unicodedata.category(chr(point))[0] == "M"]
+        bases = np.flatnonzero(~np.isin(points, marks))
+        alone = np.isin(points[bases], unspaced)
+        cuts = bases[1:][alone[1:] | alone[:-1]]
+        cuts = cuts[(runs.symbols[cuts - 1] != 0) & (runs.symbols[cuts] != 0)]
+        starts, ends = (np.sort(np.concatenate([bounds, cuts])) for bounds in (runs.starts, runs.ends))
+        return cls(runs.symbols, starts, ends, runs.text_starts, starts.searchsorted(runs.text_starts))
+
     @classmethod
     def _of_runs(cls, symbols: np.ndarray, in_word: np.ndarray, text_starts: np.ndarray) -> "Words":
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()

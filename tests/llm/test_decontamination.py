@@ -55,6 +55,22 @@ def test_two_edits_in_ten_words_match_and_three_do_not(spark):
     ]
 
 
+def test_each_character_of_a_script_without_spaces_is_a_word(spark):
+    # The questions and the texts that quote them are made up for the test.
+    chinese, japanese, thai = "哪一条河流经这座城市", "このカメラはUSBで充電できますか", "แม่น้ำสายใดไหลผ่านเมืองนี้"
+    items = [(1, f"{chinese}？"), (2, japanese), (3, thai), (4, "这座城市")]
+    texts = [f"请问{chinese}呢", "哪一条江流过这座城市", "哪两条江流过这座城市", f"Q1{japanese}ok", f"ถามว่า{thai}ครับ", ""]
+    found = find_contamination(corpus(spark, list(enumerate(texts))).coalesce(1), benchmark(spark, items))
+    assert rows_of(found) == [
+        (0, True, [(1, 0, 2, 12)]),
+        (1, True, [(1, 2, 0, 10)]),
+        (2, False, []),
+        (3, True, [(2, 0, 2, 2 + len(japanese))]),
+        (4, True, [(3, 0, 6, 6 + len(thai))]),
+        (5, False, []),
+    ]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
 def test_matches_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     chance = random.Random(0)
