@@ -14,7 +14,7 @@ from lotwatch.operators.features import feature_table, totals
 from lotwatch.operators.file_checks import audit, infer_schemas
 from lotwatch.operators.frames import union_all
 from lotwatch.operators.incidents import incidents
-from lotwatch.sources.delimited import read_by_header, read_feed_files, split_texts
+from lotwatch.sources.delimited import read_by_header, read_feed_files, read_large_by_header, split_texts
 from lotwatch.sources.deliveries import Deliveries, of_feeds, open_deliveries
 from lotwatch.sources.inferred import read_delimited
 
@@ -63,16 +63,23 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(open_deliveries(spark, data_dir).texts_with_empty_files())
 
 
-def import_feed(spark: SparkSession, path: str, feed: str, columns: Sequence[str] = ()) -> DataFrame:
+def import_feed(
+    spark: SparkSession, path: str, feed: str, columns: Sequence[str] = (), read_by: str = "file"
+) -> DataFrame:
     """A feed's table from files with other headings or another column order, to save into a data folder.
 
     ``columns`` has an entry such as ``fine_amt=Fine`` for each column that the files name differently.
+    With ``read_by`` set to ``record``, no file is held whole, so it may have any size; a CR that ends a
+    record's last filled field is then taken for part of the line end.
     """
     feeds = {known.name: known for known in FEEDS}
     if feed not in feeds:
         raise ValueError(f"A feed is one of {', '.join(feeds)}, not {feed!r}.")
+    readers = {"file": read_by_header, "record": read_large_by_header}
+    if read_by not in readers:
+        raise ValueError(f"Files are read by {' or by '.join(readers)}, not by {read_by!r}.")
     headings = {name: heading for name, _, heading in (entry.partition("=") for entry in columns)}
-    return read_by_header(spark, path, feeds[feed], headings)
+    return readers[read_by](spark, path, feeds[feed], headings)
 
 
 def _delivered(spark: SparkSession, deliveries: Deliveries, feeds: Sequence[Feed]) -> Feeds:

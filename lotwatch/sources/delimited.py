@@ -3,13 +3,13 @@
 There is one way to read them, for folders, streams and archives and for every size: Spark's text source
 gives a file's whole ``body``, which is split into *records* and their ``fields`` inside the JVM. Where a
 record ends depends on all quotes before it, so one task reads one file, and a large feed should come
-as many files.
+as many files. A file that is too large to hold is converted once, with :func:`read_large_by_header`.
 
 Fields bind by position. Empty fields, missing fields and fields that do not fit their type are null;
 surplus fields are ignored, and empty lines are skipped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -71,14 +71,47 @@ def read_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping
     records = split_texts(read_texts(spark.read, path), feed.delimiter)
     first_header = records.where("record_no = 0").limit(1).selectExpr("explode(fields) AS heading")
     header = [heading for (heading,) in first_header.select(field_value("heading")).collect()]
+    return _by_heading(records.where("record_no > 0"), header, value_at, feed, headings)
+
+
+def read_large_by_header(spark: SparkSession, path: str, feed: Feed, headings: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_by_header`, but with Spark's CSV reader, which holds a record at a time and not a file.
+
+    A CR at the end of a record's last filled field is taken for part of the line end, even in quotes.
+    Stray quotes follow Spark's rules, and a record of over 20,480 fields is an error.
+    """
+    # Left to detect the line end, the reader would alter the line ends inside fields.
+    options = {"sep": feed.delimiter, "escape": '"', "multiLine": True, "lineSep": "\n"}
+    width = len(spark.read.csv(path, **options).columns)
+    # One more column than the header has shows whether a record goes on.
+    names = [f"_c{position}" for position in range(width + 1)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**options)
+
+    def ends_at(position: int) -> Column:
+        return F.coalesce(*names[position + 1 :], F.lit(None)).isNull()
+
+    def value(position: int) -> Column:
+        field = F.col(names[position])
+        return F.nullif(F.when(ends_at(position), F.regexp_replace(field, r"\r\z", "")).otherwise(field), F.lit(""))
+
+    filled = ~(F.col(names[0]).eqNullSafe("\r") & ends_at(0))
+    header = list(reader.csv(path, header=False).select(*map(value, range(width))).first() or ())
+    if header == [None]:
+        raise ValueError(f"{path} must begin with its header.")
+    return _by_heading(reader.csv(path, header=True).where(filled), header, value, feed, headings)
+
+
+def _by_heading(
+    records: DataFrame, header: list[str], value: Callable[[int], Column], feed: Feed, headings: Mapping[str, str]
+) -> DataFrame:
     if unknown := (set(headings) - set(feed.columns)) | (set(headings.values()) - set(header)):
         raise ValueError(f"No such columns: {sorted(unknown)}. The files have {header}.")
 
     def under(heading: str) -> Column:
-        return value_at(header.index(heading)) if heading in header else F.lit(None).cast("string")
+        return value(header.index(heading)) if heading in header else F.lit(None).cast("string")
 
     values = (under(headings.get(name, name)).alias(name) for name in feed.columns)
-    return _with_declared_types(records.where("record_no > 0").select(*values), feed)
+    return _with_declared_types(records.select(*values), feed)
 
 
 def _file_id(file_name: str) -> Column:

@@ -225,3 +225,24 @@ def test_files_with_their_own_layout_are_imported_by_heading(spark, tmp_path):
     assert rows_of(shared, "category", "precinct") == [("007", 7), ("theft", None)]
     with pytest.raises(ValueError, match="Latitude"):
         files.import_feed(spark, str(tmp_path), "crimes", ["lat=Latitude"])
+
+
+def test_a_file_is_imported_record_by_record_without_holding_it_whole(spark, tmp_path, capsys):
+    lines = [
+        '\ufeff"Y",category,X\r\n',
+        '1,"a ""b"",\r\nc\nd\r",-1\r\n\r\n\n',
+        "2,back\\slash\r,-2\n",
+        "3,short\r\n",
+        '4,"quoted"\r\n',
+        "5, long ,-5,surplus,fields\r\n",
+        ",,\r\n",
+        '\r7,"",-7',
+    ]
+    path = tmp_path / "export.csv"
+    path.write_bytes("".join(lines).encode())
+    whole = files.import_feed(spark, str(path), "crimes", ["lat=Y", "lon=X"])
+    by_record = files.import_feed(spark, str(path), "crimes", ["lat=Y", "lon=X"], read_by="record")
+    assert by_record.dtypes == whole.dtypes
+    assert rows_of(by_record) == rows_of(whole) and by_record.count() == 7
+    by_record.explain()
+    assert "FileScan csv" in capsys.readouterr().out
